@@ -6,6 +6,16 @@ from pyspark.sql import functions as F
 from quadrille.functions.text import csv_fields, parse_strictly
 from quadrille.operators.records import lookup
 from quadrille.sources.schemas import CSV_NAMES, Dataset
+from quadrille.sources.storage import cached
+from quadrille.sources.tables import write_table
+
+
+def ingest_lines(lines: DataFrame, dataset: Dataset, folder: str) -> DataFrame:
+    """Write the ok lines as ``NAME_records`` and the others, with their text, as ``NAME_rejects``. Returns both."""
+    with cached(parse_lines(lines, dataset)) as parsed:
+        records = write_table(parsed.where("status = 'ok'").drop("line_text"), folder, f"{dataset.name}_records")
+        rejects = write_table(parsed.where("status != 'ok'").drop(*dataset.columns), folder, f"{dataset.name}_rejects")
+    return records.unionByName(rejects.drop("line_text"), allowMissingColumns=True)
 
 
 def parse_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
@@ -13,7 +23,7 @@ def parse_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
 
     ``status`` is the first that applies of bad_header (missing, or lacking a column), bad_shape
     (broken quoting, or not as many fields as the header), bad_value and ok. Only ok lines have
-    values, and an empty field is a valid null.
+    values, in which an empty field is a valid null, and only the others keep their ``line_text``.
     """
     header_names = F.lit([CSV_NAMES.get(name, name) for name in dataset.columns])
     split = lines.select("file_id", "line_no", "line_text", csv_fields(F.col("line_text")).alias("fields"))
@@ -35,4 +45,5 @@ def parse_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
                  ELSE 'ok' END"""
     )
     values = [f"if(status = 'ok', {name}, NULL) AS {name}" for name in dataset.columns]
-    return typed.withColumn("status", status).selectExpr("file_id", "line_no", "line_text", "status", *values)
+    rejected_text = "if(status = 'ok', NULL, line_text) AS line_text"
+    return typed.withColumn("status", status).selectExpr("file_id", "line_no", rejected_text, "status", *values)

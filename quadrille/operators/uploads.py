@@ -1,11 +1,13 @@
 """Result files and checkpoint metadata that workspaces have uploaded."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrille.functions.arrays import steps
-from quadrille.functions.json import json_number, json_object, json_string
-from quadrille.functions.text import parse_strictly
+from quadrille.functions.json import is_json_float, json_number, json_object, json_string
+from quadrille.functions.text import parse_strictly, seconds_label, title_label
 from quadrille.operators.records import latest_by
 from quadrille.sources.schemas import PROBLEMS
 
@@ -77,3 +79,22 @@ def parse_metadata(files: DataFrame) -> DataFrame:
     }
     parsed = files.withColumn("document", json_object(F.col("file_text"), _METADATA_SCHEMA))
     return parsed.withColumns(fields).drop("document", "file_text")
+
+
+def dashboard(documents: DataFrame, keys: Sequence[str], metric_count: int = 4) -> DataFrame:
+    """A display row per readable document: label, type, training time, and its first fractional metrics."""
+    shown = []
+    for place in range(metric_count):
+        entry = F.get("fractions", place)
+        shown += [entry["key"].alias(f"metric_{place + 1}"), entry["value"].cast("double").alias(f"value_{place + 1}")]
+    return (
+        documents.where("is_readable")
+        .withColumn("fractions", F.filter("metrics", lambda entry: is_json_float(entry["value"])))
+        .select(
+            *keys,
+            title_label(F.col("problem")).alias("model_label"),
+            F.coalesce("model_type", F.lit("N/A")).alias("model_type"),
+            seconds_label(F.coalesce("training_time_seconds", F.lit(0.0))).alias("training_time"),
+            *shown,
+        )
+    )

@@ -10,7 +10,7 @@ from quadrille.operators.metrics import forecast_errors, macro_average, pair_cou
 from quadrille.operators.records import drop_copies, lookup
 from quadrille.operators.scaling import fit_product_scalers, to_demand_units
 from quadrille.operators.series import PRODUCT
-from quadrille.plans.series import read_series
+from quadrille.plans.inputs import read_series
 from quadrille.sources.tables import read_table
 
 

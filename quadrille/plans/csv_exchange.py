@@ -8,11 +8,11 @@ the status of every line.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrille.operators.ingestion import parse_lines
+from quadrille.operators.ingestion import ingest_lines
 from quadrille.sources.csv_files import export_csv
 from quadrille.sources.schemas import DEMAND, HOMES, LOANS, TRANSACTIONS, Dataset
-from quadrille.sources.storage import cached, output_folder
-from quadrille.sources.tables import read_table, write_table
+from quadrille.sources.storage import output_folder
+from quadrille.sources.tables import read_table
 
 
 def ingest_loan_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -43,8 +43,4 @@ def export_transactions_csv(spark: SparkSession, data_dir: str, output_dir: str
 
 def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, dataset: Dataset) -> DataFrame:
     lines = read_table(spark, data_dir, "raw_csv_lines").where(F.col("dataset") == dataset.name)
-    folder = output_folder(spark, output_dir)
-    with cached(parse_lines(lines, dataset)) as parsed:
-        records = write_table(parsed.where("status = 'ok'").drop("line_text"), folder, f"{dataset.name}_records")
-        rejects = write_table(parsed.where("status != 'ok'").drop(*dataset.columns), folder, f"{dataset.name}_rejects")
-    return records.unionByName(rejects.drop("line_text"), allowMissingColumns=True)
+    return ingest_lines(lines, dataset, output_folder(spark, output_dir))

@@ -10,8 +10,7 @@ from quadrille.operators.backtests import histories_as_of
 from quadrille.operators.metrics import forecast_errors, pair_count
 from quadrille.operators.records import lookup, spread
 from quadrille.operators.series import PRODUCT, build_series
-from quadrille.plans.requests import read_forecast_requests
-from quadrille.plans.series import read_series
+from quadrille.plans.inputs import read_forecast_requests, read_series
 from quadrille.sources.schemas import DEMAND
 from quadrille.sources.storage import materialize, output_folder
 from quadrille.sources.tables import read_table, write_table

@@ -23,15 +23,12 @@ from quadrille.operators.series import (
     split_by_time,
     with_positions,
 )
+from quadrille.plans.inputs import read_series
 from quadrille.sources.schemas import DEMAND
 from quadrille.sources.storage import materialize, output_folder
 from quadrille.sources.tables import read_table, write_table
 
 
-def read_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_series(read_table(spark, data_dir, DEMAND.table))
-
-
 def product_series(spark: SparkSession, data_dir: str, product: str = "electronics") -> DataFrame:
     """One product's points, numbered from the oldest."""
     reports = read_table(spark, data_dir, DEMAND.table).where(F.col(PRODUCT) == product)

@@ -8,12 +8,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrille.functions.json import is_json_float, json_number
-from quadrille.functions.text import seconds_label, title_label
+from quadrille.functions.json import json_number
 from quadrille.models.scorers import DEFAULT_ANOMALY_THRESHOLD
 from quadrille.operators.uploads import (
     UPLOAD_ORDER,
     current_files,
+    dashboard,
     metadata_path,
     metadata_uploads,
     metric_lines,
@@ -28,8 +28,6 @@ from quadrille.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-_DASHBOARD_METRICS = 4
-
 
 def comparison_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The lines of every workspace's metrics files as one CSV. Without such files, nothing is written."""
@@ -63,22 +61,7 @@ def model_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One display row per model: its label, type, training time and first four fractional metrics."""
-    shown = []
-    for place in range(_DASHBOARD_METRICS):
-        entry = F.get("fractions", place)
-        shown += [entry["key"].alias(f"metric_{place + 1}"), entry["value"].cast("double").alias(f"value_{place + 1}")]
-    return (
-        _documents(spark, data_dir)
-        .where("is_readable")
-        .withColumn("fractions", F.filter("metrics", lambda entry: is_json_float(entry["value"])))
-        .select(
-            "workspace_id",
-            title_label(F.col("problem")).alias("model_label"),
-            F.coalesce("model_type", F.lit("N/A")).alias("model_type"),
-            seconds_label(F.coalesce("training_time_seconds", F.lit(0.0))).alias("training_time"),
-            *shown,
-        )
-    )
+    return dashboard(_documents(spark, data_dir), ["workspace_id"])
 
 
 def checkpoint_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:

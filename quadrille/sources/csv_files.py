@@ -55,6 +55,12 @@ def number_in_file_order(records: DataFrame, keys: list[str], name: str, first:
     return numbered.drop("file_path", "file_offset", "arrival")
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The raw lines of files, as ``file_id`` (here the file's path), ``line_no`` and ``line_text``."""
+    lines = with_file_position(spark.read.text(path)).withColumn("file_id", F.col("file_path"))
+    return number_in_file_order(lines, ["file_id"], "line_no").withColumnRenamed("value", "line_text")
+
+
 def write_dataset(rows: DataFrame, path: str) -> DataFrame:
     """Write a dataset under its CSV column names, and return what the files hold."""
     return export_csv(rows.withColumnsRenamed(CSV_NAMES), path).toDF(*rows.columns)
