@@ -109,7 +109,9 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         "pace": Pace(interval=options.interval),
     }
     result = job(spark, options.tables, **{name: value for name, value in offered.items() if name in accepted})
-    return write_table(result, options.output, options.job) if options.output and "output_dir" not in accepted else result
+    if options.output and "output_dir" not in accepted:
+        return write_table(result, options.output, options.job)
+    return result
 
 
 def _config(options: argparse.Namespace) -> Config:
@@ -153,7 +155,8 @@ def _parser() -> argparse.ArgumentParser:
     jobs = commands.add_parser("job", help="Run one job on a folder of tables.")
     by_name = jobs.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
-        optional = [option for parameter, option in _JOB_OPTIONS.items() if parameter in inspect.signature(job).parameters]
+        accepted = inspect.signature(job).parameters
+        optional = [option for parameter, option in _JOB_OPTIONS.items() if parameter in accepted]
         one_job = by_name.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
         _add_options(one_job, _run_job, ["tables"], ["output", *optional])
     return parser

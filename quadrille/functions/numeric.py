@@ -60,7 +60,7 @@ def right_closed_bucket(value: Column, edges: Sequence[float]) -> Column:
 
 
 def count_below(cuts: Sequence[float], value: Column) -> Column:
-    """How many of the sorted cuts lie strictly below the value, by binary search."""
+    """How many of the sorted cuts lie strictly below the value, by binary search. Never null."""
     # Handing the cuts over as one text keeps the plan small; the optimizer folds it into an array.
     table = F.expr(f"CAST(split('{','.join(map(str, [*cuts, math.inf]))}', ',') AS array<double>)")
     strides = F.expr(f"array({', '.join(str(2**bit) for bit in range(len(cuts).bit_length(), -1, -1))})")
@@ -71,7 +71,7 @@ def count_below(cuts: Sequence[float], value: Column) -> Column:
 
         return F.aggregate(strides, F.lit(0), advance)
 
-    return F.get(F.transform(F.array(value), search), 0)
+    return F.coalesce(F.get(F.transform(F.array(value), search), 0), F.lit(0))
 
 
 def grade(value: Column, below: Mapping[str, float], otherwise: str) -> Column:

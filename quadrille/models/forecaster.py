@@ -59,7 +59,8 @@ class DemandModel:
     def predict(self, rows: DataFrame, history: str, name: str = "predictions") -> DataFrame:
         """Add the forecast, in units, to the rows that have a history and their product's scaler."""
         context = F.when(F.isnotnull("min_demand"), scaled_context(F.col(history), self.shape.window))
-        return rows.withColumn(name, self.network.forecast(context)).withColumn(name, F.transform(name, to_demand_units))
+        scaled = rows.withColumn(name, self.network.forecast(context))
+        return scaled.withColumn(name, F.transform(name, to_demand_units))
 
     def forecast_products(self, series: DataFrame) -> DataFrame:
         """One row per known product that has a series: ``origin_date`` and the ``predictions`` after it."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quadrille.config import ForestParams
 from quadrille.functions.draws import Draws
 from quadrille.models.trees import LEAF, Trees
-from quadrille.operators.records import spread
+from quadrille.session import parallelism
 
 _EULER_GAMMA = 0.5772156649
 _NODE_COLUMNS = ("tree_no", "node_no", "feature", "threshold", "node_rows")
@@ -52,8 +52,9 @@ def fit_isolation_forest(
         .select(key, "features", F.explode(F.sequence(F.lit(0), F.lit(params.trees - 1))).alias("tree_no"))
         .withColumn("draw", Draws(seed, key, "tree_no").unit("tree sample"))
         .where(F.col("draw") < offered_size / pool_size)
+        .repartition(min(params.trees, parallelism(rows.sparkSession)), "tree_no")
     )
-    nodes = spread(offers, "tree_no").groupBy("tree_no").applyInArrow(grow, _NODE_SCHEMA).toArrow()
+    nodes = offers.groupBy("tree_no").applyInArrow(grow, _NODE_SCHEMA).toArrow()
     nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
     columns = {name: nodes[name].to_numpy() for name in _NODE_COLUMNS}
     return IsolationForest(Trees.from_heap(leaf_value=np.zeros(len(nodes)), **columns))

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from quadrille.functions.arrays import collect_in_order, steps
 from quadrille.functions.calendar import utc_hour
 from quadrille.functions.numeric import is_finite
-from quadrille.operators.ordering import running
+from quadrille.operators.ordering import preceding, running
 from quadrille.operators.records import lookup
 from quadrille.operators.scaling import to_demand_units
 from quadrille.operators.series import DATE, PRODUCT, by_date, is_complete_report
+from quadrille.sources.storage import materialize
 
 
 def pair_with_actuals(forecasts: DataFrame, series: DataFrame) -> DataFrame:
@@ -17,7 +18,8 @@ def pair_with_actuals(forecasts: DataFrame, series: DataFrame) -> DataFrame:
 
     Element k, in the units of its product's whole series, is the ``predicted`` value of the k-th
     point after ``origin_date``. The distinct origins are sorted in among the points to learn how
-    many points precede them, which turns "k-th point after" into two equi-joins.
+    many points precede them, which turns "k-th point after" into two equi-joins. Their keys
+    spread a hot product over its dates, and adaptive execution splits a hot date further.
     """
     forecasts = forecasts.dropna(subset=[PRODUCT, "origin_date"])
     asked = forecasts.select(PRODUCT, F.col("origin_date").alias(DATE)).distinct()
@@ -49,17 +51,14 @@ def histories_as_of(moments: DataFrame, reports: DataFrame, length: int, key: st
     date was first reported, and their values from a running maximum over each date's reports.
     """
     reports = reports.where(is_complete_report())
-    calendars = (
-        reports.groupBy(PRODUCT, DATE)
-        .agg(F.min("reported_at").alias("first_reported_at"))
-        .groupBy(PRODUCT)
-        .agg(F.sort_array(F.collect_list(F.struct(DATE, "first_reported_at")), asc=False).alias("calendar"))
-    )
+    dates = _dates_in_view(moments, reports, length)
+    newest_first = F.sort_array(F.collect_list(F.struct(DATE, "first_reported_at")), asc=False)
+    calendars = dates.groupBy(PRODUCT).agg(newest_first.alias("calendar"))
     seen = F.filter("calendar", lambda day: day["first_reported_at"] <= F.col("as_of"))
     probes = lookup(moments, calendars, [PRODUCT], spread_by=key, how="inner").select(
         key, PRODUCT, "as_of", F.explode(F.slice(seen, 1, length)[DATE]).alias(DATE), F.lit(True).alias("is_probe")
     )
-    versions = reports.select(
+    versions = reports.join(dates, [PRODUCT, DATE], "left_semi").select(
         PRODUCT,
         DATE,
         F.col("reported_at").alias("as_of"),
@@ -77,3 +76,15 @@ def histories_as_of(moments: DataFrame, reports: DataFrame, length: int, key: st
     )
     history = collect_in_order(F.expr("double(report.demand)"), DATE)
     return timeline.where("is_probe").groupBy(key).agg(F.max(DATE).alias("origin_date"), history.alias("history"))
+
+
+def _dates_in_view(moments: DataFrame, reports: DataFrame, length: int) -> DataFrame:
+    """The dates that some moment may see, with the time of their first report.
+
+    A date is out of view for good once ``length`` later ones were known at its product's first moment.
+    """
+    first_reports = reports.groupBy(PRODUCT, DATE).agg(F.min("reported_at").alias("first_reported_at"))
+    first_moments = moments.groupBy(PRODUCT).agg(F.min("as_of").alias("first_moment"))
+    known_later = F.count_if(F.expr("first_reported_at <= first_moment")).over(preceding([PRODUCT], F.desc(DATE)))
+    dates = first_reports.join(first_moments, PRODUCT).withColumn("known_later", known_later)
+    return materialize(dates.where(F.col("known_later") < length).select(PRODUCT, DATE, "first_reported_at"))

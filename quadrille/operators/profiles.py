@@ -1,11 +1,15 @@
 """Summaries of whole datasets and of their numeric columns."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import starmap
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrille.functions.numeric import finite
+from quadrille.operators.ordering import value_block
+from quadrille.operators.quantiles import percentile_of_tallies
 from quadrille.sources.storage import materialize
 
 # A rank error of at most 0.05 percent, and a standard error of 0.8 percent for distinct counts.
@@ -13,10 +17,27 @@ _MEDIAN_ACCURACY = 2_000
 _DISTINCT_SKETCH_BITS = 14
 
 
-def target_statistics(target: str) -> list[Column]:
-    """Aggregates: the row count, and the count, mean and extremes of the non-null targets."""
-    statistics = {"count": F.count, "mean": F.avg, "min": F.min, "max": F.max}
-    return [F.count("*").alias("row_count"), *(fold(target).alias(f"target_{name}") for name, fold in statistics.items())]
+def profile_targets(targets: Mapping[str, DataFrame]) -> DataFrame:
+    """Per named table of one ``target`` column: its rows, and the count, mean, extremes and exact median.
+
+    Each table is scanned once, for the count of each value; everything follows from those tallies.
+    """
+
+    def tally(name: str, rows: DataFrame) -> DataFrame:
+        # The zero tally gives an empty table its line too.
+        counts = rows.groupBy("target").count().union(rows.limit(0).selectExpr("max(target)", "count(*)"))
+        return counts.withColumn("dataset", F.lit(name))
+
+    tallies = materialize(reduce(DataFrame.union, starmap(tally, targets.items())))
+    medians = percentile_of_tallies(tallies, ["dataset"], "target", 50, value_block(tallies, "target"))
+    summary = tallies.groupBy("dataset").agg(
+        F.sum("count").alias("row_count"),
+        F.expr("sum(nvl2(target, count, 0)) AS target_count"),
+        F.expr("sum(double(target) * count) / sum(nvl2(target, count, NULL)) AS target_mean"),
+        F.min("target").alias("target_min"),
+        F.max("target").alias("target_max"),
+    )
+    return summary.join(medians.selectExpr("dataset", "percentile AS target_median"), "dataset", "left")
 
 
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

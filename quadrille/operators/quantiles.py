@@ -13,12 +13,22 @@ def exact_percentile(
 ) -> DataFrame:
     """Per non-null key, ``value_count`` and the linearly interpolated ``percentile`` of non-null values.
 
-    Block counts tell which blocks hold the two ranks around the percentile, and only those blocks
-    are sorted. ``percent`` may depend on the keys. ``block`` is a :func:`value_block` of the column.
+    ``percent`` may depend on the keys. ``block`` is a :func:`value_block` of the column; without one,
+    the rows are scanned for it.
     """
     block = value_block(rows, column) if block is None else block
+    return percentile_of_tallies(rows.groupBy(*keys, column).count(), keys, column, percent, block)
+
+
+def percentile_of_tallies(
+    tallies: DataFrame, keys: Sequence[str], column: str, percent: Column | float, block: Column
+) -> DataFrame:
+    """:func:`exact_percentile` from the ``count`` of each distinct value.
+
+    Block counts tell which blocks hold the two ranks around the percentile, and only those are sorted.
+    """
     in_block = [*keys, "_block"]
-    tallies = rows.where(F.isnotnull(column)).groupBy(*keys, column).count().withColumn("_block", block)
+    tallies = tallies.where(F.isnotnull(column)).withColumn("_block", block)
     wanted = (
         tallies.groupBy(*in_block)
         .agg(F.sum("count").alias("_size"))

@@ -1,7 +1,9 @@
 """Redelivered rows, replaced rows and lookups, in ways that a hot key cannot stall."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,11 +20,26 @@ def drop_copies(rows: DataFrame, key: str, *columns: str) -> DataFrame:
     return rows.select(key, *columns).distinct()
 
 
+def drop_streamed_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Each key of a stream once, however late its copies come. The state holds the keys alone.
+
+    Spark's stateful deduplication merges nothing before its shuffle, so a storm of retries would all
+    land in one task. Each Arrow batch is therefore thinned first.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key], return_index=True)[1])
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates([key])
+
+
 def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key. As an aggregate, unlike a window, it shrinks a hot key map-side."""
     others = [name for name in rows.columns if name not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_latest"))
-    return latest.select(*keys, "_latest.*")
+    # This aggregate sorts by its keys, and a leading hash settles most comparisons without reading text.
+    groups = rows.groupBy(F.hash(*keys), *keys)
+    return groups.agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_latest")).select(*keys, "_latest.*")
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], *, spread_by: str, how: str = "left") -> DataFrame:
@@ -39,4 +56,4 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], *, spread_by: s
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all cores ahead of a step that costs far more than their size suggests."""
-    return rows.repartition(parallelism(rows.sparkSession), *keys)
+    return rows.repartition(parallelism(rows.sparkSession), F.xxhash64(*keys))

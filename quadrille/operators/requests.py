@@ -6,7 +6,7 @@ a JSON string. A number field takes a finite number, true or false, or a string
 decimal; a bigint must also be whole and fit 64 bits. A list takes finite numbers, or null for none.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -87,6 +87,24 @@ DEMAND_ROUTE = Route(
 )
 ROUTES = (CREDIT_ROUTE, FRAUD_ROUTE, PRICE_ROUTE, DEMAND_ROUTE)
 
+_TYPES = ("bigint", "double", "string", NUMBER_LIST)
+_BAD_FIELDS = f"""
+    filter(nvl2(_given, _fields, NULL), (field, i) -> _numbers[i] IS NULL AND CASE field.type
+        WHEN 'string' THEN _text IS NULL
+        WHEN '{NUMBER_LIST}' THEN _given[i] != 'null' AND coalesce(exists(_list, number -> number IS NULL), true)
+        ELSE true END).name"""
+_OUTCOME = f"""
+    struct(
+        CASE WHEN _fields IS NULL THEN 'unknown_route'
+             WHEN _given IS NULL THEN 'bad_json'
+             WHEN array_size(_bad) > 0 THEN 'bad_field'
+             ELSE '{OK}' END AS status,
+        _bad AS bad_fields,
+        filter(nvl2(_given, _fields, NULL), (field, i) -> _given[i] IS NULL AND field.type != '{NUMBER_LIST}').name
+            AS defaulted_fields,
+        if(array_size(_bad) = 0, nvl2(array_max(_numbers), array_compact(_numbers), _list), NULL) AS number_values,
+        if(array_size(_bad) = 0, _text, NULL) AS text_value)"""
+
 
 def conform(requests: DataFrame, routes: Sequence[Route] = ROUTES) -> DataFrame:
     """Check each ``body`` against its ``route``, parsing it once. Works on streams too.
@@ -96,29 +114,30 @@ def conform(requests: DataFrame, routes: Sequence[Route] = ROUTES) -> DataFrame:
     string as ``text_value``.
     """
     names = dict.fromkeys(name for route in routes for name in route.fields)
-    document = json_object(F.col("body"), ", ".join(f"{name}: variant" for name in names))
-    declared = " ".join(f"WHEN '{route.path}' THEN {_declared_fields(route)}" for route in routes)
-    checked = F.transform(F.expr(f"if(_document IS NULL, NULL, CASE route {declared} END)"), _check_field)
-    status = (
-        F.when(~F.coalesce(F.col("route").isin([route.path for route in routes]), F.lit(False)), "unknown_route")
-        .when(F.isnull("_fields"), "bad_json")
-        .when(F.expr("exists(_fields, field -> field.is_bad)"), "bad_field")
-        .otherwise(OK)
-    )
-    numbers = "flatten(nullif(array_compact(_fields.numbers), array()))"
-    return (
-        requests.withColumn("_document", document)
-        .withColumn("_fields", F.explode(F.array(checked)))
-        .withColumn("status", status)
-        .selectExpr(
-            *requests.columns,
-            "status",
-            "filter(_fields, field -> field.is_bad).name AS bad_fields",
-            "filter(_fields, field -> field.is_defaulted).name AS defaulted_fields",
-            f"if(status = '{OK}', {numbers}, NULL) AS number_values",
-            f"if(status = '{OK}', get(array_compact(_fields.text), 0), NULL) AS text_value",
+
+    def per_route(sql: Callable[[Route], str]) -> Column:
+        return F.expr("CASE route " + " ".join(f"WHEN '{route.path}' THEN {sql(route)}" for route in routes) + " END")
+
+    def given(*types: str) -> Column:
+        variants = per_route(lambda route: f"array({', '.join(f'_body.{name}' for name in route.fields_of(*types))})")
+        return variants.cast("array<variant>")
+
+    text, number_list = F.get(given("string"), 0), F.get(given(NUMBER_LIST), 0)
+    parsed = (
+        requests.withColumn("_body", json_object(F.col("body"), ", ".join(f"{name}: variant" for name in names)))
+        .withColumn("_fields", per_route(_declarations))
+        .withColumn("_given", F.when(F.isnotnull("_body"), F.zip_with(given(*_TYPES), "_fields", _spelling)))
+        .withColumns(
+            {
+                "_numbers": F.zip_with("_given", "_fields", _number),
+                "_text": F.nvl2(text, json_string(text), per_route(_default_text)),
+                "_list": F.transform(number_list.try_cast("array<variant>"), json_number),
+            }
         )
+        .withColumn("_bad", F.expr(_BAD_FIELDS))
     )
+    # A generator keeps the optimizer from copying all of the above into later filters on the status.
+    return parsed.select(*requests.columns, F.inline(F.array(F.expr(_OUTCOME))))
 
 
 def typed_records(conformed: DataFrame, route: Route) -> DataFrame:
@@ -134,48 +153,35 @@ def typed_records(conformed: DataFrame, route: Route) -> DataFrame:
     )
 
 
-def _declared_fields(route: Route) -> str:
-    """SQL for an array that holds each field's declaration next to the value that the body gives."""
-
-    def declaration(name: str, data_type: str) -> str:
-        default = f"'{route.defaults[name]}'" if name in route.defaults else "string(NULL)"
-        return f"named_struct('name', '{name}', 'type', '{data_type}', 'default', {default}, 'given', _document.{name})"
+def _declarations(route: Route) -> str:
+    """SQL for the array of a route's fields, each with its name, its type and its default if that is a number."""
+    numbers = {name: route.defaults[name] for name in route.fields_of("bigint", "double")}
+    fields = [
+        f"named_struct('name', '{name}', 'type', '{data_type}', 'default', double({numbers.get(name, 'NULL')}))"
+        for name, data_type in route.fields.items()
+    ]
+    return f"array({', '.join(fields)})"
 
-    return f"array({', '.join(declaration(*field) for field in route.fields.items())})"
 
+def _default_text(route: Route) -> str:
+    return next((f"'{route.defaults[name]}'" for name in route.fields_of("string")), "NULL")
 
-def _check_field(field: Column) -> Column:
-    name, data_type, default, given = (field[part] for part in ("name", "type", "default", "given"))
-    # A value that cannot be held as a variant also arrives as null, so absence is confirmed by name.
-    is_absent = F.isnull(given) & ~F.array_contains(F.json_object_keys("body"), name)
-    is_text, is_list = data_type == "string", data_type == NUMBER_LIST
 
-    def outcome(numbers: Column, text: Column, is_defaulted: Column, is_bad: Column) -> Column:
-        parts = {"name": name, "numbers": numbers, "text": text, "is_defaulted": is_defaulted, "is_bad": is_bad}
-        return F.struct(*(part.alias(alias) for alias, part in parts.items()))
+def _spelling(value: Column, field: Column) -> Column:
+    """A field's value as JSON text; null if the field is absent."""
+    # An object with repeated keys cannot be held as a variant and also arrives as null.
+    return F.coalesce(F.to_json(value), F.when(F.array_contains(F.json_object_keys("body"), field["name"]), "{}"))
 
-    def of_numbers(numbers: Column) -> Column:
-        return outcome(numbers, F.lit(None), F.lit(False), F.coalesce(F.exists(numbers, F.isnull), F.lit(True)))
 
-    text = json_string(given)
-    numbers = F.when(is_list, F.transform(given.try_cast("array<variant>"), json_number)).otherwise(
-        F.array(_lenient_number(given, data_type == "bigint"))
-    )
-    default_numbers = F.when(~is_text & ~is_list, F.array(default.cast("double")))
+def _number(spelling: Column, field: Column) -> Column:
+    """A number field's value or default; null if it is invalid, and for the other fields."""
+    quoted = F.nullif(F.regexp_extract(spelling, rf'\A"({PLAIN_DECIMAL})"\z', 1), F.lit(""))
+    digits = F.when(spelling.startswith('"'), quoted).when(spelling == "true", "1").when(spelling == "false", "0")
+    digits = digits.otherwise(spelling)
+    number, exact = digits.try_cast("double"), digits.try_cast("decimal(38, 18)")
+    is_whole = (number == F.rint(number)) & (exact == exact.try_cast("bigint"))
     return (
-        F.when(
-            is_absent | (is_list & F.is_variant_null(given)),
-            outcome(default_numbers, F.when(is_text, default), F.isnotnull(default), F.lit(False)),
-        )
-        .when(is_text, outcome(F.lit(None), text, F.lit(False), F.isnull(text)))
-        .otherwise(F.transform(F.array(numbers), of_numbers)[0])
+        F.when(F.isnull(spelling), field["default"])
+        .when(field["type"] == "bigint", F.coalesce(digits.try_cast("bigint"), F.when(is_whole, number)))
+        .when(field["type"] == "double", finite(number))
     )
-
-
-def _lenient_number(given: Column, must_be_whole: Column) -> Column:
-    """A number, a boolean or a plain decimal in a string as a double; null if it is none of them."""
-    kind, number = F.schema_of_variant(given), given.try_cast("double")
-    exact = given.try_cast("decimal(38, 18)")
-    is_whole = (number == F.rint(number)) & (exact == exact.try_cast("bigint"))
-    is_readable = (kind != "STRING") | given.cast("string").rlike(rf"\A{PLAIN_DECIMAL}\z")
-    return F.when(kind == "BIGINT", number).when(is_readable & (~must_be_whole | is_whole), finite(number))

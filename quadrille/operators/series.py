@@ -118,5 +118,5 @@ def fill_calendar(series: DataFrame, first_day: Column, last_day: Column) -> Dat
     """
     start = F.when(F.isnull(F.lag(DATE).over(by_date())), first_day).otherwise(F.col(DATE))
     end = F.coalesce(F.date_sub(F.lead(DATE).over(by_date()), 1), last_day)
-    days = series.withColumns({"_start": start, "_end": end}).withColumn("_day", F.explode(F.sequence("_start", "_end")))
+    days = series.withColumn("_days", F.sequence(start, end)).withColumn("_day", F.explode("_days"))
     return days.selectExpr(PRODUCT, f"_day AS {DATE}", f"if(_day = {DATE}, demand, NULL) AS demand")

@@ -6,27 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrille.operators.features import MERCHANT
-from quadrille.operators.profiles import count_keys, profile_columns, target_statistics
-from quadrille.operators.quantiles import exact_percentile
+from quadrille.operators.profiles import count_keys, profile_columns, profile_targets
 from quadrille.operators.records import drop_copies
 from quadrille.operators.series import DATE, PRODUCT
 from quadrille.sources.schemas import DATASETS, DEMAND, HOMES, LOANS, TRANSACTIONS, Dataset
 from quadrille.sources.tables import read_table
 
+_COVERAGE = {"first_date": "date", "last_date": "date", "product_count": "bigint"}
+
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dataset, as stored: rows, the target's mean, range and exact median; for demand also dates and products."""
-    coverage = {"first_date": F.min(DATE), "last_date": F.max(DATE), "product_count": F.count_distinct(PRODUCT)}
-    summaries, targets = [], []
-    for dataset in DATASETS.values():
-        records, name = read_table(spark, data_dir, dataset.table), F.lit(dataset.table).alias("dataset")
-        extras = [(column if dataset is DEMAND else F.lit(None)).alias(alias) for alias, column in coverage.items()]
-        summaries.append(records.select(name, *target_statistics(dataset.label), *extras))
-        targets.append(records.select(name, F.col(dataset.label).alias("target")))
-    medians = exact_percentile(reduce(DataFrame.union, targets), ["dataset"], "target", 50)
-    summary = reduce(DataFrame.union, summaries)
-    statistics = [name for name in summary.columns if name not in coverage]
-    return summary.join(medians, "dataset", "left").selectExpr(*statistics, "percentile AS target_median", *coverage)
+    targets = {
+        dataset.table: read_table(spark, data_dir, dataset.table).select(F.col(dataset.label).alias("target"))
+        for dataset in DATASETS.values()
+    }
+    reports = read_table(spark, data_dir, DEMAND.table)
+    [span] = reports.agg(F.min(DATE), F.max(DATE), F.count_distinct(PRODUCT)).collect()
+    coverage = {
+        name: F.when(F.col("dataset") == DEMAND.table, value).cast(data_type)
+        for (name, data_type), value in zip(_COVERAGE.items(), span, strict=True)
+    }
+    return profile_targets(targets).withColumns(coverage)
 
 
 def distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:

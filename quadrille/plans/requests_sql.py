@@ -58,7 +58,8 @@ def route_records(route: str) -> str:
     numbers = [name for name, kind, _ in fields if kind != "text"]
     columns = [f"number_values[{place}] AS {name}" for place, name in enumerate(numbers, 1)]
     columns += [f"text_value AS {name}" for name, kind, _ in fields if kind == "text"]
-    return f"(SELECT request_id, status = 'ok' AS is_valid, {', '.join(columns)} FROM {CONFORMED} WHERE route = '{route}')"
+    return f"""(
+SELECT request_id, status = 'ok' AS is_valid, {", ".join(columns)} FROM {CONFORMED} WHERE route = '{route}')"""
 
 
 _FORECAST_REQUESTS = f"""(

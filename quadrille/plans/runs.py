@@ -24,7 +24,7 @@ _JSON_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZone": "
 def latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last logged value of every metric of every run, numbered in the order of first logging."""
     log = drop_copies(_log(spark, data_dir), "run_id", "seq", "metric", "metric_value", "epoch_no")
-    numbered = with_metric_no(final_values(log))
+    numbered = with_metric_no(materialize(final_values(log)))
     return numbered.select("run_id", "metric", "metric_no", "metric_value", "epoch_no", "times_logged")
 
 

@@ -8,7 +8,8 @@ _INPUT_NAMES = {
     "credit_risk": """age annual_income credit_score num_open_accounts payment_history_pct debt_to_income_ratio
         employment_years loan_amount loan_to_income credit_utilization employment_stability credit_tier""",
     "fraud_detection": """transaction_amount log_amount merchant_category_encoded hour_of_day day_of_week
-        distance_from_home is_online card_age_days num_transactions_last_hour amount_vs_avg_ratio is_night is_weekend""",
+        distance_from_home is_online card_age_days num_transactions_last_hour amount_vs_avg_ratio is_night
+        is_weekend""",
     "price_prediction": """square_feet bedrooms bathrooms year_built lot_size_sqft garage_spaces has_pool
         neighborhood_tier proximity_to_city_center property_age total_rooms sqft_per_room lot_to_house_ratio
         has_garage is_luxury""",

@@ -51,7 +51,8 @@ WITH days AS (
           FROM {CURRENT_REPORTS}))
 SELECT product_category, demand_date, dayofyear(demand_date) AS day_of_year, isodow(demand_date) - 1 AS day_of_week,
        (strftime(demand_date, '%m-%d')
-           IN ('01-01', '02-14', '07-04', '10-31', '11-25', '11-26', '12-25', '12-26', '12-31'))::BIGINT AS holiday_flag,
+           IN ('01-01', '02-14', '07-04', '10-31', '11-25', '11-26', '12-25', '12-26', '12-31'))::BIGINT
+           AS holiday_flag,
        demand
 FROM days LEFT JOIN {CURRENT_REPORTS} USING (product_category, demand_date)"""
 

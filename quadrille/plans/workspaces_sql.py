@@ -54,7 +54,8 @@ FROM {DOCUMENTS} WHERE document IS NOT NULL"""
 _SHOWN = ", ".join(f"shown[{n}][1] AS metric_{n}, shown[{n}][2]::DOUBLE AS value_{n}" for n in range(1, 5))
 MODEL_DASHBOARD_SQL = f"""
 SELECT workspace_id,
-       array_to_string(list_transform(split(problem, '_'), lambda word: upper(word[1]) || word[2:]), ' ') AS model_label,
+       array_to_string(list_transform(split(problem, '_'), lambda word: upper(word[1]) || word[2:]), ' ')
+           AS model_label,
        coalesce({text_at("$.model_type")}, 'N/A') AS model_type,
        printf('%.1fs', coalesce({number_at("$.training_time_seconds")}, 0)) AS training_time, {_SHOWN}
 FROM (SELECT *, list_filter(metrics, lambda entry: json_type(entry[2]) = 'DOUBLE') AS shown FROM {DOCUMENTS})

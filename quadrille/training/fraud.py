@@ -91,7 +91,7 @@ def compare_detectors(judged: DataFrame) -> DataFrame:
     ]
     pairs = judged.selectExpr(f"{LABEL} AS label", f"inline(array({', '.join(entries)}))")
     # An unlabelled row counts nowhere, but gives its detector a line even without any payments.
-    blanks = judged.sparkSession.range(1).select(F.explode(F.lit(list(DETECTORS))).alias("detector"))
+    blanks = judged.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(DETECTORS))).alias("detector"))
     return classification_report(pairs.unionByName(blanks, allowMissingColumns=True), ["detector"], F.col("is_flagged"))
 
 

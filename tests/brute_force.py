@@ -30,10 +30,11 @@ def walk(trees, vector):
 def lstm(tensors, values):
     sequence, layer = [np.array([value]) for value in values], 1
     while f"wh{layer}" in tensors:
-        state = cell = np.zeros(tensors[f"wh{layer}"].shape[1])
+        wx, wh, [bias] = (tensors[f"{name}{layer}"] for name in ("wx", "wh", "b"))
+        state = cell = np.zeros(wh.shape[1])
         outputs = []
         for x in sequence:
-            i, f, g, o = np.split(tensors[f"wx{layer}"] @ x + tensors[f"wh{layer}"] @ state + tensors[f"b{layer}"][0], 4)
+            i, f, g, o = np.split(wx @ x + wh @ state + bias, 4)
             cell = cell / (1 + np.exp(-f)) + np.tanh(g) / (1 + np.exp(-i))
             state = np.tanh(cell) / (1 + np.exp(-o))
             outputs.append(state)

@@ -27,8 +27,9 @@ def test_any_job_can_be_run_by_name(spark, data_dir, tmp_path):
 
 def test_faulty_files_are_ingested(spark, tmp_path):
     # The file is made up for the test, and deliberately corrupted.
-    (tmp_path / "in.csv").write_text("date,product_category,demand,is_holiday\n2025-01-01,tea,5,0\n2025-01-02,tea,?,0\n")
-    cli.main(["ingest", "--files", str(tmp_path / "in.csv"), "--problem", "demand_forecasting", "--output", str(tmp_path)])
+    path = tmp_path / "in.csv"
+    path.write_text("date,product_category,demand,is_holiday\n2025-01-01,tea,5,0\n2025-01-02,tea,?,0\n")
+    cli.main(["ingest", "--files", str(path), "--problem", "demand_forecasting", "--output", str(tmp_path)])
     assert stored(tmp_path, "daily_demand_records")["demand"].to_pylist() == [5]
     assert stored(tmp_path, "daily_demand_rejects")["line_no"].to_pylist() == [3]
 

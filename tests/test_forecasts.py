@@ -6,7 +6,7 @@ import pytest
 from quadrille.plans import forecasts, requests_sql
 from quadrille.streaming import serving, serving_sql
 from tests.brute_force import StoredForecaster
-from tests.support import add_file, assert_same_rows, copy_tables, day, moment, run_sql
+from tests.support import add_file, assert_same_rows, copy_tables, day, moment, run_sql, tuples
 
 
 def forecast_requests(folder):
@@ -34,7 +34,11 @@ def demand_answers(data_dir, stored):
     def answer(request):
         product, supplied = request["text_value"], request["number_values"]
         series = list(stored.series(product).values())
-        faults = {"bad_request": request["status"] != "ok", "unknown_product": not series, "empty_history": supplied == []}
+        faults = {
+            "bad_request": request["status"] != "ok",
+            "unknown_product": not series,
+            "empty_history": supplied == [],
+        }
         for status, applies in faults.items():
             if applies:
                 return request["request_id"], status, product, None, None, None
@@ -73,7 +77,11 @@ def test_requests_are_replayed_against_the_history_of_their_time(spark, data_dir
 def test_replay_with_restated_late_and_simultaneous_reports(spark, data_dir, tmp_path):
     rng = np.random.default_rng(0)
     draws = rng.integers([50, 100, 60], size=(600, 3)).tolist()
-    reports = [(n, day(date * (n % 3 > 0)), "tea", units or None, 0, moment(at / 2)) for n, (date, units, at) in enumerate(draws)]
+    # A third of the reports restate the first day.
+    reports = [
+        (n, day(date if n % 3 else 0), "tea", units or None, 0, moment(half_hours / 2))
+        for n, (date, units, half_hours) in enumerate(draws)
+    ]
     add_file(tmp_path, "daily_demand", reports + reports[:50])
     calls = [(n, moment(n / 2), "/predict/demand", '{"product": "tea"}') for n in range(-2, 64)]
     add_file(tmp_path, "scoring_requests", [*calls, *calls, (99, moment(9), "/predict/demand", "{}")])
@@ -87,13 +95,13 @@ def test_streamed_forecast_requests(spark, data_dir, demand_answers):
 
 def test_the_mixed_stream_agrees_with_each_route(spark, data_dir, demand_answers):
     def answers(problem, sql, columns):
-        return [tuple(row.values()) for row in run_sql(data_dir, f"SELECT request_id, {problem}, status, {columns} FROM {sql}")]
+        return tuples(run_sql(data_dir, f"SELECT request_id, {problem}, status, {columns} FROM {sql}"))
 
     expected = [
         *((number, "demand_forecasting", status, mean, None) for number, status, *_, mean in demand_answers),
         *answers("'credit_risk'", f"({serving_sql.CREDIT_ANSWERS_SQL})", "risk_score, recommendation"),
         *answers("'fraud_detection'", f"({serving_sql.FRAUD_ANSWERS_SQL})", "fraud_probability, risk_level"),
         *answers("'price_prediction'", f"({serving_sql.PRICE_ANSWERS_SQL})", "predicted_price, NULL"),
-        *answers("NULL", f"{requests_sql.CONFORMED} WHERE status = 'unknown_route'", "NULL AS answer, NULL AS decision"),
+        *answers("NULL", f"{requests_sql.CONFORMED} WHERE status = 'unknown_route'", "NULL AS a, NULL AS d"),
     ]
     assert_same_rows(serving.serve_all_routes_stream(spark, data_dir), expected)

@@ -131,13 +131,15 @@ def test_a_stump_takes_the_best_split_and_a_newton_step(spark, loss):
     goes_left = inputs[:, 1] <= 4
     labels = (rng.random(600) < np.where(goes_left, 0.1, 0.7)).astype(float)
     params = replace(DEFAULTS.credit, loss=loss, trees=1, max_depth=1, row_share=1, column_share=1, positive_weight=3)
-    stump = fit_boosted_trees(vectors(spark, inputs, labels), 600, key="id", label="label", width=3, params=params, seed=1)
+    rows = vectors(spark, inputs, labels)
+    stump = fit_boosted_trees(rows, 600, key="id", label="label", width=3, params=params, seed=1)
 
     weights = np.where(labels == 1, 3, 1) if loss == "logistic" else np.ones(600)
     mean = np.average(labels, weights=weights)
     start, curvature = (np.log(mean / (1 - mean)), mean * (1 - mean)) if loss == "logistic" else (mean, 1)
-    left, right = (weights[side] @ (labels[side] - mean) / (weights[side].sum() * curvature + 1) for side in (goes_left, ~goes_left))
-    np.testing.assert_allclose(LeafMasks(stump).leaf_sum(inputs), start + 0.1 * np.where(goes_left, left, right), rtol=1e-5)
+    for side in (goes_left, ~goes_left):
+        step = weights[side] @ (labels[side] - mean) / (weights[side].sum() * curvature + params.l2_penalty)
+        np.testing.assert_allclose(LeafMasks(stump).leaf_sum(inputs[side]), start + 0.1 * step, rtol=1e-5)
 
 
 def test_boosting_learns_an_interaction_and_ignores_partitioning(spark):

@@ -11,6 +11,14 @@ from quadrille.training import suite
 
 pytestmark = pytest.mark.slow
 
+FLOORS = {
+    "test_auc_roc": 0.87,
+    "test_autoencoder_auc_roc": 0.94,
+    "test_isolation_forest_auc_roc": 0.95,
+    "test_r2": 0.92,
+}
+CEILINGS = {"test_mape": 10.5, "test_avg_mae": 26}
+
 
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
@@ -25,15 +33,12 @@ def metrics(spark, folder):
     return {row.metric: row.metric_value for row in summary.collect()}
 
 
-@pytest.mark.parametrize(
-    ("metric", "floor"),
-    {"test_auc_roc": 0.87, "test_autoencoder_auc_roc": 0.94, "test_isolation_forest_auc_roc": 0.95, "test_r2": 0.92}.items(),
-)
+@pytest.mark.parametrize(("metric", "floor"), FLOORS.items())
 def test_scores_reach_their_floor(metrics, metric, floor):
     assert metrics[metric] >= floor
 
 
-@pytest.mark.parametrize(("metric", "ceiling"), {"test_mape": 10.5, "test_avg_mae": 26}.items())
+@pytest.mark.parametrize(("metric", "ceiling"), CEILINGS.items())
 def test_errors_stay_under_their_ceiling(metrics, metric, ceiling):
     assert metrics[metric] <= ceiling
 
