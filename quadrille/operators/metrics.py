@@ -49,7 +49,7 @@ def exact_auc(pairs: DataFrame, keys: Sequence[str], block: Column | None = None
 
 
 def classification_report(pairs: DataFrame, keys: Sequence[str], flagged: Column) -> DataFrame:
-    """:func:`confusion_metrics` and the exact AUC from one aggregation. The pairs are scanned twice."""
+    """:func:`confusion_metrics` and the exact AUC from one aggregation. The pairs should be cheap to scan again."""
     tallies = pairs.groupBy(*keys, "score").agg(*_class_counts(), *confusion_counts(flagged))
     report = _auc_of_tallies(tallies, keys, value_block(pairs, "score")).withColumns(confusion_rates())
     return report.select(*keys, *CONFUSION, *CLASSIFICATION_METRICS)

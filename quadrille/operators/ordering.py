@@ -15,12 +15,13 @@ from quadrille.functions.numeric import count_below
 from quadrille.session import parallelism
 from quadrille.sources.storage import materialize
 
-_MIN_BLOCK_BITS = 6
+_BLOCKS_PER_PARTITION = 8
+_SAMPLES_PER_BLOCK = 32
 
 
 def block_bits(spark: SparkSession) -> int:
-    """An order is cut into two to this power blocks, so a block is at most a shuffle partition."""
-    return max(_MIN_BLOCK_BITS, math.ceil(math.log2(parallelism(spark))))
+    """An order is cut into two to this power blocks: enough for them to even out over the shuffle partitions."""
+    return math.ceil(math.log2(_BLOCKS_PER_PARTITION * parallelism(spark)))
 
 
 def hash_block(spark: SparkSession, hashed: Column | str) -> Column:
@@ -34,13 +35,14 @@ def counter_block(counter: Column | str) -> Column:
 
 
 def value_block(rows: DataFrame, column: str) -> Column:
-    """Blocks of an order by any numeric column, cut at its quantiles in ``rows``.
+    """Blocks of an order by any numeric column, cut at the quantiles of a sample of fixed expected size.
 
-    This scans the column once. The cuts only balance the work and never change a result, so
-    ``rows`` may be any cheap table whose values are spread in about the same way.
+    This counts the rows and scans the column. The cuts only balance the work and never change a
+    result, so ``rows`` may be any cheap table whose values are spread in about the same way.
     """
-    count = 2 ** block_bits(rows.sparkSession)
-    cuts = rows.approxQuantile(column, [place / count for place in range(1, count)], 0.25 / count)
+    wanted = _SAMPLES_PER_BLOCK << block_bits(rows.sparkSession)
+    sample = rows.select(column).sample(wanted / max(rows.count(), wanted), seed=0).collect()
+    cuts = sorted(value for [value] in sample if value is not None)[_SAMPLES_PER_BLOCK::_SAMPLES_PER_BLOCK]
     return count_below(cuts, F.col(column))
 
 

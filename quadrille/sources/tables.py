@@ -13,6 +13,15 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(TABLES[table]).parquet(table_path(folder, table))
 
 
+def read_verified_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Like :func:`read_table`, but a column that the files lack is an error instead of being read as null."""
+    rows = read_table(spark, folder, table)
+    present = spark.read.parquet(table_path(folder, table)).columns
+    if missing := [name for name in rows.columns if name not in present]:
+        raise ValueError(f"{table_path(folder, table)} lacks the columns {', '.join(missing)}")
+    return rows
+
+
 def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
     """The table's files as a stream, those present now and those added later."""
     # The stream source takes a plain path only if it is a folder; a pattern may also match a file.
