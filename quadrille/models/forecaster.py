@@ -10,9 +10,9 @@ from quadrille.config import WindowParams
 from quadrille.functions.arrays import array_mean, edge_padded_tail, steps
 from quadrille.models.checkpoints import Checkpoint
 from quadrille.models.lstm import Lstm
-from quadrille.operators.records import lookup, spread
+from quadrille.operators.records import lookup, restrict, spread
 from quadrille.operators.scaling import PRODUCT_SCALERS_TABLE, fit_product_scalers, to_demand_units, to_unit_range
-from quadrille.operators.series import PRODUCT, holdout_windows, latest_histories
+from quadrille.operators.series import PRODUCT, build_series, holdout_windows, latest_histories
 from quadrille.sources.tables import read_table, write_table
 
 DEMAND_RESULTS = {
@@ -77,13 +77,13 @@ class DemandModel:
             F.element_at("input_values", -1).alias("last_value"),
         )
 
-    def answer(self, requests: DataFrame, series: DataFrame) -> DataFrame:
-        """Forecast each requested ``product`` from its ``recent_demand``, or else from its series.
+    def answer(self, requests: DataFrame, reports: DataFrame) -> DataFrame:
+        """Forecast each requested ``product`` from its ``recent_demand``, or else from its reports.
 
-        A product's series is forecast once, however many requests ask for it.
+        Only the requested products' series are built, and each is forecast once, however many ask for it.
         """
-        asked = requests.select(F.col("product").alias(PRODUCT)).distinct()
-        series = series.join(asked, PRODUCT, "left_semi")
+        asked = requests.select(F.col("product").alias(PRODUCT))
+        series = build_series(restrict(reports, asked, spread_by="report_id"))
         known = self.scalers_for(series).join(latest_histories(series, self.shape.window), PRODUCT, "left")
         products = self.predict(spread(known, PRODUCT), "history", "from_series").drop("history", "origin_date")
         matched = lookup(requests, products.withColumnRenamed(PRODUCT, "product"), ["product"], spread_by="request_id")

@@ -1,6 +1,5 @@
 """Training rows dealt into shards, so that one training step is one map and one sum."""
 
-import io
 import math
 from collections.abc import Callable, Iterable, Iterator
 from typing import Self
@@ -80,13 +79,15 @@ class Shards:
 
 
 def _record(slot: int, values: np.ndarray) -> pa.RecordBatch:
-    buffer = io.BytesIO()
-    np.save(buffer, values)
-    return pa.record_batch({"slot": [slot], "payload": [buffer.getvalue()]})
+    """An array as one row. Histograms are mostly zeros, so compressing them saves more time than it takes."""
+    sink = pa.BufferOutputStream()
+    with pa.CompressedOutputStream(sink, "lz4") as stream:
+        np.save(stream, values)
+    return pa.record_batch({"slot": [slot], "payload": [sink.getvalue().to_pybytes()]})
 
 
 def _unpack(payload: bytes) -> np.ndarray:
-    return np.load(io.BytesIO(payload))
+    return np.lib.format.read_array(pa.CompressedInputStream(pa.BufferReader(payload), "lz4"))
 
 
 def _add(results: Iterable[dict]) -> np.ndarray:

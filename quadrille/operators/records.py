@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from quadrille.session import parallelism
 
+MAX_BROADCAST_BYTES = 16 << 20
+_BYTES_PER_ROW = 32
 _SALTS = 8
 
 
@@ -54,6 +56,19 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], *, spread_by: s
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def restrict(rows: DataFrame, wanted: DataFrame, *, spread_by: str) -> DataFrame:
+    """The rows whose text key occurs in the single column of ``wanted``.
+
+    Keys that are measured to be few are broadcast, so that the rows are filtered where they are read.
+    Inside a stateful stream Spark takes no such measurement itself.
+    """
+    [key], keys = wanted.columns, wanted.distinct()
+    [[size]] = keys.agg(F.sum(F.octet_length(key) + _BYTES_PER_ROW)).collect()
+    if (size or 0) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    return lookup(rows, keys, [key], spread_by=spread_by, how="inner")
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all cores ahead of a step that costs far more than their size suggests."""
     return rows.repartition(parallelism(rows.sparkSession), F.xxhash64(*keys))

@@ -5,10 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from quadrille.operators.records import lookup
+from quadrille.operators import records
 from quadrille.plans import backtests, evaluation, features, formulas, requests, runs, scoring, series, splits
 from quadrille.sources.storage import output_folder, shared_folder
-from tests.support import physical_plan, settings
+from tests.support import frame, physical_plan, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -66,13 +66,23 @@ def test_a_lookup_spreads_a_hot_key_and_lets_spark_split_it_further(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with settings(spark, NO_BROADCAST | tight):
-        joined = lookup(rows, table, ["key"], spread_by="id", how="inner")
+        joined = records.lookup(rows, table, ["key"], spread_by="id", how="inner")
         per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("load"))
         assert "skew=true" in final_plan(per_task)
         sizes = [size for _, size, _ in per_task.collect()]
     assert sum(sizes) == 90_000 and max(sizes) < 90_000 / 5
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(1_000, True), (10, False)])
+def test_wanted_keys_are_broadcast_only_when_few(spark, monkeypatch, limit, is_broadcast):
+    monkeypatch.setattr(records, "MAX_BROADCAST_BYTES", limit)
+    rows = spark.range(9).selectExpr("id", "string(id % 3) AS key")
+    with settings(spark, NO_BROADCAST):
+        kept = records.restrict(rows, frame(spark, [("1",), ("1",), ("7",), (None,)], "key string"), spread_by="id")
+        assert ("Broadcast" in physical_plan(kept)) == is_broadcast
+        assert sorted(row.id for row in kept.collect()) == [1, 4, 7]
+
+
 def test_scratch_output_goes_to_the_shared_folder(spark):
     assert output_folder(spark, None).startswith(spark.conf.get("spark.checkpoint.dir") + "/")
 
