@@ -9,7 +9,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from quadrille.config import DEFAULTS, Config, load_config
+from quadrille.models.endpoints import ENDPOINTS
 from quadrille.operators.ingestion import ingest_lines
+from quadrille.operators.requests import conform
 from quadrille.operators.uploads import dashboard, parse_metadata
 from quadrille.plans import (
     backtests,
@@ -32,15 +34,31 @@ from quadrille.plans import (
 from quadrille.session import build_session
 from quadrille.sources.csv_files import read_lines
 from quadrille.sources.results import read_metadata_files, results_folder, summarize_results
-from quadrille.sources.schemas import DATASETS, PROBLEMS
-from quadrille.sources.tables import write_table
+from quadrille.sources.schemas import DATASETS, DEMAND, PROBLEMS, TABLES
+from quadrille.sources.tables import read_table, write_table
 from quadrille.streaming import serving, tracking
 from quadrille.streaming.sinks import Pace
 from quadrille.training import suite
 
 _JOB_MODULES = (
-    *(generation, csv_exchange, profiles, features, splits, series, training, fitting, scoring, forecasts),
-    *(formulas, requests, evaluation, backtests, runs, workspaces, serving, tracking),
+    generation,
+    csv_exchange,
+    profiles,
+    features,
+    splits,
+    series,
+    training,
+    fitting,
+    scoring,
+    forecasts,
+    formulas,
+    requests,
+    evaluation,
+    backtests,
+    runs,
+    workspaces,
+    serving,
+    tracking,
 )
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
@@ -57,7 +75,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("quadrille").setLevel(logging.INFO)
     result = options.command(build_session(options.master), options)
     if result is not None:
-        result.show(_SHOWN_ROWS, truncate=60)
+        result.show(_SHOWN_ROWS, truncate=False)
 
 
 def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -91,6 +109,20 @@ def _models(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return dashboard(parse_metadata(read_metadata_files(spark, options.output)), [])
 
 
+def _predict(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Answer one JSON request with a model in OUTPUT. Forecasts read the demand that it was trained on."""
+    [endpoint] = [endpoint for endpoint in ENDPOINTS if endpoint.route.problem == options.problem]
+
+    def read_history() -> DataFrame:
+        if options.tables:
+            return read_table(spark, options.tables, DEMAND.table)
+        return suite.read_raw_data(spark, options.output, [DEMAND.problem])[DEMAND.problem]
+
+    call = (0, None, endpoint.route.path, options.body)
+    request = conform(spark.createDataFrame([call], TABLES["scoring_requests"]), [endpoint.route])
+    return endpoint.open(spark, options.output, read_history)(request)
+
+
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Type the lines of CSV files that may be faulty, and set the bad ones aside."""
     lines = ingest_lines(read_lines(spark, options.files), DATASETS[options.problem], options.output)
@@ -123,6 +155,7 @@ _OPTIONS = {
     "output": {"help": "folder for datasets, checkpoints and results"},
     "tables": {"help": "folder of Parquet input tables"},
     "files": {"help": "a CSV file, a folder of them, or a pattern"},
+    "body": {"default": "{}", "help": "a JSON object; absent fields take their defaults"},
     "problem": {"choices": PROBLEMS},
     "problems": {"nargs": "+", "choices": PROBLEMS, "default": PROBLEMS, "help": "default: all four"},
     "size": {"type": int, "help": "rows per dataset; for demand, products"},
@@ -139,6 +172,7 @@ _COMMANDS = {
     "summarize": (_summarize, ["output"], []),
     "run-all": (_run_all, ["output"], ["problems", "size", "config", "seed"]),
     "models": (_models, ["output"], []),
+    "predict": (_predict, ["output", "problem"], ["body", "tables"]),
     "ingest": (_ingest, ["files", "problem", "output"], []),
 }
 # The option that sets a job's parameter, for jobs that have it.

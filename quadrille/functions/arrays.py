@@ -1,4 +1,6 @@
-"""Functions over short numeric arrays, such as a history or a forecast."""
+"""Functions over short arrays, such as a history or a forecast, and over small maps."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,3 +32,10 @@ def steps(**arrays: Column) -> Column:
         return F.struct((index + 1).cast("long").alias("step_no"), *(elements[name].alias(name) for name in arrays))
 
     return F.inline(F.transform(zipped, numbered))
+
+
+def mapped(key: Column | str, values: Mapping[object, object]) -> Column:
+    """Look a key up in a small mapping of literals or columns; null if it is not there."""
+    if not values:
+        return F.lit(None)
+    return F.try_element_at(F.create_map(*(F.lit(item) for pair in values.items() for item in pair)), key)

@@ -6,6 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quadrille.functions.arrays import mapped
 from quadrille.functions.numeric import clip, grade
 
 # The credit scorecard: log-odds of a typical applicant, and per input its typical value and the
@@ -61,10 +62,11 @@ def base_price(inputs: Mapping[str, Column]) -> Column:
 
 def tier_details(tier: Column) -> Column:
     """A struct of ``tier_name`` and the decimal ``price_factor``; null for an unknown tier."""
-    details = [
-        F.struct(F.lit(name).alias("tier_name"), F.lit(factor).alias("price_factor")) for name, factor in TIERS.values()
-    ]
-    return F.try_element_at(F.map_from_arrays(F.lit(list(TIERS)).cast("array<long>"), F.array(*details)), tier)
+    details = {
+        number: F.struct(F.lit(name).alias("tier_name"), F.lit(factor).alias("price_factor"))
+        for number, (name, factor) in TIERS.items()
+    }
+    return mapped(tier, details)
 
 
 def recommendation(risk_score: Column) -> Column:

@@ -26,7 +26,7 @@ from quadrille.sources.tables import read_table, table_path, write_table
 
 TREES_TABLE, TENSORS_TABLE = "checkpoint_trees", "checkpoint_tensors"
 # A model is sent to every task, so its size is checked when it is loaded.
-MAX_MODEL_ROWS = {TREES_TABLE: 1_000_000, TENSORS_TABLE: 50_000}
+MAX_MODEL_ROWS = {TREES_TABLE: 500_000, TENSORS_TABLE: 50_000}
 _SLOTS = ("slot-a", "slot-b")
 
 

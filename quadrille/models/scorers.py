@@ -26,6 +26,7 @@ from quadrille.operators.features import (
     encode_merchants,
     fit_merchant_encoder,
 )
+from quadrille.operators.metrics import classification_report
 from quadrille.operators.scaling import StandardScaler
 from quadrille.sources.schemas import TRANSACTIONS
 from quadrille.sources.tables import read_table
@@ -53,6 +54,12 @@ FRAUD_RESULTS = {
     "is_anomaly_isolation_forest": "boolean",
     "isolation_forest_score": "double",
 }
+# The columns that hold each detector's score and verdict.
+DETECTORS = {
+    "autoencoder": ("reconstruction_error", "is_anomaly_autoencoder"),
+    "isolation_forest": ("isolation_forest_score", "is_anomaly_isolation_forest"),
+}
+DETECTOR_RESULTS = [column for columns in DETECTORS.values() for column in columns]
 # The autoencoder's threshold where a checkpoint does not state one.
 DEFAULT_ANOMALY_THRESHOLD = 0.18
 
@@ -169,5 +176,17 @@ class FraudModel:
         return scored.withColumns({"status": _status(FRAUD_FEATURES), **self.verdicts()})
 
 
+def compare_detectors(judged: DataFrame) -> DataFrame:
+    """One row of classification metrics per detector, from labelled rows with scores and verdicts."""
+    entries = [
+        f"named_struct('detector', '{detector}', 'score', {score}, 'is_flagged', {verdict})"
+        for detector, (score, verdict) in DETECTORS.items()
+    ]
+    pairs = judged.selectExpr(f"{TRANSACTIONS.label} AS label", f"inline(array({', '.join(entries)}))")
+    # An unlabelled row counts nowhere, but gives its detector a line even without any payments.
+    blanks = judged.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(DETECTORS))).alias("detector"))
+    return classification_report(pairs.unionByName(blanks, allowMissingColumns=True), ["detector"], F.col("is_flagged"))
+
+
 def _status(features: FeatureSet) -> Column:
     return F.when(features.is_usable(), "ok").otherwise("invalid")

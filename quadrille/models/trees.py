@@ -6,8 +6,9 @@ box covers that interval. The AND of a row's masks leaves one bit per tree, so a
 search and one vector AND per input, whatever the depth of the trees.
 """
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields, replace
 from typing import Self
 
 import numpy as np
@@ -18,11 +19,15 @@ from pyspark.sql import Column
 from quadrille.models.vectors import map_vectors
 
 LEAF = -1
+_GROUP_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
 class Trees:
-    """One entry per node, sorted by tree and node. An input equal to a threshold goes left."""
+    """One entry per node, sorted by tree and node. An input equal to a threshold goes left.
+
+    Only isolation trees need ``node_rows``, the fitting rows that reached a node; boosting leaves it at 0.
+    """
 
     tree_no: np.ndarray
     node_no: np.ndarray
@@ -37,7 +42,7 @@ class Trees:
     def from_table(cls, nodes: pa.Table, input_names: Sequence[str]) -> Self:
         nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
         feature = pc.index_in(nodes["feature_name"], pa.array(input_names)).fill_null(LEAF).to_numpy()
-        columns = {name: nodes[name].to_numpy() for name in cls.__dataclass_fields__ if name != "feature"}
+        columns = {field.name: nodes[field.name].to_numpy() for field in fields(cls) if field.name != "feature"}
         if ((feature == LEAF) != (columns["left_no"] == LEAF)).any():
             raise ValueError(f"the trees split on inputs other than {', '.join(input_names)}")
         return cls(feature=feature, **columns)
@@ -63,15 +68,17 @@ class Trees:
         table = pa.table(vars(self))
         return table.set_column(table.schema.get_field_index("feature"), "feature_name", pa.array(names))
 
+    def select(self, tree_numbers: np.ndarray) -> Self:
+        kept = np.isin(self.tree_no, tree_numbers)
+        return replace(self, **{name: column[kept] for name, column in vars(self).items()})
+
     def leaf_sum(self, vectors: Column | str) -> Column:
         """The sum of the leaf values that each input vector reaches."""
-        masks = LeafMasks(self)
-        return map_vectors(masks.leaf_sum, vectors)
+        return map_vectors(LeafMasks(self).leaf_sum, vectors)
 
     def staged_leaf_sums(self, vectors: Column | str) -> Column:
         """An array with the sum over the first tree, the first two trees, and so on."""
-        masks = LeafMasks(self)
-        return map_vectors(masks.staged_leaf_sums, vectors, returns_vector=True)
+        return map_vectors(LeafMasks(self).staged_leaf_sums, vectors, returns_vector=True)
 
     def depths(self) -> np.ndarray:
         depth = np.zeros(len(self.node_no), dtype=np.int64)
@@ -93,7 +100,28 @@ class Trees:
 
 
 class LeafMasks:
-    """An ensemble laid out for evaluation. A tree with many leaves takes several mask words."""
+    """An ensemble laid out for evaluation.
+
+    Masks take a bit per leaf and threshold, which is quadratic in the number of trees. A large
+    ensemble is therefore laid out in groups of trees.
+    """
+
+    def __init__(self, trees: Trees):
+        tree_numbers = np.unique(trees.tree_no)
+        mask_bytes = len(np.unique(trees.threshold)) * np.count_nonzero(trees.feature == LEAF) / 8
+        count = min(math.ceil(math.sqrt(mask_bytes / _GROUP_BYTES)), len(tree_numbers))
+        self._groups = [_MaskGroup(trees.select(numbers)) for numbers in np.array_split(tree_numbers, count)]
+
+    def leaf_sum(self, matrix: np.ndarray) -> np.ndarray:
+        return sum(group.word_values(matrix).sum(axis=1) for group in self._groups)
+
+    def staged_leaf_sums(self, matrix: np.ndarray) -> np.ndarray:
+        by_tree = [np.add.reduceat(group.word_values(matrix), group.first_words, axis=1) for group in self._groups]
+        return np.hstack(by_tree).cumsum(axis=1)
+
+
+class _MaskGroup:
+    """The masks of some trees. A tree with many leaves takes several words."""
 
     def __init__(self, trees: Trees):
         leaves = np.flatnonzero(trees.feature == LEAF)
@@ -102,10 +130,10 @@ class LeafMasks:
         word_type = np.dtype(f"uint{word_bits}")
         word_counts = -(-leaf_counts // word_bits)
         word, bit = np.divmod(np.arange(len(leaves)) - first_leaf[tree], word_bits)
-        word += (word_counts.cumsum() - word_counts)[tree]
+        self.first_words = word_counts.cumsum() - word_counts
+        word += self.first_words[tree]
         flag = word_type.type(1) << bit.astype(word_type)
 
-        self._last_words = word_counts.cumsum() - 1
         self._all_leaves = np.zeros(word_counts.sum(), word_type)
         np.add.at(self._all_leaves, word, flag)
         # The extra place holds the zero that a word without the row's leaf contributes.
@@ -122,13 +150,8 @@ class LeafMasks:
             np.subtract.at(changes, (np.maximum(first, end)[leaves], word), flag)
             self._inputs.append((feature, cuts, changes.cumsum(axis=0, dtype=word_type)))
 
-    def leaf_sum(self, matrix: np.ndarray) -> np.ndarray:
-        return self._word_values(matrix).sum(axis=1)
-
-    def staged_leaf_sums(self, matrix: np.ndarray) -> np.ndarray:
-        return self._word_values(matrix).cumsum(axis=1)[:, self._last_words]
-
-    def _word_values(self, matrix: np.ndarray) -> np.ndarray:
+    def word_values(self, matrix: np.ndarray) -> np.ndarray:
+        """Per row and word, the value of the leaf that the row reaches there, or zero."""
         reached = np.tile(self._all_leaves, (len(matrix), 1))
         for feature, cuts, masks in self._inputs:
             reached &= masks.take(cuts.searchsorted(matrix[:, feature]), axis=0)

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quadrille.functions.arrays import mapped
 from quadrille.functions.numeric import finite
 from quadrille.operators.ordering import counter_block, number_rows, running
 
@@ -64,10 +65,9 @@ def stopping_points(log: DataFrame, patience: Mapping[str, int]) -> DataFrame:
     candidate = F.when(F.isnotnull("loss"), F.struct("loss", "epoch_no"))
     tracked = running(epochs, curve, counter_block("epoch_no"), ["epoch_no"], fold=F.min, value=candidate, name="best")
     streak = Window.partitionBy(*curve, "best.epoch_no").orderBy("epoch_no")
-    limit = F.create_map(*(F.lit(item) for pair in patience.items() for item in pair))[F.col("problem")]
     outcome = F.struct(
         F.col("epoch_no").alias("stop_epoch"),
-        (F.expr("place - int(best IS NOT NULL)") == limit).alias("stopped_early"),
+        (F.expr("place - int(best IS NOT NULL)") == mapped("problem", patience)).alias("stopped_early"),
         F.col("best.epoch_no").alias("best_epoch"),
         F.col("best.loss").alias("best_loss"),
         F.col("loss").alias("last_loss"),

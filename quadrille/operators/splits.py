@@ -1,7 +1,7 @@
 """Seeded holdouts of exact size, and seeded orders.
 
 A holdout is the rows with the smallest hashes of their key. Finding the hash at which to stop takes
-two small aggregates; marking the rows is then a comparison, and the table is never shuffled. Keys
+two small aggregates; marking the rows is then a comparison, and the table is not shuffled. Keys
 must not repeat.
 """
 
@@ -14,35 +14,30 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quadrille.functions.arrays import mapped
 from quadrille.functions.draws import seeded_hash
-from quadrille.operators.ordering import block_bits, hash_block, number_rows
+from quadrille.operators.ordering import block_bits, hash_block, number_rows, number_sorted
+from quadrille.operators.records import lookup
 
 TRAIN, TEST = "train", "test"
-MAX_CLASSES = 256
 MAX_AUTO_CLASSES = 10
+# Up to this many classes their cutoffs are literals; with more, the rows are ranked and joined to quotas.
+MAX_LITERAL_CLASSES = 32
 
 
 @dataclass(frozen=True)
 class Split:
-    """Rows with a ``data_split`` column, and the size of each side per class."""
+    """Rows with a ``data_split`` column, and the size of each side."""
 
     rows: DataFrame
     method: str
-    train_counts: Mapping[object, int]
-    test_counts: Mapping[object, int]
+    train_rows: int
+    test_rows: int
 
     @property
     def train(self) -> DataFrame:
         return self.rows.where(F.col("data_split") == TRAIN)
 
-    @property
-    def train_rows(self) -> int:
-        return sum(self.train_counts.values())
-
-    @property
-    def test_rows(self) -> int:
-        return sum(self.test_counts.values())
-
 
 def split_randomly(rows: DataFrame, key: str, test_share: float, seed: int) -> Split:
     """Hold out exactly ``ceil(test_share * n)`` rows."""
@@ -62,8 +57,8 @@ def split_by_target(rows: DataFrame, key: str, target: str, test_share: float, s
     return split_randomly(labelled, key, test_share, seed)
 
 
-def exact_sample(rows: DataFrame, key: str, size: int, seed: int) -> Column:
-    """A condition that holds for exactly ``size`` randomly chosen rows."""
+def sample_exactly(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
+    """Add ``is_chosen``, which is true for exactly ``size`` random rows."""
     return _choose(rows, seeded_hash(seed, "sample", key), F.lit(0), lambda total: size)[0]
 
 
@@ -94,37 +89,61 @@ def apportion(places: int, sizes: Mapping[object, int]) -> dict[object, int]:
 def _split(rows: DataFrame, key: str, stratum: Column, method: str, test_share: float, seed: int) -> Split:
     if not 0 <= test_share <= 1:
         raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
-    share = Fraction(str(test_share))
-    is_test, sizes, quotas = _choose(rows, seeded_hash(seed, "split", key), stratum, lambda n: math.ceil(share * n))
-    marked = rows.withColumn("data_split", F.when(is_test, TEST).otherwise(TRAIN))
-    return Split(marked, method, {value: sizes[value] - quotas[value] for value in sizes}, quotas)
+
+    def places(total: int) -> int:
+        return math.ceil(Fraction(str(test_share)) * total)
+
+    chosen, total = _choose(rows, seeded_hash(seed, "split", key), stratum, places)
+    marked = chosen.select(*rows.columns, F.when(F.col("is_chosen"), TEST).otherwise(TRAIN).alias("data_split"))
+    return Split(marked, method, total - places(total), places(total))
 
 
-def _choose(
-    rows: DataFrame, hashed: Column, stratum: Column, places: Callable[[int], int]
-) -> tuple[Column, dict[object, int], dict[object, int]]:
-    """The condition that picks ``places(n)`` rows, with the size and the quota of each class."""
+def _choose(rows: DataFrame, hashed: Column, stratum: Column, places: Callable[[int], int]) -> tuple[DataFrame, int]:
+    """The n rows with ``is_chosen`` true for ``places(n)`` of them, shared out over the classes; and n."""
     spark = rows.sparkSession
-    ranked = rows.select(stratum.alias("stratum"), hashed.alias("hash"), hash_block(spark, hashed).alias("block"))
+    keyed = rows.withColumns({"_class": stratum, "_hash": hashed, "_range": hash_block(spark, hashed)})
     histograms = defaultdict(dict)
-    for value, block, count in ranked.groupBy("stratum", "block").count().take((MAX_CLASSES << block_bits(spark)) + 1):
+    counts = keyed.groupBy("_class", "_range").count()
+    for value, block, count in counts.take((MAX_LITERAL_CLASSES << block_bits(spark)) + 1):
         histograms[value][block] = count
-    if len(histograms) > MAX_CLASSES:
-        raise ValueError(f"a column with over {MAX_CLASSES} values is not a class label; split randomly instead")
-    sizes = {value: sum(histogram.values()) for value, histogram in histograms.items()}
-    quotas = apportion(places(sum(sizes.values())), sizes)
+    if len(histograms) > MAX_LITERAL_CLASSES:
+        total = rows.count()
+        marked = _mark_by_rank(keyed, places(total), total)
+    else:
+        sizes = {value: sum(histogram.values()) for value, histogram in histograms.items()}
+        total = sum(sizes.values())
+        marked = _mark_by_cutoff(keyed, histograms, apportion(places(total), sizes))
+    return marked.select(*rows.columns, "is_chosen"), total
+
+
+def _mark_by_cutoff(
+    keyed: DataFrame, histograms: Mapping[object, Mapping[int, int]], quotas: Mapping[object, int]
+) -> DataFrame:
+    """Sort only the block that holds a class's last chosen row, and compare all rows with that row's hash."""
     last_rows = {value: _locate(histograms[value], quota) for value, quota in quotas.items() if quota}
     if not last_rows:
-        return F.lit(False), sizes, quotas
-
-    last_row = _by_class(last_rows, F.col("stratum"))
+        return keyed.withColumn("is_chosen", F.lit(False))
+    last_row = mapped("_class", last_rows)
     cutoffs = (
-        ranked.where(F.col("block") == last_row[0])
-        .withColumn("place", F.row_number().over(Window.partitionBy("stratum", "block").orderBy("hash")))
-        .where(F.col("place") == last_row[1])
-        .select("stratum", "hash")
+        keyed.where(F.col("_range") == last_row[0])
+        .withColumn("_place", F.row_number().over(Window.partitionBy("_class", "_range").orderBy("_hash")))
+        .where(F.col("_place") == last_row[1])
+        .select("_class", "_hash")
     )
-    return F.coalesce(hashed <= _by_class(dict(cutoffs.collect()), stratum), F.lit(False)), sizes, quotas
+    is_chosen = F.col("_hash") <= mapped("_class", dict(cutoffs.collect()))
+    return keyed.withColumn("is_chosen", F.coalesce(is_chosen, F.lit(False)))
+
+
+def _mark_by_rank(keyed: DataFrame, places: int, total: int) -> DataFrame:
+    """The same choice for any number of classes, with :func:`apportion` done on a table."""
+    share = f"CAST(count AS decimal(19, 0)) * {places}"
+    classes = keyed.groupBy("_class").count()
+    classes = classes.selectExpr("_class", f"{share} div {total} AS _quota", f"-({share} % {total}) AS _shortfall")
+    classes = number_sorted(classes, [], ["_shortfall", "_class"], "_turn")
+    [[filled]] = classes.agg(F.sum("_quota")).collect()
+    ranked = number_rows(keyed, ["_class"], F.col("_range"), ["_hash"], "_place")
+    is_chosen = F.expr(f"_place <= _quota + int(_turn <= {places - filled})")
+    return lookup(ranked, classes, ["_class"], spread_by="_hash").withColumn("is_chosen", is_chosen)
 
 
 def _locate(histogram: Mapping[int, int], rank: int) -> list[int]:
@@ -134,7 +153,3 @@ def _locate(histogram: Mapping[int, int], rank: int) -> list[int]:
             return [block, rank]
         rank -= count
     raise ValueError("cannot choose more rows than there are")
-
-
-def _by_class(values: Mapping[object, object], stratum: Column) -> Column:
-    return F.try_element_at(F.create_map(*(F.lit(item) for pair in values.items() for item in pair)), stratum)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrille.config import DEFAULTS, Config
-from quadrille.functions.arrays import collect_in_order
+from quadrille.functions.arrays import collect_in_order, mapped
 from quadrille.operators.records import drop_copies, latest_by
 from quadrille.operators.run_logs import final_values, leading_metrics, run_spans, stopping_points, with_metric_no
 from quadrille.sources.results import read_metrics, results_folder, write_metrics
@@ -50,9 +50,9 @@ def export_latest_results(spark: SparkSession, data_dir: str, output_dir: str |
     values = materialize(final_values(log.where(F.col("run_id").isin(list(run_of.values())))))
     for problem, run_id in run_of.items():
         write_metrics(values.where(F.col("run_id") == run_id), results_dir, problem, ["first_seq"])
-    run_ids = F.create_map(*(F.lit(item) for pair in run_of.items() for item in pair)).cast("map<string, bigint>")
     written = read_metrics(spark, results_dir, list(run_of))
-    return written.select("problem", "metric", run_ids[F.col("problem")].alias("run_id"), "metric_no", "metric_value")
+    with_run = written.withColumn("run_id", mapped("problem", run_of).cast("long"))
+    return with_run.select("problem", "metric", "run_id", "metric_no", "metric_value")
 
 
 def write_run_metadata(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,14 +9,22 @@ from pyspark.sql import functions as F
 
 from quadrille.functions.rules import DEFAULT_CUTOFF
 from quadrille.models.checkpoints import Checkpoint
-from quadrille.models.scorers import CREDIT_RESULTS, FRAUD_RESULTS, PRICE_RESULTS, CreditModel, FraudModel, PriceModel
+from quadrille.models.scorers import (
+    CREDIT_RESULTS,
+    DETECTOR_RESULTS,
+    FRAUD_RESULTS,
+    PRICE_RESULTS,
+    CreditModel,
+    FraudModel,
+    PriceModel,
+    compare_detectors,
+)
 from quadrille.operators.features import MERCHANT
 from quadrille.operators.metrics import classification_report, regression_errors
 from quadrille.operators.records import drop_copies
 from quadrille.sources.schemas import HOMES, LOANS, TRANSACTIONS
 from quadrille.sources.storage import materialize, output_folder
 from quadrille.sources.tables import read_table, write_table
-from quadrille.training.fraud import DETECTOR_RESULTS, compare_detectors
 
 
 def score_loans(

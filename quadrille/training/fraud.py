@@ -10,10 +10,10 @@ from quadrille.config import Config
 from quadrille.models.autoencoder import fit_autoencoder
 from quadrille.models.descent import LossHistory
 from quadrille.models.isolation import fit_isolation_forest
-from quadrille.models.scorers import FraudModel
+from quadrille.models.scorers import DETECTOR_RESULTS, FraudModel, compare_detectors
 from quadrille.operators.encoding import LabelEncoder
 from quadrille.operators.features import FRAUD_FEATURES, encode_merchants, fit_merchant_encoder
-from quadrille.operators.metrics import CLASSIFICATION_METRICS, classification_report
+from quadrille.operators.metrics import CLASSIFICATION_METRICS
 from quadrille.operators.quantiles import exact_percentile
 from quadrille.operators.records import drop_copies
 from quadrille.operators.scaling import StandardScaler
@@ -25,12 +25,6 @@ from quadrille.training.run import TrainingRun, require_rows
 log = logging.getLogger(__name__)
 
 KEY, LABEL = TRANSACTIONS.key, TRANSACTIONS.label
-# The columns that hold each detector's score and verdict.
-DETECTORS = {
-    "autoencoder": ("reconstruction_error", "is_anomaly_autoencoder"),
-    "isolation_forest": ("isolation_forest_score", "is_anomaly_isolation_forest"),
-}
-DETECTOR_RESULTS = [column for columns in DETECTORS.values() for column in columns]
 
 
 @dataclass(frozen=True)
@@ -56,13 +50,16 @@ def split_matrix(payments: DataFrame, config: Config) -> tuple[FraudMatrix, Spli
     return _standardise(split.rows, split.train, encoder), split
 
 
-def with_autoencoder(model: FraudModel, rows: DataFrame, count: int, config: Config) -> tuple[FraudModel, LossHistory]:
-    count, width = require_rows(count, "usable normal payments"), len(FRAUD_FEATURES.names)
-    network, history = fit_autoencoder(rows, count, key=KEY, width=width, params=config.autoencoder, seed=config.seed)
+def with_autoencoder(model: FraudModel, rows: DataFrame, config: Config) -> tuple[FraudModel, LossHistory]:
+    """Add an autoencoder that has learnt from the normal payments among the rows."""
+    normal = rows.where(F.col(LABEL) == 0)
+    count, width = require_rows(normal.count(), "usable normal payments"), len(FRAUD_FEATURES.names)
+    network, history = fit_autoencoder(normal, count, key=KEY, width=width, params=config.autoencoder, seed=config.seed)
     return replace(model, autoencoder=network), history
 
 
 def with_forest(model: FraudModel, rows: DataFrame, count: int, config: Config) -> FraudModel:
+    """Add an isolation forest of the ``count`` rows, whatever their labels."""
     count = require_rows(count, "usable payments")
     return replace(model, forest=fit_isolation_forest(rows, count, key=KEY, params=config.forest, seed=config.seed))
 
@@ -83,18 +80,6 @@ def with_limits(model: FraudModel, scored: DataFrame, config: Config) -> FraudMo
     return replace(model, **dict(found.select("limit", "percentile").collect()))
 
 
-def compare_detectors(judged: DataFrame) -> DataFrame:
-    """One row of classification metrics per detector, from labelled rows with scores and verdicts."""
-    entries = [
-        f"named_struct('detector', '{detector}', 'score', {score}, 'is_flagged', {verdict})"
-        for detector, (score, verdict) in DETECTORS.items()
-    ]
-    pairs = judged.selectExpr(f"{LABEL} AS label", f"inline(array({', '.join(entries)}))")
-    # An unlabelled row counts nowhere, but gives its detector a line even without any payments.
-    blanks = judged.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(DETECTORS))).alias("detector"))
-    return classification_report(pairs.unionByName(blanks, allowMissingColumns=True), ["detector"], F.col("is_flagged"))
-
-
 def train_fraud(payments: DataFrame, output_dir: str, config: Config) -> DataFrame:
     """Train, save and evaluate both detectors. Returns their scores and verdicts for each usable payment.
 
@@ -105,8 +90,7 @@ def train_fraud(payments: DataFrame, output_dir: str, config: Config) -> DataFra
     matrix, split = split_matrix(payments, config)
     log.info("%s: %d usable rows to train on and %d to test on", FRAUD_DETECTION, split.train_rows, split.test_rows)
     is_train = F.col("data_split") == TRAIN
-    normal = matrix.rows.where(is_train & (F.col(LABEL) == 0))
-    model, history = with_autoencoder(matrix.model, normal, split.train_counts.get(0, 0), config)
+    model, history = with_autoencoder(matrix.model, matrix.rows.where(is_train), config)
     model = with_forest(model, matrix.rows.where(is_train), split.train_rows, config)
     scored = materialize(matrix.rows.withColumns(model.detector_scores("features")).drop("features"))
     model = with_limits(model, scored.where(is_train), config)

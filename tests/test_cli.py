@@ -7,7 +7,7 @@ from quadrille.config import DEFAULTS, override
 from tests.support import stored
 
 
-def test_generate_train_and_show_one_model(spark, tmp_path, capsys):
+def test_generate_train_show_and_ask_one_model(spark, tmp_path, capsys):
     config = tmp_path / "small.toml"
     config.write_text("seed = 5\n[price]\ntrees = 2\nmax_depth = 1\n")
     output = ["--output", str(tmp_path)]
@@ -18,6 +18,8 @@ def test_generate_train_and_show_one_model(spark, tmp_path, capsys):
     assert "test_rmse" in capsys.readouterr().out
     cli.main(["models", *output])
     assert "Price Prediction" in capsys.readouterr().out
+    cli.main(["predict", *output, "--problem", "price_prediction", "--body", '{"bedrooms": 4}'])
+    assert "|ok " in capsys.readouterr().out
 
 
 def test_any_job_can_be_run_by_name(spark, data_dir, tmp_path):

@@ -37,7 +37,9 @@ def vectors(spark, matrix, labels=None):
 
 
 @pytest.mark.parametrize(("depth", "split_chance"), [(0, 1), (4, 1), (5, 1), (6, 0.8), (8, 1)])
-def test_masks_find_the_leaves_that_a_walk_finds(depth, split_chance):
+@pytest.mark.parametrize("group_bytes", [1, 10**6])
+def test_masks_find_the_leaves_that_a_walk_finds(monkeypatch, depth, split_chance, group_bytes):
+    monkeypatch.setattr("quadrille.models.trees._GROUP_BYTES", group_bytes)
     rng = np.random.default_rng(depth)
     names = ["a", "b", "c", "d"]
     grown = random_trees(rng, depth, split_chance)

@@ -46,11 +46,15 @@ def test_groups_are_trimmed_before_they_are_shuffled(spark, data_dir, job):
     assert re.search("WindowGroupLimit .* Partial", physical_plan(job(spark, data_dir)))
 
 
-@pytest.mark.parametrize("job", [splits.seeded_shuffle, runs.latest_metrics, runs.early_stopping])
+@pytest.mark.parametrize("job", [splits.seeded_shuffle, runs.early_stopping])
 def test_running_totals_read_their_input_once(spark, data_dir, job):
     assert final_plan(job(spark, data_dir)).count("FileScan") == 1
 
 
+def test_metrics_are_numbered_from_their_stored_aggregate_without_reading_the_log_again(spark, data_dir):
+    assert "FileScan" not in physical_plan(runs.latest_metrics(spark, data_dir))
+
+
 def test_a_body_is_parsed_once_and_a_model_applied_once(spark, data_dir):
     assert physical_plan(requests.request_context(spark, data_dir)).count("from_json") == 1
     assert physical_plan(scoring.price_errors_by_tier(spark, data_dir)).count("EvalPython") == 1
