@@ -60,7 +60,7 @@ def restrict(rows: DataFrame, wanted: DataFrame, *, spread_by: str) -> DataFrame
     """The rows whose text key occurs in the single column of ``wanted``.
 
     Keys that are measured to be few are broadcast, so that the rows are filtered where they are read.
-    Inside a stateful stream Spark takes no such measurement itself.
+    Adaptive execution would find that out only after it had begun to shuffle them.
     """
     [key], keys = wanted.columns, wanted.distinct()
     [[size]] = keys.agg(F.sum(F.octet_length(key) + _BYTES_PER_ROW)).collect()

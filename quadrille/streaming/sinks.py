@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrille.session import parallelism
-from quadrille.sources.storage import Location, cached
+from quadrille.sources.storage import Location
 from quadrille.sources.tables import table_path
 
+BatchWriter = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -35,19 +36,27 @@ class StreamTable:
     def path(self) -> str:
         return table_path(self.folder, self.name)
 
-    def fill(self, rows: DataFrame, write_batch: Callable[[DataFrame, int], None], pace: Pace) -> DataFrame:
-        """Run the stream from where it last stopped, and return the table."""
-
-        def write_once(batch: DataFrame, batch_id: int) -> None:
-            # Coalescing also drops the sort order of an aggregated batch, with which Spark 4.1 cannot cache it.
-            with cached(batch.coalesce(parallelism(self.spark))) as once:
-                write_batch(once, batch_id)
-
+    def fill(self, rows: DataFrame, write_batch: BatchWriter, pace: Pace) -> DataFrame:
+        """Run a stateless stream from where it last stopped, and return the table."""
         trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-        writer = rows.writeStream.outputMode("update").foreachBatch(write_once).trigger(**trigger)
+        writer = rows.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
         writer.option("checkpointLocation", f"{self.folder}/{self.name}.progress").start().awaitTermination()
         return self._read().drop("part")
 
+    def fill_from_state(self, rows: DataFrame, write_batch: BatchWriter, pace: Pace) -> DataFrame:
+        """:meth:`fill` for a stateful stream, whose batches are stored before they are handed on.
+
+        That way the stateful steps run once however often a batch is used, and the work that follows
+        has the table statistics and adaptive execution that a stateful stream lacks.
+        """
+
+        def write_stored(batch: DataFrame, batch_id: int) -> None:
+            path = f"{self.folder}/{self.name}.batch"
+            batch.write.mode("overwrite").parquet(path)
+            write_batch(self.spark.read.schema(batch.schema).parquet(path), batch_id)
+
+        return self.fill(rows, write_stored, pace)
+
     def _read(self) -> DataFrame:
         Location(self.spark, self.path).make_folder()
         return self.spark.read.schema(f"{self.schema}, part bigint").parquet(self.path)
