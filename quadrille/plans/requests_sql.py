@@ -1,28 +1,18 @@
 """The results of :mod:`quadrille.plans.requests` in DuckDB SQL."""
 
+from quadrille.operators.requests import ROUTES, Route
 from quadrille.plans.series_sql import PRODUCTS
 from quadrille.plans.workspaces_sql import NUMBER_TYPES, object_of
 
-# Each route's fields as name:kind:default.
-_FIELDS = {
-    "/predict/credit-risk": """age:whole:35 annual_income:real:65000 credit_score:whole:700 num_open_accounts:whole:3
-        payment_history_pct:real:85 debt_to_income_ratio:real:0.3 employment_years:real:8 loan_amount:real:25000""",
-    "/predict/fraud": """transaction_amount:real:150 merchant_category:text:online_retail hour_of_day:whole:14
-        day_of_week:whole:2 distance_from_home:real:15 is_online:whole:1 card_age_days:whole:365
-        num_transactions_last_hour:whole:1 amount_vs_avg_ratio:real:3""",
-    "/predict/price": """square_feet:whole:1800 bedrooms:whole:3 bathrooms:whole:2 year_built:whole:2000
-        lot_size_sqft:whole:8000 garage_spaces:whole:2 has_pool:whole:0 neighborhood_tier:whole:3
-        proximity_to_city_center:real:10""",
-    "/predict/demand": "product:text:electronics recent_demand:list",
-}
-_ROUTES = ", ".join(f"('{route}', {fields.split()})" for route, fields in _FIELDS.items())
+_DECLARED = ",\n".join(
+    f"('{route.path}', {place}, '{name}', '{kind}', nullif('{route.defaults.get(name, '')}', ''))"
+    for route in ROUTES
+    for place, (name, kind) in enumerate(route.fields.items())
+)
 
 CONFORMED = rf"""(
 WITH requests AS (SELECT DISTINCT *, {object_of("body")} AS document FROM scoring_requests),
-declared AS (
-    SELECT route, place, parts[1] AS name, parts[2] AS kind, parts[3] AS fallback
-    FROM (SELECT route, generate_subscripts(fields, 1) AS place, split(unnest(fields), ':') AS parts
-          FROM (VALUES {_ROUTES}) AS routes (route, fields))),
+declared (route, place, name, kind, fallback) AS (VALUES {_DECLARED}),
 given AS (
     SELECT *, json_type(document, '$.' || name) AS found,
            if(found IS NULL, fallback, document ->> ('$.' || name)) AS spelled,
@@ -32,9 +22,9 @@ given AS (
     FROM requests LEFT JOIN declared USING (route)),
 checked AS (
     SELECT *, found IS NOT NULL AND NOT coalesce(CASE kind
-               WHEN 'text' THEN found = 'VARCHAR'
-               WHEN 'real' THEN isfinite(number)
-               WHEN 'whole' THEN number = TRY_CAST(number AS BIGINT)
+               WHEN 'string' THEN found = 'VARCHAR'
+               WHEN 'double' THEN isfinite(number)
+               WHEN 'bigint' THEN number = TRY_CAST(number AS BIGINT)
                ELSE found = 'NULL' OR found = 'ARRAY' AND list_filter(
                    json_type(document, '$.recent_demand[*]'), lambda type: type NOT IN {NUMBER_TYPES}) = [] END,
                false) AS is_bad
@@ -46,20 +36,18 @@ SELECT request_id, received_at, route,
        if(status IN ('ok', 'bad_field'),
           coalesce(list(name ORDER BY place) FILTER (found IS NULL AND fallback IS NOT NULL), []), NULL)
            AS defaulted_fields,
-       if(status = 'ok', coalesce(list(number ORDER BY place) FILTER (kind IN ('whole', 'real')),
-          max(TRY_CAST(spelled AS DOUBLE[])) FILTER (kind = 'list')), NULL) AS number_values,
-       if(status = 'ok', max(spelled) FILTER (kind = 'text'), NULL) AS text_value
+       if(status = 'ok', coalesce(list(number ORDER BY place) FILTER (kind IN ('bigint', 'double')),
+          max(TRY_CAST(spelled AS DOUBLE[])) FILTER (kind = 'array<double>')), NULL) AS number_values,
+       if(status = 'ok', max(spelled) FILTER (kind = 'string'), NULL) AS text_value
 FROM checked GROUP BY request_id, received_at, route)"""
 
 
-def route_records(route: str) -> str:
+def route_records(route: Route) -> str:
     """A tabular route's requests with one column per field, and ``is_valid``."""
-    fields = [field.split(":") for field in _FIELDS[route].split()]
-    numbers = [name for name, kind, _ in fields if kind != "text"]
-    columns = [f"number_values[{place}] AS {name}" for place, name in enumerate(numbers, 1)]
-    columns += [f"text_value AS {name}" for name, kind, _ in fields if kind == "text"]
+    columns = [f"number_values[{place}] AS {name}" for place, name in enumerate(route.fields_of("bigint", "double"), 1)]
+    columns += [f"text_value AS {name}" for name in route.fields_of("string")]
     return f"""(
-SELECT request_id, status = 'ok' AS is_valid, {", ".join(columns)} FROM {CONFORMED} WHERE route = '{route}')"""
+SELECT request_id, status = 'ok' AS is_valid, {", ".join(columns)} FROM {CONFORMED} WHERE route = '{route.path}')"""
 
 
 _FORECAST_REQUESTS = f"""(

@@ -1,18 +1,12 @@
 """The results of :mod:`quadrille.plans.scoring` in DuckDB SQL. Trees are walked node by node."""
 
+from quadrille.operators.features import CREDIT_FEATURES, FRAUD_FEATURES, PRICE_FEATURES
 from quadrille.plans.evaluation_sql import AUC, CONFUSION_METRICS, REGRESSION_ERRORS, with_mid_ranks
 from quadrille.plans.features_sql import PAYMENTS, credit_vectors, fraud_vectors, price_vectors
 from quadrille.plans.formulas_sql import RECOMMENDATION
 
 _INPUT_NAMES = {
-    "credit_risk": """age annual_income credit_score num_open_accounts payment_history_pct debt_to_income_ratio
-        employment_years loan_amount loan_to_income credit_utilization employment_stability credit_tier""",
-    "fraud_detection": """transaction_amount log_amount merchant_category_encoded hour_of_day day_of_week
-        distance_from_home is_online card_age_days num_transactions_last_hour amount_vs_avg_ratio is_night
-        is_weekend""",
-    "price_prediction": """square_feet bedrooms bathrooms year_built lot_size_sqft garage_spaces has_pool
-        neighborhood_tier proximity_to_city_center property_age total_rooms sqft_per_room lot_to_house_ratio
-        has_garage is_luxury""",
+    features.dataset.problem: list(features.names) for features in (CREDIT_FEATURES, FRAUD_FEATURES, PRICE_FEATURES)
 }
 _EXPECTED_PATH = "if({0} > 2, 2 * (ln(greatest({0} - 1, 1)) + 0.5772156649) - 2 * ({0} - 1) / {0}, {0} - 1)"
 
@@ -21,7 +15,7 @@ def _leaf_totals(vectors: str, key: str, problem: str, value: str = "leaf_value"
     return f"""(
 WITH RECURSIVE inputs AS MATERIALIZED (SELECT {key}, features FROM {vectors}),
 nodes AS (
-    SELECT *, list_position({_INPUT_NAMES[problem].split()}, feature_name) AS place
+    SELECT *, list_position({_INPUT_NAMES[problem]}, feature_name) AS place
     FROM checkpoint_trees WHERE problem = '{problem}'),
 walk AS (
     SELECT {key}, unnest((SELECT list(DISTINCT tree_no) FROM nodes)) AS tree_no, 0::BIGINT AS node_no, 0 AS depth

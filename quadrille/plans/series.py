@@ -97,7 +97,7 @@ def seasonal_terms(
             DATE,
             (base * calendar.trend_factor(F.col("day_no"), slope)).alias("trend_term"),
             (base * calendar.yearly_factor(day, amplitude)).alias("yearly_term"),
-            (base * calendar.weekend_factor(day, weekend_effect)).alias("weekend_term"),
+            calendar.weekend_factor(day, base * weekend_effect).alias("weekend_term"),
         )
         .withColumn("expected_demand", F.expr("trend_term + yearly_term + weekend_term"))
     )

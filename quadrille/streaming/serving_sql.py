@@ -1,10 +1,11 @@
 """The final answers of the tabular routes of :mod:`quadrille.streaming.serving` in DuckDB SQL."""
 
+from quadrille.operators.requests import CREDIT_ROUTE, FRAUD_ROUTE, PRICE_ROUTE
 from quadrille.plans.requests_sql import route_records
 from quadrille.plans.scoring_sql import credit_scores, fraud_scores, price_estimates
 
 _UNUSABLE = "if(is_valid, 'invalid', 'bad_request')"
 
-CREDIT_ANSWERS_SQL = credit_scores(route_records("/predict/credit-risk"), "request_id", _UNUSABLE)
-FRAUD_ANSWERS_SQL = fraud_scores(route_records("/predict/fraud"), "request_id", _UNUSABLE)
-PRICE_ANSWERS_SQL = price_estimates(route_records("/predict/price"), "request_id", _UNUSABLE)
+CREDIT_ANSWERS_SQL = credit_scores(route_records(CREDIT_ROUTE), "request_id", _UNUSABLE)
+FRAUD_ANSWERS_SQL = fraud_scores(route_records(FRAUD_ROUTE), "request_id", _UNUSABLE)
+PRICE_ANSWERS_SQL = price_estimates(route_records(PRICE_ROUTE), "request_id", _UNUSABLE)

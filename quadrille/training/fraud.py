@@ -103,7 +103,8 @@ def train_fraud(payments: DataFrame, output_dir: str, config: Config) -> DataFra
     for report in sorted(compare_detectors(judged.where(F.col("data_split") == TEST)).collect()):
         metrics |= {f"test_{report.detector}_{name}": report[name] for name in CLASSIFICATION_METRICS}
     metrics["anomaly_threshold"] = model.anomaly_threshold
-    run.finish("autoencoder", {**asdict(config.autoencoder), "forest": asdict(config.forest)}, metrics)
+    run.write_metrics(metrics)
+    run.publish("autoencoder", {**asdict(config.autoencoder), "forest": asdict(config.forest)}, metrics)
     return judged
 
 

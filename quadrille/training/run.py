@@ -3,9 +3,11 @@
 import time
 from collections.abc import Mapping
 from datetime import UTC, datetime
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quadrille.config import Config
 from quadrille.models.checkpoints import Checkpoint
@@ -13,9 +15,12 @@ from quadrille.models.descent import LossHistory
 from quadrille.sources.results import results_folder, write_metrics
 from quadrille.sources.tables import write_table
 
+# A metric that is undefined, such as the AUC of a single class, is None and is left out of the files.
+Metrics = Mapping[str, float | None]
+
 
 class TrainingRun:
-    """Collects a run's outputs. The new model replaces the old one only in :meth:`finish`."""
+    """Collects a run's outputs. The new model replaces the old one only in :meth:`publish`."""
 
     def __init__(self, spark: SparkSession, output_dir: str, problem: str, config: Config):
         self.checkpoint = Checkpoint.spare(spark, output_dir, problem)
@@ -30,40 +35,42 @@ class TrainingRun:
     def write_losses(self, history: LossHistory) -> None:
         write_table(history.to_frame(self._spark).coalesce(1), self.checkpoint.folder, "loss_history")
 
-    def finish(
-        self,
-        model_type: str,
-        hyperparameters: Mapping[str, object],
-        metrics: Mapping[str, float | None],
-        detailed_metrics: DataFrame | None = None,
-    ) -> None:
-        """Write the metrics file, then publish the checkpoint with its metadata.
-
-        Undefined metrics are left out. ``detailed_metrics`` are rows of (metric, metric_value) that
-        are too many for the metadata; they follow the others in the metrics file.
+    def write_metrics(self, *sections: Metrics | DataFrame) -> None:
+        """Write the metrics file, section by section.
+
+        A section that grows with the data is a table of ``metric`` and ``metric_value``, which is
+        written in the order of its ``subject`` and ``place``.
         """
-        problem = self.checkpoint.problem
-        defined = {name: value for name, value in metrics.items() if value is not None}
-        columns = {"metric": list(defined), "metric_value": list(defined.values()), "place": range(len(defined))}
-        listed = pa.table(columns)
-        lines = self._spark.createDataFrame(listed, "metric string, metric_value double, place bigint").coalesce(1)
-        if detailed_metrics is not None:
-            lines = lines.unionByName(detailed_metrics.selectExpr("*", f"{len(defined)} AS place"))
-        write_metrics(lines, results_folder(self._output_dir), problem, ["place", "metric"])
+        tables = [section if isinstance(section, DataFrame) else self._listed(section) for section in sections]
+        lines = reduce(DataFrame.unionByName, (table.withColumn("section", F.lit(n)) for n, table in enumerate(tables)))
+        write_metrics(lines, results_folder(self._output_dir), self.checkpoint.problem, ["section", "subject", "place"])
+
+    def publish(self, model_type: str, hyperparameters: Mapping[str, object], metrics: Metrics) -> None:
+        """Write the metadata, which makes the new model the current one."""
         self.checkpoint.publish(
             {
-                "problem": problem,
+                "problem": self.checkpoint.problem,
                 "model_type": model_type,
                 "timestamp": datetime.now(UTC).replace(tzinfo=None).isoformat(),
-                "metrics": defined,
+                "metrics": _defined(metrics),
                 "hyperparameters": {**hyperparameters, "seed": self._config.seed},
                 "training_time_seconds": round(time.monotonic() - self._started, 1),
                 "config_file": self._config.source,
             }
         )
 
+    def _listed(self, metrics: Metrics) -> DataFrame:
+        defined = _defined(metrics)
+        lines = {"metric": list(defined), "metric_value": list(defined.values()), "place": range(len(defined))}
+        listed = self._spark.createDataFrame(pa.table(lines), "metric string, metric_value double, place bigint")
+        return listed.coalesce(1).withColumn("subject", F.lit(""))
+
 
 def require_rows(count: int, what: str) -> int:
     if not count:
         raise ValueError(f"there are no {what} to train on")
     return count
+
+
+def _defined(metrics: Metrics) -> dict[str, float]:
+    return {name: value for name, value in metrics.items() if value is not None}
