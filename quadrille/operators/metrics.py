@@ -59,13 +59,13 @@ def estimated_auc(pairs: DataFrame, keys: Sequence[str], max_error: float = 0.00
     """Like :func:`exact_auc` within ``max_error``, but only a sketch per group and class is shuffled.
 
     Each class is stood in for by evenly spaced quantiles of its scores. That shifts its distribution
-    by at most half a spacing plus the sketch's rank error, which are set to 0.3 and 0.2 of
+    by at most half a spacing plus the sketch's rank error, which are set to 0.3 and 0.1 of
     ``max_error``, and the AUC moves by no more than the two classes' shifts together.
     """
     points = int(1 / (0.6 * max_error)) + 1
     levels = F.expr(f"array({', '.join(f'{(point + 0.5) / points}D' for point in range(points))})")
     sketches = pairs.groupBy(*keys, "label").agg(
-        F.count("*").alias("size"), F.percentile_approx("score", levels, int(5 / max_error)).alias("quantiles")
+        F.count("*").alias("size"), F.percentile_approx("score", levels, int(10 / max_error)).alias("quantiles")
     )
     # A class with fewer scores than points is stood in for by its own scores, once each.
     stand_ins = sketches.withColumn("kept", F.least("size", F.lit(points))).select(

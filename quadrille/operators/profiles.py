@@ -41,8 +41,9 @@ def profile_targets(targets: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per numeric column, from one scan: exact counts, extremes and mean of its finite
-    values, and sketched estimates of their median and distinct count.
+    """One row per numeric column, from one scan.
+
+    Counts, extremes and mean of the finite values are exact; their median and distinct count are sketched.
     """
     # Adding zero turns -0.0 into 0.0, which would otherwise hash as another value.
     values = rows.select([(finite(F.col(name)) + 0.0).alias(name) for name in columns])

@@ -70,7 +70,8 @@ def read_dataset(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
     """A dataset's CSV files as its table: the key, then the declared columns.
 
     Columns bind by name and others are ignored. The key is the files' ``row_id`` or key column, and
-    without either the record's place in the files.
+    without either the record's place in the files. Text fields may hold line breaks, so a file with
+    text is not split; :func:`read_lines` reads a single huge file in parallel.
     """
     header = spark.read.options(**_DIALECT).csv(path).columns
     declared = {CSV_NAMES.get(name, name): data_type for name, data_type in dataset.columns.items()}

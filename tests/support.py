@@ -52,7 +52,9 @@ def add_file(folder, table, rows):
     path = Path(folder, f"{table}.parquet")
     path.mkdir(parents=True, exist_ok=True)
     content = rows if isinstance(rows, pa.Table) else arrow_table(rows, TABLES[table])
-    pq.write_table(content, path / f"{uuid.uuid4().hex}.parquet")
+    # A running stream must never see half a file, and it skips names that start with an underscore.
+    pq.write_table(content, path / "_incoming")
+    (path / "_incoming").rename(path / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 
