@@ -33,7 +33,7 @@ _AMBIGUOUS = {
     "phone": ("0## #######", "##########", "0# ## ## ## ##", "(0##) #### ####", "0###/######", "555-####"),
     "national_id": ("#########", "X########", "########Z", "### ## ####"),
     "birth_date": ("1#.0#.19##", "0#/1#/19##", "19##-0#-1#", "20##-1#-2#"),
-    "secret": ("%" * 18, "%" * 32, "%" * 40, "%" * 64, "*" * 24, "*" * 43 + "=", "~~~~~~##", "****!***#"),
+    "secret": ("%" * 18, "%" * 32, "%" * 40, "%" * 64, "*" * 24, "*" * 43 + "=", "~~~~~~##", "~~#~~#~~~", "****!***#"),
 }
 # Look-alikes that are never personal data.
 _HARMLESS = (
@@ -42,7 +42,7 @@ _HARMLESS = (
     *("~" * 21, "~" * 30, "E" + "~" * 24, "ENTHEITSCHUNGKEITLICHBER", "~~~~~~~~/~~~~~/~~~~~~~~~", "~~~~~-~~~~~~~-~~~~~~~~"),
     *("https://~~~~~.org/~~~~/####", "~~~~: ~~~~~~~~", "~~~~~=~~~~~~#", "~~~~ at ~~~~~.com", "~~~::~~~~"),
 )
-_LINKS = (" ", ": ", " is ", " no. ", " number ", " me on ", " = ", "\n")
+_LINKS = (" ", " is ", " no. ", " number ", " me on ", " number is ", "\n")
 _ASSIGNMENTS = ("=", ": ", " = ", ' = "', '": "', "='")
 _ENDINGS = (" ", " ", " ", ". ", ", ", "\n", ") ", "!! ", "*** ")
 
@@ -62,8 +62,7 @@ def _sentences(count: int, chance: random.Random) -> Iterator[tuple[str, list[di
         kind, masks = chance.choice(list(formats.items()))
         value = _fill(chance.choice(masks), chance)
         cues = chance.choice([(), (), CUES[kind], CUES[kind], HARMLESS_CUES])
-        link = chance.choice(_ASSIGNMENTS if kind == "secret" and masks is not _HARMLESS else _LINKS[:1] + _LINKS[2:])
-        link = chance.choice([link, link, ": "]) if masks is not _HARMLESS else link
+        link = chance.choice(_LINKS if masks is _HARMLESS else _LINKS + _ASSIGNMENTS)
         before = words() + (chance.choice([str.lower, str.title])(chance.choice(cues)) + link if cues else "")
         if formats is _DISTINCTIVE:
             is_personal = cues is not HARMLESS_CUES or kind not in ("phone", "national_id")
