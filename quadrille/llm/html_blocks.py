@@ -96,14 +96,14 @@ class _Flattener(HTMLParser):
             return
         if tag == "a":
             self.handle_endtag("a")
-        while not self._unseen and tag in _ENDED_BY.get(self._box.tag, ()):
+        while tag in _ENDED_BY.get(self._box.tag, ()):
             self.handle_endtag(self._box.tag)
         named = {name: value or "" for name, value in attrs}
         is_hidden = "hidden" in named or _HIDDEN_STYLE.search(named.get("style", "")) is not None
         is_unseen = tag in _UNSEEN or (is_hidden and tag != "body")
         names = " ".join(named[name] for name in ("class", "id", "role") if name in named)
         is_named = tag not in ("html", "body") and bool(names and _FURNITURE_NAME.search(_CAMEL_HUMP.sub(" ", names).lower()))
-        is_box = not (is_unseen or self._unseen) and (tag in _BLOCK_LEVEL or (is_named and self._box.tag in _BOXES))
+        is_box = tag in _BLOCK_LEVEL or (is_named and not is_unseen and self._box.tag in _BOXES)
         if is_box:
             self._end_block()
             self._box = _Element(tag, self._box, is_named or tag in _FURNITURE, len(self.blocks))
