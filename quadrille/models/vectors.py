@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quadrille.session import broadcast_model
+
 # Small enough for a model's intermediate arrays to stay in the processor's cache.
 BLOCK_ROWS = 192
 
@@ -27,13 +29,14 @@ def in_blocks(function: MatrixFunction, matrix: np.ndarray) -> np.ndarray:
 
 def map_vectors(function: MatrixFunction, vectors: Column | str, *, returns_vector: bool = False) -> Column:
     """One number, or one vector, per ``array<double>`` value. A null vector gives null."""
+    model = broadcast_model(function)
 
     def apply_model(batch: pa.Array) -> pa.Array:
         present = batch.is_valid().to_numpy(zero_copy_only=False)
         if not present.any():
             return pa.nulls(len(batch), pa.list_(pa.float64()) if returns_vector else pa.float64())
         matrix = batch.flatten().to_numpy(zero_copy_only=False).reshape(present.sum(), -1)
-        results = in_blocks(function, matrix)
+        results = in_blocks(model.value, matrix)
         values = pa.array(results.ravel())
         if returns_vector:
             values = pa.ListArray.from_arrays(np.arange(len(results) + 1) * results.shape[1], values)

@@ -1,7 +1,9 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
+import pickle
 from collections.abc import Mapping
 
+from pyspark import Broadcast, SparkContext, cloudpickle
 from pyspark.sql import SparkSession
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -10,11 +12,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join partition even when the next operator then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams remember every id they have seen, which belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -31,9 +28,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def parallelism(spark: SparkSession) -> int:
     """The number of pieces that the session is set up to cut a large table into."""
     return max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
+
+
+def broadcast_model(model: object) -> Broadcast:
+    """Send a model of bounded size to each executor once, instead of with every task.
+
+    A plain broadcast would refer to the model's classes by name; this one carries their code as tasks do.
+    """
+
+    class WithCode:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(model),)
+
+    return SparkContext.getOrCreate().broadcast(WithCode())

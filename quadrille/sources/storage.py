@@ -69,14 +69,17 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        """Write the file under another name first, so that a reader never sees half of it."""
-        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Write the file under a hidden name first, so that a reader never sees half of it."""
+        hadoop, gateway = self._spark._jvm.org.apache.hadoop.fs, self._spark.sparkContext._gateway
+        draft = hadoop.Path(self._path.getParent(), f"_{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        hadoop, gateway = self._spark._jvm.org.apache.hadoop.fs, self._spark.sparkContext._gateway
         options = gateway.new_array(hadoop.Options.Rename, 1)
         options[0] = hadoop.Options.Rename.OVERWRITE
         hadoop.FileUtil.rename(self._files, draft, self._path, options)
