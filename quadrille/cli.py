@@ -35,8 +35,9 @@ from quadrille.session import build_session
 from quadrille.sources.csv_files import read_lines
 from quadrille.sources.results import read_metadata_files, results_folder, summarize_results
 from quadrille.sources.schemas import DATASETS, DEMAND, PROBLEMS, TABLES
-from quadrille.sources.tables import read_table, write_table
+from quadrille.sources.tables import write_table
 from quadrille.streaming import serving, tracking
+from quadrille.streaming.history import read_forecast_history
 from quadrille.streaming.sinks import Pace
 from quadrille.training import suite
 
@@ -113,9 +114,9 @@ def _predict(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Answer one JSON request with a model in OUTPUT. Forecasts read the demand that it was trained on."""
     [endpoint] = [endpoint for endpoint in ENDPOINTS if endpoint.route.problem == options.problem]
 
-    def read_history() -> DataFrame:
+    def read_history(window: int) -> DataFrame:
         if options.tables:
-            return read_table(spark, options.tables, DEMAND.table)
+            return read_forecast_history(spark, options.tables, window)
         return suite.read_raw_data(spark, options.output, [DEMAND.problem])[DEMAND.problem]
 
     call = (0, None, endpoint.route.path, options.body)

@@ -1,6 +1,7 @@
 """Parquet tables that a stream writes to. Replaying a batch after a stop leaves them unchanged."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,16 @@ from quadrille.sources.storage import Location
 from quadrille.sources.tables import table_path
 
 BatchWriter = Callable[[DataFrame, int], None]
+Merge = Callable[[DataFrame], DataFrame]
+
+DELTAS_PER_MERGE = 8
+# Streams remember every id they have seen, which belongs on disk rather than on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -40,8 +51,10 @@ class StreamTable:
         """Run a stateless stream from where it last stopped, and return the table."""
         trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
-        writer.option("checkpointLocation", f"{self.folder}/{self.name}.progress").start().awaitTermination()
-        return self._read().drop("part")
+        with _state_on_disk(self.spark):
+            query = writer.option("checkpointLocation", f"{self.folder}/{self.name}.progress").start()
+        query.awaitTermination()
+        return self.read()
 
     def fill_from_state(self, rows: DataFrame, write_batch: BatchWriter, pace: Pace) -> DataFrame:
         """:meth:`fill` for a stateful stream, whose batches are stored before they are handed on.
@@ -57,7 +70,10 @@ class StreamTable:
 
         return self.fill(rows, write_stored, pace)
 
-    def _read(self) -> DataFrame:
+    def read(self) -> DataFrame:
+        return self._with_parts().drop("part")
+
+    def _with_parts(self) -> DataFrame:
         Location(self.spark, self.path).make_folder()
         return self.spark.read.schema(f"{self.schema}, part bigint").parquet(self.path)
 
@@ -68,6 +84,54 @@ class AppendTable(StreamTable):
         rows.write.mode("overwrite").parquet(f"{self.path}/part={batch_id}")
 
 
+@dataclass(frozen=True)
+class DeltaTable(StreamTable):
+    """A table with one row per key, for changes that are scattered over all keys.
+
+    A batch appends its own rows as a delta, and readers apply ``merge``, which reduces rows to one per key and
+    ignores a row that comes again. Eight deltas are compacted into one, eight of those into one, and so on,
+    like the digits of a counter. Only that counter says which deltas are current, so a reader never sees
+    half a batch.
+    """
+
+    merge: Merge
+
+    def upsert(self, changes: DataFrame, batch_id: int) -> None:
+        count = self._count()
+        before, after = self._paths(count), self._paths(count + 1)
+        [new] = after - before
+        self.merge(self._read_paths(before - after).unionByName(changes)).write.mode("overwrite").parquet(new)
+        self._counter().write_text(str(count + 1))
+
+    def read(self) -> DataFrame:
+        return self.merge(self.deltas())
+
+    def deltas(self) -> DataFrame:
+        """The stored rows before they are merged."""
+        return self._read_paths(self._paths(self._count()))
+
+    def has_rows(self) -> bool:
+        return self._counter().exists()
+
+    def _counter(self) -> Location:
+        return Location(self.spark, f"{self.folder}/{self.name}.count")
+
+    def _count(self) -> int:
+        return int(self._counter().read_text()) if self.has_rows() else 0
+
+    def _paths(self, count: int) -> set[str]:
+        """The deltas after ``count`` batches. Each level has a spare set of slots, so slow readers can finish."""
+        paths, level = set(), 0
+        while count:
+            count, digit = divmod(count, DELTAS_PER_MERGE)
+            paths |= {f"{self.folder}/{self.name}.deltas/{level}-{count % 2}-{slot}" for slot in range(digit)}
+            level += 1
+        return paths
+
+    def _read_paths(self, paths: set[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+
 @dataclass(frozen=True)
 class UpsertTable(StreamTable):
     """A table with one row per key, of which a batch rewrites only the partitions that it touches.
@@ -76,9 +140,15 @@ class UpsertTable(StreamTable):
     nothing. ``partition`` is an integer that follows from the key and has a bounded number of values.
     """
 
-    merge: Callable[[DataFrame], DataFrame]
+    merge: Merge
     partition: Column
 
+    def touched_by(self, changes: DataFrame) -> list[int]:
+        return [part for [part] in changes.select(self.partition).distinct().collect()]
+
+    def read_partitions(self, parts: list[int]) -> DataFrame:
+        return self._with_parts().where(F.col("part").isin(parts)).drop("part")
+
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Replacing partitions is not atomic, so their new content is staged first.
 
@@ -96,8 +166,7 @@ class UpsertTable(StreamTable):
         if not Location(self.spark, f"{self.path}/part=*").matches_anything():
             self._replace_partitions(self._merged(changes))
             return
-        touched = [part for [part] in changes.select(self.partition).distinct().collect()]
-        stored = self._read().where(F.col("part").isin(touched)).drop("part")
+        stored = self.read_partitions(self.touched_by(changes))
         self._merged(stored.unionByName(changes)).write.mode("overwrite").parquet(staged)
         state.write_text(f"staged batch {batch_id}")
         publish_staged()
@@ -108,3 +177,16 @@ class UpsertTable(StreamTable):
     def _replace_partitions(self, rows: DataFrame) -> None:
         writer = rows.hint("rebalance", "part").write.partitionBy("part")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Give a stream that starts in this block RocksDB state, unless the session has made its own choice."""
+    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, STATE_SETTINGS[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
