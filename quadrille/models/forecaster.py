@@ -13,6 +13,7 @@ from quadrille.models.lstm import Lstm
 from quadrille.operators.records import lookup, restrict, spread
 from quadrille.operators.scaling import PRODUCT_SCALERS_TABLE, fit_product_scalers, to_demand_units, to_unit_range
 from quadrille.operators.series import PRODUCT, build_series, holdout_windows, latest_histories
+from quadrille.sources.storage import materialize
 from quadrille.sources.tables import read_table, write_table
 
 DEMAND_RESULTS = {
@@ -40,11 +41,12 @@ class DemandModel:
 
     @classmethod
     def load(cls, checkpoint: Checkpoint) -> Self:
+        """The scalers are copied to the shared folder, so later training cannot change a loaded model."""
         tensors = checkpoint.read_tensors()
         shape = WindowParams(**{name: int(tensors.pop(name).item()) for name in _SHAPE_TENSORS if name in tensors})
         scalers = None
         if checkpoint.has(PRODUCT_SCALERS_TABLE):
-            scalers = read_table(checkpoint.spark, checkpoint.folder, PRODUCT_SCALERS_TABLE)
+            scalers = materialize(read_table(checkpoint.spark, checkpoint.folder, PRODUCT_SCALERS_TABLE))
         return cls(Lstm(tensors), shape, scalers)
 
     def save(self, checkpoint: Checkpoint) -> None:

@@ -43,8 +43,9 @@ class LabelEncoder:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, columns: Sequence[str]) -> Self:
+        """The loaded encoder no longer depends on the folder; a large one is copied to the shared folder."""
         codes = read_table(spark, folder, CODES_TABLE)
-        return cls._if_small(codes.drop("code"), columns) or cls._large(codes, columns)
+        return cls._if_small(codes.drop("code"), columns) or cls._large(materialize(codes), columns)
 
     def save(self, folder: str) -> None:
         write_table(self.codes.coalesce(1) if self.is_small else self.codes, folder, CODES_TABLE)
