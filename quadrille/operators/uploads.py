@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrille.functions.arrays import steps
@@ -14,7 +14,7 @@ from quadrille.sources.schemas import PROBLEMS
 UPLOAD_ORDER = ("written_at", "upload_id")
 _METADATA_SCHEMA = (
     "model_type: variant, timestamp: variant, training_time_seconds: variant, config_file: variant,"
-    " hyperparameters: struct<learning_rate: variant>, metrics: map<string, variant>"
+    " hyperparameters: struct<learning_rate: variant>, metrics: map<string, string>"
 )
 _ISO_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 
@@ -60,14 +60,13 @@ def metric_lines(files: DataFrame) -> DataFrame:
 def parse_metadata(files: DataFrame) -> DataFrame:
     """Replace ``file_text`` by ``is_readable`` and the document's fields; a mistyped field is null.
 
-    ``metrics`` lists (key, value) in document order, each value a variant; a repeated key keeps its
-    first place and its last value. It is null without a metrics object.
+    ``metrics`` lists (key, value) in document order, each value a variant, or null if it is no number; a
+    repeated key keeps its first place and its last value. It is null without a metrics object.
     """
     document = F.col("document")
     written = json_string(document["timestamp"])
-    entries = "map_entries(document.metrics)"
-    names = "array_distinct(map_keys(document.metrics))"
-    last_entries = f"transform({names}, name -> element_at(filter({entries}, entry -> entry.key = name), -1))"
+    names = "array_distinct(metrics.key)"
+    last_entries = f"transform({names}, name -> element_at(filter(metrics, entry -> entry.key = name), -1))"
     fields = {
         "is_readable": F.isnotnull(document),
         "model_type": json_string(document["model_type"]),
@@ -75,10 +74,11 @@ def parse_metadata(files: DataFrame) -> DataFrame:
         "training_time_seconds": json_number(document["training_time_seconds"]),
         "config_file": json_string(document["config_file"]),
         "learning_rate": json_number(document["hyperparameters"]["learning_rate"]),
-        "metrics": F.expr(f"if(size({names}) < size(document.metrics), {last_entries}, {entries})"),
+        "metrics": F.arrays_zip(F.map_keys(document["metrics"]).alias("key"), _metric_numbers().alias("value")),
     }
     parsed = files.withColumn("document", json_object(F.col("file_text"), _METADATA_SCHEMA))
-    return parsed.withColumns(fields).drop("document", "file_text")
+    once_each = F.expr(f"if(size({names}) < size(metrics), {last_entries}, metrics)")
+    return parsed.withColumns(fields).withColumn("metrics", once_each).drop("document", "file_text")
 
 
 def dashboard(documents: DataFrame, keys: Sequence[str], metric_count: int = 4) -> DataFrame:
@@ -98,3 +98,14 @@ def dashboard(documents: DataFrame, keys: Sequence[str], metric_count: int = 4)
             *shown,
         )
     )
+
+
+def _metric_numbers() -> Column:
+    """The values of the metrics in ``file_text``, each parsed on its own so that a bad one spoils no other.
+
+    Read as text, the number 1 and the string "1" look alike. A space after every quote keeps the document
+    valid and makes every string, but no number, begin with a space.
+    """
+    marked = F.from_json(F.replace("file_text", F.lit('"'), F.lit('" ')), "` metrics` map<string, string>")
+    texts = F.map_values(marked[" metrics"])
+    return F.transform(texts, lambda text: F.when(text.rlike("^[-0-9]"), F.try_parse_json(text)))

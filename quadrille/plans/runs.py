@@ -4,16 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrille.config import DEFAULTS, Config
-from quadrille.functions.arrays import collect_in_order, mapped
-from quadrille.operators.records import drop_copies, latest_by
+from quadrille.functions.arrays import collect_in_order
+from quadrille.operators.records import drop_copies, latest_by, lookup
 from quadrille.operators.run_logs import final_values, leading_metrics, run_spans, stopping_points, with_metric_no
-from quadrille.sources.results import read_metrics, results_folder, write_metrics
+from quadrille.sources.results import export_metrics
 from quadrille.sources.schemas import DEMAND_FORECASTING, FRAUD_DETECTION
 from quadrille.sources.storage import materialize, output_folder
 from quadrille.sources.tables import read_table
 
-# Each problem gets a file of its own, so a log with more names than this is taken to be corrupt.
-MAX_PROBLEMS = 1_000
 _RUN_DOCUMENT = (
     "run_id bigint, problem string, timestamp timestamp, metrics map<string, double>,"
     " training_time_seconds double, config_file string"
@@ -40,18 +38,15 @@ def early_stopping(spark: SparkSession, data_dir: str, config: Config = DEFAULTS
 
 
 def export_latest_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write each problem's metrics file from the run that finished last, and return what the files hold."""
-    log, results_dir = _log(spark, data_dir), results_folder(output_folder(spark, output_dir))
-    last_runs = latest_by(run_spans(log), ["problem"], ["finished_at", "run_id"])
-    run_of = dict(last_runs.select("problem", "run_id").take(MAX_PROBLEMS + 1))
-    if len(run_of) > MAX_PROBLEMS:
-        raise ValueError(f"the metric log names over {MAX_PROBLEMS} problems")
-
-    values = materialize(final_values(log.where(F.col("run_id").isin(list(run_of.values())))))
-    for problem, run_id in run_of.items():
-        write_metrics(values.where(F.col("run_id") == run_id), results_dir, problem, ["first_seq"])
-    written = read_metrics(spark, results_dir, list(run_of))
-    with_run = written.withColumn("run_id", mapped("problem", run_of).cast("long"))
+    """Write each problem's metrics file from the run that finished last, and return what the files hold.
+
+    The files go to ``latest_results``, which a rerun replaces as a whole.
+    """
+    log = _log(spark, data_dir)
+    last_runs = materialize(latest_by(run_spans(log), ["problem"], ["finished_at", "run_id"]))
+    values = materialize(lookup(final_values(log), last_runs, ["run_id"], spread_by="metric", how="inner"))
+    written = export_metrics(values, f"{output_folder(spark, output_dir)}/latest_results", ["first_seq"])
+    with_run = lookup(written, last_runs, ["problem"], spread_by="metric_no")
     return with_run.select("problem", "metric", "run_id", "metric_no", "metric_value")
 
 

@@ -15,19 +15,25 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 _ROWS_PER_FILE = 2_000_000
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write a folder of CSV files in place of an earlier one. Null is an empty field; empty text is quoted."""
-    rows.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_FILE).mode("overwrite").csv(path)
+    options = {**_DIALECT, "lineSep": "\n", "maxRecordsPerFile": _ROWS_PER_FILE, "partitionOverwriteMode": "static"}
+    rows.write.save(path, "csv", "overwrite", partition_by, **options)
 
 
-def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
-    """Read a file or folder. A header or a value that does not fit the schema is an error."""
+def read_csv(
+    spark: SparkSession, path: str | list[str], schema: StructType | str, line_breaks: bool = True
+) -> DataFrame:
+    """Read a file or folder. A header or a value that does not fit the schema is an error.
+
+    A file whose text fields may hold ``line_breaks`` cannot be split among tasks.
+    """
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.read.options(
         **_DIALECT,
         enforceSchema=False,
         mode="FAILFAST",
-        multiLine=any(isinstance(field.dataType, StringType) for field in fields),
+        multiLine=line_breaks and any(isinstance(field.dataType, StringType) for field in fields),
         # With the default marker, the empty string, quoted empty text would be read as null too.
         nullValue=uuid.uuid4().hex,
     ).csv(path, schema=fields)
@@ -70,8 +76,8 @@ def read_dataset(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
     """A dataset's CSV files as its table: the key, then the declared columns.
 
     Columns bind by name and others are ignored. The key is the files' ``row_id`` or key column, and
-    without either the record's place in the files. Text fields may hold line breaks, so a file with
-    text is not split; :func:`read_lines` reads a single huge file in parallel.
+    without either the record's place in the files. A huge file is read in parallel, unless
+    a first scan finds a line that ends inside quotes.
     """
     header = spark.read.options(**_DIALECT).csv(path).columns
     declared = {CSV_NAMES.get(name, name): data_type for name, data_type in dataset.columns.items()}
@@ -79,7 +85,9 @@ def read_dataset(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     key = dataset.key if dataset.key in header else ROW_ID
     types = {key: "bigint", **declared}
-    records = read_csv(spark, path, ddl({f"`{name}`": types.get(name, "string") for name in header}))
+    schema = ddl({f"`{name}`": types.get(name, "string") for name in header})
+    unfinished = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    records = read_csv(spark, path, schema, line_breaks=not unfinished.isEmpty())
     if key not in header:
         records = number_in_file_order(with_file_position(records), [], key, first=0)
     return records.select(*types).toDF(dataset.key, *dataset.columns)

@@ -46,7 +46,7 @@ def test_early_stopping(spark, tmp_path):
 
 
 def test_a_later_run_replaces_the_exported_results(spark, tmp_path):
-    odd_name = "../a b+c%"
+    odd_name = "../a b+c%=*é"
     first = [(1, 0, "credit_risk", "old", 1, None, moment(0)), (9, 0, odd_name, "", None, None, moment(0))]
     folder = add_file(tmp_path, "metric_log", first)
     runs.export_latest_results(spark, folder, folder)
@@ -56,7 +56,18 @@ def test_a_later_run_replaces_the_exported_results(spark, tmp_path):
     exported = runs.export_latest_results(spark, folder, folder)
     expected = [("credit_risk", "z", 0, 1, None), ("credit_risk", "a,b", 0, 2, 2.0), (odd_name, "", 9, 1, None)]
     assert_same_rows(exported, expected)
-    assert csv_text(tmp_path / "results" / "credit_risk_metrics.csv") == 'metric,value\nz,\n"a,b",2.0\n'
+    assert csv_text(tmp_path / "latest_results" / "problem=credit_risk_metrics.csv") == 'metric,value\nz,\n"a,b",2.0\n'
+
+
+def test_any_number_of_problems_is_exported_and_no_stale_file_stays(spark, tmp_path):
+    def export(name, problems):
+        log = [(n, 0, f"p{n}", "m", n, None, moment(0)) for n in problems]
+        return runs.export_latest_results(spark, add_file(tmp_path / name, "metric_log", log), str(tmp_path))
+
+    assert_same_rows(export("many", range(1_001)), [(f"p{n}", "m", n, 1, float(n)) for n in range(1_001)])
+    export("one", [7])
+    assert tuples(summarize_results(spark, str(tmp_path / "latest_results"))) == [("p7", "m", 7.0)]
+    assert export("none", []).isEmpty()
 
 
 def test_run_documents_are_json_with_metrics_in_order(spark, tmp_path):
@@ -131,3 +142,13 @@ def test_metadata_of_the_wrong_kind(spark, tmp_path, caplog):
         (4, "metadata", 2.0),
         (5, "no_checkpoint", None),
     ]
+
+
+def test_a_metric_that_is_an_object_with_a_repeated_key_spoils_no_other(spark, tmp_path):
+    # The document is made up for the test.
+    text = r'{"metrics": {"a": {"x": 1, "x": 2}, "b\":": "1.5", "anomaly_threshold": 0.4}}'
+    folder = uploads(tmp_path, [(1, FRAUD_METADATA, text)])
+    catalog = workspaces.model_catalog(spark, folder).select("metric_names", "metric_values")
+    assert tuples(catalog) == [(["a", 'b":', "anomaly_threshold"], [None, None, 0.4])]
+    assert tuples(workspaces.model_dashboard(spark, folder).select("value_1", "value_2")) == [(0.4, None)]
+    assert tuples(workspaces.checkpoint_thresholds(spark, folder)) == [(1, "metadata", 0.4)]
