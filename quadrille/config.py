@@ -10,7 +10,7 @@ Params = TypeVar("Params")
 
 @dataclass(frozen=True)
 class BoostingParams:
-    """Gradient-boosted trees. ``min_leaf_weight`` counts rows under squared loss."""
+    """Gradient-boosted trees. Every level of every tree is one Spark job, with a task per ``rows_per_task`` rows."""
 
     loss: str
     trees: int
@@ -19,17 +19,21 @@ class BoostingParams:
     row_share: float = 1.0
     column_share: float = 0.8
     positive_weight: float = 1.0
-    min_leaf_weight: float = 1.0
-    l2_penalty: float = 0.0
+    min_leaf_rows: int = 20
     bins: int = 64
-    max_trees_per_wave: int = 10
+    rows_per_task: int = 20_000
 
 
 @dataclass(frozen=True)
 class DescentParams:
-    """Mini-batch Adam that stops after ``patience`` epochs without a strictly lower loss."""
+    """Mini-batch Adam that stops after ``patience`` epochs without a strictly lower loss.
+
+    Rows are dealt into shards of up to ``batches_per_shard`` batches on average, whose weights are averaged after
+    each epoch. More rows make more shards and tasks, never more steps between two averages.
+    """
 
     batch_size: int
+    batches_per_shard: int
     epochs: int
     patience: int
     dropout: float
@@ -39,6 +43,7 @@ class DescentParams:
 @dataclass(frozen=True)
 class AutoencoderParams(DescentParams):
     batch_size: int = 256
+    batches_per_shard: int = 64
     epochs: int = 50
     patience: int = 5
     dropout: float = 0.1
@@ -56,6 +61,7 @@ class ForestParams:
 @dataclass(frozen=True)
 class LstmParams(DescentParams):
     batch_size: int = 64
+    batches_per_shard: int = 32
     epochs: int = 100
     patience: int = 10
     dropout: float = 0.2
@@ -76,14 +82,18 @@ class WindowParams:
 
 @dataclass(frozen=True)
 class Config:
-    """Everything that a training run can be told. ``source`` names the file it was read from."""
+    """Everything that a training run can be told.
+
+    ``track`` has runs append to the metric log. ``source`` names the file that the settings were read from.
+    """
 
     seed: int = 42
     test_share: float = 0.2
+    track: bool = True
     credit: BoostingParams = BoostingParams(
-        loss="logistic", trees=200, learning_rate=0.1, row_share=0.8, positive_weight=11.5, l2_penalty=1.0
+        loss="logistic", trees=200, learning_rate=0.1, row_share=0.8, positive_weight=11.5
     )
-    price: BoostingParams = BoostingParams(loss="squared", trees=500, learning_rate=0.05, min_leaf_weight=20)
+    price: BoostingParams = BoostingParams(loss="squared", trees=500, learning_rate=0.05)
     autoencoder: AutoencoderParams = AutoencoderParams()
     forest: ForestParams = ForestParams()
     lstm: LstmParams = LstmParams()

@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 
 from quadrille.config import AutoencoderParams
 from quadrille.models.dense import DensePass, initial_layers
-from quadrille.models.descent import Dropout, LossHistory, Tensors, descend
+from quadrille.models.descent import Dropout, EpochListener, LossHistory, Tensors, descend
 from quadrille.models.shards import Shards, shard_count
 from quadrille.models.vectors import map_vectors
 
-_SHARD_UNIT_BATCHES = 32
-
 
 @dataclass(frozen=True)
 class Autoencoder:
@@ -30,14 +28,20 @@ class Autoencoder:
 
 
 def fit_autoencoder(
-    rows: DataFrame, row_count: int, *, key: str, width: int, params: AutoencoderParams, seed: int
+    rows: DataFrame,
+    row_count: int,
+    *,
+    key: str,
+    width: int,
+    params: AutoencoderParams,
+    seed: int,
+    on_epoch: EpochListener | None = None,
 ) -> tuple[Autoencoder, LossHistory]:
     """Fit on the standardised ``features`` vectors of ``rows``. The decoder mirrors the encoder."""
     encoder = [width, *params.hidden_widths]
     initial = initial_layers(np.random.default_rng(seed), encoder + encoder[-2::-1])
-    count = shard_count(row_count, width, _SHARD_UNIT_BATCHES * params.batch_size)
-    with Shards(rows, [key], F.col("features"), count) as shards:
-        tensors, history = descend(shards, initial, backpropagate, params, seed)
+    with Shards(rows, [key], F.col("features"), shard_count(row_count, params)) as shards:
+        tensors, history = descend(shards, initial, backpropagate, params, seed, on_epoch)
     return Autoencoder(tensors), history
 
 

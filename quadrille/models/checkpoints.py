@@ -45,13 +45,13 @@ class Checkpoint:
     @classmethod
     def current(cls, spark: SparkSession, model_dir: str, problem: str) -> Self:
         """The model that was last trained into ``model_dir``, or else the one imported there."""
-        slot = _slot_in_use(spark, model_dir, problem)
+        slot = read_metadata(spark, model_dir, problem).get("slot")
         return cls(spark, problem, f"{_home(model_dir, problem)}/{slot}" if slot else model_dir)
 
     @classmethod
     def spare(cls, spark: SparkSession, model_dir: str, problem: str) -> Self:
         """The slot that a new model can be written to without touching the current one."""
-        in_use = _slot_in_use(spark, model_dir, problem)
+        in_use = read_metadata(spark, model_dir, problem).get("slot")
         return cls(spark, problem, f"{_home(model_dir, problem)}/{next(slot for slot in _SLOTS if slot != in_use)}")
 
     def publish(self, metadata: Mapping[str, object]) -> None:
@@ -99,10 +99,11 @@ class Checkpoint:
         write_table(self.spark.createDataFrame(labelled, TABLES[table]).coalesce(1), self.folder, table)
 
 
-def _home(model_dir: str, problem: str) -> str:
-    return f"{model_dir}/checkpoints/{problem}"
+def read_metadata(spark: SparkSession, model_dir: str, problem: str) -> dict[str, object]:
+    """What the last finished run has recorded about its model; empty if there is none."""
+    metadata = Location(spark, f"{_home(model_dir, problem)}/metadata.json")
+    return json.loads(metadata.read_text()) if metadata.exists() else {}
 
 
-def _slot_in_use(spark: SparkSession, model_dir: str, problem: str) -> str | None:
-    metadata = Location(spark, f"{_home(model_dir, problem)}/metadata.json")
-    return json.loads(metadata.read_text()).get("slot") if metadata.exists() else None
+def _home(model_dir: str, problem: str) -> str:
+    return f"{model_dir}/checkpoints/{problem}"

@@ -13,10 +13,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from quadrille.config import DescentParams
 from quadrille.models.shards import Shards
+from quadrille.session import broadcast_model
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +26,8 @@ Tensors = dict[str, np.ndarray]
 Dropout = Callable[[tuple[int, ...]], np.ndarray]
 # (weights, batch, source of dropout masks) -> (mean squared error, its gradient per tensor)
 Backpropagation = Callable[[Tensors, np.ndarray, Dropout], tuple[float, Tensors]]
+# Is told the loss of each epoch as soon as that epoch ends.
+EpochListener = Callable[[float], None]
 
 # Adam's usual decay rates and stabiliser.
 _BETA_1, _BETA_2, _EPSILON = 0.9, 0.999, 1e-8
@@ -57,7 +61,12 @@ def uniform_weights(rng: np.random.Generator, fan_in: int, *shape: int) -> np.nd
 
 
 def descend(
-    shards: Shards, initial: Tensors, backpropagate: Backpropagation, params: DescentParams, seed: int
+    shards: Shards,
+    initial: Tensors,
+    backpropagate: Backpropagation,
+    params: DescentParams,
+    seed: int,
+    on_epoch: EpochListener | None = None,
 ) -> tuple[Tensors, LossHistory]:
     """Train until the epochs or the patience run out, and return the best epoch's weights."""
     shapes = {name: tensor.shape for name, tensor in initial.items()}
@@ -66,12 +75,16 @@ def descend(
     state = np.stack([weights, np.zeros_like(weights), np.zeros_like(weights)])
     best_weights, steps, history = weights, 0.0, LossHistory([], 0)
     for epoch_no in range(params.epochs):
-        sums = shards.total(partial(epoch.run, state.astype(np.float32), steps, epoch_no))
+        start = broadcast_model(state.astype(np.float32))
+        sums = shards.total(partial(epoch.run, start, steps, epoch_no))
+        start.destroy()
         means = sums[1:] / sums[0]
         loss, steps, state = float(means[0]), float(means[1]), means[2:].reshape(state.shape)
         if not math.isfinite(loss):
             raise ArithmeticError(f"the training loss of epoch {epoch_no} is {loss}")
         log.info("epoch %d: train_loss %.6f", epoch_no, loss)
+        if on_epoch:
+            on_epoch(loss)
         history = LossHistory([*history.losses, loss], int(sums[0]))
         if history.best_epoch == epoch_no:
             best_weights = state[0]
@@ -89,10 +102,10 @@ class _LocalEpoch:
     dropout: float
     seed: int
 
-    def run(self, state: np.ndarray, steps: float, epoch_no: int, shard_no: int, rows: np.ndarray) -> np.ndarray:
+    def run(self, start: Broadcast, steps: float, epoch_no: int, shard_no: int, rows: np.ndarray) -> np.ndarray:
         """The shard's row count, then its loss, step count, weights and moments times that count."""
         rng = np.random.default_rng((self.seed, epoch_no + 1, shard_no))
-        state = state.copy()
+        state = start.value.copy()
         weights, momentum, energy = state
         tensors = _unflatten(weights, self.shapes)
 

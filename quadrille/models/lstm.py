@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 
 from quadrille.config import LstmParams, WindowParams
 from quadrille.models.dense import DensePass, initial_layers, layer_numbers
-from quadrille.models.descent import Dropout, LossHistory, Tensors, descend, uniform_weights
+from quadrille.models.descent import Dropout, EpochListener, LossHistory, Tensors, descend, uniform_weights
 from quadrille.models.shards import Shards, shard_count
 from quadrille.models.vectors import map_vectors
 
-_SHARD_UNIT_BATCHES = 10
-
 
 @dataclass(frozen=True)
 class Lstm:
@@ -30,13 +28,20 @@ class Lstm:
 
 
 def fit_lstm(
-    windows: DataFrame, window_count: int, *, keys: list[str], shape: WindowParams, params: LstmParams, seed: int
+    windows: DataFrame,
+    window_count: int,
+    *,
+    keys: list[str],
+    shape: WindowParams,
+    params: LstmParams,
+    seed: int,
+    on_epoch: EpochListener | None = None,
 ) -> tuple[Lstm, LossHistory]:
     """Fit on rows of scaled ``input_values`` and ``target_values``."""
     initial = initial_tensors(np.random.default_rng(seed), params, shape.horizon)
-    count = shard_count(window_count, shape.window + shape.horizon, _SHARD_UNIT_BATCHES * params.batch_size)
+    count = shard_count(window_count, params)
     with Shards(windows, keys, F.concat("input_values", "target_values"), count) as shards:
-        tensors, history = descend(shards, initial, Unrolled().backpropagate, params, seed)
+        tensors, history = descend(shards, initial, Unrolled().backpropagate, params, seed, on_epoch)
     return Lstm(tensors), history
 
 
@@ -86,7 +91,8 @@ class Unrolled:
 class _RecurrentLayer:
     """One layer, run from zero state over inputs shaped (step, unit, row).
 
-    Rows come last so that every gate is one contiguous block of memory.
+    Rows come last so that every gate is one contiguous block of memory. The steps allocate nothing and work
+    in a few small buffers that stay in the processor's cache.
     """
 
     def __init__(self, number: int, size: int, inputs: np.ndarray, for_training: bool):
@@ -96,7 +102,7 @@ class _RecurrentLayer:
         # What a step multiplies with the weights: the previous state, the input, and 1 for the bias.
         self._operands = np.zeros((steps + 1, size + width + 1, rows), inputs.dtype)
         self._operands[:, -1] = 1
-        # The four gates, the kept and the added part of the cell, and its tanh. Only training looks back.
+        # The four gates, the added and the kept part of the cell, and its tanh. Only training looks back.
         self._traces = np.empty((steps if for_training else 1, 7, size, rows), inputs.dtype)
         self._for_operands = np.zeros((len(self._traces) + 1, size + width, rows), inputs.dtype)
 
@@ -105,47 +111,46 @@ class _RecurrentLayer:
         self._weights = np.hstack([tensors[name].reshape(4 * size, -1) for name in self._names])
         self._mask = mask
         np.multiply(inputs, mask, out=operands[:-1, size:-1])
-        # tanh(x) = 2 sigmoid(2x) - 1, so one exponential serves all four blocks.
-        exponents = self._weights * np.repeat([-1, -1, -2, -1], size).astype(inputs.dtype)[:, None]
-        cell = np.zeros_like(operands[0, :size])
-        with np.errstate(over="ignore"):
-            for step in range(len(inputs)):
-                trace = self._traces[step % len(self._traces)]
-                gates, (admit, keep, candidate, emit, kept, added, squashed) = trace[:4], trace
-                np.matmul(exponents, operands[step], out=gates.reshape(4 * size, -1))
-                np.exp(gates, out=gates)
-                gates += 1
-                np.divide(1, gates, out=gates)
-                candidate *= 2
-                candidate -= 1
-                np.multiply(keep, cell, out=kept)
-                np.multiply(admit, candidate, out=added)
-                np.add(kept, added, out=cell)
-                np.tanh(cell, out=squashed)
-                np.multiply(emit, squashed, out=operands[step + 1, :size])
+        # sigmoid(x) = (1 + tanh(x / 2)) / 2, so one tanh serves all four blocks.
+        slopes = np.array([0.5, 0.5, 1, 0.5], inputs.dtype)[:, None, None]
+        halved, offsets = self._weights.reshape(4, size, -1) * slopes, 1 - slopes
+        sums, cell = np.empty_like(self._traces[0, :4]), np.zeros_like(operands[0, :size])
+        for step in range(len(inputs)):
+            trace = self._traces[step % len(self._traces)]
+            admit, keep, candidate, emit, added, kept, squashed = trace
+            np.matmul(halved, operands[step], out=sums)
+            np.tanh(sums, out=sums)
+            sums *= slopes
+            np.add(sums, offsets, out=trace[:4])
+            np.multiply(keep, cell, out=kept)
+            np.multiply(admit, candidate, out=added)
+            np.add(kept, added, out=cell)
+            np.tanh(cell, out=squashed)
+            np.multiply(emit, squashed, out=operands[step + 1, :size])
         return operands[1:, :size]
 
     def backward(self, upstream: np.ndarray) -> tuple[Tensors, np.ndarray]:
         """From the gradient for the outputs, those for the layer's tensors and for its inputs."""
         size, operands, for_operands = self._size, self._operands, self._for_operands
         transposed = np.ascontiguousarray(self._weights[:, :-1].T)
-        for_weights = np.zeros_like(self._weights)
-        for_cell = np.zeros_like(upstream[0])
+        for_weights, of_step = np.zeros((2, *self._weights.shape), upstream.dtype)
+        for_gates = np.empty_like(self._traces[0, :4])
+        for_cell, for_state, factor = np.zeros_like(for_gates[:3])
+        for_sums = for_gates.reshape(4 * size, -1)
         for step in reversed(range(len(upstream))):
-            admit, keep, _, emit, kept, added, squashed = self._traces[step]
-            state = operands[step + 1, :size]
-            for_state = upstream[step] + for_operands[step + 1, :size]
-            for_cell += for_state * (emit - state * squashed)
-            for_gates = 1 - self._traces[step, :4]
-            for_gates[0] *= added
-            for_gates[1] *= kept
-            for_gates[2] *= admit + added
+            trace, state = self._traces[step], operands[step + 1, :size]
+            admit, keep, _, emit, added, _, squashed = trace
+            np.subtract(1, trace[:4], out=for_gates)
+            np.add(upstream[step], for_operands[step + 1, :size], out=for_state)
+            np.subtract(emit, np.multiply(state, squashed, out=factor), out=factor)
+            for_cell += np.multiply(factor, for_state, out=factor)
+            for_gates[:2] *= trace[4:6]
+            for_gates[2] *= np.add(admit, added, out=factor)
             for_gates[:3] *= for_cell
-            for_gates[3] *= state * for_state
+            for_gates[3] *= np.multiply(state, for_state, out=factor)
             for_cell *= keep
-            for_gates = for_gates.reshape(4 * size, -1)
-            for_weights += for_gates @ operands[step].T
-            np.matmul(transposed, for_gates, out=for_operands[step])
+            for_weights += np.matmul(for_sums, operands[step].T, out=of_step)
+            np.matmul(transposed, for_sums, out=for_operands[step])
         for_inputs = for_operands[:-1, size:]
         for_inputs *= self._mask
         return dict(zip(self._names, np.split(for_weights, [size, -1], axis=1), strict=True)), for_inputs

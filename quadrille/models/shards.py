@@ -1,5 +1,6 @@
 """Training rows dealt into shards, so that one training step is one map and one sum."""
 
+import io
 import math
 from collections.abc import Callable, Iterable, Iterator
 from typing import Self
@@ -9,19 +10,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_SHARD_BYTES = 64 << 20
+from quadrille.config import DescentParams
+
 FAN_IN = 32
 _SCHEMA = "slot long, payload binary"
 
 
-def shard_count(rows: int, width: int, unit_rows: int) -> int:
-    """A power of two that depends on the data alone, so that every cluster fits the same model.
-
-    The count and the size of the shards both grow with the root of ``rows / unit_rows`` until a
-    shard of ``width`` doubles per row is full; from there on only the count grows.
-    """
-    wanted = max(2, math.sqrt(rows / unit_rows), rows * width * 8 / MAX_SHARD_BYTES)
-    return 2 ** math.ceil(math.log2(wanted))
+def shard_count(rows: int, params: DescentParams) -> int:
+    """Depends on the data and the parameters alone, so that every cluster fits the same model."""
+    return math.ceil(rows / (params.batches_per_shard * params.batch_size))
 
 
 class Shards:
@@ -79,15 +76,13 @@ class Shards:
 
 
 def _record(slot: int, values: np.ndarray) -> pa.RecordBatch:
-    """An array as one row. Histograms are mostly zeros, so compressing them saves more time than it takes."""
-    sink = pa.BufferOutputStream()
-    with pa.CompressedOutputStream(sink, "lz4") as stream:
-        np.save(stream, values)
-    return pa.record_batch({"slot": [slot], "payload": [sink.getvalue().to_pybytes()]})
+    payload = io.BytesIO()
+    np.save(payload, values)
+    return pa.record_batch({"slot": [slot], "payload": [payload.getvalue()]})
 
 
 def _unpack(payload: bytes) -> np.ndarray:
-    return np.lib.format.read_array(pa.CompressedInputStream(pa.BufferReader(payload), "lz4"))
+    return np.load(io.BytesIO(payload))
 
 
 def _add(results: Iterable[dict]) -> np.ndarray:

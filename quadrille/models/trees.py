@@ -7,7 +7,8 @@ search and one vector AND per input, whatever the depth of the trees.
 """
 
 import math
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, fields, replace
 from typing import Self
 
@@ -20,6 +21,13 @@ from quadrille.models.vectors import map_vectors
 
 LEAF = -1
 _GROUP_BYTES = 4 << 20
+_DESCRIBED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+
+
+def described_nodes(description: str) -> Iterator[tuple[int, float]]:
+    """The nodes in an MLlib model's ``toDebugString``, depth first: feature and threshold, or ``LEAF`` and value."""
+    for feature, threshold, value in _DESCRIBED_NODE.findall(description):
+        yield (LEAF, float(value)) if value else (int(feature), float(threshold))
 
 
 @dataclass(frozen=True)
@@ -76,10 +84,6 @@ class Trees:
         """The sum of the leaf values that each input vector reaches."""
         return map_vectors(LeafMasks(self).leaf_sum, vectors)
 
-    def staged_leaf_sums(self, vectors: Column | str) -> Column:
-        """An array with the sum over the first tree, the first two trees, and so on."""
-        return map_vectors(LeafMasks(self).staged_leaf_sums, vectors, returns_vector=True)
-
     def depths(self) -> np.ndarray:
         depth = np.zeros(len(self.node_no), dtype=np.int64)
         for parents, left, right in self.levels():

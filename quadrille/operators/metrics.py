@@ -45,13 +45,22 @@ def exact_auc(pairs: DataFrame, keys: Sequence[str], block: Column | None = None
     ``block`` is a :func:`value_block` of the score. Without one, the pairs are scanned for it.
     """
     tallies = pairs.groupBy(*keys, "score").agg(*_class_counts())
-    return _auc_of_tallies(tallies, keys, value_block(pairs, "score") if block is None else block)
+    return auc_of_tallies(tallies, keys, value_block(pairs, "score") if block is None else block)
+
+
+def auc_of_tallies(tallies: DataFrame, keys: Sequence[str], block: Column) -> DataFrame:
+    """:func:`exact_auc` from the ``positives`` and ``negatives`` of each distinct ``score``.
+
+    ``block`` never falls as the score rises. Scores are merged within each block, then the blocks of each group.
+    """
+    blocks = _merge_in_order(_with_tied_wins(tallies).withColumn("_block", block), [*keys, "_block"], "score")
+    return _with_auc(_merge_in_order(blocks, keys, "_block"))
 
 
 def classification_report(pairs: DataFrame, keys: Sequence[str], flagged: Column) -> DataFrame:
     """:func:`confusion_metrics` and the exact AUC from one aggregation. The pairs should be cheap to scan again."""
     tallies = pairs.groupBy(*keys, "score").agg(*_class_counts(), *confusion_counts(flagged))
-    report = _auc_of_tallies(tallies, keys, value_block(pairs, "score")).withColumns(confusion_rates())
+    report = auc_of_tallies(tallies, keys, value_block(pairs, "score")).withColumns(confusion_rates())
     return report.select(*keys, *CONFUSION, *CLASSIFICATION_METRICS)
 
 
@@ -127,12 +136,6 @@ def _sums(names: Sequence[str]) -> list[Column]:
     return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names]
 
 
-def _auc_of_tallies(tallies: DataFrame, keys: Sequence[str], block: Column) -> DataFrame:
-    """Merge the tallies of distinct scores within each block, then the blocks of each group."""
-    blocks = _merge_in_order(_with_tied_wins(tallies).withColumn("_block", block), [*keys, "_block"], "score")
-    return _with_auc(_merge_in_order(blocks, keys, "_block"))
-
-
 def _with_tied_wins(tallies: DataFrame) -> DataFrame:
     """``wins`` counts the positive-negative combinations that the positive wins; a tie is half a win."""
     return tallies.withColumn("wins", F.expr("0.5D * positives * negatives"))

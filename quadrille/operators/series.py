@@ -106,6 +106,13 @@ def scaled_windows(series: DataFrame, scalers: DataFrame, shape: WindowParams) -
     return sided.where(F.isnotnull("data_split"))
 
 
+def train_window_count(series: DataFrame, shape: WindowParams) -> int:
+    """The number of train windows of :func:`scaled_windows`, from the lengths of the series alone."""
+    unusable = shape.test_points + shape.window + shape.horizon - 1
+    windows = F.greatest(F.col("count") - unusable, F.lit(0))
+    return series.groupBy(PRODUCT).count().agg(F.zeroifnull(F.sum(windows))).first()[0]
+
+
 def holdout_windows(series: DataFrame, shape: WindowParams) -> DataFrame:
     """The unscaled test windows, cut from each series' tail alone."""
     return sliding_windows(newest_points(series, shape.test_points + shape.window), F.col("demand"), shape)

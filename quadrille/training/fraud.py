@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quadrille.config import Config
 from quadrille.models.autoencoder import fit_autoencoder
-from quadrille.models.descent import LossHistory
+from quadrille.models.descent import EpochListener, LossHistory
 from quadrille.models.isolation import fit_isolation_forest
 from quadrille.models.scorers import DETECTOR_RESULTS, FraudModel, compare_detectors
 from quadrille.operators.encoding import LabelEncoder
@@ -50,11 +50,15 @@ def split_matrix(payments: DataFrame, config: Config) -> tuple[FraudMatrix, Spli
     return _standardise(split.rows, split.train, encoder), split
 
 
-def with_autoencoder(model: FraudModel, rows: DataFrame, config: Config) -> tuple[FraudModel, LossHistory]:
+def with_autoencoder(
+    model: FraudModel, rows: DataFrame, config: Config, on_epoch: EpochListener | None = None
+) -> tuple[FraudModel, LossHistory]:
     """Add an autoencoder that has learnt from the normal payments among the rows."""
     normal = rows.where(F.col(LABEL) == 0)
     count, width = require_rows(normal.count(), "usable normal payments"), len(FRAUD_FEATURES.names)
-    network, history = fit_autoencoder(normal, count, key=KEY, width=width, params=config.autoencoder, seed=config.seed)
+    network, history = fit_autoencoder(
+        normal, count, key=KEY, width=width, params=config.autoencoder, seed=config.seed, on_epoch=on_epoch
+    )
     return replace(model, autoencoder=network), history
 
 
@@ -90,22 +94,18 @@ def train_fraud(payments: DataFrame, output_dir: str, config: Config) -> DataFra
     matrix, split = split_matrix(payments, config)
     log.info("%s: %d usable rows to train on and %d to test on", FRAUD_DETECTION, split.train_rows, split.test_rows)
     is_train = F.col("data_split") == TRAIN
-    model, history = with_autoencoder(matrix.model, matrix.rows.where(is_train), config)
+    model, _ = with_autoencoder(matrix.model, matrix.rows.where(is_train), config, run.log_epoch)
     model = with_forest(model, matrix.rows.where(is_train), split.train_rows, config)
     scored = materialize(matrix.rows.withColumns(model.detector_scores("features")).drop("features"))
     model = with_limits(model, scored.where(is_train), config)
     model.save(run.checkpoint)
-    run.write_losses(history)
     judged = scored.withColumns(model.verdicts()).select(KEY, "data_split", LABEL, *DETECTOR_RESULTS)
-    judged = run.write_predictions(judged)
 
-    metrics = {"train_loss": history.losses[-1]}
+    metrics = {}
     for report in sorted(compare_detectors(judged.where(F.col("data_split") == TEST)).collect()):
         metrics |= {f"test_{report.detector}_{name}": report[name] for name in CLASSIFICATION_METRICS}
     metrics["anomaly_threshold"] = model.anomaly_threshold
-    run.write_metrics(metrics)
-    run.publish("autoencoder", {**asdict(config.autoencoder), "forest": asdict(config.forest)}, metrics)
-    return judged
+    return run.finish("autoencoder", {**asdict(config.autoencoder), "forest": asdict(config.forest)}, judged, metrics)
 
 
 def _model_inputs(payments: DataFrame, encoder: LabelEncoder) -> DataFrame:

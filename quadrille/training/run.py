@@ -11,51 +11,66 @@ from pyspark.sql import functions as F
 
 from quadrille.config import Config
 from quadrille.models.checkpoints import Checkpoint
-from quadrille.models.descent import LossHistory
+from quadrille.operators.run_logs import TRAIN_LOSS
 from quadrille.sources.results import results_folder, write_metrics
 from quadrille.sources.tables import write_table
+from quadrille.training.metric_log import RunTracker
 
 # A metric that is undefined, such as the AUC of a single class, is None and is left out of the files.
 Metrics = Mapping[str, float | None]
 
 
 class TrainingRun:
-    """Collects a run's outputs. The new model replaces the old one only in :meth:`publish`."""
+    """Collects a run's outputs. Nothing that an earlier run left is replaced before :meth:`finish`."""
 
     def __init__(self, spark: SparkSession, output_dir: str, problem: str, config: Config):
         self.checkpoint = Checkpoint.spare(spark, output_dir, problem)
+        self._tracker = RunTracker(spark, output_dir, problem, config.track)
         self._spark = spark
         self._output_dir = output_dir
         self._config = config
         self._started = time.monotonic()
+        self._losses: list[float] = []
 
-    def write_predictions(self, predictions: DataFrame) -> DataFrame:
-        return write_table(predictions, f"{self._output_dir}/predictions", self.checkpoint.problem)
+    def log_epoch(self, loss: float) -> None:
+        """Record the training loss of the epoch that has just ended."""
+        self._tracker.log_values({TRAIN_LOSS: loss}, epoch_no=len(self._losses))
+        self._losses.append(loss)
 
-    def write_losses(self, history: LossHistory) -> None:
-        write_table(history.to_frame(self._spark).coalesce(1), self.checkpoint.folder, "loss_history")
+    def finish(
+        self, model_type: str, parameters: Mapping[str, object], predictions: DataFrame, *sections: Metrics | DataFrame
+    ) -> DataFrame:
+        """Make the saved model the current one, then replace its results, and return the written predictions.
 
-    def write_metrics(self, *sections: Metrics | DataFrame) -> None:
-        """Write the metrics file, section by section.
-
-        A section that grows with the data is a table of ``metric`` and ``metric_value``, which is
-        written in the order of its ``subject`` and ``place``.
+        In this order, the results never describe a model that is not in use yet. A section of metrics that
+        grows with the data is a table of ``metric`` and ``metric_value``, ordered by ``subject`` and ``place``;
+        it goes to the metrics file and the log, but not to the metadata.
         """
-        tables = [section if isinstance(section, DataFrame) else self._listed(section) for section in sections]
-        lines = reduce(DataFrame.unionByName, (table.withColumn("section", F.lit(n)) for n, table in enumerate(tables)))
-        write_metrics(lines, results_folder(self._output_dir), self.checkpoint.problem, ["section", "subject", "place"])
+        problem = self.checkpoint.problem
+        last_loss = [{TRAIN_LOSS: loss} for loss in self._losses[-1:]]
+        self._publish(model_type, parameters, [part for part in [*last_loss, *sections] if isinstance(part, Mapping)])
 
-    def publish(self, model_type: str, hyperparameters: Mapping[str, object], metrics: Metrics) -> None:
-        """Write the metadata, which makes the new model the current one."""
+        tables = [part if isinstance(part, DataFrame) else self._listed(part) for part in [*last_loss, *sections]]
+        lines = reduce(DataFrame.unionByName, (table.withColumn("section", F.lit(n)) for n, table in enumerate(tables)))
+        write_metrics(lines, results_folder(self._output_dir), problem, ["section", "subject", "place"])
+        for section in sections:
+            if isinstance(section, DataFrame):
+                self._tracker.log_table(section, ["subject", "place"])
+            else:
+                self._tracker.log_values(_defined(section))
+        return write_table(predictions, f"{self._output_dir}/predictions", problem)
+
+    def _publish(self, model_type: str, parameters: Mapping[str, object], sections: list[Metrics]) -> None:
         self.checkpoint.publish(
             {
                 "problem": self.checkpoint.problem,
                 "model_type": model_type,
                 "timestamp": datetime.now(UTC).replace(tzinfo=None).isoformat(),
-                "metrics": _defined(metrics),
-                "hyperparameters": {**hyperparameters, "seed": self._config.seed},
+                "metrics": {name: value for section in sections for name, value in _defined(section).items()},
+                "hyperparameters": {**parameters, "seed": self._config.seed},
                 "training_time_seconds": round(time.monotonic() - self._started, 1),
                 "config_file": self._config.source,
+                "run_id": self._tracker.run_id,
             }
         )
 

@@ -10,7 +10,7 @@ from quadrille.models.boosting import fit_boosted_trees
 from quadrille.models.dense import initial_layers
 from quadrille.models.descent import descend
 from quadrille.models.isolation import fit_isolation_forest
-from quadrille.models.shards import MAX_SHARD_BYTES, Shards, shard_count
+from quadrille.models.shards import Shards, shard_count
 from quadrille.models.trees import LEAF, LeafMasks, Trees
 from quadrille.models.vectors import in_blocks, map_vectors
 from tests import brute_force
@@ -85,7 +85,7 @@ def test_a_forecast_equals_the_plain_recurrence_whatever_rows_come_with_it():
     assert (in_blocks(lambda block: network.forecast(tensors, block), contexts[77:78]) == together[77]).all()
 
 
-def test_descent_stops_on_equal_losses_and_keeps_the_best_epoch():
+def test_descent_stops_on_equal_losses_and_keeps_the_best_epoch(spark):
     class ScriptedShards:
         """Ten rows whose epochs end with the given losses, and with the epoch's number as only weight."""
 
@@ -95,14 +95,24 @@ def test_descent_stops_on_equal_losses_and_keeps_the_best_epoch():
             epoch_no, loss = next(self.epochs)
             return 10 * np.array([1, loss, 0, epoch_no, 0, 0])
 
-    params = DescentParams(batch_size=1, epochs=9, patience=2, dropout=0)
+    params = DescentParams(batch_size=1, batches_per_shard=1, epochs=9, patience=2, dropout=0)
     weights, history = descend(ScriptedShards(), {"w": np.zeros(1)}, None, params, seed=0)
     assert (history.losses, history.best_epoch, history.rows_seen, weights["w"]) == ([3, 2, 2, 2.5], 1, 10, [1])
 
 
 @pytest.mark.parametrize("rows", [1, 10**6, 10**12])
 def test_shards_stay_bounded_at_any_size(rows):
-    assert rows / shard_count(rows, 37, 640) * 37 * 8 <= MAX_SHARD_BYTES
+    assert rows / shard_count(rows, DEFAULTS.lstm) <= DEFAULTS.lstm.batches_per_shard * DEFAULTS.lstm.batch_size
+
+
+@pytest.mark.parametrize(("rows", "tasks"), [(2_000, 2), (8_000, 8), (24_000, 24)])
+def test_tasks_grow_with_the_rows_while_the_steps_of_a_shard_stay_level(spark, rows, tasks):
+    def count_level_shard(shard_no, matrix):
+        return np.array([1, abs(len(matrix) / 50 - 20) < 3])
+
+    count = shard_count(rows, replace(DEFAULTS.autoencoder, batch_size=50, batches_per_shard=20))
+    with Shards(spark.range(rows), ["id"], F.expr("array(double(id))"), count) as sharded:
+        assert list(sharded.total(count_level_shard)) == [tasks, tasks]
 
 
 def test_shard_sums_go_through_a_tree_and_survive_the_loss_of_the_cache(spark, monkeypatch):
@@ -127,21 +137,30 @@ def test_null_vectors_give_null_even_in_a_batch_of_their_own(spark):
 
 
 @pytest.mark.parametrize("loss", ["squared", "logistic"])
-def test_a_stump_takes_the_best_split_and_a_newton_step(spark, loss):
+def test_each_tree_is_fitted_to_the_residuals_of_all_trees_before_it(spark, loss):
     rng = np.random.default_rng(0)
     inputs = rng.integers(0, 8, (600, 3)).astype(float)
-    goes_left = inputs[:, 1] <= 4
-    labels = (rng.random(600) < np.where(goes_left, 0.1, 0.7)).astype(float)
-    params = replace(DEFAULTS.credit, loss=loss, trees=1, max_depth=1, row_share=1, column_share=1, positive_weight=3)
-    rows = vectors(spark, inputs, labels)
-    stump = fit_boosted_trees(rows, 600, key="id", label="label", width=3, params=params, seed=1)
-
-    weights = np.where(labels == 1, 3, 1) if loss == "logistic" else np.ones(600)
-    mean = np.average(labels, weights=weights)
-    start, curvature = (np.log(mean / (1 - mean)), mean * (1 - mean)) if loss == "logistic" else (mean, 1)
-    for side in (goes_left, ~goes_left):
-        step = weights[side] @ (labels[side] - mean) / (weights[side].sum() * curvature + params.l2_penalty)
-        np.testing.assert_allclose(LeafMasks(stump).leaf_sum(inputs[side]), start + 0.1 * step, rtol=1e-5)
+    labels = (rng.random(600) < inputs.sum(axis=1) / 21).astype(float)
+    params = replace(DEFAULTS.credit, loss=loss, trees=6, max_depth=2, row_share=1, column_share=1, rows_per_task=250)
+    trees = fit_boosted_trees(vectors(spark, inputs, labels), 600, key="id", label="label", params=params, seed=1)
+
+    weights, margins = np.where(labels == 1, params.positive_weight, 1), LeafMasks(trees).staged_leaf_sums(inputs)
+    leaves = np.array([[leaf for leaf, _ in brute_force.walk(trees, row)] for row in inputs])
+    for tree_no in range(1, 6):
+        before = margins[:, tree_no - 1]
+        # A step in log-odds divides the residual by the greatest curvature of the log loss, a quarter.
+        residuals = labels - before if loss == "squared" else 4 * (labels - 1 / (1 + np.exp(-before)))
+        for leaf in np.unique(leaves[:, tree_no]):
+            inside = leaves[:, tree_no] == leaf
+            assert trees.leaf_value[leaf] == pytest.approx(0.1 * np.average(residuals[inside], weights=weights[inside]))
+        gains = {
+            (feature, cut + 0.5): sum((weights[side] @ residuals[side]) ** 2 / weights[side].sum() for side in sides)
+            for feature in range(3)
+            for cut in range(7)
+            for sides in [(inputs[:, feature] <= cut, inputs[:, feature] > cut)]
+        }
+        [root] = np.flatnonzero((trees.tree_no == tree_no) & (trees.node_no == 0))
+        assert (trees.feature[root], trees.threshold[root]) == max(gains, key=gains.get)
 
 
 def test_boosting_learns_an_interaction_and_ignores_partitioning(spark):
@@ -149,7 +168,7 @@ def test_boosting_learns_an_interaction_and_ignores_partitioning(spark):
     labels = 10 * inputs[:, 0] * inputs[:, 1] + np.sin(6 * inputs[:, 2])
     rows, params = vectors(spark, inputs[:2_000], labels[:2_000]), replace(DEFAULTS.price, trees=60, max_depth=4)
     first, second = (
-        fit_boosted_trees(table, 2_000, key="id", label="label", width=4, params=params, seed=1)
+        fit_boosted_trees(table, 2_000, key="id", label="label", params=params, seed=1)
         for table in (rows, rows.repartition(3))
     )
     assert (first.leaf_value == second.leaf_value).all() and first.depths().max() == 4
