@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrille.llm.frames import text_slices, with_fields
+from quadrille.session import broadcast_model
 from quadrille.sources.storage import materialize
 
 UNDETERMINED = "und"
@@ -117,7 +118,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, *, text: str = "tex
     unknown = F.expr(f"struct('{UNDETERMINED}' AS lang_pred, 0D AS score, double(NULL) AS bits_per_byte)")
     if not model.trees:
         return with_fields(docs, unknown)
-    shared_model = docs.sparkSession.sparkContext.broadcast(model)
+    shared_model = broadcast_model(model)
 
     @F.arrow_udf("lang_pred string, score double, bits_per_byte double")
     def predict(texts: pa.Array) -> pa.Array:

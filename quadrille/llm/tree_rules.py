@@ -1,24 +1,23 @@
 """Fitted MLlib trees as SQL expressions, so that they can score the items of an array within its row."""
 
-import re
 from collections.abc import Iterator, Sequence
 
 from pyspark.ml.classification import DecisionTreeClassificationModel, GBTClassificationModel
 from pyspark.ml.regression import DecisionTreeRegressionModel
 
-_NODE = re.compile(r"If \(feature (?P<feature>\d+) <= (?P<threshold>\S+)\)|Predict: (?P<value>\S+)")
+from quadrille.models.trees import LEAF, described_nodes
 
 
 def tree_sql(tree: DecisionTreeClassificationModel | DecisionTreeRegressionModel, inputs: Sequence[str]) -> str:
     """The tree's prediction, where ``inputs`` are the SQL expressions of its numeric features."""
 
-    def branch(nodes: Iterator[re.Match]) -> str:
-        node = next(nodes)
-        if node["value"]:
-            return f"{node['value']}D"
-        return f"if({inputs[int(node['feature'])]} <= {node['threshold']}D, {branch(nodes)}, {branch(nodes)})"
+    def branch(nodes: Iterator[tuple[int, float]]) -> str:
+        feature, number = next(nodes)
+        if feature == LEAF:
+            return f"{number}D"
+        return f"if({inputs[feature]} <= {number}D, {branch(nodes)}, {branch(nodes)})"
 
-    return branch(_NODE.finditer(tree.toDebugString))
+    return branch(described_nodes(tree.toDebugString))
 
 
 def ensemble_sql(model: GBTClassificationModel, inputs: Sequence[str]) -> str:
