@@ -22,11 +22,13 @@ from quadrille.sources.storage import materialize
 
 # Phrases that are typical of notices, adverts and footers.
 _NOTICE = "(?i)©|cookies|rights reserved|newsletter|subscribe|advertisement|sponsored|privacy policy|terms of"
-_OWN = ("words", "link_density", "is_title", "is_heading", "is_prose", "in_furniture", "in_article", "in_body", "body_depth")
-_OF_NEIGHBOURS = ("words", "link_density", "in_body")
+_OF_TEXT = ("words", "link_density")
+_OF_TAG = ("is_title", "is_heading", "is_prose", "is_typical")
+_OF_PLACE = ("in_furniture", "in_article", "in_body", "body_depth", "body_is_page")
+_OF_NEIGHBOURS = (*_OF_TEXT, "in_body")
 # SQL over the array ``{blocks}``, one of its items ``block``, and that item's ``place``.
 FEATURES = (
-    *(f"block.{name}" for name in _OWN),
+    *(f"block.{name}" for name in _OF_TEXT + _OF_TAG + _OF_PLACE),
     *(f"coalesce(get({{blocks}}, place + {step}).{name}, 0)" for step in (-1, 1) for name in _OF_NEIGHBOURS),
     f"int(block.text RLIKE '{_NOTICE}')",
 )
@@ -39,7 +41,7 @@ class BlockTree:
     rule: str
 
 
-def fit_block_tree(labelled: DataFrame, *, max_depth: int = 8, seed: int = 42) -> BlockTree:
+def fit_block_tree(labelled: DataFrame, *, max_depth: int = 10, seed: int = 42) -> BlockTree:
     """Fit on a table like ``html_examples.labelled_pages``. A block is main text if it is a line of ``text``."""
     features = ", ".join(f"double({feature.format(blocks='blocks')})" for feature in FEATURES)
     example = f"struct(array({features}) AS features, int(array_contains(lines, block.text)) AS label)"
@@ -47,7 +49,7 @@ def fit_block_tree(labelled: DataFrame, *, max_depth: int = 8, seed: int = 42) -
     blocks = materialize(pages.selectExpr(f"inline(transform(blocks, (block, place) -> {example}))"))
     if blocks.isEmpty():
         raise ValueError("the labelled pages hold no text to learn from")
-    learner = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=8, seed=seed)
+    learner = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=10, impurity="entropy", seed=seed)
     return BlockTree(tree_sql(learner.fit(blocks.withColumn("features", array_to_vector(F.col("features")))), FEATURES))
 
 

@@ -8,10 +8,11 @@ from typing import Self
 
 BLOCK = (
     "struct<text: string, words: int, link_density: double, is_title: int, is_heading: int, is_prose: int, "
-    "in_furniture: int, in_article: int, in_body: int, body_depth: int>"
+    "is_typical: int, in_furniture: int, in_article: int, in_body: int, body_depth: int, body_is_page: int>"
 )
 # Elements by what they mean for the text. All others are inline.
-_UNSEEN = {"script", "style", "title", "noscript", "template", "svg", "iframe", "object", "select", "textarea", "button"}
+_RAW_TEXT = ("script", "style", "title", "noscript", "iframe", "textarea")
+_UNSEEN = {*_RAW_TEXT, "template", "svg", "object", "select", "button"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _PROSE = {"p", "li", "dd", "dt", "td", "th", "pre", "blockquote", "figcaption", "caption"}
@@ -30,6 +31,9 @@ _FURNITURE_NAME = re.compile(
 )
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
+# In the search for the main text, words count extra in these elements, and beside the title or its lead.
+_LANDMARK_WEIGHTS = {"main": 2, "article": 5}
+_LEAD_WORDS, _LEAD_WEIGHT = 12, 4
 
 
 @dataclass(eq=False, slots=True)
@@ -46,19 +50,25 @@ class _Element:
     in_furniture: bool = False
     article: Self | None = None
     depth: int = 0
+    weight: int = 1
 
 
 def text_blocks(html: str | None) -> list[tuple]:
     """The visible blocks in page order, as values of ``BLOCK``. Broken markup is read as far as it makes sense.
 
     The *body* is the element that most likely holds the main text, and ``body_depth`` says how many boxes
-    deeper than that text a block lies. *Furniture* is whatever a tag, class or role marks as not content.
+    deeper than that text a block lies. A *typical* block has the tag that holds most of the body's words.
+    *Furniture* is whatever a tag, class or role marks as not content.
     """
     page = _Flattener()
     page.feed(html or "")
     page.close()
     _inherit_context(page.elements)
     holder, body = _find_body(page)
+    words_by_tag = Counter()
+    for _, words, _, element in page.blocks[body.first : body.end]:
+        words_by_tag[element.tag] += 0 if element.in_furniture or element.tag in _HEADINGS else words
+    typical_tag = max(words_by_tag, key=words_by_tag.get, default=None)
     return [
         (
             text,
@@ -66,17 +76,21 @@ def text_blocks(html: str | None) -> list[tuple]:
             link_density,
             int(element.tag == "h1"),
             int(element.tag in _HEADINGS),
-            int(element.tag in _PROSE),
+            int(element.tag in _PROSE or element is holder),
+            int(element.tag == typical_tag),
             int(element.in_furniture),
             int(element.article is not None),
             int(body.first <= place < body.end),
             element.depth - holder.depth,
+            int(body.parent is None),
         )
         for place, (text, words, link_density, element) in enumerate(page.blocks)
     ]
 
 
 class _Flattener(HTMLParser):
+    CDATA_CONTENT_ELEMENTS = _RAW_TEXT
+
     def __init__(self):
         super().__init__()
         self.elements = [_Element("", None, False, 0)]
@@ -86,13 +100,15 @@ class _Flattener(HTMLParser):
         self._open_tags = Counter()
         self._unseen = self._linked_chars = 0
         self._parts: list[str] = []
+        self._is_after_break = False
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in _VOID:
-            if tag == "br":
-                self.handle_data(" ")
-            elif tag == "hr":
+            if tag == "hr" or (tag == "br" and self._is_after_break):
                 self._end_block()
+            elif tag == "br":
+                self._parts.append(" ")
+                self._is_after_break = True
             return
         if tag == "a":
             self.handle_endtag("a")
@@ -101,8 +117,8 @@ class _Flattener(HTMLParser):
         named = {name: value or "" for name, value in attrs}
         is_hidden = "hidden" in named or _HIDDEN_STYLE.search(named.get("style", "")) is not None
         is_unseen = tag in _UNSEEN or (is_hidden and tag != "body")
-        names = " ".join(named[name] for name in ("class", "id", "role") if name in named)
-        is_named = tag not in ("html", "body") and bool(names and _FURNITURE_NAME.search(_CAMEL_HUMP.sub(" ", names).lower()))
+        names = _CAMEL_HUMP.sub(" ", " ".join(named[name] for name in ("class", "id", "role") if name in named))
+        is_named = tag not in ("html", "body") and _FURNITURE_NAME.search(names.lower()) is not None
         is_box = tag in _BLOCK_LEVEL or (is_named and not is_unseen and self._box.tag in _BOXES)
         if is_box:
             self._end_block()
@@ -120,6 +136,7 @@ class _Flattener(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._unseen:
             self._parts.append(data)
+            self._is_after_break &= data.isspace()
             if self._open_tags["a"]:
                 self._linked_chars += len("".join(data.split()))
 
@@ -166,17 +183,16 @@ def _inherit_context(elements: list[_Element]) -> None:
         parent = element.parent
         is_wrapper = element.has_title and element.words > root.words / 2
         is_article_title = element.tag == "h1" and parent.article is not None and not parent.article.in_furniture
-        element.in_furniture = (parent.in_furniture or (element.is_furniture and not is_wrapper)) and not is_article_title
+        is_marked = parent.in_furniture or (element.is_furniture and not is_wrapper)
+        element.in_furniture = is_marked and not is_article_title
+        element.weight = max(parent.weight, _LANDMARK_WEIGHTS.get(element.tag, 1))
         element.article = element if element.tag == "article" else parent.article
         element.depth = parent.depth + (element.tag in _BOXES and element.end - element.first > 1)
 
 
 def _find_body(page: _Flattener) -> tuple[_Element, _Element]:
-    """The element whose own blocks have the most words, and the article or titled box around it.
-
-    Text in an article beats any text outside, and the first paragraphs after the title count extra.
-    """
-    scores, bonus_words = Counter(), 0
+    """The element whose own blocks have the most words, and the article or titled box around it."""
+    scores, leading, awaits_lead = Counter(), set(), False
     for _, words, link_density, element in page.blocks:
         if element.in_furniture:
             continue
@@ -184,9 +200,13 @@ def _find_body(page: _Flattener) -> tuple[_Element, _Element]:
         while holder.parent and holder.tag not in ("article", "main") and _is_part(holder):
             holder = holder.parent
         unlinked = words * (1 - link_density)
-        scores[holder] += unlinked + 4 * min(unlinked, bonus_words)
-        bonus_words = 40 if element.tag == "h1" else max(0, bonus_words - unlinked)
-    holder = max(scores, key=lambda box: (box.article is not None, scores[box]), default=page.elements[0])
+        scores[holder] += holder.weight * unlinked
+        if element.tag == "h1" or (awaits_lead and (element.tag == "p" or unlinked >= _LEAD_WORDS)):
+            leading.add(holder)
+            awaits_lead = element.tag == "h1"
+    for holder in leading:
+        scores[holder] *= _LEAD_WEIGHT
+    holder = max(scores, key=scores.get, default=page.elements[0])
     if holder.article:
         return holder, holder.article
     body = holder

@@ -22,10 +22,10 @@ _PARTS = {
 _NOTICES = ("We use cookies", "All rights reserved", "Subscribe to our newsletter", "Advertisement", "Privacy policy")
 
 
-def labelled_pages(spark: SparkSession, count: int = 240, seed: int = 42) -> DataFrame:
+def labelled_pages(spark: SparkSession, count: int = 600, seed: int = 42) -> DataFrame:
     """``html`` and its main ``text``, a line per block."""
     chance = random.Random(seed)
-    styles = ("semantic", "classes", "anonymous")
+    styles = ("semantic", "classes", "anonymous") * 2 + ("flat",)
     pages = (_Page(chance, styles[number % len(styles)]).write() for number in range(count))
     return literal_table(spark, pages, "html string, text string")
 
@@ -33,56 +33,73 @@ def labelled_pages(spark: SparkSession, count: int = 240, seed: int = 42) -> Dat
 class _Page:
     def __init__(self, chance: random.Random, style: str):
         self._chance, self._style, self._main = chance, style, []
+        self._is_marked = style in ("semantic", "classes")
 
     def write(self) -> tuple[str, str]:
-        top = self._part("header", f"<div>{self._words(1, 8)}</div>" + self._part("menu", self._links()))
+        name = self._chance.choice(["<div>{}</div>", "<h1>{}</h1>", "<a href=/>{}</a>"]).format(self._words(1, 6))
+        motto = self._maybe(f"<p>{self._words(3, 12)}</p>")
+        top = self._maybe(self._part("header", name + motto + self._part("menu", self._links())))
         notice = self._part("notice", f"<p>{self._notice()} <a href=/>{self._words(1, 2)}</a></p>")
         sidebar = self._part("sidebar", f"<h3>{self._words(1, 3)}</h3><p>{self._words(5, 30)}</p>{self._links()}")
-        remarks = "".join(
-            f"<div><div><a href=/>{self._words(1, 2)}</a> {self._words(1, 3)}</div><p>{self._words(3, 50)}</p></div>"
-            for _ in range(self._chance.randint(1, 4))
-        )
-        comments = self._part("comments", f"<h3>{self._words(1, 2)}</h3>{remarks}")
         form = self._part("form", f"<p>{self._notice()}</p><label>{self._words(1, 3)}</label><input>")
-        footer = self._part("footer", f"<p>© {self._words(3, 20)}</p>{self._maybe(self._links())}")
-        middle = self._maybe(self._advert()) + self._story() + self._maybe(comments) + self._maybe(form)
+        footer = self._maybe(self._part("footer", f"<p>© {self._words(3, 20)}</p>{self._maybe(self._links())}"))
+        if self._style == "flat":
+            return f"<body>{self._maybe(notice)}{top}{self._story()}{self._maybe(form)}{footer}", "\n".join(self._main)
+        middle = self._maybe(self._advert()) + self._story() + self._maybe(self._comments()) + self._maybe(form)
         columns = [self._chance.choice(["{}", "<div>{}</div>"]).format(middle), self._maybe(sidebar)]
         self._chance.shuffle(columns)
-        return f"<body>{self._maybe(notice)}{self._maybe(top, 0.9)}{''.join(columns)}{footer}", "\n".join(self._main)
+        return f"<body>{self._maybe(notice)}{top}{''.join(columns)}{footer}", "\n".join(self._main)
 
     def _story(self) -> str:
         paragraph = self._chance.choice(["p", "p", "p", "div"])
-        is_marked = self._style != "anonymous"
-        title, parts = self._content("h1", 1, 12), [self._content(paragraph, 1 if is_marked else 40, 90)]
-        for _ in range(self._chance.randint(0 if is_marked else 3, 9)):
-            match self._chance.randrange(12):
-                case 0:
-                    parts.append(self._content("h2", 1, 8))
-                case 1:
-                    parts.append(f"<ul>{self._content('li', 1, 12)}{self._content('li', 1, 12)}</ul>")
-                case 2 if is_marked:
-                    parts.append(f"<section>{self._content('h2', 1, 6)}{self._content('p', 5, 60)}</section>")
-                case 3:
-                    parts.append(self._advert() if is_marked else f"<div><a href=/>{self._words(3, 9)}</a></div>")
-                case 4:
-                    parts.append(self._part("related", self._links()))
-                case 5 | 6:
-                    parts.append(self._content(paragraph, 1, 8))
-                case _:
-                    parts.append(self._content(paragraph, 15, 120))
-        return self._part("story", title + self._chance.choice(["{}", "{}", "<div>{}</div>"]).format("".join(parts)))
+        title = self._content("h1", 1, 26) if self._chance.random() < 0.9 else ""
+        if self._is_marked and self._chance.random() < 0.2:
+            title = self._part("header", f"{title}<p>{self._words(2, 6)}</p>")
+        parts = [self._content(paragraph, 1 if self._is_marked else 40, 90)]
+        parts += (self._passage(paragraph) for _ in range(self._chance.randint(0 if self._is_marked else 3, 9)))
+        body = self._chance.choice(["{}", "{}", "<div>{}</div>"]).format("".join(parts))
+        return self._part("story", title + body + self._maybe(self._comments(), 0.2 if self._is_marked else 0))
+
+    def _passage(self, paragraph: str) -> str:
+        match self._chance.randrange(14):
+            case 0:
+                return self._content("h2", 1, 16) + self._content(paragraph, 5, 60)
+            case 1:
+                return f"<ul>{self._content('li', 1, 12)}{self._content('li', 1, 40)}</ul>"
+            case 2 if self._style != "flat":
+                opening = self._content("h2", 1, 6) + self._content(paragraph, 1, 60)
+                return f"<section>{opening}{self._passage(paragraph)}{self._passage(paragraph)}</section>"
+            case 3 if self._is_marked or paragraph == "p":
+                return self._advert()
+            case 4:
+                return self._part("related", self._maybe(f"<h3>{self._words(1, 3)}</h3>") + self._links(50))
+            case 5 | 6:
+                return self._content(paragraph, 1, 8)
+            case 7:
+                return self._content(self._chance.choice(["div", "blockquote"]), 28, 40)
+            case _:
+                return self._content(paragraph, 9, 120)
+
+    def _comments(self) -> str:
+        remarks = "".join(
+            f"<div><div><a href=/>{self._words(1, 2)}</a> {self._words(1, 3)}</div><p>{self._words(3, 50)}</p></div>"
+            for _ in range(self._chance.randint(1, 4))
+        )
+        return self._part("comments", f"<h3>{self._words(1, 2)}</h3>{remarks}")
 
     def _content(self, tag: str, fewest: int, most: int) -> str:
         words = self._words(fewest, most).split()
-        if self._chance.random() < 0.1 and (len(words) > 40 or (tag == "p" and self._style != "anonymous")):
+        if self._chance.random() < 0.1 and (len(words) > 40 or (tag == "p" and self._is_marked)):
             words += self._chance.choice(_NOTICES).split()
         self._main.append(" ".join(words))
         linked = self._chance.randint(0, min(12, len(words) * 3 // 5)) if self._chance.random() < 0.3 else 0
         return f"<{tag}><a href=/>{' '.join(words[:linked])}</a> {' '.join(words[linked:])}</{tag}>"
 
     def _part(self, name: str, inside: str) -> str:
+        if self._style == "flat" and name == "story":
+            return inside
         tag, label = _PARTS[name]
-        tag, label = {"semantic": (tag, label), "classes": ("div", label), "anonymous": ("div", "x")}[self._style]
+        tag, label = {"semantic": (tag, label), "classes": ("div", label)}.get(self._style, ("div", "x"))
         return f'<{tag} class="{label}">{inside}</{tag}>'
 
     def _advert(self) -> str:
@@ -91,10 +108,11 @@ class _Page:
     def _notice(self) -> str:
         return f"{self._chance.choice(_NOTICES)} {self._words(1, 25)}"
 
-    def _links(self) -> str:
-        return f"<ul>{''.join(f'<li><a href=/>{self._words(1, 7)}</a>' for _ in range(self._chance.randint(1, 5)))}</ul>"
+    def _links(self, longest: int = 5) -> str:
+        items = "".join(f"<li><a href=/>{self._words(1, longest)}</a>" for _ in range(self._chance.randint(1, 5)))
+        return f"<ul>{items}</ul>"
 
-    def _maybe(self, html: str, share: float = 0.6) -> str:
+    def _maybe(self, html: str, share: float = 0.5) -> str:
         return html if self._chance.random() < share else ""
 
     def _words(self, fewest: int, most: int) -> str:

@@ -12,8 +12,8 @@ from quadrille.llm.html_examples import labelled_pages
 from tests.llm.support import assert_no_shuffle
 from tests.support import frame, stored
 
-FIRST = "The river rose through the night and by morning the lower town stood in a foot of brown water. " * 2 + "So it began."
-SECOND = "Volunteers filled sandbags at the depot while the council argued about who should pay for them. " * 2 + "Still."
+FIRST = "The river rose through the night and by morning the lower town stood in brown water. " * 2 + "So it began."
+SECOND = "Volunteers filled sandbags at the depot while the council argued about who should pay. " * 2 + "Still."
 REMARK = "I have lived here for forty years and I can tell you that this has all happened before, more than once. " * 4
 MENU = "<ul><li><a href=/>Home</a><li><a href=/n>News and views</a><li><a href=/c>Contact</a></ul>"
 LAYOUTS = {
@@ -22,10 +22,12 @@ LAYOUTS = {
         <h2>Help</h2><p>{SECOND}<div class="adSlot">Buy boots now</div><p>It ended.
         <section id=comments><article><p>{REMARK}</article></section></article></main><footer>Made in town</footer>""",
     "classes": f"""<body class="has-sidebar"><form><div class="content-sidebar-wrap"><div id=nav>{MENU}</div>
-        <div class=post><h1>Flood</h1><div class=entry><p>{FIRST}</p><h2>Help</h2><p>{SECOND}</p><p>It ended.</p></div></div>
+        <div class=post><div class=post-header><h1>Flood</h1>By Ann</div>
+        <div class=entry><p>{FIRST}</p><h2>Help</h2><p>{SECOND}</p><p>It ended.</p></div></div>
         <div class="comment-list"><p>{REMARK}</p></div><div class=sidebar><p>{REMARK}</p></div></div></form>""",
     "anonymous": f"""<div>{MENU}</div><div><p>This site uses cookies to improve your experience.</p></div>
-        <div><div><h1>Flood</h1><p>{FIRST}</p><h2>Help</h2><p>{SECOND}</p><p>It ended.</p>{MENU}</div>
+        <div><div><h1>Flood</h1><p>{FIRST}</p><div>Cheap boots, today only!</div>
+        <h2>Help</h2><p>{SECOND}</p><p>It ended.</p>{MENU}</div>
         <div><h3>Replies</h3><div><b>Ann</b><p>{REMARK}</p></div></div></div><div>© The Daily</div>""",
     "table": f"""<table><tr><td>{MENU}<td><h1>Flood</h1><p>{FIRST}<h2>Help</h2><p>{SECOND}<p>It ended.
         <td>Weather: rain all week</table>""",
@@ -51,8 +53,10 @@ def extracted(spark, tree, pages):
         ('<title>t</title><script>x = "</p>"</script><style>p{}</style><!-- <p>no -->a<hr>b', ["a", "b"]),
         ('<p title="a>b">1 < 2</i></p></div><p hidden>x<p style="display: none">y<p>z', ["1 < 2", "z"]),
         ("<![if !IE]>a<![odd[ b ]]><svg><text>c</text></svg><a href='cut", ["a"]),
+        ("a<br> <br>b<p>c<noscript><p>enable scripts</p></noscript> d", ["a", "b", "c d"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
     ],
+    ids=["inline", "unseen", "stray and hidden", "cut off", "breaks", "deep"],
 )
 def test_blocks_of_odd_markup(page, texts):
     assert [block[0] for block in text_blocks(page)] == texts
