@@ -4,12 +4,15 @@ A *passage* starts at any sentence or line, anywhere in a file, that uses the vo
 tried in several lengths. Passages and templates are sparse TF-IDF vectors of words and word pairs, and a join
 on their terms gives the cosines. A file without a notice of its own inherits from the licence file in the
 nearest directory above it.
+
+A header that many files share is scored once. The sides that are joined back to files are stored first, so
+that both sides get a fresh shuffle in which adaptive execution can split a common header or a crowded directory.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quadrille.llm.frames import let, literal_table
@@ -46,8 +49,10 @@ def scan_licenses(
     """
     if not 0 < sum(len(wording) for _, wording in templates) <= MAX_TEMPLATE_CHARS:
         raise ValueError(f"the templates are broadcast, and must hold from 1 to {MAX_TEMPLATE_CHARS} characters")
-    rows = files.select(F.struct(F.col(key).alias("id"), F.col(path).alias("path")).alias("file"), F.col(text).alias("text"))
-    matches = _cosines(_passages(rows), templates).where(F.col("similarity") >= min_similarity)
+    rows = files.select(F.struct(F.col(key).alias("id"), F.col(path).alias("path")), text).toDF("file", "text")
+    passages = materialize(_passages(rows))
+    nearest = _nearest_templates(passages.select("passage", "text").distinct(), templates)
+    matches = passages.join(materialize(nearest.where(F.col("similarity") >= min_similarity)), "passage")
     notice = F.struct("license", "similarity", F.col("file.path").alias("license_path"))
     notices = materialize(_best(matches.withColumn("own", notice), "file", "own"))
 
@@ -61,8 +66,7 @@ def scan_licenses(
     )
     inherited = _inherit(listing.select("directory"), _best(listing.where(is_license_file), "directory", "own"))
     origin = F.when(F.isnotnull("own"), "own").when(F.isnotnull("inherited"), "inherited").otherwise("none")
-    # A stored table is shuffled afresh for the join, which lets adaptive execution split a crowded directory.
-    found = listing.join(materialize(inherited), "directory", "left").withColumn("found", F.coalesce("own", "inherited"))
+    found = listing.join(inherited, "directory", "left").withColumn("found", F.coalesce("own", "inherited"))
     result = found.select("file.id", "file.path", "found.license", "found.similarity", origin, "found.license_path")
     return result.toDF(key, path, "license", "similarity", "origin", "license_path")
 
@@ -72,17 +76,17 @@ def _has_cue(text: Column) -> Column:
 
 
 def _passages(rows: DataFrame) -> DataFrame:
-    """``file``, the number of a ``passage`` within it, and its ``text``."""
+    """``file``, the ``text`` of each of its passages, and as ``passage`` a digest of that text."""
 
     def windows(sentences: Column) -> Column:
         def starting_at(start: Column) -> Column:
-            return F.transform(F.lit(_PASSAGE_SENTENCES), lambda count: F.array_join(F.slice(sentences, start, count), " "))
+            return F.transform(F.lit(_PASSAGE_SENTENCES), lambda n: F.array_join(F.slice(sentences, start, n), " "))
 
         starts = F.array_compact(F.transform(sentences, lambda sentence, place: F.when(_has_cue(sentence), place + 1)))
         return F.array_distinct(F.flatten(F.transform(starts, starting_at)))
 
-    passages = rows.where(_has_cue(F.col("text"))).withColumn("text", F.explode(let(F.split("text", _SENTENCE_BREAK), windows)))
-    return passages.withColumn("passage", F.xxhash64("text"))
+    cut = F.explode(let(F.split("text", _SENTENCE_BREAK), windows))
+    return rows.where(_has_cue(F.col("text"))).withColumn("text", cut).withColumn("passage", F.unhex(F.md5("text")))
 
 
 def _term_weights(text: Column) -> Column:
@@ -95,7 +99,8 @@ def _term_weights(text: Column) -> Column:
     def count_runs(terms: Column) -> Column:
         def weigh(ends: Column) -> Column:
             def weight(end: Column, run: Column) -> Column:
-                return F.struct(terms[end - 1].alias("term"), (1 + F.log(end - F.zeroifnull(F.get(ends, run - 1)))).alias("tf"))
+                count = end - F.zeroifnull(F.get(ends, run - 1))
+                return F.struct(terms[end - 1].alias("term"), (1 + F.log(count)).alias("tf"))
 
             return F.transform(ends, weight)
 
@@ -107,37 +112,38 @@ def _term_weights(text: Column) -> Column:
     return let(let(words, with_pairs), count_runs)
 
 
-def _cosines(passages: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """``file``, ``license`` and ``similarity`` for each passage and each template with which it shares a term.
+def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]], licenses: int) -> DataFrame:
+    """Each ``term`` with its ``idf`` and its ``postings``: its weight in the unit vector of each template."""
+    numbered = literal_table(spark, enumerate(wording for _, wording in templates), "template int, text string")
+    terms = numbered.select("template", F.inline(_term_weights(F.col("text"))))
+    users = F.count_distinct(F.lit([name for name, _ in templates])[F.col("template")])
+    idf = terms.groupBy("term").agg((1 + F.log(licenses / users)).alias("idf"))
+    weight = F.col("tf") * F.col("idf")
+    unit = weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template")))
+    postings = terms.join(idf, "term").withColumn("unit", unit)
+    return postings.groupBy("term", "idf").agg(F.collect_list(F.struct("template", "unit")).alias("postings"))
+
+
+def _nearest_templates(passages: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
+    """For each ``passage``, the ``license`` of the template with the highest cosine, and that ``similarity``.
 
     A term weighs more the fewer licences use it. Terms that none uses only lengthen a passage's vector.
     """
-    licenses = len({name for name, _ in templates})
-    unknown_idf = 1 + math.log(licenses)
-    numbered = literal_table(
-        passages.sparkSession, ((n, *pair) for n, pair in enumerate(templates)), "template int, license string, text string"
-    )
-    postings = numbered.select("template", "license", F.inline(_term_weights(F.col("text"))))
-    idf = postings.groupBy("term").agg((1 + F.log(licenses / F.count_distinct("license"))).alias("idf"))
-    postings = materialize(postings.join(F.broadcast(idf), "term").withColumn("weight", F.col("tf") * F.col("idf")))
-    norms = postings.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    postings = postings.join(F.broadcast(norms), "template")
-    index = postings.groupBy("term", "idf").agg(
-        F.collect_list(F.struct("template", "license", (F.col("weight") / F.col("norm")).alias("unit"))).alias("postings")
-    )
-
-    terms = passages.select("file", "passage", F.inline(_term_weights(F.col("text")))).join(F.broadcast(index), "term", "left")
-    terms = terms.withColumn("weight", F.col("tf") * F.ifnull("idf", F.lit(unknown_idf)))
+    templates = sorted(templates)
+    names = [name for name, _ in templates]
+    index = _template_index(passages.sparkSession, templates, len(set(names)))
+    terms = passages.select("passage", F.inline(_term_weights(F.col("text")))).join(F.broadcast(index), "term", "left")
+    weight = F.col("tf") * F.ifnull("idf", F.lit(1 + math.log(len(set(names)))))
     # Each term also gets a posting without a template, under which the passage's squared length is summed.
-    own = F.array(F.expr("struct(int(NULL) AS template, string(NULL) AS license, weight AS unit)"))
-    products = terms.select("file", "passage", "weight", F.inline(F.concat(own, F.ifnull("postings", F.array()))))
-    sums = products.groupBy("file", "passage", "template", "license").agg(F.sum(F.col("weight") * F.col("unit")).alias("dot"))
-    nearest = F.struct(F.round("dot", 9).alias("dot"), "license")
-    by_passage = sums.groupBy("file", "passage").agg(
+    own = F.array(F.struct(F.lit(None).cast("int").alias("template"), weight.alias("unit")))
+    products = terms.select("passage", "tf", "idf", F.inline(F.concat(own, F.ifnull("postings", F.array()))))
+    dots = products.groupBy("passage", "template").agg(F.round(F.sum(weight * F.col("unit")), 9).alias("dot"))
+    by_passage = dots.groupBy("passage").agg(
         F.max(F.when(F.isnull("template"), F.sqrt("dot"))).alias("length"),
-        F.min_by(nearest, F.when(F.isnotnull("template"), F.struct(-F.round("dot", 9), "license"))).alias("nearest"),
+        F.min(F.when(F.isnotnull("template"), F.struct(-F.col("dot"), "template", "dot"))).alias("nearest"),
     )
-    return by_passage.select("file", "nearest.license", F.round(F.col("nearest.dot") / F.col("length"), 6).alias("similarity"))
+    similarity = F.round(F.col("nearest.dot") / F.col("length"), 6).alias("similarity")
+    return by_passage.select("passage", F.lit(names)[F.col("nearest.template")].alias("license"), similarity)
 
 
 def _best(rows: DataFrame, group: str, notice: str) -> DataFrame:
@@ -158,4 +164,4 @@ def _inherit(directories: DataFrame, licensed: DataFrame) -> DataFrame:
     lineage = directories.dropna().distinct().select("directory", depth)
     ancestors = lineage.withColumn("ancestor", F.slice("directory", 1, F.col("depth")))
     covered = ancestors.join(materialize(licensed.toDF("ancestor", "notice")), "ancestor")
-    return covered.groupBy("directory").agg(F.max_by("notice", "depth").alias("inherited"))
+    return materialize(covered.groupBy("directory").agg(F.max_by("notice", "depth").alias("inherited")))

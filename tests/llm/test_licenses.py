@@ -19,7 +19,8 @@ def header(name):
 
 
 def test_notices_are_told_apart_wherever_they_stand(spark):
-    names = ("MIT", "ISC", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "AGPL-3.0", "MPL-2.0")
+    names = ("MIT", "ISC", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause")
+    names += ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "AGPL-3.0", "MPL-2.0")
     cases = {f"{header(name)}\n{CODE}": name for name in names} | {
         f"{CODE * 1_000}// SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
         f"Some prose comes first. {MIT} And more of it follows on the same line.": "MIT",
@@ -53,8 +54,9 @@ def test_the_nearest_licence_file_applies_unless_a_file_has_its_own_notice(spark
         (None, "r/h.py", CODE): ("MIT", "inherited", "r/LICENSE"),
     }
     rows = [(*file, "clash") for file in files] * 2
-    found = scan_licenses(frame(spark, rows, f"{SCHEMA}, license string")).drop("similarity")
-    assert_same_rows(found, [(*file[:2], *result) for file, result in files.items()] * 2)
+    found = scan_licenses(frame(spark, rows, f"{SCHEMA}, license string"))
+    assert {row.similarity for row in found.collect()} == {1, 0, None}
+    assert_same_rows(found.drop("similarity"), [(*file[:2], *result) for file, result in files.items()] * 2)
 
 
 def test_the_cosine_is_that_of_tf_idf_vectors_and_ties_go_to_the_first_name(spark):
