@@ -22,8 +22,10 @@ from quadrille.sources.storage import materialize
 LEVELS = 32
 _SEGMENTS_PER_PROOF = 256
 _VECTORS_PER_RESCORED = 16
-# Two vectors with squared lengths below this have an inner product, and bounds on it, that fit 64 bits.
-_MAX_SQUARED_LENGTH = 2.0**52
+# Two vectors with squared lengths below this have an inner product that fits 64 bits.
+_MAX_SQUARED_LENGTH = 2.0**62
+# Accumulators are doubles. Widening the bounds by this factor covers their rounding many times over.
+_ROUNDING_MARGIN = 1.000001
 _INDEX = (
     "ids array<long>, vectors array<int>, step long, dimensions array<int>, levels array<int>, "
     "ends array<int>, postings array<int>"
@@ -59,18 +61,19 @@ class Shard:
 
     def possible_members(self, query: np.ndarray, k: int) -> np.ndarray:
         """The rows that cannot be proved to lie outside the best ``k``."""
-        impacts = query[self.dimensions] * self.values
+        weights = query.astype(float)
+        impacts = weights[self.dimensions] * self.values
         order = np.argsort(-abs(impacts))[: np.count_nonzero(impacts)]
-        accumulators, possible = np.zeros(len(self.ids), np.int64), np.arange(len(self.ids))
+        accumulators, possible = np.zeros(len(self.ids)), np.arange(len(self.ids))
         while len(order) and len(possible) > max(k, len(self.ids) // _VECTORS_PER_RESCORED):
             visited, order = np.split(order, [max(_SEGMENTS_PER_PROOF, len(order) // 2)])
             segments = [self.postings[segment] for segment in visited.tolist()]
             np.add.at(accumulators, np.concatenate(segments), impacts[visited].repeat(list(map(len, segments))))
 
             # In each dimension, a vector is off by its rounding and by at most one unvisited segment.
-            unvisited = np.zeros(len(query), np.int64)
+            unvisited = np.zeros(len(query))
             np.maximum.at(unvisited, self.dimensions[order], impacts[order])
-            slack = unvisited.sum() + abs(query).sum() * (self.step // 2)
+            slack = (unvisited.sum() + abs(weights).sum() * (self.step // 2)) * _ROUNDING_MARGIN
             leaders = np.argpartition(accumulators, -k)[-k:]
             possible = np.flatnonzero(accumulators + slack >= (self.vectors[leaders] @ query).min())
         return possible
@@ -80,7 +83,7 @@ def quantise(rows: DataFrame, *, scale: float = 256, key: str = "vec_id", vector
     """``id`` and ``vector``, in which each component ``x`` has become the integer ``floor(scale * x)``.
 
     Rows take no part if their key or vector is null, if a component is null or not finite, or if the scaled
-    vector is 2 ** 26 long or more, which exact 64-bit scores cannot hold. Of rows that repeat a key, the
+    vector is 2 ** 31 long or more, which exact 64-bit scores cannot hold. Of rows that repeat a key, the
     smallest vector counts. Other columns are ignored.
     """
     scaled = rows.select(
@@ -98,15 +101,17 @@ def build_index(vectors: DataFrame, *, shard_values: int = 500_000) -> DataFrame
     """
 
     def build(shard_no: tuple, rows: pa.Table) -> pa.Table:
-        fields = {"shard_no": shard_no[0].as_py(), **_index_shard(rows["id"].to_numpy(), rows["vector"].combine_chunks())}
-        return pa.table({name: [value] for name, value in fields.items()})
+        fields = _index_shard(rows["id"].to_numpy(), rows["vector"].combine_chunks())
+        return pa.table({name: [value] for name, value in {"shard_no": shard_no[0].as_py(), **fields}.items()})
 
     [[values]] = vectors.agg(F.zeroifnull(F.sum(F.size("vector") + 1))).collect()
     shards = vectors.withColumn("shard_no", _deal("id", values / shard_values)).groupBy("shard_no")
     return materialize(shards.applyInArrow(build, f"shard_no long, {_INDEX}"))
 
 
-def search(index: DataFrame, queries: DataFrame, k: int, *, skip_own: bool = True, block_queries: int = 256) -> DataFrame:
+def search(
+    index: DataFrame, queries: DataFrame, k: int, *, skip_own: bool = True, block_queries: int = 256
+) -> DataFrame:
     """The ``k`` highest inner products of each query, or all if there are fewer; ties go to the smaller id.
 
     ``queries`` are rows of :func:`quantise`. With ``skip_own``, a query does not find the vector with its own

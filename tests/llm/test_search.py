@@ -20,7 +20,7 @@ def plain_top(matrix, query, k, skip=None):
     return [(vec_id, -negated) for negated, vec_id in ranked[:k]]
 
 
-@pytest.mark.parametrize(("spread", "density"), [(1, 1), (40, 1), (10**6, 1), (40, 0.05), (40, 0)])
+@pytest.mark.parametrize(("spread", "density"), [(1, 1), (40, 1), (10**8, 1), (40, 0.05), (40, 0)])
 def test_a_shard_finds_what_scoring_everything_finds(spread, density):
     rng = np.random.default_rng(0)
     matrix = (rng.normal(0, spread, (600, 24)) * (rng.random((600, 24)) < density)).astype(np.int64)
@@ -56,4 +56,5 @@ def test_odd_vectors(spark):
 
 
 def test_the_job_matches_its_sql(spark, data_dir):
-    assert_same_rows(jobs.nearest_embeddings(spark, data_dir), run_corpus_sql(data_dir, jobs_sql.NEAREST_EMBEDDINGS_SQL))
+    expected = run_corpus_sql(data_dir, jobs_sql.NEAREST_EMBEDDINGS_SQL)
+    assert_same_rows(jobs.nearest_embeddings(spark, data_dir), expected)
