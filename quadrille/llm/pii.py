@@ -60,11 +60,13 @@ def fit_pii_model(
     training = rows.where(~is_held_out).select(array_to_vector(F.col("span.features")).alias("features"), "label")
     if training.isEmpty():
         raise ValueError("the labelled texts hold too few candidates to learn from")
-    boosted = GBTClassifier(maxIter=trees, maxDepth=max_depth, stepSize=0.3, minInstancesPerNode=5, seed=seed).fit(training)
+    learner = GBTClassifier(maxIter=trees, maxDepth=max_depth, stepSize=0.3, minInstancesPerNode=5, seed=seed)
+    boosted = learner.fit(training)
     margin = ensemble_sql(boosted, [f"span.features[{place}]" for place in range(boosted.numFeatures)])
 
-    held_out = rows.where(is_held_out).selectExpr("span.kind", f"transform(array(span), span -> {margin}) AS margin", "label")
-    held_out = held_out.collect()
+    # Inside a lambda, the long expression is interpreted instead of compiled for these few rows.
+    scored = f"transform(array(span), span -> {margin}) AS margin"
+    held_out = rows.where(is_held_out).selectExpr("span.kind", scored, "label").collect()
     kinds, margins, labels = (np.array([row[name] for row in held_out]) for name in ("kind", "margin", "label"))
     calibration = fit_calibration(margins.reshape(-1, 1), labels)
     chances = sigmoid(calibration.log_odds(margins.reshape(-1, 1)))
@@ -124,7 +126,8 @@ def _without_contained(spans: Column) -> Column:
 
 
 def _in_order(spans: Column) -> Column:
-    keyed = F.transform(spans, lambda s: F.struct(s.start, F.array_position(F.lit(list(KINDS)), s.kind), s.alias("span")))
+    kinds = F.lit(list(KINDS))
+    keyed = F.transform(spans, lambda s: F.struct(s.start, F.array_position(kinds, s.kind), s.alias("span")))
     return F.sort_array(keyed)["span"]
 
 
@@ -133,7 +136,8 @@ def _redacted(text: Column, spans: Column) -> Column:
 
     def rebuild(points: Column, resume_at: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), F.substring(points, 4 * start + 1, 4 * (end - start))), "UTF-32")
+            cut = F.substring(points, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), cut), "UTF-32")
 
         # With starts and ends sorted apart, a span opens a new redaction if as many have ended as began before it.
         def piece(span: Column, place: Column) -> Column:

@@ -101,13 +101,13 @@ GENERATORS = (
     Generator("national_id", _DIGIT, r"(?<!\d)\d{3}-\d\d-\d{4}(?!\d)"),
     Generator("national_id", _DIGIT, r"\b(?:[A-Z]{0,2}\d{7,11}[A-Z]?|\d{3} \d\d \d{4})\b"),
     Generator("birth_date", _DIGIT, r"(?<!\d)(?:\d\d?[./-]\d\d?[./-]\d{4}|\d{4}-\d\d-\d\d)(?!\d)"),
-    Generator("secret", _DIGIT, r"(?<![\w+/-])[\w+/-]{20,}+(?:\.[\w-]{10,}+)*+={0,2}"),
+    Generator("secret", _DIGIT, r"(?<![\w+/-])(?=[A-Za-z_+/-]*+\d)[\w+/-]{20,}+(?:\.[\w-]{10,}+)*+={0,2}"),
     Generator("secret", "AKIA|AIza|[_-]", r"\b(?:AKIA|AIza|gh[opsu]_|[sr]k[_-]|xox[abp]-|glpat-)[\w-]{16,}+"),
     Generator("secret", "[=:]", r"""(?<=[=:] ?["']?)[^\s"',;=:&]{6,}+"""),
     Generator(
         "email",
         r"[@\])}>]| dot | DOT ",
-        rf"(?iU)(?<![\w.%+-])[\w.%+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)++",
+        rf"(?iU)(?<![\w.%+-])[\w.%+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)++(?!{_AT}[\w-]++{_DOT}\w)",
         lambda value: value.rlike(r"(?i)[@\])}>]| dot "),
     ),
 )
@@ -175,6 +175,7 @@ def _cue_distance(before: Column, cues: tuple[str, ...]) -> Column:
 
 def _describe(match: Column) -> Column:
     kind = F.lit([generator.kind for generator in GENERATORS])[match.generator]
+    certain = F.lit([generator.certain for generator in GENERATORS])[match.generator]
     own_cue = F.coalesce(*(F.when(kind == name, _cue_distance(match.before, cues)) for name, cues in CUES.items()))
 
     def features(distances: Column) -> Column:
@@ -196,6 +197,6 @@ def _describe(match: Column) -> Column:
         kind.alias("kind"),
         (match.end - F.length(match.value)).alias("start"),
         match.end.alias("end"),
-        (F.lit([generator.certain for generator in GENERATORS])[match.generator] & match.passes_check).alias("is_certain"),
+        (certain & match.passes_check).alias("is_certain"),
         let(F.array(own_cue, _cue_distance(match.before, HARMLESS_CUES)), features).alias("features"),
     )

@@ -39,7 +39,7 @@ _AMBIGUOUS = {
 _HARMLESS = (
     *("##", "####", "######", "19##-20##", "##.##", "#,###,###.##", "##:##:##", "1#:3#", "#.##.#", "$########"),
     *("3##.4##.#.##", "0.###########", "978-#-###-#####-#", "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", "AB##CDEF####GH"),
-    *("~" * 21, "~" * 30, "E" + "~" * 24, "ENTHEITSCHUNGKEITLICHBER", "~~~~~~~~/~~~~~/~~~~~~~~~", "~~~~~-~~~~~~~-~~~~~~~~"),
+    *("~" * 21, "~" * 30, "E" + "~" * 24, "HAUPTBAHNHOFSVORPLATZ", "~~~~~~~~/~~~~~/~~~~~~~~~", "~~~~~-~~~~~~~-~~~~~~~~"),
     *("https://~~~~~.org/~~~~/####", "~~~~: ~~~~~~~~", "~~~~~=~~~~~~#", "~~~~ at ~~~~~.com", "~~~::~~~~"),
 )
 _LINKS = (" ", " is ", " no. ", " number ", " me on ", " number is ", "\n")
@@ -55,7 +55,8 @@ def labelled_sentences(spark: SparkSession, count: int = 4_000, seed: int = 42)
 
 def _sentences(count: int, chance: random.Random) -> Iterator[tuple[str, list[dict]]]:
     def words() -> str:
-        return "".join(_fill("~" * chance.randint(4, 9), chance) + chance.choice(_ENDINGS) for _ in range(chance.randrange(8)))
+        masks = ("~" * chance.randint(4, 9) for _ in range(chance.randrange(8)))
+        return "".join(_fill(mask, chance) + chance.choice(_ENDINGS) for mask in masks)
 
     for _ in range(count):
         formats = chance.choice([_DISTINCTIVE, _AMBIGUOUS, dict.fromkeys(CUES, _HARMLESS)])
