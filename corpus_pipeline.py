@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences.
 
-Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of ``documents``.
+Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of ``documents`` and drop any
+others. Every stage also works on its own: it treats nulls, long texts, ties and repeated rows as its operator
+says, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,33 +18,37 @@ from quadrille.llm.pii_examples import labelled_sentences
 from quadrille.sources.storage import output_folder
 from quadrille.sources.tables import table_path
 
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SCORE = 0.65
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have no letters or no clear language, and set ``lang`` to the language found."""
+    """Drop documents that have no text, no letters or no clear language, and set ``lang`` to the one found.
+
+    Languages are learned from all documents that have a ``lang``; if none has, nothing is kept.
+    """
     known = identify_language(docs, fit_language_model(docs)).where(F.col("score") >= MIN_LANGUAGE_SCORE)
-    return known.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    return known.withColumn("lang", F.col("lang_pred")).select(*COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share 80% or more of their five-word shingles, keep the first."""
+    """Of documents that share 80% or more of their five-word shingles, keep the first. Wordless texts stay."""
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets by tags."""
+    """Replace personal data and secrets by tags, and count ``n_chars`` anew. Every row stays."""
     redacted = redact_pii(docs, fit_pii_model(labelled_sentences(spark)))
-    return redacted.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return redacted.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample and repeat documents until the sources have their weights. A repeated document keeps its id."""
-    return repeat_documents(mix_sources(docs, **MIX)).select(*docs.columns)
+    return repeat_documents(mix_sources(docs, **MIX)).select(*COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack into sequences of 2,048 tokens; a row per piece, with its ids."""
+    """Tokenize and pack into sequences of 2,048 tokens; a row per piece. Each repeat is packed again."""
     return pack_documents(docs, default_vocabulary(), end_id=END_ID)
 
 
