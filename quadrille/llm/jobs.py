@@ -48,7 +48,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.size(F.filter(certain, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
         for kind in ("email", "ip", "card", "phone")
     )
-    return found.select("doc_id", *counts, F.sha2(listed(certain), 256).alias("base_sha256"), listed("pii").alias("spans"))
+    digest = F.sha2(listed(certain), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, listed(F.col("pii")).alias("spans"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,4 +87,5 @@ def packed_documents(spark: SparkSession, folder: str, vocabulary_file: str | No
     """Pack all documents into sequences of 2,048 tokens, and list the pieces with a checksum of their ids."""
     docs = read_corpus_table(spark, folder, "documents")
     pieces = pack_documents(docs, vocabulary_file or default_vocabulary(), end_id=END_ID)
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")

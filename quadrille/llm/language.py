@@ -102,8 +102,10 @@ def fit_language_model(
     share = max_runs / max(1, len(languages) * (order + 1))
     kept = counts.join(F.broadcast(totals), "lang").where(F.col("n") * max(share, 256.0) >= F.col("total"))
     table = kept.select("lang", "run", "n").toArrow().sort_by("run")
-    parts = {language: table.filter(pc.field("lang") == language) for language in languages}
-    trees = {name: ContextTree.from_counts(part["run"].to_numpy(), part["n"].to_numpy()) for name, part in parts.items()}
+    trees = {}
+    for language in languages:
+        own = table.filter(pc.field("lang") == language)
+        trees[language] = ContextTree.from_counts(own["run"].to_numpy(), own["n"].to_numpy())
     return LanguageModel(order, trees)
 
 

@@ -104,5 +104,6 @@ def _quotas(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     draws = sizes.groupBy("name", "draw").agg(F.sum("size").alias("size"))
     block = hash_block(sizes.sparkSession, "draw")
     draws = running(draws, ["name"], block, ["draw"], fold=F.sum, value=F.col("size"), name="so_far")
-    sampled = lookup(draws, targets, ["name"], spread_by="draw").where("so_far - size / 2 < target - epochs * source_size")
+    mostly_fits = "so_far - size / 2 < target - epochs * source_size"
+    sampled = lookup(draws, targets, ["name"], spread_by="draw").where(mostly_fits)
     return targets.join(sampled.groupBy("name").agg(F.max("draw").alias("last_draw")), "name", "left")

@@ -37,7 +37,7 @@ _BYTE_KINDS = (
     b".,;:'\"()-?",
 )
 _KIND_COUNT = len(_BYTE_KINDS) + 1
-_KIND_OF = bytes(next((kind for kind, members in enumerate(_BYTE_KINDS, 1) if byte in members), 0) for byte in range(256))
+_KIND_OF = bytes(sum(kind for kind, members in enumerate(_BYTE_KINDS, 1) if byte in members) for byte in range(256))
 
 
 @dataclass(frozen=True)

@@ -45,7 +45,7 @@ def edited_corpus(chance):
     return list(zip(chance.sample(range(-500, 500), len(texts)), texts, strict=True))
 
 
-@pytest.mark.parametrize("text", [None, "", " \n", "a", "A\x0bb\x0cC", "É é a\xa0b \x1c", "a b a b a b a b", "a b c d e"])
+@pytest.mark.parametrize("text", [None, "", " \n", "a", "A\x0bb\x0cC", "É é a\xa0b \x1c", "a b a b a b", "a b c d e"])
 def test_hashed_shingles_are_as_many_as_plain_ones(text):
     assert len(shingle_set(text and text.encode(), 4)) == len(plain_shingles(text, 4))
 

@@ -26,15 +26,16 @@ def test_excess_is_shared_out_until_no_source_is_above_its_limit(spark):
     mixed = mix_sources(frame(spark, rows, SCHEMA), (3, 1, 2), budget=1.5)
     assert_native(mixed)
     assert_no_shuffle(mixed)
-    assert dict(mixed.select("source", "target").collect()) == pytest.approx({"B": 20, "a": 280 / 3, "é": 560 / 3, None: 120})
+    targets = dict(mixed.select("source", "target").collect())
+    assert targets == pytest.approx({"B": 20, "a": 280 / 3, "é": 560 / 3, None: 120})
 
 
 def test_named_weights_odd_rows_and_a_budget_that_cannot_be_met(spark):
-    rows = [(1, "a", "x\x0by\xa0z"), (1, "a", "x\x0by\xa0z"), (None, None, "w " * 200_000), (2, "b", "unwanted"), (3, "c", None)]
+    rows = [*[(1, "a", "x\x0by\xa0z")] * 2, (None, None, "w " * 200_000), (2, "b", "unwanted"), (3, "c", None)]
     docs = frame(spark, [(*row, "old") for row in rows], f"{SCHEMA}, size string")
     mixed = mix_sources(docs, {"a": 1, None: 1, "c": 5}, budget=9, max_epochs=3)
     found = tuples(mixed.select("doc_id", "size", "target", "taken"))
-    assert found == [(1, 2, 12.0, 6), (1, 2, 12.0, 6), (2, 1, 0.0, 0), (3, 0, 0.0, 0), (None, 200_000, 600_000.0, 600_000)]
+    assert found == [*[(1, 2, 12.0, 6)] * 2, (2, 1, 0.0, 0), (3, 0, 0.0, 0), (None, 200_000, 600_000.0, 600_000)]
     assert tuples(repeat_documents(mixed).groupBy("epoch").count()) == [(0, 3), (1, 3), (2, 3)]
 
 

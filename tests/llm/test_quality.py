@@ -48,7 +48,8 @@ def test_the_views_teach_each_other_new_unlabelled_documents(spark, monkeypatch)
 
 def test_odd_rows(spark):
     rows = corpus(60)
-    rows += [rows[0], (None, *rows[0][1:]), (60, None, None, None, None), (61, "", "", "", 0), (62, "AB!!! " * 300_000, "en", "s1", 0)]
+    rows += [rows[0], (None, *rows[0][1:]), (60, None, None, None, None), (61, "", "", "", 0)]
+    rows.append((62, "AB!!! " * 300_000, "en", "s1", 0))
     labels = [*((n, 1 - n % 2) for n in range(40)), (0, 1), (1, 1), (2, None), (3, 7), (None, 1), (999, 0)]
     docs = frame(spark, [(*row, "clash") for row in rows], f"{DOCUMENTS}, content string")
     scores = score_quality(docs, frame(spark, labels, LABELS), CoTraining(rounds=1)).collect()
