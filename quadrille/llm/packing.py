@@ -11,7 +11,6 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import batched, groupby
 from operator import attrgetter, itemgetter
-from pathlib import Path
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -20,8 +19,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from tokenizers import Tokenizer
 
 from quadrille.llm.tokens import ID_TYPE, Encoder
+from quadrille.session import broadcast_model
 from quadrille.sources.storage import materialize
 
 TASKS_PER_MERGE = 32
@@ -79,14 +80,14 @@ def pack_documents(
     """
     if length < 1 or open_windows < 1:
         raise ValueError("packing needs a positive length and at least one open window")
-    vocabulary = docs.sparkSession.sparkContext.broadcast(Path(vocabulary_file).read_text(encoding="utf-8"))
+    # A worker keeps a broadcast from task to task, and with it the words that the encoder has seen.
+    encoder = broadcast_model(Encoder(Tokenizer.from_file(vocabulary_file)))
     ending, schema = np.array(end_id, ID_TYPE).tobytes(), from_arrow_schema(_PIECES)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[_Piece]:
-        encoder = Encoder(vocabulary.value)
         for batch in batches:
-            for doc_id, content in zip(batch[0].to_pylist(), batch[1], strict=True):
-                ids = np.frombuffer(encoder.encode(content.as_py() or b"") + ending, ID_TYPE)
+            for doc_id, encoded in zip(batch[0].to_pylist(), encoder.value.encode(batch[1]), strict=True):
+                ids = np.frombuffer(encoded + ending, ID_TYPE)
                 yield _Piece(doc_id, 0, len(ids), ids)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +98,7 @@ def pack_documents(
         windows = _as_windows(leftovers, length)
         return pa.Table.from_batches(_as_batches(zip(windows, _pour_together(windows.values()))), _PIECES)
 
-    packed = materialize(docs.select(F.col(key).cast("long"), F.col(text).cast("binary")).mapInArrow(pack, schema))
+    packed = materialize(docs.select(F.col(key).cast("long"), F.col(text).cast("string")).mapInArrow(pack, schema))
     group = F.expr(f"sequence_id div {TASKS_PER_MERGE << _TASK_SHIFT}")
     merged = packed.where("is_leftover").groupBy(group).applyInArrow(merge, schema)
     return packed.where("NOT is_leftover").union(merged).drop("is_leftover").withColumnRenamed("doc_id", key)

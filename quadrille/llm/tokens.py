@@ -1,52 +1,65 @@
 """Token ids of texts, from a ``tokenizers`` vocabulary."""
 
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from quadrille.llm.frames import text_slices
+
 ID_TYPE = np.dtype("<u4")
-_CACHED_WORDS = 700_000
+_CACHED_WORDS = 900_000
+_SLICE_BYTES = 4 << 20
 _WORDS_PER_CALL = 256
 _SEPARATOR = "^"
 _PROBE = "It's  a probe:\tÉté, naïve (3.14)\n e-mail ΟΔΟΣ 中文 'll end "
 
 
 class Encoder:
-    """Turns UTF-8 text into its ids, as little-endian unsigned 32-bit numbers, without special tokens.
+    """Turns texts into their ids, as little-endian unsigned 32-bit numbers, without special tokens.
 
     Many vocabularies drop white space and encode each word on its own. With these, a word is encoded once
     and then looked up, which gives the same ids several times sooner. Other vocabularies get whole texts.
     """
 
-    def __init__(self, vocabulary_json: str):
-        self._tokenizer = Tokenizer.from_str(vocabulary_json)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
-        self._separator = self._ids(_SEPARATOR)
-        by_word = np.concatenate([self._ids(word) for word in _PROBE.split()])
-        self._is_wordwise = np.array_equal(self._ids(_PROBE), by_word) and len(self._separator) == 1
+        self._separator = self._ids(_SEPARATOR.encode())
+        by_word = np.concatenate([self._ids(word) for word in _PROBE.encode().split()])
+        self._is_wordwise = np.array_equal(self._ids(_PROBE.encode()), by_word) and len(self._separator) == 1
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text. Null counts as empty."""
+        for part in text_slices(texts.fill_null(""), _SLICE_BYTES):
+            if self._is_wordwise:
+                yield from self._look_up(pc.ascii_split_whitespace(part)).to_pylist()
+            else:
+                yield from (self._ids(text).tobytes() for text in part.cast(pa.binary()).to_pylist())
 
-    def encode(self, text: bytes) -> bytes:
-        if not self._is_wordwise:
-            return self._ids(text.decode(errors="replace")).tobytes()
+    def _look_up(self, words: pa.ListArray) -> pa.Array:
         if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        words = text.split()
-        for new_words in batched(set(words).difference(self._known), _WORDS_PER_CALL):
+            # Frequent words tend to have come first, so the older half is the one worth keeping.
+            self._known = dict(islice(self._known.items(), _CACHED_WORDS // 2))
+        coded = words.flatten().cast(pa.binary()).dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        for new_words in batched([word for word in distinct if word not in self._known], _WORDS_PER_CALL):
             self._known.update(zip(new_words, self._encode_words(new_words), strict=True))
-        return b"".join(map(self._known.__getitem__, words))
+        ids = pa.array([self._known[word] for word in distinct], pa.binary()).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
 
-    def _encode_words(self, words: tuple[bytes, ...]) -> Iterator[bytes]:
+    def _encode_words(self, words: tuple[bytes, ...]) -> list[bytes]:
         """One call for all words, cut at a separator token; one call each if a word holds that token itself."""
-        texts = [word.decode(errors="replace") for word in words]
-        ids = self._ids(f" {_SEPARATOR} ".join(texts))
-        cuts = np.flatnonzero(ids == self._separator).tolist()
-        if len(cuts) != len(words) - 1:
-            return (self._ids(text).tobytes() for text in texts)
-        return (ids[start + 1 : end].tobytes() for start, end in zip([-1, *cuts], [*cuts, len(ids)], strict=True))
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+        parts = self._ids(f" {_SEPARATOR} ".encode().join(words)).tobytes().split(self._separator.tobytes())
+        if len(parts) != len(words) or any(len(part) % ID_TYPE.itemsize for part in parts):
+            return [self._ids(word).tobytes() for word in words]
+        return parts
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        [encoding] = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
