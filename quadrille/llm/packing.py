@@ -25,7 +25,7 @@ from quadrille.llm.tokens import ID_TYPE, Encoder
 from quadrille.session import broadcast_model
 from quadrille.sources.storage import materialize
 
-TASKS_PER_MERGE = 32
+TASKS_PER_MERGE = 5
 _TASK_SHIFT = 32
 _PIECES_PER_BATCH = 2_000
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
