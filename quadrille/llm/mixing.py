@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 
 from quadrille.functions.draws import seeded_hash
 from quadrille.llm.frames import is_small, literal_table, spare_name, with_fields
-from quadrille.operators.ordering import hash_block, number_sorted, running
+from quadrille.operators.ordering import number_sorted, running
 from quadrille.operators.records import lookup
 from quadrille.sources.storage import materialize
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
+# A source is put in the order of its draws block by block, so that no task has to sort a whole large source.
+_BLOCK_DOCUMENTS = 100_000
+_MIN_BLOCK_BITS = 8
+
 
 def mix_sources(
     docs: DataFrame,
@@ -102,7 +106,7 @@ def _quotas(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     """Per source, its whole ``epochs`` and the ``last_draw`` up to which a document is taken once more."""
     targets = targets.withColumn("epochs", F.zeroifnull(F.floor(F.try_divide("target", "source_size"))))
     draws = sizes.groupBy("name", "draw").agg(F.sum("size").alias("size"))
-    block = hash_block(sizes.sparkSession, "draw")
+    block = F.shiftright("draw", 64 - max(_MIN_BLOCK_BITS, (sizes.count() // _BLOCK_DOCUMENTS).bit_length()))
     draws = running(draws, ["name"], block, ["draw"], fold=F.sum, value=F.col("size"), name="so_far")
     mostly_fits = "so_far - size / 2 < target - epochs * source_size"
     sampled = lookup(draws, targets, ["name"], spread_by="draw").where(mostly_fits)
