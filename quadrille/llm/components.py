@@ -8,18 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrille.operators.records import lookup
-from quadrille.sources.storage import materialize
+from quadrille.sources.storage import output_folder
+from quadrille.sources.tables import write_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it can reach, for the links in a table of two id columns.
 
-    Nodes that are the smallest of their component are left out. Each step is kept in the shared folder.
+    Nodes that are the smallest of their component are left out. Each step is a table in the shared folder. A
+    checkpoint would keep Spark's size estimate, which every self-join squares until planning never ends.
     """
+    folder, steps = output_folder(links.sparkSession, None), 0
     ends = F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")
-    edges = materialize(links.select(*ends).where("high != low").distinct())
+    edges = write_table(links.select(*ends).where("high != low").distinct(), folder, "edges-0")
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        steps += 1
+        edges = write_table(_small_star(_large_star(edges)), folder, f"edges-{steps}")
     return edges.toDF("node", "component")
 
 
