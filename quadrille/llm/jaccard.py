@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from quadrille.llm.components import connected_components
 from quadrille.llm.frames import broadcast_if_small, with_fields
 from quadrille.llm.shingles import shingle_counters, shingle_set, slots
-from quadrille.llm.tiles import BLOCK_SETS, link_in_tiles, signature
+from quadrille.llm.tiles import BLOCK_SETS, connect_in_tiles, link_in_tiles, signature
 from quadrille.operators.records import latest_by
 from quadrille.sources.storage import materialize
 
@@ -37,6 +37,7 @@ def jaccard_join(
     *,
     shingle_words: int = 5,
     threshold: float = 0.8,
+    count_links: bool = True,
     counter_bits: int = 22,
     key: str = "doc_id",
     text: str = "text",
@@ -44,9 +45,10 @@ def jaccard_join(
     """Link all documents whose sets of word shingles have a Jaccard similarity of ``threshold`` or more.
 
     Returns a row per integer ``key``: ``n_shingles``, ``component_id`` (the smallest key that links lead
-    to, its own included) and ``n_links`` (the documents it is linked with directly). Shingles are compared
-    by 64-bit hashes. ``counter_bits`` sizes the table that tells rare shingles from common ones; more bits
-    save work on a larger corpus and never change the result.
+    to, its own included) and, with ``count_links``, ``n_links`` (the documents it is linked with directly).
+    Counting has to compare every pair in a crowd of distinct near copies; components alone take time in
+    proportion to the crowd. Shingles are compared by 64-bit hashes. ``counter_bits`` sizes the table that tells
+    rare shingles from common ones; more bits save work on a larger corpus and never change the result.
 
     A null or wordless text has no shingles and no links. Texts of any length are read whole. Rows without a
     key are ignored. Rows that repeat a key are one document; if their texts differ, a hash picks one.
@@ -64,20 +66,16 @@ def jaccard_join(
     copies = members.where("doc_id != set_id").select("doc_id")
     distinct = profiles.join(broadcast_if_small(copies), "doc_id", "left_anti")
 
-    possible = link_in_tiles(_anchor_groups(distinct, ratio), distinct.select("doc_id", "signature"), ratio)
-    families = materialize(_families(possible).join(members, "doc_id"))
-    sets = _whole_sets(texts, families, shingle_words)
-    links = materialize(link_in_tiles(families.select("group", "doc_id", "size"), sets, ratio))
-
-    components = connected_components(links.select("doc_id", "root")).toDF("set_id", "component")
-    link_counts = links.groupBy("doc_id").agg(F.sum("links")).toDF("set_id", "links")
-    linked = materialize(link_counts.join(components, "set_id", "left"))
-    return members.join(linked, "set_id", "left").select(
-        F.col("doc_id").alias(key),
-        F.col("size").alias("n_shingles"),
-        F.coalesce("component", "set_id").alias("component_id"),
-        (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
-    )
+    related = connect_in_tiles(_anchor_groups(distinct, ratio), distinct.select("doc_id", "signature"), ratio)
+    families = materialize(_families(related).join(members, "doc_id"))
+    tiled, sets = families.select("group", "doc_id", "size"), materialize(_whole_sets(texts, families, shingle_words))
+    results = {key: F.col("doc_id"), "n_shingles": F.col("size"), "component_id": F.coalesce("component", "set_id")}
+    if count_links:
+        linked = _components_and_links(materialize(link_in_tiles(tiled, sets, ratio)))
+        results["n_links"] = F.zeroifnull("links") + F.col("copies") - 1
+    else:
+        linked = connect_in_tiles(tiled, sets, ratio)
+    return members.join(linked, F.col("set_id") == F.col("node"), "left").select(*results.values()).toDF(*results)
 
 
 def drop_near_duplicates(docs: DataFrame, *, key: str = "doc_id", **join_options: object) -> DataFrame:
@@ -85,7 +83,7 @@ def drop_near_duplicates(docs: DataFrame, *, key: str = "doc_id", **join_options
 
     Rows without a key stay. Of rows that repeat a key, one stays.
     """
-    joined = jaccard_join(docs, key=key, **join_options)
+    joined = jaccard_join(docs, key=key, count_links=False, **join_options)
     dropped = materialize(joined.where(F.col(key) != F.col("component_id")).select(key))
     repeated = docs.groupBy(key).agg((F.count(key) > 1).alias("is_repeated")).where("is_repeated").select(key)
     repeated = materialize(repeated.join(dropped, key, "left_anti"))
@@ -167,7 +165,12 @@ def _anchor_groups(profiles: DataFrame, threshold: Fraction) -> DataFrame:
     return materialize(shared.join(groups.groupBy("roster").agg(F.min("group").alias("group")), "group", "left_semi"))
 
 
-def _families(links: DataFrame) -> DataFrame:
+def _families(components: DataFrame) -> DataFrame:
     """``doc_id`` and ``group`` of every linked set, the smallest of each family included."""
-    others = connected_components(links.select("doc_id", "root")).toDF("doc_id", "group")
+    others = components.toDF("doc_id", "group")
     return others.union(others.select("group").distinct().select("group", "group"))
+
+
+def _components_and_links(tile_rows: DataFrame) -> DataFrame:
+    counts = tile_rows.groupBy("doc_id").agg(F.sum("links")).toDF("node", "links")
+    return materialize(counts.join(connected_components(tile_rows.drop("links")), "node", "left"))

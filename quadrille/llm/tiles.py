@@ -19,12 +19,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quadrille.llm.components import connected_components
 from quadrille.llm.shingles import slots
 from quadrille.session import parallelism
 from quadrille.sources.storage import materialize
 
 BLOCK_SETS = 512
+CHAIN_BLOCK_SETS = 64
 BLOCK_SHINGLES = 2_000_000
+_BAND = ["group", "band"]
 
 
 def signature(shingles: np.ndarray) -> bytes:
@@ -42,39 +45,75 @@ def link_in_tiles(members: DataFrame, sets: DataFrame, threshold: Fraction) -> D
     Returns a row per tile and linked set: ``doc_id``, ``root`` (the smallest id that it reaches within the
     tile) and ``links`` (its partners there, each counted with its copies).
     """
+    return _compare(_in_blocks(_seats(members, threshold), BLOCK_SETS), sets, threshold)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seats = (seat for batch in batches for seat in batch.to_pylist())
-        found = (row for _, tile in groupby(seats, itemgetter("tile")) for row in _link_tile(list(tile), threshold))
-        return (pa.RecordBatch.from_pylist(list(rows)) for rows in batched(found, 10_000))
 
-    tile = F.struct("group", "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    return (
-        _seats(members, threshold)
-        .join(sets, "doc_id")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(tile.alias("tile"), "block", "is_guest", "size", *sets.columns)
-        .repartition(parallelism(members.sparkSession), "tile")
-        .sortWithinPartitions("tile", "doc_id")
-        .mapInArrow(compare, "doc_id long, root long, links long")
-    )
+def connect_in_tiles(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The :func:`connected_components` of all links of :func:`link_in_tiles`, found without most of its tiles.
 
+    At first a block meets only itself and its two neighbours, which is enough to connect a crowd of near copies.
+    Pairs within a band's largest component can then add nothing, so only the other sets go on to meet everyone.
+    """
+    seats = materialize(_in_blocks(_seats(members, threshold), CHAIN_BLOCK_SETS))
+    neighbours = {"first_other": F.expr("greatest(block - 1, 0)"), "last_other": F.expr("least(block + 1, last_other)")}
+    found = connected_components(_compare(seats.withColumns(neighbours), sets, threshold).drop("links"))
 
-def _size_band(size: str, threshold: Fraction) -> Column:
-    """Bands are a little wider than the largest ratio of linked sizes, so that rounding cannot skip one."""
-    return F.floor(F.log(size) / math.log(1.01 / threshold))
+    crowded = seats.where("last_other > 1").join(found.toDF("doc_id", "component"), "doc_id", "left")
+    crowded = crowded.withColumn("component", F.coalesce("component", "doc_id"))
+    parts = crowded.groupBy(*_BAND, "component").count().groupBy(*_BAND)
+    largest = F.when(F.count("*") > 1, F.max(F.struct("count", "component")).component)
+    divided = materialize(parts.agg(largest.alias("largest")).dropna())
+    if divided.isEmpty():
+        return found
+    rest = materialize(crowded.join(divided, _BAND).withColumn("is_settled", F.col("component") == F.col("largest")))
+    return connected_components(found.union(_compare(_in_blocks(rest, BLOCK_SETS), sets, threshold).drop("links")))
 
 
 def _seats(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each member in the bands where it has someone to meet, with its block and the band's number of blocks."""
+    """Bands are a little wider than the largest ratio of linked sizes, so that rounding cannot skip one."""
+    band = F.floor(F.log("size") / math.log(1.01 / threshold)) - F.col("is_guest").cast("int")
     seats = members.withColumn("is_guest", F.explode(F.lit([False, True])))
-    seats = seats.withColumn("band", _size_band("size", threshold) - F.col("is_guest").cast("int"))
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES))
+    return seats.withColumns({"band": band, "is_settled": F.lit(False)})
+
+
+def _in_blocks(seats: DataFrame, block_sets: int) -> DataFrame:
+    """The seats that have someone to meet, each with its ``block`` and the range of blocks that this block meets.
+
+    Settled sets need not meet each other. They have blocks of their own, which follow the open ones.
+    """
+    is_settled, draw = F.col("is_settled"), F.xxhash64("doc_id")
+
+    def blocks(chosen: Column) -> Column:
+        shingles = F.sum(F.when(chosen, F.col("size")))
+        return F.ceil(F.greatest(F.count_if(chosen) / block_sets, shingles / BLOCK_SHINGLES))
+
     has_pairs = (F.count("*") > 1) & ~F.bool_and("is_guest")
-    bands = seats.groupBy("group", "band").agg(F.when(has_pairs, blocks).alias("blocks")).dropna()
+    bands = seats.groupBy(*_BAND).agg(F.when(has_pairs, blocks(~is_settled)), blocks(is_settled))
     # A stored table is shuffled afresh for the join, which lets adaptive execution split a crowded band.
-    seats = seats.join(materialize(bands), ["group", "band"])
-    return seats.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    bands = materialize(bands.toDF(*_BAND, "open", "settled").dropna())
+    places = {
+        "block": F.when(is_settled, F.col("open") + F.pmod(draw, "settled")).otherwise(F.pmod(draw, "open")),
+        "first_other": F.lit(0),
+        "last_other": F.expr("open + if(is_settled, 0, settled) - 1"),
+    }
+    return seats.join(bands, _BAND).withColumns(places).drop("open", "settled")
+
+
+def _compare(seats: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        dealt = (seat for batch in batches for seat in batch.to_pylist())
+        found = (row for _, tile in groupby(dealt, itemgetter("tile")) for row in _link_tile(list(tile), threshold))
+        return (pa.RecordBatch.from_pylist(list(rows)) for rows in batched(found, 10_000))
+
+    tile = F.struct(*_BAND, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    return (
+        seats.join(sets, "doc_id")
+        .withColumn("other", F.explode(F.sequence("first_other", "last_other")))
+        .select(tile.alias("tile"), "block", "is_guest", "size", *sets.columns)
+        .repartition(parallelism(seats.sparkSession), "tile")
+        .sortWithinPartitions("tile", "doc_id")
+        .mapInArrow(compare, "doc_id long, root long, links long")
+    )
 
 
 def _link_tile(seats: list[dict], threshold: Fraction) -> Iterator[dict]:
@@ -98,7 +137,8 @@ def _link_tile(seats: list[dict], threshold: Fraction) -> Iterator[dict]:
         if len(partners):
             links[one] += copies[partners].sum()
             links[partners] += copies[one]
-            roots[one] = roots[np.isin(roots, roots[partners])] = roots[partners].min()
+            is_joined = np.bincount(roots[partners], minlength=len(seats)) > 0
+            roots[one] = roots[is_joined[roots]] = is_joined.argmax()
     for one in np.flatnonzero(links):
         yield {"doc_id": seats[one]["doc_id"], "root": seats[roots[one]]["doc_id"], "links": int(links[one])}
 

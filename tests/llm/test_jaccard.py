@@ -64,14 +64,29 @@ def test_the_join_equals_comparing_all_pairs(spark):
     assert_same_rows(jaccard_join(frame(spark, texts, SCHEMA)), all_pairs_join(texts, 5, Fraction(4, 5)))
 
 
-def test_tiny_blocks_hot_anchors_and_shuffled_joins_change_nothing(spark, monkeypatch):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_tiny_blocks_hot_anchors_and_shuffled_joins_change_nothing(spark, monkeypatch, count_links):
+    monkeypatch.setattr(tiles, "CHAIN_BLOCK_SETS", 2)
     monkeypatch.setattr(tiles, "BLOCK_SETS", 4)
     monkeypatch.setattr(jaccard, "BLOCK_SETS", 4)
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", -1)
     texts = edited_corpus(random.Random(2))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        joined = jaccard_join(frame(spark, texts, SCHEMA), shingle_words=2, threshold=0.9, counter_bits=10)
-        assert_same_rows(joined, all_pairs_join(texts, 2, Fraction(9, 10)))
+        docs = frame(spark, texts, SCHEMA)
+        joined = jaccard_join(docs, shingle_words=2, threshold=0.9, count_links=count_links, counter_bits=10)
+        assert_same_rows(joined, [row[: 3 + count_links] for row in all_pairs_join(texts, 2, Fraction(9, 10))])
+
+
+def test_a_crowd_of_near_copies_is_connected_with_a_few_tiles_per_set(spark, monkeypatch):
+    tiles_per_seat = []
+
+    def record(seats, *arguments, compare=tiles._compare):
+        tiles_per_seat.append(seats.selectExpr("avg(last_other - first_other + 1)").first()[0])
+        return compare(seats, *arguments)
+
+    monkeypatch.setattr(tiles, "_compare", record)
+    crowd = spark.range(6_000).selectExpr("id AS doc_id", "concat(string(sequence(1, 40)), ' ', id) AS text")
+    assert [row.doc_id for row in drop_near_duplicates(crowd).collect()] == [0] and max(tiles_per_seat) <= 3
 
 
 def test_odd_rows_and_the_exact_threshold(spark):
@@ -98,9 +113,9 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
 
 
 def test_components_of_a_long_path_and_a_hub(spark):
-    path = random.Random(0).sample(range(40), 40)
+    path = random.Random(0).sample(range(-3_000, 40), 3_040)
     links = [*zip(path, path[1:]), *((999, spoke) for spoke in range(100, 200)), (7, 7)]
-    expected = [*((node, 0) for node in range(1, 40)), *((node, 100) for node in [*range(101, 200), 999])]
+    expected = [*((node, -3_000) for node in range(-2_999, 40)), *((node, 100) for node in [*range(101, 200), 999])]
     assert_same_rows(connected_components(frame(spark, links, "a bigint, b bigint")), expected)
 
 
