@@ -1,6 +1,7 @@
 """The corpus operators applied to whole tables. Each job takes a session and a folder of tables."""
 
 import os
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from quadrille.llm.jaccard import jaccard_join
 from quadrille.llm.language import fit_language_model, identify_language
 from quadrille.llm.mixing import mix_sources
 from quadrille.llm.packing import pack_documents
-from quadrille.llm.pii import find_pii, fit_pii_model
+from quadrille.llm.pii import PiiModel, find_pii, fit_pii_model
 from quadrille.llm.pii_examples import labelled_sentences
 from quadrille.llm.quality import score_quality
 from quadrille.llm.search import build_index, quantise, search
@@ -31,6 +32,12 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+@cache
+def default_pii_model(spark: SparkSession) -> PiiModel:
+    """Fitted on the built-in examples, which do not depend on any corpus, and therefore once per session."""
+    return fit_pii_model(labelled_sentences(spark))
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents that share 85% or more of their four-word shingles, directly or through others."""
     return jaccard_join(read_corpus_table(spark, folder, "documents"), shingle_words=4, threshold=0.85)
@@ -42,7 +49,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    found = find_pii(read_corpus_table(spark, folder, "documents"), fit_pii_model(labelled_sentences(spark)))
+    found = find_pii(read_corpus_table(spark, folder, "documents"), default_pii_model(spark))
     certain = F.filter("pii", lambda span: span.is_certain)
     counts = (
         F.size(F.filter(certain, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
