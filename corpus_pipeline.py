@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrille.llm.jaccard import drop_near_duplicates
-from quadrille.llm.jobs import END_ID, MIX, default_vocabulary, read_corpus_table
+from quadrille.llm.jobs import END_ID, MIX, default_pii_model, default_vocabulary, read_corpus_table
 from quadrille.llm.language import fit_language_model, identify_language
 from quadrille.llm.mixing import mix_sources, repeat_documents
 from quadrille.llm.packing import pack_documents
-from quadrille.llm.pii import fit_pii_model, redact_pii
-from quadrille.llm.pii_examples import labelled_sentences
+from quadrille.llm.pii import redact_pii
 from quadrille.sources.storage import output_folder
 from quadrille.sources.tables import table_path
 
@@ -38,7 +37,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data and secrets by tags, and count ``n_chars`` anew. Every row stays."""
-    redacted = redact_pii(docs, fit_pii_model(labelled_sentences(spark)))
+    redacted = redact_pii(docs, default_pii_model(spark))
     return redacted.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
