@@ -1,11 +1,17 @@
 """Held-out quality of the models at their default sizes and parameters."""
 
+from pathlib import Path
+
 import pytest
 
 from quadrille.config import DEFAULTS
 from quadrille.models.checkpoints import Checkpoint
 from quadrille.models.forecaster import DemandModel
+from quadrille.models.scorers import PriceModel
+from quadrille.operators.requests import PRICE_ROUTE, typed_records
 from quadrille.operators.series import build_series
+from quadrille.plans.inputs import read_route, read_series
+from quadrille.plans.training import track_training_runs
 from quadrille.sources.schemas import DEMAND_FORECASTING, PROBLEMS
 from quadrille.training import suite
 
@@ -47,3 +53,36 @@ def test_the_forecaster_beats_repeating_the_last_value(spark, folder, metrics):
     series = build_series(suite.read_raw_data(spark, folder, [DEMAND_FORECASTING])[DEMAND_FORECASTING])
     pairs = DemandModel.load(Checkpoint.current(spark, folder, DEMAND_FORECASTING)).backtest(series).toPandas()
     assert metrics["test_avg_mae"] < 0.9 * (pairs.actual - pairs.last_value).abs().mean()
+
+
+@pytest.fixture(scope="module")
+def stored_run(spark, data_dir, tmp_path_factory):
+    """The stored tables that are just large enough to learn from, the output of a run on them, and its metrics."""
+    tables, output = str(Path(data_dir).with_name("sf0.01")), str(tmp_path_factory.mktemp("stored_run"))
+    entries = track_training_runs(spark, tables, output).orderBy("seq").collect()
+    return tables, output, {(entry.problem, entry.metric): entry.metric_value for entry in entries}
+
+
+def test_models_of_the_stored_tables_reach_their_floors(stored_run):
+    metrics = stored_run[2]
+    assert metrics["credit_risk", "test_auc_roc"] >= 0.8 and metrics["price_prediction", "test_r2"] >= 0.85
+    assert metrics["fraud_detection", "train_loss"] < 0.4
+    assert metrics["fraud_detection", "test_autoencoder_auc_roc"] >= 0.88
+    assert metrics["fraud_detection", "test_isolation_forest_auc_roc"] >= 0.88
+
+
+def test_forecasts_of_the_stored_series_beat_the_last_value(spark, stored_run):
+    tables, output, _ = stored_run
+    model = DemandModel.load(Checkpoint.current(spark, output, DEMAND_FORECASTING))
+    pairs = model.backtest(read_series(spark, tables)).toPandas()
+    errors = pairs[["predicted", "last_value"]].sub(pairs.actual, axis=0).abs().groupby(pairs.product_category).mean()
+    assert errors.predicted.mean() < 0.9 * errors.last_value.mean()
+
+
+def test_served_prices_follow_area_tier_and_distance(spark, stored_run):
+    tables, output, _ = stored_run
+    requests = typed_records(read_route(spark, tables, PRICE_ROUTE), PRICE_ROUTE).where("status = 'ok'")
+    answers = PriceModel.load(Checkpoint.current(spark, output, PRICE_ROUTE.problem)).score(requests).toPandas()
+    ranks = answers.assign(per_foot=answers.predicted_price / answers.square_feet.clip(lower=1)).rank(numeric_only=True)
+    assert min(ranks.predicted_price.corr(ranks[name]) for name in ("square_feet", "neighborhood_tier")) > 0.5
+    assert ranks.per_foot.corr(ranks.proximity_to_city_center) < -0.1
