@@ -28,7 +28,7 @@ def test_notices_are_told_apart_wherever_they_stand(spark):
         "Licenced under CC BY 4.0": "CC-BY-4.0",
         "GNU GENERAL PUBLIC LICENSE\nVersion 3": "GPL-3.0",
         "(c) Someone. All rights reserved.": PROPRIETARY,
-        "The driver lost his license under the bridge and asked for permission to look.": None,
+        "The angler lost a license under the bridge and asked for permission to look.": None,
         "License": None,
         CODE: None,
         "": None,
