@@ -148,8 +148,8 @@ def test_each_tree_is_fitted_to_the_residuals_of_all_trees_before_it(spark, loss
     leaves = np.array([[leaf for leaf, _ in brute_force.walk(trees, row)] for row in inputs])
     for tree_no in range(1, 6):
         before = margins[:, tree_no - 1]
-        # A step in log-odds divides the residual by the greatest curvature of the log loss, a quarter.
-        residuals = labels - before if loss == "squared" else 4 * (labels - 1 / (1 + np.exp(-before)))
+        # These are the negative gradients of MLlib's two losses.
+        residuals = 2 * (labels - before) if loss == "squared" else 4 * (labels - 1 / (1 + np.exp(-before)))
         for leaf in np.unique(leaves[:, tree_no]):
             inside = leaves[:, tree_no] == leaf
             assert trees.leaf_value[leaf] == pytest.approx(0.1 * np.average(residuals[inside], weights=weights[inside]))
