@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 MAX_BROADCAST_ROWS = 2_000_000
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -51,6 +53,15 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(records), ArrayType(fields))))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have texts reach Python a few megabytes at a time, unless the session has a limit of its own.
+
+    A batch is held several times over outside the heap. Plans are lazy, so the setting has to stay in place.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def text_slices(texts: pa.Array, slice_bytes: int) -> Iterator[pa.Array]:
     """Consecutive runs of texts, each at most one text longer than ``slice_bytes``, to bound working memory."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy()

@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from quadrille.llm.components import connected_components
-from quadrille.llm.frames import broadcast_if_small, with_fields
+from quadrille.llm.frames import broadcast_if_small, limit_arrow_batches, with_fields
 from quadrille.llm.shingles import shingle_counters, shingle_set, slots
 from quadrille.llm.tiles import BLOCK_SETS, connect_in_tiles, link_in_tiles, signature
 from quadrille.operators.records import latest_by
@@ -60,6 +60,7 @@ def jaccard_join(
     texts = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
     texts = texts.dropna(subset="doc_id")
 
+    limit_arrow_batches(docs.sparkSession)
     counters = shingle_counters(texts.select("text"), shingle_words, counter_bits)
     profiles = materialize(latest_by(_profiles(texts, shingle_words, ratio, counters), ["doc_id"], ["digest"]))
     members = materialize(_with_representatives(profiles))

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrille.llm.frames import text_slices, with_fields
+from quadrille.llm.frames import limit_arrow_batches, text_slices, with_fields
 from quadrille.session import broadcast_model
 from quadrille.sources.storage import materialize
 
@@ -27,8 +27,8 @@ MAX_LANGUAGES = 1_000
 # UTF-8 never uses this byte, so it can stand for what comes before a text.
 _START = 0xFF
 _EMPTY_RUN = 1
-_WINDOW_BYTES = 2 << 20
-_PENDING_COUNTS = 1 << 20
+_WINDOW_BYTES = 1 << 19
+_PENDING_COUNTS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -94,6 +94,7 @@ def fit_language_model(
     """
     if not 0 <= order <= 6:
         raise ValueError("the order must lie between 0 and 6")
+    limit_arrow_batches(docs.sparkSession)
     counts = materialize(_count_runs(docs.select(F.col(label).cast("string"), text).toDF("lang", "text"), order))
     totals = counts.where(F.shiftright("run", 8) == _EMPTY_RUN).groupBy("lang").agg(F.sum("n").alias("total"))
     languages = sorted(row.lang for row in totals.limit(MAX_LANGUAGES + 1).collect())
@@ -120,6 +121,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, *, text: str = "tex
     unknown = F.expr(f"struct('{UNDETERMINED}' AS lang_pred, 0D AS score, double(NULL) AS bits_per_byte)")
     if not model.trees:
         return with_fields(docs, unknown)
+    limit_arrow_batches(docs.sparkSession)
     shared_model = broadcast_model(model)
 
     @F.arrow_udf("lang_pred string, score double, bits_per_byte double")

@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
+from quadrille.llm.frames import limit_arrow_batches
 from quadrille.llm.tokens import ID_TYPE, Encoder
 from quadrille.session import broadcast_model
 from quadrille.sources.storage import materialize
 
 TASKS_PER_MERGE = 5
 _TASK_SHIFT = 32
-_PIECES_PER_BATCH = 2_000
+_PIECES_PER_BATCH = 500
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary()), ("is_leftover", pa.bool_())])
 
@@ -80,6 +81,7 @@ def pack_documents(
     """
     if length < 1 or open_windows < 1:
         raise ValueError("packing needs a positive length and at least one open window")
+    limit_arrow_batches(docs.sparkSession)
     # A worker keeps a broadcast from task to task, and with it the words that the encoder has seen.
     encoder = broadcast_model(Encoder(Tokenizer.from_file(vocabulary_file)))
     ending, schema = np.array(end_id, ID_TYPE).tobytes(), from_arrow_schema(_PIECES)

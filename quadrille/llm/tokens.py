@@ -1,18 +1,17 @@
 """Token ids of texts, from a ``tokenizers`` vocabulary."""
 
 from collections.abc import Iterator
-from itertools import batched, islice
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from quadrille.llm.frames import text_slices
+from quadrille.llm.frames import BATCH_BYTES, text_slices
 
 ID_TYPE = np.dtype("<u4")
-_CACHED_WORDS = 900_000
-_SLICE_BYTES = 4 << 20
+_CACHED_WORDS = 2_000_000
 _WORDS_PER_CALL = 256
 _SEPARATOR = "^"
 _PROBE = "It's  a probe:\tÉté, naïve (3.14)\n e-mail ΟΔΟΣ 中文 'll end "
@@ -29,36 +28,41 @@ class Encoder:
         self._tokenizer = tokenizer
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
         self._separator = self._ids(_SEPARATOR.encode())
         by_word = np.concatenate([self._ids(word) for word in _PROBE.encode().split()])
         self._is_wordwise = np.array_equal(self._ids(_PROBE.encode()), by_word) and len(self._separator) == 1
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text. Null counts as empty."""
-        for part in text_slices(texts.fill_null(""), _SLICE_BYTES):
+        for part in text_slices(texts.fill_null(""), BATCH_BYTES):
             if self._is_wordwise:
-                yield from self._look_up(pc.ascii_split_whitespace(part)).to_pylist()
+                yield from (ids.as_py() for ids in self._look_up(pc.ascii_split_whitespace(part)))
             else:
                 yield from (self._ids(text).tobytes() for text in part.cast(pa.binary()).to_pylist())
 
     def _look_up(self, words: pa.ListArray) -> pa.Array:
         if len(self._known) > _CACHED_WORDS:
             # Frequent words tend to have come first, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), _CACHED_WORDS // 2))
+            self._known = self._known[: _CACHED_WORDS // 2]
         coded = words.flatten().cast(pa.binary()).dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        for new_words in batched([word for word in distinct if word not in self._known], _WORDS_PER_CALL):
-            self._known.update(zip(new_words, self._encode_words(new_words), strict=True))
-        ids = pa.array([self._known[word] for word in distinct], pa.binary()).take(coded.indices)
+        # The cache is streamed past the few words at hand, so it needs no hash table of its own.
+        known = self._known.filter(pc.is_in(self._known["word"], coded.dictionary))
+        new_words = coded.dictionary.filter(pc.invert(pc.is_in(coded.dictionary, known["word"])))
+        new_ids = [self._encode_words(part) for part in batched(new_words.to_pylist(), _WORDS_PER_CALL)]
+        new = pa.table({"word": new_words, "ids": pa.chunked_array(new_ids, pa.binary()).combine_chunks()})
+        self._known = pa.concat_tables([self._known, new]) if len(new) else self._known
+
+        at_hand = pa.concat_tables([known, new])
+        ids = at_hand["ids"].combine_chunks().take(pc.index_in(coded.dictionary, at_hand["word"]).take(coded.indices))
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
 
-    def _encode_words(self, words: tuple[bytes, ...]) -> list[bytes]:
+    def _encode_words(self, words: tuple[bytes, ...]) -> pa.Array:
         """One call for all words, cut at a separator token; one call each if a word holds that token itself."""
         parts = self._ids(f" {_SEPARATOR} ".encode().join(words)).tobytes().split(self._separator.tobytes())
         if len(parts) != len(words) or any(len(part) % ID_TYPE.itemsize for part in parts):
-            return [self._ids(word).tobytes() for word in words]
-        return parts
+            parts = [self._ids(word).tobytes() for word in words]
+        return pa.array(parts, pa.binary())
 
     def _ids(self, text: bytes) -> np.ndarray:
         [encoding] = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
