@@ -5,8 +5,9 @@ modulo a power of two (Bellare and Micciancio, 1997). The order of paragraphs th
 one can be inserted or deleted without reading the others.
 
 The vector has two parts. Sixteen 32-bit lanes hold the paragraph's SHA-512 and decide equality; they rule
-out accidents, not an attacker. 128 lanes of 16 bits hold plus or minus one, so that their sums keep inner
-products (Alon et al., 1999) and tell how many paragraphs two documents share.
+out accidents, not an attacker. In 128 lanes of 16 bits, each of its sentences adds plus or minus one. Such sums
+keep inner products (Alon et al., 1999), so they tell how much two documents share, even of a paragraph that
+was edited.
 
 A paragraph is a non-empty line. A null text counts as empty, and its fingerprint is all zeros. All functions
 work row by row on texts of any length; a null fingerprint gives null.
@@ -22,23 +23,19 @@ from quadrille.llm.frames import let
 _HASH_LANES, _HASH_DIGITS = 16, 8
 _SIGN_LANES, _SIGN_DIGITS = 128, 4
 FINGERPRINT_DIGITS = _HASH_LANES * _HASH_DIGITS + _SIGN_LANES * _SIGN_DIGITS
+# No sentence reaches over a line break, which keeps a paragraph's vector independent of its neighbours.
+_SENTENCE_BREAK = r"[.!?] +|[\n。]"
+_HALF_WORD = 32
 
 
 def fingerprint(text: Column | str) -> Column:
     """The fingerprint as lowercase hexadecimal text."""
-    paragraphs = F.array_remove(F.split(F.ifnull(text, F.lit("")), "\n"), "")
-
-    def sum_vectors(digests: Column) -> Column:
-        def hash_lane(lane: Column) -> Column:
-            return _sum(digests, lambda digest: _read(digest, lane * _HASH_DIGITS, _HASH_DIGITS))
-
-        def sign_lanes(words: Column) -> Column:
-            return _each(64, lambda bit: 2 * _sum(words, lambda word: F.getbit(word, bit)) - F.size(words))
-
-        words = (F.transform(digests, lambda digest: F.xxhash64(F.lit(n), digest)) for n in range(_SIGN_LANES // 64))
-        return _write(F.concat(_each(_HASH_LANES, hash_lane), *(let(word, sign_lanes) for word in words)))
-
-    return let(F.transform(paragraphs, lambda paragraph: F.sha2(paragraph, 512).cast("binary")), sum_vectors)
+    paragraphs, sentences = (
+        F.array_remove(F.split(F.ifnull(text, F.lit("")), separator), "") for separator in ("\n", _SENTENCE_BREAK)
+    )
+    digests = F.transform(paragraphs, lambda paragraph: F.sha2(paragraph, 512).cast("binary"))
+    hashes = F.transform(sentences, lambda sentence: F.xxhash64(sentence))
+    return _write(F.concat(let(digests, _sum_digests), let(hashes, _sum_signs)))
 
 
 def insert_paragraphs(before: Column | str, text: Column | str) -> Column:
@@ -52,7 +49,7 @@ def delete_paragraphs(before: Column | str, text: Column | str) -> Column:
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
-    """From two fingerprints, the Jaccard similarity of their paragraphs, from 0 to 1.
+    """From two fingerprints, the Jaccard similarity of their sentences, from 0 to 1.
 
     Equal fingerprints give exactly 1. Otherwise the standard error is about 0.05.
     """
@@ -66,6 +63,24 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     return F.when(F.isnotnull(one) & F.isnotnull(other), let(pairs, tanimoto))
 
 
+def _sum_digests(digests: Column) -> Column:
+    return _each(_HASH_LANES, lambda lane: _sum(digests, lambda each: _read(each, lane * _HASH_DIGITS, _HASH_DIGITS)))
+
+
+def _sum_signs(hashes: Column) -> Column:
+    """Each bit of a hashed word is the sign of one lane. One addition counts a bit in both halves of the word."""
+
+    def count_ones(words: Column) -> Column:
+        def in_both_halves(bit: Column) -> Column:
+            return _sum(words, lambda word: F.call_function("shiftright", word, bit).bitwiseAND(2**_HALF_WORD + 1))
+
+        counts = _each(_HALF_WORD, in_both_halves)
+        return F.flatten(F.transform(counts, lambda two: F.array(two % 2**_HALF_WORD, F.shiftright(two, _HALF_WORD))))
+
+    words = (F.transform(hashes, lambda hashed: F.xxhash64(F.lit(n), hashed)) for n in range(_SIGN_LANES // 64))
+    return F.transform(F.concat(*(let(word, count_ones) for word in words)), lambda ones: 2 * ones - F.size(hashes))
+
+
 def _each(count: int, value: Callable[[Column], Column]) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(count - 1)), value)
 

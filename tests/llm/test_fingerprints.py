@@ -42,6 +42,7 @@ def test_updates_equal_fingerprinting_afresh(spark):
         insert_paragraphs(delete_paragraphs(before, "other"), "other") == before,
     )
     pairs = [("a\nb", "b\nc"), (None, "a"), ("a", None), (paragraphs(0, 3_000), "x" * 1_000_000)]
+    pairs.append(("One. Two! \n three。four?", " Two. \n. "))
     assert evaluate(spark, pairs, *laws) == [(True, True, True)] * len(pairs)
 
 
@@ -51,6 +52,14 @@ def test_likeness_estimates_the_share_of_common_paragraphs(spark):
     assert found == pytest.approx([1, 54 / 66, 0.5, 0, 1, 0], abs=0.12) and found[0] == 1 and min(found) == 0
 
 
+def test_an_edit_inside_the_only_paragraph_keeps_the_likeness_of_the_rest(spark):
+    pairs = [(paragraphs(0, 60), paragraphs(shift, 60 + shift)) for shift in (1, 20, 60)]
+    pairs = [(one.replace("\n", ". "), other.replace("\n", ". ")) for one, other in pairs]
+    one, other = fingerprint("one"), fingerprint("other")
+    are_equal, found = zip(*evaluate(spark, pairs, one == other, likeness(one, other)), strict=True)
+    assert not any(are_equal) and found == pytest.approx([59 / 61, 0.5, 0], abs=0.12)
+
+
 def test_a_null_fingerprint_gives_null_and_an_empty_table_nothing(spark):
     columns = insert_paragraphs("one", "other"), likeness("one", fingerprint("other"))
     assert evaluate(spark, [(None, "a")], *columns) == [(None, None)] and evaluate(spark, [], *columns) == []
