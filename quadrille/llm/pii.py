@@ -3,6 +3,7 @@
 Generators propose overlapping spans (see ``pii_candidates``). Boosted trees score each from its format and
 context, Platt scaling turns the score into a probability, and a threshold per kind selects the redactions.
 Emails, IPv4 addresses, card numbers that pass Luhn and international phone numbers are always selected.
+A person's name is proposed only after a title or a phrase that announces it.
 
 The trees are fitted with MLlib and then written as one SQL expression, so a document is handled within its
 row: no shuffle, and no Python on the executors.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quadrille.llm.frames import let
 
-KINDS = ("email", "ip", "card", "phone", "iban", "national_id", "birth_date", "secret")
+KINDS = ("email", "ip", "card", "phone", "iban", "national_id", "birth_date", "secret", "name", "address")
 # Words that announce each kind, in English, German, French and Spanish.
 CUES = {
     "email": ("email", "e-mail", "mail", "write to", "contact", "courriel", "correo"),
@@ -25,12 +25,19 @@ CUES = {
     "national_id": ("ssn", "social security", "passport", "tax id", "national id", "ausweis", "dni"),
     "birth_date": ("born", "dob", "birth", "birthday", "geboren", "né le", "nacimiento"),
     "secret": ("password", "passwd", "pwd", "secret", "token", "key", "apikey", "bearer", "passwort", "contraseña"),
+    "name": ("my name", "full name", "dear", "patient", "customer", "signed", "mein name", "m'appelle", "me llamo"),
+    "address": ("address", "lives at", "live at", "ship to", "deliver to", "anschrift", "adresse", "dirección"),
 }
 # Words that announce a harmless number or code.
 HARMLESS_CUES = (
     *("order", "invoice", "tracking", "serial", "part", "item", "sku", "isbn", "ref", "reference", "ticket"),
     *("version", "build", "release", "commit", "checksum", "sha", "md5", "hash", "total", "price", "published"),
 )
+# Forms of address, and the words for a street that follow its name, are joined to it, or precede it.
+_TITLES = r"(?:Mr|Mrs|Ms|Dr|Prof|Sr|Sra)\.?|Miss|Herr|Frau|Mme|Mlle"
+_STREET_AFTER = "Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Boulevard|Blvd|Court|Place|Square|Terrace|Way"
+_STREET_JOINED = r"straße|strasse|str\.|weg|allee|gasse|platz"
+_STREET_BEFORE = "rue|avenue|boulevard|chemin|impasse|calle|avenida|paseo|plaza"
 _CONTEXT_CHARS = 48
 _SUM_BLOCK = 128
 
@@ -88,6 +95,11 @@ class Generator:
 _DIGIT, _LOCAL = "[0-9]", "[A-Za-z0-9._%+-]"
 _AT = r"(?: ?[\[({<](?:at|@)[\])}>] ?| at | ?@ ?)"
 _DOT = r"(?: ?[\[({<](?:dot|\.)[\])}>] ?| dot |\.)"
+_PROPER = r"(?:O'|Ma?c(?=\p{Lu}))?\p{Lu}\p{Ll}{1,30}+"
+_NEXT_NAME = rf"(?:-| (?:\p{{Lu}}\. |van |von |de )?){_PROPER}"
+_NAME_CUE = rf"\b(?i:{'|'.join(CUES['name'])})(?: is| ist| by|:)? "
+_NAMED_STREET = rf"(?i:{_STREET_BEFORE}) (?:(?:de|du|des|del|la) ){{0,2}}{_PROPER}(?:{_NEXT_NAME}){{0,3}}"
+_TOWN = rf"(?:, \d{{4,5}} {_PROPER}|,(?: {_PROPER}){{1,3}},? (?:[A-Z]{{2}} )?\d{{5}})?"
 GENERATORS = (
     Generator("email", "@", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", certain=True),
     Generator("ip", _DIGIT, r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _has_byte_parts, certain=True),
@@ -101,6 +113,12 @@ GENERATORS = (
     Generator("national_id", _DIGIT, r"(?<!\d)\d{3}-\d\d-\d{4}(?!\d)"),
     Generator("national_id", _DIGIT, r"\b(?:[A-Z]{0,2}\d{7,11}[A-Z]?|\d{3} \d\d \d{4})\b"),
     Generator("birth_date", _DIGIT, r"(?<!\d)(?:\d\d?[./-]\d\d?[./-]\d{4}|\d{4}-\d\d-\d\d)(?!\d)"),
+    Generator(
+        "address",
+        _DIGIT,
+        rf"\b(?:\d{{1,5}}[A-Za-z]?,? (?:(?:{_PROPER} ){{1,3}}(?:{_STREET_AFTER})|{_NAMED_STREET})"
+        rf"|(?:\p{{Lu}}\p{{Ll}}{{2,30}}(?:{_STREET_JOINED})|{_NAMED_STREET},?) \d{{1,4}}[a-z]?){_TOWN}\b",
+    ),
     Generator("secret", _DIGIT, r"(?<![\w+/-])(?=[A-Za-z_+/-]*+\d)[\w+/-]{20,}+(?:\.[\w-]{10,}+)*+={0,2}"),
     Generator("secret", "AKIA|AIza|[_-]", r"\b(?:AKIA|AIza|gh[opsu]_|[sr]k[_-]|xox[abp]-|glpat-)[\w-]{16,}+"),
     Generator("secret", "[=:]", r"""(?<=[=:] ?["']?)[^\s"',;=:&]{6,}+"""),
@@ -110,6 +128,11 @@ GENERATORS = (
         rf"(?iU)(?<![\w.%+-])[\w.%+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)++(?!{_AT}[\w-]++{_DOT}\w)",
         lambda value: value.rlike(r"(?i)[@\])}>]| dot "),
     ),
+    # Testing for the capital first spares most characters the look behind.
+    *(
+        Generator("name", rf" (?=\p{{Lu}})(?<={lead})", rf"(?=\p{{Lu}})(?<={lead}){_PROPER}(?:{_NEXT_NAME}){more}")
+        for lead, more in ((rf"\b(?:{_TITLES}) ", "{0,3}"), (_NAME_CUE, "{1,3}"))
+    ),
 )
 
 

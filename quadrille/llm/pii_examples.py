@@ -13,6 +13,7 @@ from quadrille.llm.pii_candidates import CUES, HARMLESS_CUES
 _ALPHABETS = {
     "#": string.digits,
     "~": string.ascii_lowercase,
+    "&": string.ascii_uppercase,
     "^": string.ascii_uppercase + string.digits,
     "%": "0123456789abcdef",
     "*": string.ascii_letters + string.digits,
@@ -26,6 +27,8 @@ _DISTINCTIVE = {
     "iban": ("DE00 #### #### #### #### ##¤", "GB00^^^^##############¤", "FR00#######################¤"),
     "national_id": ("9##-##-####",),
     "secret": ("AKIA" + "^" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 32, "sk_live_" + "%" * 24),
+    "name": ("Dr. &~~~~", "Mrs &~~~ &~~~~~~", "Herr &~~~~-&~~~", "my name is &~~ &~~~~", "Dear &~~~~ &. &~~~~~~~"),
+    "address": ("### &~~~ Street", "## &~~ &~~~~ Rd, &~~~~~, && #####", "&~~~~weg #", "# rue &~~~~, ##### &~~~"),
 }
 # Formats that are personal data only after a cue.
 _AMBIGUOUS = {
