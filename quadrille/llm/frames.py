@@ -67,3 +67,17 @@ def text_slices(texts: pa.Array, slice_bytes: int) -> Iterator[pa.Array]:
     lengths = pc.binary_length(texts).fill_null(0).to_numpy()
     _, starts, counts = np.unique((lengths.cumsum() - lengths) // slice_bytes, return_index=True, return_counts=True)
     return (texts.slice(start, count) for start, count in zip(starts, counts, strict=True))
+
+
+def as_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The texts end to end, and the offsets at which each starts and the last one ends. Null counts as empty."""
+    plain = texts.cast(pa.large_binary()).fill_null(b"")
+    _, offsets, content = plain.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[plain.offset :][: len(plain) + 1]
+    return content[offsets[0] : offsets[-1]].to_pybytes(), offsets - offsets[0]
+
+
+def cut_bytes(content: bytes | np.ndarray, offsets: np.ndarray, kind: pa.DataType | None = None) -> pa.Array:
+    """The pieces between neighbouring offsets, as binary or as text, without copying them."""
+    buffers = [None, pa.array(offsets, pa.int32()).buffers()[1], pa.py_buffer(content)]
+    return pa.Array.from_buffers(kind or pa.binary(), len(offsets) - 1, buffers)

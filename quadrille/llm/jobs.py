@@ -7,29 +7,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrille.llm.extraction import extract_main_text, fit_block_tree
+from quadrille.llm.filter_audit import audit_filters, mark_later_copies, text_statistics
+from quadrille.llm.frames import limit_arrow_batches, with_fields
 from quadrille.llm.html_examples import labelled_pages
 from quadrille.llm.jaccard import jaccard_join
 from quadrille.llm.language import fit_language_model, identify_language
+from quadrille.llm.lexical import index_documents, search_documents
 from quadrille.llm.mixing import mix_sources
 from quadrille.llm.packing import pack_documents
 from quadrille.llm.pii import PiiModel, find_pii, fit_pii_model
 from quadrille.llm.pii_examples import labelled_sentences
 from quadrille.llm.quality import score_quality
 from quadrille.llm.search import build_index, quantise, search
-from quadrille.sources.storage import materialize
+from quadrille.llm.token_files import ids_checksum, write_token_files
+from quadrille.sources.storage import materialize, output_folder
 from quadrille.sources.tables import table_path
 
 MIX = {"weights": (3, 1, 2), "budget": 1.5, "max_epochs": 2}
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 
 
 def read_corpus_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, table))
 
 
-def default_vocabulary() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+def default_vocabulary(name: str = VOCABULARY) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 @cache
@@ -96,3 +101,44 @@ def packed_documents(spark: SparkSession, folder: str, vocabulary_file: str | No
     pieces = pack_documents(docs, vocabulary_file or default_vocabulary(), end_id=END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, what five common filters remove in each of their orders, and the labelled documents lost.
+
+    They drop texts that are short (A), repetitive (B), shouting (C), hold symbols (D) or copy an earlier one (E).
+    """
+    text = F.coalesce("text", F.lit(""))
+    marks = {"digest": F.unhex(F.sha2(text, 256)), "has_symbol": text.rlike("[#$%&*|]")}
+    docs = read_corpus_table(spark, folder, "documents").select("doc_id", "lang", "text")
+    measured = materialize(with_fields(docs, text_statistics(text)).withColumns(marks).drop("text"))
+    labels = read_corpus_table(spark, folder, "labels").groupBy("doc_id")
+    labels = labels.agg(F.expr("bool_or(quality = 1) AS is_good"), F.expr("bool_or(toxic = 1) AS is_toxic"))
+    failures = {
+        "A": F.expr("words < 200"),
+        "B": F.expr("100 * distinct_words < 50 * words"),
+        "C": F.expr("100 * capitals > 3 * characters"),
+        "D": F.col("has_symbol"),
+        "E": F.col("is_copy"),
+    }
+    losses = {"good_lost": F.col("is_good"), "toxic_lost": F.col("is_toxic")}
+    labelled = mark_later_copies(measured, "digest").join(labels, "doc_id", "left")
+    return audit_filters(labelled, failures, part=F.col("lang"), losses=losses)
+
+
+def tokenized_documents(
+    spark: SparkSession, folder: str, output_dir: str | None = None, vocabulary_file: str | None = None
+) -> DataFrame:
+    """Write all documents as token files, and list each one as read back, with a checksum of its ids."""
+    limit_arrow_batches(spark)
+    docs = read_corpus_table(spark, folder, "documents")
+    vocabulary = vocabulary_file or default_vocabulary(BYTE_VOCABULARY)
+    files = write_token_files(docs, output_folder(spark, output_dir), vocabulary, end_id=0)
+    return files.documents().select("doc_id", "start", "n_tokens", ids_checksum("ids").alias("ids_crc32"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """For every benchmark item, rank the twenty documents that match its words best."""
+    limit_arrow_batches(spark)
+    index = index_documents(read_corpus_table(spark, folder, "documents"))
+    return search_documents(index, read_corpus_table(spark, folder, "benchmark"), k=20, key="item_id")

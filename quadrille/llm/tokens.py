@@ -1,20 +1,26 @@
 """Token ids of texts, from a ``tokenizers`` vocabulary."""
 
+import string
 from collections.abc import Iterator
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from quadrille.llm.frames import BATCH_BYTES, text_slices
+from quadrille.llm.frames import BATCH_BYTES, as_bytes, cut_bytes, text_slices
 
 ID_TYPE = np.dtype("<u4")
 _CACHED_WORDS = 2_000_000
 _WORDS_PER_CALL = 256
 _SEPARATOR = "^"
 _PROBE = "It's  a probe:\tÉté, naïve (3.14)\n e-mail ΟΔΟΣ 中文 'll end "
+_LETTERS = string.ascii_letters.encode()
+# The first bytes of the white space characters beyond ASCII.
+_WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+_IS_LETTER = bytes(byte in _LETTERS for byte in range(256))
+_STARTS_WORD = bytes(byte > ord(" ") and byte not in _WIDE_SPACE_LEADS for byte in range(256))
 
 
 class Encoder:
@@ -67,3 +73,64 @@ class Encoder:
     def _ids(self, text: bytes) -> np.ndarray:
         [encoding] = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
         return np.array(encoding.ids, ID_TYPE)
+
+
+class ByteLevelEncoder(Encoder):
+    """An :class:`Encoder` that also looks words up for a byte-level vocabulary, which keeps white space.
+
+    Such a vocabulary splits a text by a fixed pattern before it merges anything. That pattern always splits
+    between an ASCII letter and any other ASCII character, and before a space that a word follows. Texts are
+    cut at those places only, so the ids of the pieces add up to those of the whole.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__(tokenizer)
+        self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        # Each character of a token stands for one byte of text.
+        self._token_bytes = np.array([len(tokenizer.id_to_token(n) or "") for n in range(tokenizer.get_vocab_size())])
+
+    @staticmethod
+    def suits(tokenizer: Tokenizer) -> bool:
+        splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+        return (
+            tokenizer.normalizer is None
+            and isinstance(splitter, pre_tokenizers.ByteLevel)
+            and (splitter.use_regex and not splitter.add_prefix_space)
+            and isinstance(model, models.BPE)
+            and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+            and all(model.token_to_id(letter) is not None for letter in splitter.alphabet())
+        )
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        for part in text_slices(texts.fill_null(""), BATCH_BYTES):
+            # An added token may span a cut, so the rare texts that hold one go to the tokenizer whole.
+            is_whole = pa.repeat(False, len(part))
+            for token in self._added:
+                is_whole = pc.or_(is_whole, pc.match_substring(part, token))
+            looked_up = self._look_up(_cut_at_words(pc.if_else(is_whole, "", part)))
+            for place, (ids, whole) in enumerate(zip(looked_up.to_pylist(), is_whole.to_pylist(), strict=True)):
+                yield self._ids(part[place].as_buffer().to_pybytes()).tobytes() if whole else ids
+
+    def _encode_words(self, words: tuple[bytes, ...]) -> pa.Array:
+        """One call for all words. The lengths of the tokens tell where each word ends."""
+        texts = [word.decode(errors="replace") for word in words]
+        [encoding] = self._tokenizer.encode_batch_fast([texts], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoding.ids, ID_TYPE)
+        word_ends = np.cumsum([0, *(len(text.encode()) for text in texts)])
+        return cut_bytes(ids, self._token_bytes[ids].cumsum().searchsorted(word_ends, "right") * ID_TYPE.itemsize)
+
+
+def encoder_for(tokenizer: Tokenizer) -> Encoder:
+    return ByteLevelEncoder(tokenizer) if ByteLevelEncoder.suits(tokenizer) else Encoder(tokenizer)
+
+
+def _cut_at_words(texts: pa.Array) -> pa.ListArray:
+    content, offsets = as_bytes(texts)
+    codes = np.frombuffer(content, np.uint8)
+    is_letter, starts_word = (np.frombuffer(content.translate(table), bool) for table in (_IS_LETTER, _STARTS_WORD))
+    is_cut = np.zeros(len(codes) + 1, bool)
+    is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (codes[1:] < 128)
+    is_cut[:-2] |= (codes[:-1] == ord(" ")) & starts_word[1:]
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return pa.ListArray.from_arrays(cuts.searchsorted(offsets), cut_bytes(content, cuts))

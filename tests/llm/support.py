@@ -12,8 +12,9 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 
 def run_corpus_sql(folder, sql):
     with duckdb.connect() as connection:
-        for table in ("documents", "embeddings"):
-            connection.register(table, stored(folder, table))
+        for table in ("documents", "embeddings", "labels", "benchmark"):
+            if re.search(rf"\b{table}\b", sql):
+                connection.register(table, stored(folder, table))
         return pa.table(connection.sql(sql)).to_pylist()
 
 
