@@ -1,21 +1,26 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
 import pickle
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import Broadcast, SparkContext, cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Models that train side by side have a pool each, so that none waits for another's whole stage.
+    "spark.scheduler.mode": "FAIR",
     # Split a hot join partition even when the next operator then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# The task slots that each running chain of short jobs wants to find free.
+_reservations: list[int] = []
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -36,6 +41,37 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
 
 
+@contextmanager
+def local_property(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Set a property for the jobs, streams and inheriting threads that this thread starts in the block."""
+    before = spark.sparkContext.getLocalProperty(name)
+    spark.sparkContext.setLocalProperty(name, value)
+    try:
+        yield
+    finally:
+        spark.sparkContext.setLocalProperty(name, before)
+
+
+@contextmanager
+def reserved_slots(count: int) -> Iterator[None]:
+    """Ask long-running stages of other threads to leave room for the many short jobs of this block.
+
+    Spark never interrupts a task, so even in a fair pool each of those jobs would wait for a long one to end.
+    """
+    _reservations.append(count)
+    try:
+        yield
+    finally:
+        _reservations.remove(count)
+
+
+def leave_reserved_slots(rows: DataFrame) -> DataFrame:
+    """The rows in few, long tasks, which leave the reserved slots free, but never more than a quarter of all."""
+    slots = rows.sparkSession.sparkContext.defaultParallelism
+    reserved = min(sum(_reservations), slots // 4)
+    return rows.coalesce(slots - reserved if reserved else parallelism(rows.sparkSession))
+
+
 def broadcast_model(model: object) -> Broadcast:
     """Send a model of bounded size to each executor once, instead of with every task.
 

@@ -1,15 +1,33 @@
-"""Folders and small files on whatever file system the cluster uses."""
+"""Folders and small files on whatever file system the cluster uses.
+
+The library deletes nothing but what this very process has made. Paths that other processes have left, and that
+nothing needs any more, are reported, so that whoever owns the storage can remove them.
+"""
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from quadrille.session import is_local
+from quadrille.session import is_local, local_property
 
 _SHARED_SETTING = "spark.checkpoint.dir"
+_SCRATCH_PROPERTY = "quadrille.scratch"
+_FINISHED = "_FINISHED"
+_own_paths: set[str] = set()
+
+
+@dataclass(frozen=True)
+class Expired:
+    """Paths that nothing needs any more: this process's own, which are gone, and those of others, which are not."""
+
+    removed: list[str]
+    left: list[str]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,7 +43,55 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The given folder, or else a new one in the shared folder."""
-    return output_dir or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    if output_dir:
+        return output_dir
+    return new_folder(spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY) or shared_folder(spark), "output")
+
+
+def new_folder(parent: str, prefix: str) -> str:
+    """The path of a folder that does not exist yet, and that therefore belongs to this process."""
+    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    _own_paths.add(path)
+    return path
+
+
+def discard(spark: SparkSession, paths: Iterable[str]) -> Expired:
+    """Remove those of the paths that this process has made, or has written into a folder of its own."""
+    expired = Expired([], [])
+    for path in paths:
+        location = Location(spark, path)
+        if path in _own_paths or (path.rpartition("/")[0] in _own_paths and not path.endswith("/..")):
+            location._files.delete(location._path, True)
+            _own_paths.discard(path)
+            expired.removed.append(path)
+        elif location.exists():
+            expired.left.append(path)
+    return expired
+
+
+@contextmanager
+def scratch_run(spark: SparkSession, keep: bool = True) -> Iterator[str]:
+    """Gather the scratch tables of a block in one folder, which :func:`expire_scratch` may take afterwards.
+
+    Without ``keep`` the folder goes at once, and with it the result of any job that was given no output folder.
+    """
+    folder = new_folder(shared_folder(spark), "scratch")
+    try:
+        with local_property(spark, _SCRATCH_PROPERTY, folder):
+            yield folder
+    finally:
+        if not keep:
+            discard(spark, [folder])
+        elif Location(spark, folder).exists():
+            Location(spark, f"{folder}/{_FINISHED}").write_text("")
+
+
+def expire_scratch(spark: SparkSession, retention: timedelta) -> Expired:
+    """Give up the scratch folders of the runs that finished at least ``retention`` ago. Live runs keep theirs."""
+    shared = shared_folder(spark)
+    folders = [f"{shared}/{name}" for name in Location(spark, shared).names() if name.startswith("scratch-")]
+    markers = {folder: Location(spark, f"{folder}/{_FINISHED}") for folder in folders}
+    return discard(spark, [folder for folder, mark in markers.items() if mark.exists() and mark.age() >= retention])
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -34,6 +100,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet: compressed, readable by column, and of a size that Spark knows."""
+    path = output_folder(rows.sparkSession, None)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows for the actions of one block. What an executor loses is recomputed."""
@@ -48,7 +121,8 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._text = path
+        self._path = self._java("hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -58,28 +132,69 @@ class Location:
         """Whether the path, read as a glob pattern, names at least one file or folder."""
         return bool(self._files.globStatus(self._path))
 
-    def make_folder(self) -> None:
-        self._files.mkdirs(self._path)
+    def names(self) -> list[str]:
+        """What Spark's readers would see in the folder, in order; nothing if there is no such folder."""
+        entries = self._files.listStatus(self._path) if self._files.isDirectory(self._path) else ()
+        if not entries:
+            return []
+        # As one text, "{PATH,PATH}", the listing takes one call into the JVM however long it is.
+        listing = self._java("commons.lang3.ArrayUtils").toString(self._java("hadoop.fs.FileUtil").stat2Paths(entries))
+        _, *names = f",{listing[1:-1]}".split(f",{entries[0].getPath().getParent().toString().rstrip('/')}/")
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def size(self) -> int:
+        """The bytes of the file, or of all files below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def age(self) -> timedelta:
+        changed = self._files.getFileStatus(self._path).getModificationTime()
+        return datetime.now(UTC) - datetime.fromtimestamp(changed / 1000, UTC)
+
+    def rename(self, name: str) -> None:
+        """Give it another name in its folder. A name that is taken is an error."""
+        self._move(self._path, self._sibling(name), replace=False)
 
     def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def read_bytes(self) -> bytes:
         stream = self._files.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
     def write_text(self, text: str) -> None:
         self.write_bytes(text.encode())
 
-    def write_bytes(self, content: bytes) -> None:
+    def write_bytes(self, content: bytes, replace: bool = True) -> None:
         """Write the file under a hidden name first, so that a reader never sees half of it."""
-        hadoop, gateway = self._spark._jvm.org.apache.hadoop.fs, self._spark.sparkContext._gateway
-        draft = hadoop.Path(self._path.getParent(), f"_{uuid.uuid4().hex}.draft")
+        draft = self._sibling(f"_{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft)
         try:
             stream.write(content)
         finally:
             stream.close()
-        options = gateway.new_array(hadoop.Options.Rename, 1)
-        options[0] = hadoop.Options.Rename.OVERWRITE
-        hadoop.FileUtil.rename(self._files, draft, self._path, options)
+        self._move(draft, self._path, replace)
+
+    def create(self, content: bytes) -> None:
+        """Write a file that must not exist yet, and that therefore belongs to this process."""
+        self.write_bytes(content, replace=False)
+        _own_paths.add(self._text)
+
+    def _move(self, source: object, target: object, replace: bool) -> None:
+        choices = self._java("hadoop.fs.Options").Rename
+        options = self._spark.sparkContext._gateway.new_array(choices, 1)
+        options[0] = choices.OVERWRITE if replace else choices.NONE
+        try:
+            self._java("hadoop.fs.FileUtil").rename(self._files, source, target, options)
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() == "FileAlreadyExistsException":
+                raise FileExistsError(target.toString()) from None
+            raise
+
+    def _sibling(self, name: str) -> object:
+        return self._java("hadoop.fs.Path")(self._path.getParent(), name)
+
+    def _java(self, name: str) -> object:
+        return getattr(self._spark._jvm, f"org.apache.{name}")

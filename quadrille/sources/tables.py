@@ -1,8 +1,10 @@
-"""Parquet tables. The table NAME of a folder is its file or subfolder ``NAME.parquet``."""
+"""Parquet tables. The table NAME of a folder is its file or subfolder ``NAME.parquet``, or has versions."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from quadrille.sources.schemas import TABLES
+from quadrille.sources.versions import VersionedTable
 
 
 def table_path(folder: str, table: str) -> str:
@@ -10,22 +12,23 @@ def table_path(folder: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return spark.read.schema(TABLES[table]).parquet(table_path(folder, table))
+    versioned = VersionedTable(spark, folder, table, TABLES[table])
+    return versioned.read() if versioned.versions.numbers() else versioned.read_paths([f"{table}.parquet"])
 
 
 def read_verified_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Like :func:`read_table`, but a column that the files lack is an error instead of being read as null."""
     rows = read_table(spark, folder, table)
-    present = spark.read.parquet(table_path(folder, table)).columns
+    present = StructType.fromDDL(VersionedTable.open(spark, folder, table).schema).names
     if missing := [name for name in rows.columns if name not in present]:
         raise ValueError(f"{table_path(folder, table)} lacks the columns {', '.join(missing)}")
     return rows
 
 
 def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
-    """The table's files as a stream, those present now and those added later."""
+    """The table's files as a stream, those present now and those added later. Compacted rows come again."""
     # The stream source takes a plain path only if it is a folder; a pattern may also match a file.
-    pattern = f"{folder}/{{{table}.parquet}}"
+    pattern = f"{folder}/{{{table}.parquet,{table}.data/*}}"
     return spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 

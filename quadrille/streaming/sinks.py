@@ -1,19 +1,26 @@
-"""Parquet tables that a stream writes to. Replaying a batch after a stop leaves them unchanged."""
+"""Versioned tables that a stream writes to.
 
-from collections.abc import Callable, Iterator
+Each batch publishes one whole version. A reader never sees half a batch, and replaying a batch after a stop
+leaves the table unchanged.
+"""
+
+import math
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import timedelta
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quadrille.sources.storage import Location
-from quadrille.sources.tables import table_path
+from quadrille.sources.versions import Load, Manifest, Segment, VersionedTable
 
-BatchWriter = Callable[[DataFrame, int], None]
+BatchWriter = Callable[[DataFrame, Load], None]
 Merge = Callable[[DataFrame], DataFrame]
 
-DELTAS_PER_MERGE = 8
+SEGMENTS_PER_MERGE = 8
+FILE_BYTES = 256 << 20
+BATCHES_PER_EXPIRY = 16
 # Streams remember every id they have seen, which belongs on disk rather than on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,32 +32,36 @@ STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class Pace:
-    """With an ``interval`` such as "30 seconds" a stream keeps running; without, it stops once it has caught up."""
+    """With an ``interval`` such as "30 seconds" a stream keeps running; without, it stops once it has caught up.
+
+    A version of the stream's tables expires ``retention`` after it was replaced. None keeps every version.
+    """
 
     files_per_batch: int = 1_000
     interval: str | None = None
+    retention: timedelta | None = timedelta(hours=6)
 
 
 CATCH_UP = Pace()
 
 
-@dataclass(frozen=True)
-class StreamTable:
-    """A table partitioned by ``part``, and beside it the progress of the stream that fills it."""
+class StreamTable(VersionedTable):
+    """A table, and beside it the progress of the stream that fills it."""
 
-    spark: SparkSession
-    folder: str
-    name: str
-    schema: str
+    def fill(
+        self, rows: DataFrame, write_batch: BatchWriter, pace: Pace, side_tables: Sequence[VersionedTable] = ()
+    ) -> DataFrame:
+        """Run a stateless stream from where it last stopped, and return the table."""
 
-    @property
-    def path(self) -> str:
-        return table_path(self.folder, self.name)
+        def write(batch: DataFrame, batch_id: int) -> None:
+            # A stream keeps its id for as long as it keeps its progress, and so for as long as batch ids rise.
+            write_batch(batch, Load(self.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id))
+            if pace.retention is not None and (batch_id + 1) % BATCHES_PER_EXPIRY == 0:
+                for table in (self, *side_tables):
+                    table.versions.expire(pace.retention)
 
-    def fill(self, rows: DataFrame, write_batch: BatchWriter, pace: Pace) -> DataFrame:
-        """Run a stateless stream from where it last stopped, and return the table."""
         trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-        writer = rows.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
+        writer = rows.writeStream.outputMode("update").foreachBatch(write).trigger(**trigger)
         with _state_on_disk(self.spark):
             query = writer.option("checkpointLocation", f"{self.folder}/{self.name}.progress").start()
         query.awaitTermination()
@@ -63,120 +74,98 @@ class StreamTable:
         has the table statistics and adaptive execution that a stateful stream lacks.
         """
 
-        def write_stored(batch: DataFrame, batch_id: int) -> None:
+        def write_stored(batch: DataFrame, load: Load) -> None:
             path = f"{self.folder}/{self.name}.batch"
             batch.write.mode("overwrite").parquet(path)
-            write_batch(self.spark.read.schema(batch.schema).parquet(path), batch_id)
+            write_batch(self.spark.read.schema(batch.schema).parquet(path), load)
 
         return self.fill(rows, write_stored, pace)
 
-    def read(self) -> DataFrame:
-        return self._with_parts().drop("part")
 
-    def _with_parts(self) -> DataFrame:
-        Location(self.spark, self.path).make_folder()
-        return self.spark.read.schema(f"{self.schema}, part bigint").parquet(self.path)
+class AppendTable(StreamTable):
+    """A table whose rows never change, in a number of files that follows its size and not its batches.
 
+    Each batch is a segment. Eight small segments are merged into one, eight of those into one, and so on, like the
+    digits of a counter, until they are as large as a file should be. A row is thus rewritten only a few times.
+    """
 
-class AppendTable(StreamTable):
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Each batch is a partition of its own, which a replay overwrites."""
-        rows.write.mode("overwrite").parquet(f"{self.path}/part={batch_id}")
+    def append(self, rows: DataFrame, load: Load, order: Sequence[str] = ()) -> None:
+        """Add the rows, unless the load has been added before. Merged files are sorted by ``order``."""
+        if not self.has_loaded(load):
+            self.commit(self.write_segments(self._reduce(rows)), load=load)
+        for level in count():
+            peers = {path: segment.size for path, segment in self._unsettled().items() if segment.level == level}
+            if len(peers) < SEGMENTS_PER_MERGE:
+                return
+            self._rewrite(peers, level + 1, order)
+
+    def compact(self, order: Sequence[str] = ()) -> None:
+        """Merge all small segments and loose files now. Appending may go on meanwhile, and a stop loses nothing."""
+        manifest = self.versions.manifest()
+        unsettled = self._unsettled(manifest)
+        sizes = {path: self.size_of(path) for path in self.loose_files(manifest)}
+        sizes |= {path: segment.size for path, segment in unsettled.items()}
+        if len(sizes) > 1:
+            self._rewrite(sizes, 1 + max((segment.level for segment in unsettled.values()), default=0), order)
+
+    def _rewrite(self, sizes: dict[str, int], level: int, order: Sequence[str]) -> None:
+        rows, files = self._reduce(self.read_paths(sizes)), max(1, math.ceil(sum(sizes.values()) / FILE_BYTES))
+        rows = rows.repartitionByRange(files, *order).sortWithinPartitions(*order) if order else rows.repartition(files)
+        self.commit(self.write_segments(rows, level=level), list(sizes))
+
+    def _reduce(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _unsettled(self, manifest: Manifest | None = None) -> dict[str, Segment]:
+        """The segments that are still worth merging."""
+        return {path: segment for path, segment in self.segments(manifest).items() if segment.size < FILE_BYTES // 2}
 
 
 @dataclass(frozen=True)
-class DeltaTable(StreamTable):
+class DeltaTable(AppendTable):
     """A table with one row per key, for changes that are scattered over all keys.
 
     A batch appends its own rows as a delta, and readers apply ``merge``, which reduces rows to one per key and
-    ignores a row that comes again. Eight deltas are compacted into one, eight of those into one, and so on,
-    like the digits of a counter. Only that counter says which deltas are current, so a reader never sees
-    half a batch.
+    ignores a row that comes again. Segments of any size are merged, because that is what drops replaced rows.
     """
 
     merge: Merge
 
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        count = self._count()
-        before, after = self._paths(count), self._paths(count + 1)
-        [new] = after - before
-        self.merge(self._read_paths(before - after).unionByName(changes)).write.mode("overwrite").parquet(new)
-        self._counter().write_text(str(count + 1))
+    def read(self, version: int | None = None) -> DataFrame:
+        return self.merge(self.deltas(version))
 
-    def read(self) -> DataFrame:
-        return self.merge(self.deltas())
-
-    def deltas(self) -> DataFrame:
+    def deltas(self, version: int | None = None) -> DataFrame:
         """The stored rows before they are merged."""
-        return self._read_paths(self._paths(self._count()))
-
-    def has_rows(self) -> bool:
-        return self._counter().exists()
+        return super().read(version)
 
-    def _counter(self) -> Location:
-        return Location(self.spark, f"{self.folder}/{self.name}.count")
+    def _reduce(self, rows: DataFrame) -> DataFrame:
+        return self.merge(rows)
 
-    def _count(self) -> int:
-        return int(self._counter().read_text()) if self.has_rows() else 0
-
-    def _paths(self, count: int) -> set[str]:
-        """The deltas after ``count`` batches. Each level has a spare set of slots, so slow readers can finish."""
-        paths, level = set(), 0
-        while count:
-            count, digit = divmod(count, DELTAS_PER_MERGE)
-            paths |= {f"{self.folder}/{self.name}.deltas/{level}-{count % 2}-{slot}" for slot in range(digit)}
-            level += 1
-        return paths
-
-    def _read_paths(self, paths: set[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def _unsettled(self, manifest: Manifest | None = None) -> dict[str, Segment]:
+        return self.segments(manifest)
 
 
 @dataclass(frozen=True)
 class UpsertTable(StreamTable):
     """A table with one row per key, of which a batch rewrites only the partitions that it touches.
 
-    ``merge`` reduces stored and new rows to one per key, and merging a row a second time must change
-    nothing. ``partition`` is an integer that follows from the key and has a bounded number of values.
+    ``merge`` reduces stored and new rows to one per key. ``partition`` is an integer that follows from the key and
+    has a bounded number of values. Versions share the files of the partitions in which they agree.
     """
 
     merge: Merge
     partition: Column
 
-    def touched_by(self, changes: DataFrame) -> list[int]:
-        return [part for [part] in changes.select(self.partition).distinct().collect()]
-
-    def read_partitions(self, parts: list[int]) -> DataFrame:
-        return self._with_parts().where(F.col("part").isin(parts)).drop("part")
-
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Replacing partitions is not atomic, so their new content is staged first.
-
-        If a stop comes in the middle of the replacing, the next batch finishes it before it reads.
-        """
-        staged = f"{self.folder}/{self.name}.staged"
-        state = Location(self.spark, f"{self.folder}/{self.name}.state")
-
-        def publish_staged() -> None:
-            self._replace_partitions(self.spark.read.parquet(staged))
-            state.write_text(f"published batch {batch_id}")
-
-        if state.exists() and state.read_text().startswith("staged"):
-            publish_staged()
-        if not Location(self.spark, f"{self.path}/part=*").matches_anything():
-            self._replace_partitions(self._merged(changes))
+    def upsert(self, changes: DataFrame, load: Load, parts: Sequence[int] | None = None) -> None:
+        """Merge the changes in, unless the load has been before. ``parts`` saves looking for their partitions."""
+        if self.has_loaded(load):
             return
-        stored = self.read_partitions(self.touched_by(changes))
-        self._merged(stored.unionByName(changes)).write.mode("overwrite").parquet(staged)
-        state.write_text(f"staged batch {batch_id}")
-        publish_staged()
-
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        return self.merge(rows).withColumn("part", self.partition)
-
-    def _replace_partitions(self, rows: DataFrame) -> None:
-        writer = rows.hint("rebalance", "part").write.partitionBy("part")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        stored = self.segments()
+        if stored and parts is None:
+            parts = [part for [part] in changes.select(self.partition).distinct().collect()]
+        replaced = [path for path, segment in stored.items() if segment.part in parts]
+        merged = self.merge(self.read_paths(replaced).unionByName(changes))
+        self.commit(self.write_segments(merged, self.partition), replaced, load)
 
 
 @contextmanager

@@ -24,3 +24,5 @@ SELECT to_timestamp(floor(epoch(received_at) / 3600) * 3600) AS hour_start,
        count(*) FILTER (status = 'ok') AS valid_count, request_count - valid_count AS rejected_count,
        count(*) FILTER (status = 'ok' AND len(defaulted_fields) > 0) AS defaulted_count
 FROM {CONFORMED} GROUP BY 1, 2"""
+
+STORED_LOG_SQL = "SELECT DISTINCT * FROM metric_log"

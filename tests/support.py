@@ -109,6 +109,18 @@ def settings(spark, values):
             spark.conf.set(name, value)
 
 
+def stop(*arguments, **options):
+    """Stands in for a step at which the process dies."""
+    raise InterruptedError
+
+
+def forget_commit(output, batch_id):
+    """Leave the output as if the stream had died after writing the batch and before noting that."""
+    [commits] = output.glob("**/*.progress/commits")
+    for path in commits.glob(f"*{batch_id}*"):
+        path.unlink()
+
+
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
