@@ -10,7 +10,7 @@ Params = TypeVar("Params")
 
 @dataclass(frozen=True)
 class BoostingParams:
-    """Gradient-boosted trees. Every level of every tree is one Spark job, with a task per ``rows_per_task`` rows."""
+    """Gradient-boosted trees. Every level of every tree is one Spark job, with a task per ``task_bytes`` of input."""
 
     loss: str
     trees: int
@@ -21,7 +21,7 @@ class BoostingParams:
     positive_weight: float = 1.0
     min_leaf_rows: int = 20
     bins: int = 64
-    rows_per_task: int = 20_000
+    task_bytes: int = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -29,7 +29,8 @@ class DescentParams:
     """Mini-batch Adam that stops after ``patience`` epochs without a strictly lower loss.
 
     Rows are dealt into shards of up to ``batches_per_shard`` batches on average, whose weights are averaged after
-    each epoch. More rows make more shards and tasks, never more steps between two averages.
+    each epoch. More rows make more shards and tasks, never more steps between two averages. The next epoch starts
+    beyond the average, by at most ``outer_momentum`` times its last move.
     """
 
     batch_size: int
@@ -38,6 +39,7 @@ class DescentParams:
     patience: int
     dropout: float
     learning_rate: float = 0.001
+    outer_momentum: float = 0.9
 
 
 @dataclass(frozen=True)
@@ -84,12 +86,16 @@ class WindowParams:
 class Config:
     """Everything that a training run can be told.
 
-    ``track`` has runs append to the metric log. ``source`` names the file that the settings were read from.
+    ``track`` has runs append to the metric log. ``resume`` skips the datasets and models that the output folder
+    already holds for the same input and parameters. ``epochs_per_attempt`` stops a network's fit after so many
+    epochs, for the next attempt to continue. ``source`` names the file that the settings were read from.
     """
 
     seed: int = 42
     test_share: float = 0.2
     track: bool = True
+    resume: bool = False
+    epochs_per_attempt: int | None = None
     credit: BoostingParams = BoostingParams(
         loss="logistic", trees=200, learning_rate=0.1, row_share=0.8, positive_weight=11.5
     )

@@ -3,6 +3,11 @@
 An epoch is one Spark job. Every shard starts from the same weights and runs mini-batch Adam
 (Kingma and Ba, 2015) once over its freshly shuffled rows. The weights and Adam's moments are then
 averaged by row count. Only weights travel; the rows stay where they are cached.
+
+An average of n shards moves only as far as one shard does, so more data alone would not speed learning up. The
+next epoch therefore starts beyond the average, by a share of its last move: Nesterov momentum over whole epochs
+(Chen and Huo, 2016). The share grows from zero on Nesterov's schedule, since the large first moves would overshoot.
+It never exceeds 1 - 1/n, so with one shard this is plain Adam.
 """
 
 import logging
@@ -17,6 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from quadrille.config import DescentParams
+from quadrille.models.progress import FitState, FitStoppedError, Progress
 from quadrille.models.shards import Shards
 from quadrille.session import broadcast_model
 
@@ -35,10 +41,11 @@ _BETA_1, _BETA_2, _EPSILON = 0.9, 0.999, 1e-8
 
 @dataclass(frozen=True)
 class LossHistory:
-    """The mean training loss of every epoch, and the number of rows that each epoch used."""
+    """The mean training loss of every epoch, the number of rows that each used, and the attempt that ran it."""
 
     losses: list[float]
     rows_seen: int
+    attempts: list[int]
 
     @property
     def best_epoch(self) -> int:
@@ -48,6 +55,7 @@ class LossHistory:
         epoch_no = np.arange(len(self.losses))
         columns = {
             "epoch_no": epoch_no,
+            "attempt_no": self.attempts,
             "rows_seen": np.full_like(epoch_no, self.rows_seen),
             "train_loss": self.losses,
             "is_best": epoch_no == self.best_epoch,
@@ -67,30 +75,56 @@ def descend(
     params: DescentParams,
     seed: int,
     on_epoch: EpochListener | None = None,
+    progress: Progress | None = None,
 ) -> tuple[Tensors, LossHistory]:
-    """Train until the epochs or the patience run out, and return the best epoch's weights."""
+    """Train until the epochs or the patience run out, and return the best epoch's weights.
+
+    With ``progress``, every epoch is saved as it ends, and a fit that was stopped goes on after its last saved
+    epoch to the same result, bit for bit. The listener is then first told the losses of the saved epochs.
+    """
     shapes = {name: tensor.shape for name, tensor in initial.items()}
     epoch = _LocalEpoch(shapes, backpropagate, params.batch_size, params.learning_rate, params.dropout, seed)
-    weights = _flatten(initial, shapes)
-    state = np.stack([weights, np.zeros_like(weights), np.zeros_like(weights)])
-    best_weights, steps, history = weights, 0.0, LossHistory([], 0)
-    for epoch_no in range(params.epochs):
-        start = broadcast_model(state.astype(np.float32))
-        sums = shards.total(partial(epoch.run, start, steps, epoch_no))
+    state = (progress and progress.load()) or FitState.initial(_flatten(initial, shapes))
+    attempt_no, first_epoch = int(state.attempts.max(initial=0)) + 1, len(state.losses)
+    for loss in state.losses.tolist() if on_epoch else ():
+        on_epoch(loss)
+
+    for epoch_no in range(first_epoch, params.epochs):
+        if state.epochs_since_best >= max(params.patience, 1):
+            break
+        if progress and epoch_no - first_epoch == progress.epochs_per_attempt:
+            raise FitStoppedError(f"stopped after {epoch_no} epochs, which are saved in {progress.folder}")
+        start = broadcast_model(np.stack([state.start, state.momentum, state.energy]))
+        sums = shards.total(partial(epoch.run, start, float(state.steps.sum()), epoch_no))
         start.destroy()
-        means = sums[1:] / sums[0]
-        loss, steps, state = float(means[0]), float(means[1]), means[2:].reshape(state.shape)
-        if not math.isfinite(loss):
-            raise ArithmeticError(f"the training loss of epoch {epoch_no} is {loss}")
-        log.info("epoch %d: train_loss %.6f", epoch_no, loss)
+        outer_momentum = min(params.outer_momentum, 1 - 1 / shards.count, epoch_no / (epoch_no + 3))
+        state = _advance(state, sums, outer_momentum, attempt_no)
+        log.info("epoch %d: train_loss %.6f", epoch_no, state.losses[-1])
+        if progress:
+            progress.save(state)
         if on_epoch:
-            on_epoch(loss)
-        history = LossHistory([*history.losses, loss], int(sums[0]))
-        if history.best_epoch == epoch_no:
-            best_weights = state[0]
-        elif epoch_no - history.best_epoch >= params.patience:
-            break
-    return _unflatten(best_weights, shapes), history
+            on_epoch(float(state.losses[-1]))
+    history = LossHistory(state.losses.tolist(), int(state.rows.max(initial=0)), state.attempts.tolist())
+    return _unflatten(state.best.astype(np.float64), shapes), history
+
+
+def _advance(state: FitState, sums: np.ndarray, outer_momentum: float, attempt_no: int) -> FitState:
+    """The state after an epoch, from what its shards have added up."""
+    loss, steps = sums[1:3] / sums[0]
+    if not math.isfinite(loss):
+        raise ArithmeticError(f"the training loss of epoch {len(state.losses)} is {loss}")
+    average, momentum, energy = (sums[3:] / sums[0]).astype(np.float32).reshape(3, -1)
+    return FitState(
+        start=average + np.float32(outer_momentum) * (average - state.average),
+        momentum=momentum,
+        energy=energy,
+        average=average,
+        best=average if loss < state.losses.min(initial=math.inf) else state.best,
+        losses=np.append(state.losses, loss),
+        steps=np.append(state.steps, steps),
+        rows=np.append(state.rows, round(sums[0])),
+        attempts=np.append(state.attempts, attempt_no),
+    )
 
 
 @dataclass(frozen=True)
@@ -102,7 +136,7 @@ class _LocalEpoch:
     dropout: float
     seed: int
 
-    def run(self, start: Broadcast, steps: float, epoch_no: int, shard_no: int, rows: np.ndarray) -> np.ndarray:
+    def run(self, start: Broadcast, steps_before: float, epoch_no: int, shard_no: int, rows: np.ndarray) -> np.ndarray:
         """The shard's row count, then its loss, step count, weights and moments times that count."""
         rng = np.random.default_rng((self.seed, epoch_no + 1, shard_no))
         state = start.value.copy()
@@ -112,7 +146,7 @@ class _LocalEpoch:
         def dropout(shape: tuple[int, ...]) -> np.ndarray:
             return (rng.random(shape, dtype=np.float32) >= self.dropout) * np.float32(1 / (1 - self.dropout))
 
-        shuffled, mean_loss = rng.permutation(rows.astype(np.float32)), 0.0
+        shuffled, mean_loss, steps = rng.permutation(rows.astype(np.float32)), 0.0, steps_before
         for first in range(0, len(rows), self.batch_size):
             batch = shuffled[first : first + self.batch_size]
             loss, gradients = self.backpropagate(tensors, batch, dropout)
@@ -123,7 +157,7 @@ class _LocalEpoch:
             energy += (1 - _BETA_2) * (gradient * gradient - energy)
             step_size = self.learning_rate / (1 - _BETA_1**steps)
             weights -= step_size * momentum / (np.sqrt(energy / (1 - _BETA_2**steps)) + _EPSILON)
-        return len(rows) * np.concatenate([[1, mean_loss, steps], state.ravel()])
+        return len(rows) * np.concatenate([[1, mean_loss, steps - steps_before], state.ravel()], dtype=np.float32)
 
 
 def _flatten(tensors: Tensors, shapes: dict[str, tuple[int, ...]]) -> np.ndarray:

@@ -4,6 +4,8 @@ Recurrent layer N has the tensors ``wxN``, ``whN`` and ``bN``, whose rows are th
 candidate and output blocks. The top layer's last state feeds two dense layers.
 """
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,9 +16,16 @@ from pyspark.sql import functions as F
 from quadrille.config import LstmParams, WindowParams
 from quadrille.models.dense import DensePass, initial_layers, layer_numbers
 from quadrille.models.descent import Dropout, EpochListener, LossHistory, Tensors, descend, uniform_weights
+from quadrille.models.progress import Progress
 from quadrille.models.shards import Shards, shard_count
 from quadrille.models.vectors import map_vectors
 
+# Swaps the candidate and output blocks, there and back.
+_SIGMOIDS_FIRST = [0, 1, 3, 2]
+_CACHE_LINE = 64
+# Up to so many multiplications, OpenBLAS does not repack the operands, which makes a product almost twice as fast.
+_SMALL_PRODUCT = 1_000_000
+
 
 @dataclass(frozen=True)
 class Lstm:
@@ -36,12 +45,13 @@ def fit_lstm(
     params: LstmParams,
     seed: int,
     on_epoch: EpochListener | None = None,
+    progress: Progress | None = None,
 ) -> tuple[Lstm, LossHistory]:
     """Fit on rows of scaled ``input_values`` and ``target_values``."""
     initial = initial_tensors(np.random.default_rng(seed), params, shape.horizon)
     count = shard_count(window_count, params)
     with Shards(windows, keys, F.concat("input_values", "target_values"), count) as shards:
-        tensors, history = descend(shards, initial, Unrolled().backpropagate, params, seed, on_epoch)
+        tensors, history = descend(shards, initial, Unrolled().backpropagate, params, seed, on_epoch, progress)
     return Lstm(tensors), history
 
 
@@ -58,7 +68,7 @@ class Unrolled:
     """Runs the network on one batch after another, reusing the memory that holds the steps."""
 
     def __init__(self) -> None:
-        self._layers: dict[tuple, _RecurrentLayer] = {}
+        self._layers: dict[int, _RecurrentLayer] = {}
 
     def forecast(self, tensors: Tensors, contexts: np.ndarray) -> np.ndarray:
         states = contexts.T[:, None, :]
@@ -74,18 +84,18 @@ class Unrolled:
         for number in range(1, first_dense):
             layers.append(self._layer(tensors, number, states, for_training=True))
             states = layers[-1].forward(tensors, states, dropout(states.shape) if number > 1 else 1)
-        upstream = np.zeros_like(states)
-        loss, gradients, upstream[-1] = DensePass(tensors, states[-1]).squared_error(targets)
+        loss, gradients, for_last_state = DensePass(tensors, states[-1]).squared_error(targets)
+        upstream = for_last_state[None]
         for layer in reversed(layers):
             layer_gradients, upstream = layer.backward(upstream)
             gradients |= layer_gradients
         return loss, gradients
 
     def _layer(self, tensors: Tensors, number: int, inputs: np.ndarray, for_training: bool) -> "_RecurrentLayer":
-        key = (number, inputs.shape, for_training)
-        if key not in self._layers:
-            self._layers[key] = _RecurrentLayer(number, tensors[f"wh{number}"].shape[1], inputs, for_training)
-        return self._layers[key]
+        layout = (inputs.shape, inputs.dtype, for_training)
+        if number not in self._layers or self._layers[number].layout != layout:
+            self._layers[number] = _RecurrentLayer(number, tensors[f"wh{number}"].shape[1], *layout)
+        return self._layers[number]
 
 
 class _RecurrentLayer:
@@ -95,33 +105,36 @@ class _RecurrentLayer:
     in a few small buffers that stay in the processor's cache.
     """
 
-    def __init__(self, number: int, size: int, inputs: np.ndarray, for_training: bool):
-        steps, width, rows = inputs.shape
+    def __init__(self, number: int, size: int, shape: tuple[int, int, int], dtype: np.dtype, for_training: bool):
+        steps, width, rows = shape
+        self.layout = (shape, dtype, for_training)
         self._size = size
+        self._zeros = partial(_aligned_zeros, dtype)
         self._names = [f"wh{number}", f"wx{number}", f"b{number}"]
         # What a step multiplies with the weights: the previous state, the input, and 1 for the bias.
-        self._operands = np.zeros((steps + 1, size + width + 1, rows), inputs.dtype)
+        self._operands = self._zeros(steps + 1, size + width + 1, rows)
         self._operands[:, -1] = 1
         # The four gates, the added and the kept part of the cell, and its tanh. Only training looks back.
-        self._traces = np.empty((steps if for_training else 1, 7, size, rows), inputs.dtype)
-        self._for_operands = np.zeros((len(self._traces) + 1, size + width, rows), inputs.dtype)
+        self._traces = [(trace, *trace) for trace in self._zeros(steps if for_training else 1, 7, size, rows)]
+        # The first layer's inputs are data, which need no gradient.
+        self._for_inputs = self._zeros(len(self._traces), width if number > 1 else 0, rows)
 
     def forward(self, tensors: Tensors, inputs: np.ndarray, mask: np.ndarray | int = 1) -> np.ndarray:
-        size, operands = self._size, self._operands
-        self._weights = np.hstack([tensors[name].reshape(4 * size, -1) for name in self._names])
+        size, operands, rows = self._size, self._operands, inputs.shape[-1]
+        self._weights = np.dstack([tensors[name].reshape(4, size, -1) for name in self._names])[_SIGMOIDS_FIRST]
         self._mask = mask
         np.multiply(inputs, mask, out=operands[:-1, size:-1])
         # sigmoid(x) = (1 + tanh(x / 2)) / 2, so one tanh serves all four blocks.
-        slopes = np.array([0.5, 0.5, 1, 0.5], inputs.dtype)[:, None, None]
-        halved, offsets = self._weights.reshape(4, size, -1) * slopes, 1 - slopes
-        sums, cell = np.empty_like(self._traces[0, :4]), np.zeros_like(operands[0, :size])
+        half, halved = np.array(0.5, inputs.dtype), self._weights.copy()
+        halved[:3] *= half
+        sums, cell = self._zeros(4, size, rows), self._zeros(size, rows)
+        weigh = _product_into(sums, halved)
         for step in range(len(inputs)):
-            trace = self._traces[step % len(self._traces)]
-            admit, keep, candidate, emit, added, kept, squashed = trace
-            np.matmul(halved, operands[step], out=sums)
-            np.tanh(sums, out=sums)
-            sums *= slopes
-            np.add(sums, offsets, out=trace[:4])
+            trace, admit, keep, emit, candidate, added, kept, squashed = self._traces[step % len(self._traces)]
+            weigh(operands[step])
+            sigmoids = np.tanh(sums, out=trace[:4])[:3]
+            sigmoids *= half
+            sigmoids += half
             np.multiply(keep, cell, out=kept)
             np.multiply(admit, candidate, out=added)
             np.add(kept, added, out=cell)
@@ -130,27 +143,53 @@ class _RecurrentLayer:
         return operands[1:, :size]
 
     def backward(self, upstream: np.ndarray) -> tuple[Tensors, np.ndarray]:
-        """From the gradient for the outputs, those for the layer's tensors and for its inputs."""
-        size, operands, for_operands = self._size, self._operands, self._for_operands
-        transposed = np.ascontiguousarray(self._weights[:, :-1].T)
-        for_weights, of_step = np.zeros((2, *self._weights.shape), upstream.dtype)
-        for_gates = np.empty_like(self._traces[0, :4])
-        for_cell, for_state, factor = np.zeros_like(for_gates[:3])
-        for_sums = for_gates.reshape(4 * size, -1)
-        for step in reversed(range(len(upstream))):
-            trace, state = self._traces[step], operands[step + 1, :size]
-            admit, keep, _, emit, added, _, squashed = trace
-            np.subtract(1, trace[:4], out=for_gates)
-            np.add(upstream[step], for_operands[step + 1, :size], out=for_state)
+        """From the gradient for the last outputs, those for the layer's tensors and for its inputs."""
+        size, operands, for_inputs = self._size, self._operands, self._for_inputs
+        steps, (_, count, rows), one = len(self._traces), operands.shape, np.array(1, upstream.dtype)
+        for_gates, (for_cell, for_state, factor) = self._zeros(4, size, rows), self._zeros(3, size, rows)
+        for_admit, for_keep, for_emit, for_candidate = for_gates
+        for_sums, transposed = for_gates.reshape(4 * size, rows), self._weights.reshape(4 * size, count).T.copy()
+        turned = self._zeros(rows, count + -count % (_CACHE_LINE // upstream.itemsize))
+        for_weights, of_step = self._zeros(2, 4, size, turned.shape[1])
+        for_input = self._zeros(*for_inputs.shape[1:])
+        to_weights, to_state = _product_into(of_step, for_gates), _product_into(for_state, transposed[:size])
+        to_input = _product_into(for_input, transposed[size : size + len(for_input)])
+        for step in reversed(range(steps)):
+            trace, admit, keep, emit, _, added, _, squashed = self._traces[step]
+            state = operands[step + 1, :size]
+            if steps - step <= len(upstream):
+                for_state += upstream[step - steps]
             np.subtract(emit, np.multiply(state, squashed, out=factor), out=factor)
             for_cell += np.multiply(factor, for_state, out=factor)
+            np.subtract(one, trace[:4], out=for_gates)
             for_gates[:2] *= trace[4:6]
-            for_gates[2] *= np.add(admit, added, out=factor)
-            for_gates[:3] *= for_cell
-            for_gates[3] *= np.multiply(state, for_state, out=factor)
+            for_admit *= for_cell
+            for_keep *= for_cell
+            for_emit *= np.multiply(state, for_state, out=factor)
+            for_candidate *= np.add(admit, added, out=factor)
+            for_candidate *= for_cell
             for_cell *= keep
-            for_weights += np.matmul(for_sums, operands[step].T, out=of_step)
-            np.matmul(transposed, for_sums, out=for_operands[step])
-        for_inputs = for_operands[:-1, size:]
+            turned[:, :count] = operands[step].T
+            to_weights(turned)
+            for_weights += of_step
+            to_state(for_sums)
+            to_input(for_sums)
+            for_inputs[step] = for_input
         for_inputs *= self._mask
-        return dict(zip(self._names, np.split(for_weights, [size, -1], axis=1), strict=True)), for_inputs
+        stacked = for_weights[_SIGMOIDS_FIRST, :, :count].reshape(4 * size, count)
+        return dict(zip(self._names, np.split(stacked, [size, -1], axis=1), strict=True)), for_inputs
+
+
+def _aligned_zeros(dtype: np.dtype, *shape: int) -> np.ndarray:
+    """Zeros that start on a cache line, so that no vector instruction has to touch two."""
+    spare = np.zeros(math.prod(shape) + _CACHE_LINE, dtype)
+    return spare[-spare.ctypes.data % _CACHE_LINE // spare.itemsize :][: math.prod(shape)].reshape(shape)
+
+
+def _product_into(result: np.ndarray, left: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """The function that sets ``result`` to ``left`` times its argument, in strips that count as small products."""
+    height, strips = math.prod(left.shape[:-1]), 1
+    while left.size * result.shape[-1] > strips * _SMALL_PRODUCT and height % (2 * strips) == 0:
+        strips *= 2
+    left, result = (matrix.reshape(strips, height // strips, matrix.shape[-1]) for matrix in (left, result))
+    return partial(np.matmul, left, out=result)

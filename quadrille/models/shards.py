@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrille.config import DescentParams
+from quadrille.session import leave_reserved_slots
 
 FAN_IN = 32
 _SCHEMA = "slot long, payload binary"
@@ -68,7 +69,7 @@ class Shards:
             results = group.to_pylist()
             return pa.Table.from_batches([_record(results[0]["parent"], _add(results))])
 
-        results, pending = self._packed.mapInArrow(run, _SCHEMA), self.count
+        results, pending = leave_reserved_slots(self._packed).mapInArrow(run, _SCHEMA), self.count
         while pending > FAN_IN:
             grouped = results.withColumn("parent", F.expr(f"slot div {FAN_IN}")).groupBy("parent")
             results, pending = grouped.applyInArrow(add_group, _SCHEMA), math.ceil(pending / FAN_IN)
@@ -86,4 +87,5 @@ def _unpack(payload: bytes) -> np.ndarray:
 
 
 def _add(results: Iterable[dict]) -> np.ndarray:
-    return sum(_unpack(result["payload"]) for result in sorted(results, key=lambda result: result["slot"]))
+    in_order = sorted(results, key=lambda result: result["slot"])
+    return sum((_unpack(result["payload"]) for result in in_order), np.float64(0))

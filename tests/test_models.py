@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 
 from quadrille.config import DEFAULTS, DescentParams, ForestParams, LstmParams
 from quadrille.models import autoencoder, lstm, shards
-from quadrille.models.boosting import fit_boosted_trees
+from quadrille.models.boosting import fit_boosted_trees, task_count
 from quadrille.models.dense import initial_layers
 from quadrille.models.descent import descend
 from quadrille.models.isolation import fit_isolation_forest
 from quadrille.models.shards import Shards, shard_count
 from quadrille.models.trees import LEAF, LeafMasks, Trees
 from quadrille.models.vectors import in_blocks, map_vectors
+from quadrille.session import leave_reserved_slots, reserved_slots
 from tests import brute_force
 from tests.support import INF, NAN, frame, settings
 
@@ -89,7 +90,7 @@ def test_descent_stops_on_equal_losses_and_keeps_the_best_epoch(spark):
     class ScriptedShards:
         """Ten rows whose epochs end with the given losses, and with the epoch's number as only weight."""
 
-        epochs = enumerate([3, 2, 2, 2.5, 1])
+        count, epochs = 4, enumerate([3, 2, 2, 2.5, 1])
 
         def total(self, step):
             epoch_no, loss = next(self.epochs)
@@ -128,6 +129,36 @@ def test_shard_sums_go_through_a_tree_and_survive_the_loss_of_the_cache(spark, m
     assert list(before[:2]) == [1_000, 499_500]
 
 
+def test_an_epoch_leaves_reserved_slots_free_and_sums_to_the_same_bits(spark):
+    def summary(shard_no, matrix):
+        return np.sin(matrix).sum(axis=0, dtype=np.float32)
+
+    slots, rows = spark.sparkContext.defaultParallelism, spark.range(0, 1_000, 1, 1_000)
+    with Shards(spark.range(1_000), ["id"], F.expr("array(double(id))"), 12) as sharded:
+        with reserved_slots(1), reserved_slots(10**6):
+            assert leave_reserved_slots(rows).rdd.getNumPartitions() == (slots - slots // 4 if slots >= 4 else 8)
+            beside_others = sharded.total(summary)
+        assert leave_reserved_slots(rows).rdd.getNumPartitions() == max(slots, 8)
+        assert sharded.total(summary) == beside_others
+
+
+def test_outer_momentum_lowers_the_loss_of_many_shards_and_leaves_one_shard_alone(spark):
+    rng = np.random.default_rng(0)
+    rows = vectors(spark, rng.normal(size=(4_000, 3)) @ rng.normal(size=(3, 8)) / 2)
+
+    def last_loss(batches_per_shard, outer_momentum, epochs):
+        changes = {"batches_per_shard": batches_per_shard, "outer_momentum": outer_momentum, "epochs": epochs}
+        params = replace(DEFAULTS.autoencoder, batch_size=50, **changes)
+        return autoencoder.fit_autoencoder(rows, 4_000, key="id", width=8, params=params, seed=1)[1].losses[-1]
+
+    assert last_loss(10, DEFAULTS.autoencoder.outer_momentum, 12) < 0.97 * last_loss(10, 0, 12)
+    assert last_loss(80, DEFAULTS.autoencoder.outer_momentum, 2) == last_loss(80, 0, 2)
+
+
+def test_boosting_tasks_are_sized_in_bytes():
+    assert [task_count(rows, 15, DEFAULTS.price) for rows in (1, 240_000, 10**9)] == [1, 1, 4_054]
+
+
 def test_null_vectors_give_null_even_in_a_batch_of_their_own(spark):
     rows = frame(spark, [(None,), (None,), (None,), ([1.0, 2.0],), ([3.0, 4.0],)], "x array<double>").coalesce(1)
     sums = map_vectors(lambda matrix: matrix.sum(axis=1), "x").alias("sum")
@@ -141,7 +172,7 @@ def test_each_tree_is_fitted_to_the_residuals_of_all_trees_before_it(spark, loss
     rng = np.random.default_rng(0)
     inputs = rng.integers(0, 8, (600, 3)).astype(float)
     labels = (rng.random(600) < inputs.sum(axis=1) / 21).astype(float)
-    params = replace(DEFAULTS.credit, loss=loss, trees=6, max_depth=2, row_share=1, column_share=1, rows_per_task=250)
+    params = replace(DEFAULTS.credit, loss=loss, trees=6, max_depth=2, row_share=1, column_share=1, task_bytes=10_000)
     trees = fit_boosted_trees(vectors(spark, inputs, labels), 600, key="id", label="label", params=params, seed=1)
 
     weights, margins = np.where(labels == 1, params.positive_weight, 1), LeafMasks(trees).staged_leaf_sums(inputs)
