@@ -1,13 +1,9 @@
 """Saved models. They are Parquet tables of tree nodes and matrix rows; nothing is pickled.
 
-A training run saves to ``checkpoints/PROBLEM`` in its output folder, which has two slots. The run
-fills the spare slot and then writes ``metadata.json``, which names the slot in use. A run that stops
-half-way therefore leaves the previous model whole.
-
+A training run publishes its model as a numbered release of ``checkpoints/PROBLEM`` in its output folder.
 A folder that holds ``checkpoint_trees`` or ``checkpoint_tensors`` directly is read as imported models.
 """
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -20,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quadrille.models.descent import Tensors
 from quadrille.models.trees import Trees
+from quadrille.sources.releases import Releases
 from quadrille.sources.schemas import TABLES
 from quadrille.sources.storage import Location
 from quadrille.sources.tables import read_table, table_path, write_table
@@ -27,7 +24,6 @@ from quadrille.sources.tables import read_table, table_path, write_table
 TREES_TABLE, TENSORS_TABLE = "checkpoint_trees", "checkpoint_tensors"
 # A model is sent to every task, so its size is checked when it is loaded.
 MAX_MODEL_ROWS = {TREES_TABLE: 500_000, TENSORS_TABLE: 50_000}
-_SLOTS = ("slot-a", "slot-b")
 
 
 class MissingCheckpointError(FileNotFoundError):
@@ -41,23 +37,13 @@ class Checkpoint:
     spark: SparkSession
     problem: str
     folder: str
+    version: int | None = None
 
     @classmethod
-    def current(cls, spark: SparkSession, model_dir: str, problem: str) -> Self:
-        """The model that was last trained into ``model_dir``, or else the one imported there."""
-        slot = read_metadata(spark, model_dir, problem).get("slot")
-        return cls(spark, problem, f"{_home(model_dir, problem)}/{slot}" if slot else model_dir)
-
-    @classmethod
-    def spare(cls, spark: SparkSession, model_dir: str, problem: str) -> Self:
-        """The slot that a new model can be written to without touching the current one."""
-        in_use = read_metadata(spark, model_dir, problem).get("slot")
-        return cls(spark, problem, f"{_home(model_dir, problem)}/{next(slot for slot in _SLOTS if slot != in_use)}")
-
-    def publish(self, metadata: Mapping[str, object]) -> None:
-        """Make this slot the current model."""
-        home, slot = self.folder.rsplit("/", 1)
-        Location(self.spark, f"{home}/metadata.json").write_text(json.dumps({**metadata, "slot": slot}, indent=2))
+    def current(cls, spark: SparkSession, model_dir: str, problem: str, version: int | None = None) -> Self:
+        """The newest model published in ``model_dir``, or a given version; else the one imported there."""
+        release = Releases(spark, model_dir, problem).get(version)
+        return cls(spark, problem, release.folder, release.version) if release else cls(spark, problem, model_dir)
 
     def has(self, table: str) -> bool:
         return Location(self.spark, table_path(self.folder, table)).exists()
@@ -97,13 +83,3 @@ class Checkpoint:
     def _write(self, table: str, rows: pa.Table) -> None:
         labelled = rows.add_column(0, "problem", pa.repeat(self.problem, rows.num_rows))
         write_table(self.spark.createDataFrame(labelled, TABLES[table]).coalesce(1), self.folder, table)
-
-
-def read_metadata(spark: SparkSession, model_dir: str, problem: str) -> dict[str, object]:
-    """What the last finished run has recorded about its model; empty if there is none."""
-    metadata = Location(spark, f"{_home(model_dir, problem)}/metadata.json")
-    return json.loads(metadata.read_text()) if metadata.exists() else {}
-
-
-def _home(model_dir: str, problem: str) -> str:
-    return f"{model_dir}/checkpoints/{problem}"

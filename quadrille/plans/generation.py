@@ -7,12 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadrille.config import DEFAULTS
 from quadrille.operators.series import DATE, PRODUCT
-from quadrille.sources.csv_files import write_dataset
 from quadrille.sources.schemas import DEMAND, HOMES, LOANS, TRANSACTIONS, Dataset
 from quadrille.sources.storage import output_folder
-from quadrille.sources.synthetic import synthetic_demand_for
 from quadrille.sources.tables import read_table
-from quadrille.training.suite import generate, raw_data_path
+from quadrille.training.suite import generate_like
 
 
 def generate_loans(
@@ -40,11 +38,9 @@ def generate_demand(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULTS.seed
 ) -> DataFrame:
     """Three years of demand for every product, with trend, seasons, weekends, holidays and noise."""
-    demand = synthetic_demand_for(read_table(spark, data_dir, DEMAND.table), seed)
-    written = write_dataset(demand, raw_data_path(output_folder(spark, output_dir), DEMAND.problem))
-    return written.select(PRODUCT, DATE, "demand", "is_holiday")
+    return _stand_in(spark, data_dir, output_dir, DEMAND, seed).select(PRODUCT, DATE, "demand", "is_holiday")
 
 
 def _stand_in(spark: SparkSession, data_dir: str, output_dir: str | None, dataset: Dataset, seed: int) -> DataFrame:
-    size = read_table(spark, data_dir, dataset.table).count()
-    return generate(spark, output_folder(spark, output_dir), dataset.problem, size, seed)
+    records = read_table(spark, data_dir, dataset.table)
+    return generate_like(records, output_folder(spark, output_dir), dataset.problem, seed)

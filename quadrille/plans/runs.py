@@ -7,7 +7,7 @@ from quadrille.config import DEFAULTS, Config
 from quadrille.functions.arrays import collect_in_order
 from quadrille.operators.records import drop_copies, latest_by, lookup
 from quadrille.operators.run_logs import final_values, leading_metrics, run_spans, stopping_points, with_metric_no
-from quadrille.sources.results import export_metrics
+from quadrille.sources.results import export_metrics, results_folder
 from quadrille.sources.schemas import DEMAND_FORECASTING, FRAUD_DETECTION
 from quadrille.sources.storage import materialize, output_folder
 from quadrille.sources.tables import read_table
@@ -40,12 +40,12 @@ def early_stopping(spark: SparkSession, data_dir: str, config: Config = DEFAULTS
 def export_latest_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each problem's metrics file from the run that finished last, and return what the files hold.
 
-    The files go to ``latest_results``, which a rerun replaces as a whole.
+    The files go to ``results``, which a rerun replaces as a whole.
     """
     log = _log(spark, data_dir)
     last_runs = materialize(latest_by(run_spans(log), ["problem"], ["finished_at", "run_id"]))
     values = materialize(lookup(final_values(log), last_runs, ["run_id"], spread_by="metric", how="inner"))
-    written = export_metrics(values, f"{output_folder(spark, output_dir)}/latest_results", ["first_seq"])
+    written = export_metrics(values, results_folder(output_folder(spark, output_dir)), ["first_seq"])
     with_run = lookup(written, last_runs, ["problem"], spread_by="metric_no")
     return with_run.select("problem", "metric", "run_id", "metric_no", "metric_value")
 

@@ -9,3 +9,4 @@ _UNUSABLE = "if(is_valid, 'invalid', 'bad_request')"
 CREDIT_ANSWERS_SQL = credit_scores(route_records(CREDIT_ROUTE), "request_id", _UNUSABLE)
 FRAUD_ANSWERS_SQL = fraud_scores(route_records(FRAUD_ROUTE), "request_id", _UNUSABLE)
 PRICE_ANSWERS_SQL = price_estimates(route_records(PRICE_ROUTE), "request_id", _UNUSABLE)
+FIRST_VERSION_ANSWERS_SQL = f"SELECT *, 1::BIGINT AS model_version FROM ({CREDIT_ANSWERS_SQL})"

@@ -1,7 +1,7 @@
 """Training of the two fraud detectors."""
 
 import logging
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from quadrille.config import Config
 from quadrille.models.autoencoder import fit_autoencoder
 from quadrille.models.descent import EpochListener, LossHistory
 from quadrille.models.isolation import fit_isolation_forest
+from quadrille.models.progress import Progress
 from quadrille.models.scorers import DETECTOR_RESULTS, FraudModel, compare_detectors
 from quadrille.operators.encoding import LabelEncoder
 from quadrille.operators.features import FRAUD_FEATURES, encode_merchants, fit_merchant_encoder
@@ -51,13 +52,18 @@ def split_matrix(payments: DataFrame, config: Config) -> tuple[FraudMatrix, Spli
 
 
 def with_autoencoder(
-    model: FraudModel, rows: DataFrame, config: Config, on_epoch: EpochListener | None = None
+    model: FraudModel,
+    rows: DataFrame,
+    config: Config,
+    on_epoch: EpochListener | None = None,
+    progress: Progress | None = None,
 ) -> tuple[FraudModel, LossHistory]:
     """Add an autoencoder that has learnt from the normal payments among the rows."""
     normal = rows.where(F.col(LABEL) == 0)
     count, width = require_rows(normal.count(), "usable normal payments"), len(FRAUD_FEATURES.names)
+    params, seed = config.autoencoder, config.seed
     network, history = fit_autoencoder(
-        normal, count, key=KEY, width=width, params=config.autoencoder, seed=config.seed, on_epoch=on_epoch
+        normal, count, key=KEY, width=width, params=params, seed=seed, on_epoch=on_epoch, progress=progress
     )
     return replace(model, autoencoder=network), history
 
@@ -84,17 +90,17 @@ def with_limits(model: FraudModel, scored: DataFrame, config: Config) -> FraudMo
     return replace(model, **dict(found.select("limit", "percentile").collect()))
 
 
-def train_fraud(payments: DataFrame, output_dir: str, config: Config) -> DataFrame:
+def train_fraud(payments: DataFrame, run: TrainingRun) -> DataFrame:
     """Train, save and evaluate both detectors. Returns their scores and verdicts for each usable payment.
 
     The autoencoder learns from normal train payments only. The scaler, the forest and both limits
     use all train payments.
     """
-    run = TrainingRun(payments.sparkSession, output_dir, FRAUD_DETECTION, config)
+    config = run.config
     matrix, split = split_matrix(payments, config)
     log.info("%s: %d usable rows to train on and %d to test on", FRAUD_DETECTION, split.train_rows, split.test_rows)
     is_train = F.col("data_split") == TRAIN
-    model, _ = with_autoencoder(matrix.model, matrix.rows.where(is_train), config, run.log_epoch)
+    model, _ = with_autoencoder(matrix.model, matrix.rows.where(is_train), config, run.log_epoch, run.progress)
     model = with_forest(model, matrix.rows.where(is_train), split.train_rows, config)
     scored = materialize(matrix.rows.withColumns(model.detector_scores("features")).drop("features"))
     model = with_limits(model, scored.where(is_train), config)
@@ -105,7 +111,7 @@ def train_fraud(payments: DataFrame, output_dir: str, config: Config) -> DataFra
     for report in sorted(compare_detectors(judged.where(F.col("data_split") == TEST)).collect()):
         metrics |= {f"test_{report.detector}_{name}": report[name] for name in CLASSIFICATION_METRICS}
     metrics["anomaly_threshold"] = model.anomaly_threshold
-    return run.finish("autoencoder", {**asdict(config.autoencoder), "forest": asdict(config.forest)}, judged, metrics)
+    return run.finish("autoencoder", judged, metrics)
 
 
 def _model_inputs(payments: DataFrame, encoder: LabelEncoder) -> DataFrame:

@@ -1,5 +1,6 @@
 """What every training run writes to its output folder."""
 
+import hashlib
 import time
 from collections.abc import Mapping
 from datetime import UTC, datetime
@@ -11,74 +12,107 @@ from pyspark.sql import functions as F
 
 from quadrille.config import Config
 from quadrille.models.checkpoints import Checkpoint
+from quadrille.models.endpoints import MODELS
+from quadrille.models.progress import Progress
 from quadrille.operators.run_logs import TRAIN_LOSS
-from quadrille.sources.results import results_folder, write_metrics
-from quadrille.sources.tables import write_table
+from quadrille.sources.releases import Release, Releases
+from quadrille.sources.results import read_metrics, results_folder, write_metrics
+from quadrille.sources.tables import table_path, write_table
 from quadrille.training.metric_log import RunTracker
 
+PREDICTIONS = "predictions"
 # A metric that is undefined, such as the AUC of a single class, is None and is left out of the files.
 Metrics = Mapping[str, float | None]
 
 
+def fingerprint(records: DataFrame, *parameters: object) -> str:
+    """Stands for the records' content, whatever their order and partitioning, and the parameters. One scan."""
+    # The hash skips nulls, so without the flags it would not matter which column holds one.
+    hashed = F.xxhash64(*records.columns, *map(F.isnull, records.columns))
+    [content] = records.agg(F.count("*"), F.sum(hashed.cast("decimal(20)"))).collect()
+    return hashlib.sha256(repr((records.columns, *content, *parameters)).encode()).hexdigest()
+
+
 class TrainingRun:
-    """Collects a run's outputs. Nothing that an earlier run left is replaced before :meth:`finish`."""
+    """Collects a run's outputs in a new folder. No reader sees any of them before :meth:`finish`."""
 
-    def __init__(self, spark: SparkSession, output_dir: str, problem: str, config: Config):
-        self.checkpoint = Checkpoint.spare(spark, output_dir, problem)
-        self._tracker = RunTracker(spark, output_dir, problem, config.track)
-        self._spark = spark
-        self._output_dir = output_dir
-        self._config = config
+    def __init__(self, records: DataFrame, output_dir: str, problem: str, config: Config, parameters: Mapping):
+        spark = records.sparkSession
         self._started = time.monotonic()
+        self.config = config
+        self._parameters = {**parameters, "seed": config.seed}
+        self._fingerprint = fingerprint(records, self._parameters)
+        self._releases = Releases(spark, output_dir, problem)
+        self._previous = self._releases.get()
+        self._tracker = RunTracker(spark, output_dir, problem, config.track)
         self._losses: list[float] = []
+        self.checkpoint = Checkpoint(spark, problem, self._releases.new_folder())
+        # A fit that has been published is over, so the next run starts afresh even on the same input.
+        unpublished = f"{self._fingerprint} after {self._previous and self._previous.version}"
+        self.progress = Progress(spark, self._releases.home, unpublished, config.epochs_per_attempt)
+
+    def finished_earlier(self) -> DataFrame | None:
+        """When resuming: the predictions of the current release, if that is of this input and these parameters."""
+        release, spark = self._previous, self.checkpoint.spark
+        if not (self.config.resume and release and release.metadata.get("fingerprint") == self._fingerprint):
+            return None
+        _copy_out(self._releases, release, read_metrics(spark, release.folder, [self._releases.problem]), ["metric_no"])
+        return spark.read.parquet(table_path(release.folder, PREDICTIONS))
 
     def log_epoch(self, loss: float) -> None:
         """Record the training loss of the epoch that has just ended."""
         self._tracker.log_values({TRAIN_LOSS: loss}, epoch_no=len(self._losses))
         self._losses.append(loss)
 
-    def finish(
-        self, model_type: str, parameters: Mapping[str, object], predictions: DataFrame, *sections: Metrics | DataFrame
-    ) -> DataFrame:
-        """Make the saved model the current one, then replace its results, and return the written predictions.
+    def finish(self, model_type: str, predictions: DataFrame, *sections: Metrics | DataFrame) -> DataFrame:
+        """Publish the saved model together with its metadata, metrics and predictions, and return the latter.
 
-        In this order, the results never describe a model that is not in use yet. A section of metrics that
-        grows with the data is a table of ``metric`` and ``metric_value``, ordered by ``subject`` and ``place``;
-        it goes to the metrics file and the log, but not to the metadata.
+        A section of metrics that grows with the data is a table of ``metric`` and ``metric_value``, ordered by
+        ``subject`` and ``place``; it goes to the metrics file and the log, but not to the metadata.
         """
-        problem = self.checkpoint.problem
-        last_loss = [{TRAIN_LOSS: loss} for loss in self._losses[-1:]]
-        self._publish(model_type, parameters, [part for part in [*last_loss, *sections] if isinstance(part, Mapping)])
-
-        tables = [part if isinstance(part, DataFrame) else self._listed(part) for part in [*last_loss, *sections]]
-        lines = reduce(DataFrame.unionByName, (table.withColumn("section", F.lit(n)) for n, table in enumerate(tables)))
-        write_metrics(lines, results_folder(self._output_dir), problem, ["section", "subject", "place"])
+        written = write_table(predictions, self.checkpoint.folder, PREDICTIONS)
         for section in sections:
             if isinstance(section, DataFrame):
                 self._tracker.log_table(section, ["subject", "place"])
             else:
                 self._tracker.log_values(_defined(section))
-        return write_table(predictions, f"{self._output_dir}/predictions", problem)
-
-    def _publish(self, model_type: str, parameters: Mapping[str, object], sections: list[Metrics]) -> None:
-        self.checkpoint.publish(
-            {
-                "problem": self.checkpoint.problem,
-                "model_type": model_type,
-                "timestamp": datetime.now(UTC).replace(tzinfo=None).isoformat(),
-                "metrics": {name: value for section in sections for name, value in _defined(section).items()},
-                "hyperparameters": {**parameters, "seed": self._config.seed},
-                "training_time_seconds": round(time.monotonic() - self._started, 1),
-                "config_file": self._config.source,
-                "run_id": self._tracker.run_id,
-            }
-        )
-
-    def _listed(self, metrics: Metrics) -> DataFrame:
-        defined = _defined(metrics)
-        lines = {"metric": list(defined), "metric_value": list(defined.values()), "place": range(len(defined))}
-        listed = self._spark.createDataFrame(pa.table(lines), "metric string, metric_value double, place bigint")
-        return listed.coalesce(1).withColumn("subject", F.lit(""))
+        details = {
+            "hyperparameters": self._parameters,
+            "training_time_seconds": round(time.monotonic() - self._started, 1),
+            "config_file": self.config.source,
+            "run_id": self._tracker.run_id,
+            "fingerprint": self._fingerprint,
+        }
+        last_loss = [{TRAIN_LOSS: loss} for loss in self._losses[-1:]]
+        _publish(self._releases, self.checkpoint.folder, model_type, [*last_loss, *sections], details)
+        return written
+
+
+def _publish(
+    releases: Releases, folder: str, model_type: str, sections: list[Metrics | DataFrame], details: Mapping[str, object]
+) -> Release:
+    """Add the metrics to a new folder that holds a model, and make it the current release."""
+    tables = [part if isinstance(part, DataFrame) else _listed(releases.spark, part) for part in sections or [{}]]
+    lines = reduce(DataFrame.unionByName, (table.withColumn("section", F.lit(n)) for n, table in enumerate(tables)))
+    order, named = ["section", "subject", "place"], [_defined(part) for part in sections if isinstance(part, Mapping)]
+    write_metrics(lines, folder, releases.problem, order)
+    metadata = {
+        "problem": releases.problem,
+        "model_type": model_type,
+        "timestamp": datetime.now(UTC).replace(tzinfo=None).isoformat(),
+        "metrics": {name: value for section in named for name, value in section.items()},
+    }
+    release = releases.publish(folder, {**metadata, **details})
+    _copy_out(releases, release, lines, order)
+    return release
+
+
+def import_model(spark: SparkSession, source_dir: str, output_dir: str, problem: str) -> Release:
+    """Publish a model that was fitted elsewhere as the next version, with its preprocessing but without metrics."""
+    releases = Releases(spark, output_dir, problem)
+    folder = releases.new_folder()
+    MODELS[problem].load(Checkpoint.current(spark, source_dir, problem)).save(Checkpoint(spark, problem, folder))
+    return _publish(releases, folder, "imported", [], {"imported_from": source_dir})
 
 
 def require_rows(count: int, what: str) -> int:
@@ -87,5 +121,17 @@ def require_rows(count: int, what: str) -> int:
     return count
 
 
+def _copy_out(releases: Releases, release: Release, lines: DataFrame, order: list[str]) -> None:
+    releases.copy_metadata(release)
+    write_metrics(lines, results_folder(releases.output_dir), releases.problem, order)
+
+
+def _listed(spark: SparkSession, metrics: Metrics) -> DataFrame:
+    defined = _defined(metrics)
+    lines = {"metric": list(defined), "metric_value": list(defined.values()), "place": range(len(defined))}
+    listed = spark.createDataFrame(pa.table(lines), "metric string, metric_value double, place bigint")
+    return listed.coalesce(1).withColumn("subject", F.lit(""))
+
+
 def _defined(metrics: Metrics) -> dict[str, float]:
     return {name: value for name, value in metrics.items() if value is not None}

@@ -1,11 +1,14 @@
 """Several models in one go, and the three stages of a full run: generate, train, summarize.
 
-The stages share nothing but the files of one folder, so each can be run again on its own.
+The stages share nothing but the files of one folder, so each can be run again on its own. A finished dataset
+or model records what it was made from, and a run that resumes skips it if that is still the same.
 """
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +16,25 @@ from pyspark.sql import functions as F
 
 from quadrille.config import Config
 from quadrille.operators.run_logs import leading_metrics
+from quadrille.operators.series import PRODUCT
+from quadrille.session import local_property
 from quadrille.sources import synthetic
-from quadrille.sources.csv_files import read_dataset, write_dataset
+from quadrille.sources.csv_files import ROW_ID, read_csv, read_dataset, write_csv
 from quadrille.sources.results import read_metrics, results_folder, summarize_results
-from quadrille.sources.schemas import CREDIT_RISK, DATASETS, DEMAND_FORECASTING, FRAUD_DETECTION, PRICE_PREDICTION
+from quadrille.sources.schemas import (
+    CREDIT_RISK,
+    CSV_NAMES,
+    DATASETS,
+    DEMAND_FORECASTING,
+    FRAUD_DETECTION,
+    PRICE_PREDICTION,
+    ddl,
+)
+from quadrille.sources.storage import Location, shared_folder
 from quadrille.training.boosted import train_credit, train_price
 from quadrille.training.demand import train_demand
 from quadrille.training.fraud import train_fraud
+from quadrille.training.run import TrainingRun, fingerprint
 
 log = logging.getLogger(__name__)
 
@@ -44,9 +59,38 @@ def raw_data_path(folder: str, problem: str) -> str:
     return f"{folder}/data/raw/{DATASETS[problem].name}.csv"
 
 
-def generate(spark: SparkSession, folder: str, problem: str, size: int, seed: int) -> DataFrame:
+def generate(spark: SparkSession, folder: str, problem: str, size: int, seed: int, resume: bool = False) -> DataFrame:
     """Write a problem's synthetic dataset as CSV, in place of the old one, and return what the files hold."""
-    return write_dataset(GENERATORS[problem](spark, size, seed), raw_data_path(folder, problem))
+    make = partial(GENERATORS[problem], spark, size, seed)
+    return _write_raw_data(spark, folder, problem, make, recipe=f"size {size}, seed {seed}", resume=resume)
+
+
+def generate_like(records: DataFrame, folder: str, problem: str, seed: int, resume: bool = False) -> DataFrame:
+    """:func:`generate` as many rows as the records have, or for demand, the same products."""
+    spark = records.sparkSession
+    if problem != DEMAND_FORECASTING:
+        return generate(spark, folder, problem, records.count(), seed, resume)
+    make, products = partial(synthetic.synthetic_demand_for, records, seed), records.select(PRODUCT).distinct()
+    return _write_raw_data(spark, folder, problem, make, recipe=fingerprint(products, seed), resume=resume)
+
+
+def _write_raw_data(
+    spark: SparkSession, folder: str, problem: str, make: Callable[[], DataFrame], *, recipe: str, resume: bool
+) -> DataFrame:
+    """Write the dataset that ``make`` returns. When resuming, a finished one of the same ``recipe`` is kept.
+
+    The marker is written last and lies among the files, so whatever replaces them takes it away.
+    """
+    path = raw_data_path(folder, problem)
+    marker = Location(spark, f"{path}/_GENERATED")
+    if resume and marker.exists() and marker.read_text() == recipe:
+        log.info("%s: the dataset has been generated already", problem)
+    else:
+        write_csv(make().withColumnsRenamed(CSV_NAMES), path)
+        marker.write_text(recipe)
+    columns = {ROW_ID: "bigint", **DATASETS[problem].columns}
+    in_files = ddl({CSV_NAMES.get(name, name): data_type for name, data_type in columns.items()})
+    return read_csv(spark, path, in_files).toDF(*columns)
 
 
 def read_raw_data(spark: SparkSession, folder: str, problems: Iterable[str]) -> dict[str, DataFrame]:
@@ -57,20 +101,52 @@ def read_raw_data(spark: SparkSession, folder: str, problems: Iterable[str]) ->
     return records
 
 
+def train_model(records: DataFrame, output_dir: str, problem: str, config: Config) -> DataFrame:
+    """Train and publish one problem's model, and return its predictions.
+
+    A network continues the fit that a stopped run has left for the same records and parameters.
+    """
+    holdout = {"test_share": config.test_share}
+    parameters = {
+        CREDIT_RISK: asdict(config.credit) | holdout,
+        FRAUD_DETECTION: asdict(config.autoencoder) | {"forest": asdict(config.forest)} | holdout,
+        PRICE_PREDICTION: asdict(config.price) | holdout,
+        DEMAND_FORECASTING: asdict(config.lstm) | asdict(config.windows),
+    }
+    with local_property(records.sparkSession, "spark.scheduler.pool", problem):
+        run = TrainingRun(records, output_dir, problem, config, parameters[problem])
+        if (predictions := run.finished_earlier()) is not None:
+            log.info("%s: the model has been trained already", problem)
+            return predictions
+        return TRAINERS[problem](records, run)
+
+
 def train_models(spark: SparkSession, records: Mapping[str, DataFrame], output_dir: str, config: Config) -> DataFrame:
-    """Train the model of each problem on its records, and return the written summary of all results.
+    """Train the model of each problem on its records, and return the written summary of all results."""
+    return prepare_and_train(spark, list(records), records.__getitem__, output_dir, config)
+
 
-    The models train side by side, so that one fills the cluster while another is between steps. If
-    one fails, the others still finish and stay usable, and then the error is raised.
+def prepare_and_train(
+    spark: SparkSession, problems: list[str], prepare: Callable[[str], DataFrame], output_dir: str, config: Config
+) -> DataFrame:
+    """Get each problem's records from ``prepare``, then train all models, then summarize.
+
+    Within a stage the problems run side by side, so that one fills the cluster while another is between steps.
+    If one fails, the others still finish that stage and stay usable, and then the error is raised.
     """
-    with ThreadPoolExecutor(len(records)) as pool:
-        in_session = inheritable_thread_target(spark)
-        runs = [pool.submit(in_session(TRAINERS[name]), rows, output_dir, config) for name, rows in records.items()]
-    for run in runs:
-        run.result()
+    records = _side_by_side(spark, prepare, problems)
+    _side_by_side(spark, lambda problem: train_model(records[problem], output_dir, problem, config), problems)
 
     results_dir = results_folder(output_dir)
     written = read_metrics(spark, results_dir, list(records))
     for row in sorted(leading_metrics(written, "problem", "metric_no", _REPORTED_METRICS).collect()):
         log.info("%s: %s %.4f", row.problem, row.metric, row.metric_value)
     return summarize_results(spark, results_dir)
+
+
+def _side_by_side(spark: SparkSession, work: Callable[[str], DataFrame], problems: list[str]) -> dict[str, DataFrame]:
+    # A local session may have to choose its shared folder first, which must happen only once.
+    shared_folder(spark)
+    with ThreadPoolExecutor(len(problems)) as pool:
+        runs = {problem: pool.submit(inheritable_thread_target(spark)(work), problem) for problem in problems}
+    return {problem: run.result() for problem, run in runs.items()}

@@ -56,7 +56,7 @@ def test_a_later_run_replaces_the_exported_results(spark, tmp_path):
     exported = runs.export_latest_results(spark, folder, folder)
     expected = [("credit_risk", "z", 0, 1, None), ("credit_risk", "a,b", 0, 2, 2.0), (odd_name, "", 9, 1, None)]
     assert_same_rows(exported, expected)
-    assert csv_text(tmp_path / "latest_results" / "problem=credit_risk_metrics.csv") == 'metric,value\nz,\n"a,b",2.0\n'
+    assert csv_text(tmp_path / "results" / "credit_risk_metrics.csv") == 'metric,value\nz,\n"a,b",2.0\n'
 
 
 def test_any_number_of_problems_is_exported_and_no_stale_file_stays(spark, tmp_path):
@@ -65,11 +65,21 @@ def test_any_number_of_problems_is_exported_and_no_stale_file_stays(spark, tmp_p
         return runs.export_latest_results(spark, add_file(tmp_path / name, "metric_log", log), str(tmp_path))
 
     assert_same_rows(export("many", range(1_001)), [(f"p{n}", "m", n, 1, float(n)) for n in range(1_001)])
+    assert {path.name for path in tmp_path.glob("results/[!._]*")} == {f"p{n}_metrics.csv" for n in range(1_001)}
+    assert summarize_results(spark, str(tmp_path / "results")).count() == 1_001
     export("one", [7])
-    assert tuples(summarize_results(spark, str(tmp_path / "latest_results"))) == [("p7", "m", 7.0)]
+    assert tuples(summarize_results(spark, str(tmp_path / "results"))) == [("p7", "m", 7.0)]
     assert export("none", []).isEmpty()
 
 
+def test_every_name_of_a_problem_survives_the_export_and_the_summary(spark, tmp_path):
+    names = ["", "_hidden", ".hidden", "%", "a~", "a=b", "a:b", "A_metrics.csv", "{x,y}", "書 店+", "../up"]
+    folder = add_file(tmp_path, "metric_log", [(n, 0, name, "m", n, None, moment(0)) for n, name in enumerate(names)])
+    assert sorted(row.problem for row in runs.export_latest_results(spark, folder, folder).collect()) == sorted(names)
+    summary = summarize_results(spark, str(tmp_path / "results"))
+    assert_same_rows(summary, [(name, "m", float(n)) for n, name in enumerate(names)])
+
+
 def test_run_documents_are_json_with_metrics_in_order(spark, tmp_path):
     end = moment(0) + timedelta(milliseconds=250)
     log = [(1, 1, "credit_risk", "z", 1.5, None, end), (1, 2, "other", 'a"b', NAN, None, moment(0))]
