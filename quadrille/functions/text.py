@@ -23,16 +23,17 @@ def parse_strictly(text: Column, data_type: str) -> Column:
     return finite(value) if data_type == "double" else value
 
 
-def csv_fields(line: Column) -> Column:
-    """The unquoted fields of one CSV line; null if its quoting is broken."""
-
-    def unquote(field: Column) -> Column:
-        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
-
+def csv_fields(line: Column, keep_quotes: bool = False) -> Column:
+    """The fields of one CSV record, unquoted unless asked otherwise; null if its quoting is broken."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
     well_formed = line.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z")
-    return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, F.transform(quoted, unquote))
+    fields = quoted if keep_quotes else F.transform(quoted, unquote)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, fields)
+
+
+def unquote(field: Column) -> Column:
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
 def title_label(name: Column) -> Column:

@@ -1,15 +1,21 @@
 """Typing the lines of incoming CSV files, each of which has a header of its own."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrille.functions.text import csv_fields, parse_strictly
 from quadrille.operators.records import lookup
+from quadrille.sources.csv_files import read_numbered
 from quadrille.sources.schemas import CSV_NAMES, Dataset
 from quadrille.sources.storage import cached
 from quadrille.sources.tables import write_table
 
 
+def ingest_file(spark: SparkSession, path: str, dataset: Dataset, folder: str) -> DataFrame:
+    """Load a well-formed CSV file of any size, whose quoted fields may hold line breaks, as ``NAME_records``."""
+    return write_table(read_numbered(spark, path, dataset), folder, f"{dataset.name}_records")
+
+
 def ingest_lines(lines: DataFrame, dataset: Dataset, folder: str) -> DataFrame:
     """Write the ok lines as ``NAME_records`` and the others, with their text, as ``NAME_rejects``. Returns both."""
     with cached(parse_lines(lines, dataset)) as parsed:
@@ -18,12 +24,12 @@ def ingest_lines(lines: DataFrame, dataset: Dataset, folder: str) -> DataFrame:
     return records.unionByName(rejects.drop("line_text"), allowMissingColumns=True)
 
 
-def parse_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
+def parse_lines(lines: DataFrame, dataset: Dataset, keep_text: bool = False) -> DataFrame:
     """Type each non-empty line after a file's header, binding columns by name.
 
     ``status`` is the first that applies of bad_header (missing, or lacking a column), bad_shape
     (broken quoting, or not as many fields as the header), bad_value and ok. Only ok lines have
-    values, in which an empty field is a valid null, and only the others keep their ``line_text``.
+    values, in which an empty field is a valid null, and without ``keep_text`` only the others keep their ``line_text``.
     """
     header_names = F.lit([CSV_NAMES.get(name, name) for name in dataset.columns])
     split = lines.select("file_id", "line_no", "line_text", csv_fields(F.col("line_text")).alias("fields"))
@@ -45,5 +51,5 @@ def parse_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
                  ELSE 'ok' END"""
     )
     values = [f"if(status = 'ok', {name}, NULL) AS {name}" for name in dataset.columns]
-    rejected_text = "if(status = 'ok', NULL, line_text) AS line_text"
-    return typed.withColumn("status", status).selectExpr("file_id", "line_no", rejected_text, "status", *values)
+    text = "line_text" if keep_text else "if(status = 'ok', NULL, line_text) AS line_text"
+    return typed.withColumn("status", status).selectExpr("file_id", "line_no", text, "status", *values)

@@ -2,11 +2,13 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from quadrille.functions.text import csv_fields, unquote
 from quadrille.operators.ordering import number_rows
+from quadrille.sources.csv_records import read_records
 from quadrille.sources.schemas import CSV_NAMES, Dataset, ddl
 
 ROW_ID = "row_id"
@@ -67,27 +69,57 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return number_in_file_order(lines, ["file_id"], "line_no").withColumnRenamed("value", "line_text")
 
 
-def write_dataset(rows: DataFrame, path: str) -> DataFrame:
-    """Write a dataset under its CSV column names, and return what the files hold."""
-    return export_csv(rows.withColumnsRenamed(CSV_NAMES), path).toDF(*rows.columns)
-
-
 def read_dataset(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
     """A dataset's CSV files as its table: the key, then the declared columns.
 
     Columns bind by name and others are ignored. The key is the files' ``row_id`` or key column, and
-    without either the record's place in the files. A huge file is read in parallel, unless
-    a first scan finds a line that ends inside quotes.
+    without either the record's place in the files. A huge file is always read in parallel: by Spark's own
+    reader, or by :func:`read_numbered` if a first scan finds a line that ends inside quotes.
     """
+    if not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty():
+        return read_numbered(spark, path, dataset).drop("record_no", "line_no")
     header = spark.read.options(**_DIALECT).csv(path).columns
+    key, types = _declared_types(path, header, dataset)
+    records = read_csv(spark, path, ddl({f"`{name}`": types.get(name, "string") for name in header}), line_breaks=False)
+    if key not in header:
+        records = number_in_file_order(with_file_position(records), [], key, first=0)
+    return records.select(*types).toDF(dataset.key, *dataset.columns)
+
+
+def read_numbered(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
+    """:func:`read_dataset` with each record's ``record_no`` and the ``line_no`` at which it starts.
+
+    Quoted fields may hold line breaks, and no task reads a whole file. An unquoted empty field is null. Files
+    with different headers, broken quoting, a wrong number of fields and a value of the wrong type are errors.
+    """
+    records = read_records(spark, path)
+    headers = records.where("record_no IS NULL").select(csv_fields(F.col("record"))).distinct().take(2)
+    if len(headers) != 1 or headers[0][0] is None:
+        raise ValueError(f"{path} must have one well-formed header, the same in every file")
+    [[header]] = headers
+    _, types = _declared_types(path, header, dataset)
+
+    def fault(what: str) -> Column:
+        return F.raise_error(F.format_string(f"the record at line %d of %s has {what}", "line_no", "file_path"))
+
+    def typed(name: str) -> Column:
+        field = F.col("fields")[header.index(name)]
+        if types[name] == "string":
+            return F.when(field != "", unquote(field))
+        return F.when(~field.isin("", '""'), F.coalesce(unquote(field).try_cast(types[name]), fault(f"a bad {name}")))
+
+    split = records.withColumn("found", csv_fields(F.col("record"), keep_quotes=True))
+    is_whole = F.array_size("found") == len(header)
+    checked = split.withColumn("fields", F.when(is_whole, F.col("found")).otherwise(fault("bad quoting or length")))
+    values = [typed(name) if name in header else F.col("record_no") - 1 for name in types]
+    rows = checked.where("record_no IS NOT NULL").select("record_no", "line_no", *values)
+    return rows.toDF("record_no", "line_no", dataset.key, *dataset.columns)
+
+
+def _declared_types(path: str, header: list[str], dataset: Dataset) -> tuple[str, dict[str, str]]:
+    """The name of the key in the files, and the type of it and of each declared column by its name there."""
     declared = {CSV_NAMES.get(name, name): data_type for name, data_type in dataset.columns.items()}
     if missing := [name for name in declared if name not in header]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     key = dataset.key if dataset.key in header else ROW_ID
-    types = {key: "bigint", **declared}
-    schema = ddl({f"`{name}`": types.get(name, "string") for name in header})
-    unfinished = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
-    records = read_csv(spark, path, schema, line_breaks=not unfinished.isEmpty())
-    if key not in header:
-        records = number_in_file_order(with_file_position(records), [], key, first=0)
-    return records.select(*types).toDF(dataset.key, *dataset.columns)
+    return key, {key: "bigint", **declared}
