@@ -73,7 +73,15 @@ def recommendation(risk_score: Column) -> Column:
     return grade(risk_score, RECOMMENDATIONS, "DECLINE")
 
 
-def fraud_probability(error: Column, threshold: float) -> Column:
+def credit_verdict(risk_score: Column) -> dict[str, Column]:
+    return {
+        "recommendation": recommendation(risk_score),
+        "confidence": F.greatest(risk_score, 1 - risk_score),
+        "default_probability": risk_score,
+    }
+
+
+def fraud_probability(error: Column, threshold: Column | float) -> Column:
     """A reconstruction error rescaled to be one third at the threshold. It is not calibrated."""
     return clip(F.try_divide(error, F.lit(3 * threshold)), high=1.0)
 
@@ -82,6 +90,11 @@ def risk_level(probability: Column) -> Column:
     return grade(probability, RISK_LEVELS, "CRITICAL")
 
 
+def fraud_verdict(error: Column, threshold: Column | float) -> dict[str, Column]:
+    probability = fraud_probability(error, threshold)
+    return {"fraud_probability": probability, "risk_level": risk_level(probability)}
+
+
 def price_band(estimate: Column) -> dict[str, Column]:
     """A fixed ten percent either way. It is not a confidence interval."""
     return {"price_range_low": estimate * 0.90, "price_range_high": estimate * 1.10}

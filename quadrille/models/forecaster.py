@@ -89,15 +89,21 @@ class DemandModel:
         known = self.scalers_for(series).join(latest_histories(series, self.shape.window), PRODUCT, "left")
         products = self.predict(spread(known, PRODUCT), "history", "from_series").drop("history", "origin_date")
         matched = lookup(requests, products.withColumnRenamed(PRODUCT, "product"), ["product"], spread_by="request_id")
-        status = F.when(F.isnull("min_demand"), "unknown_product").when(F.isnull("predictions"), "empty_history")
-        return (
-            self.predict(spread(matched, "request_id"), "recent_demand", "from_request")
-            .withColumn("predictions", F.nvl2("recent_demand", "from_request", "from_series"))
-            .withColumns(
-                {
-                    "status": status.otherwise("ok"),
-                    "forecast_days": F.array_size("predictions").cast("long"),
-                    "avg_predicted_demand": array_mean("predictions"),
-                }
-            )
-        )
+        supplied = self.predict(spread(matched, "request_id"), "recent_demand", "from_request")
+        return _described(supplied.withColumn("predictions", F.nvl2("recent_demand", "from_request", "from_series")))
+
+    def forecast_histories(self, rows: DataFrame, history: str) -> DataFrame:
+        """Forecast from each row's product and ``history`` with the saved scalers. This runs no action."""
+        matched = lookup(rows, self.scalers, [PRODUCT], spread_by=history)
+        return _described(self.predict(matched, history)).drop("min_demand", "max_demand")
+
+
+def _described(forecasts: DataFrame) -> DataFrame:
+    status = F.when(F.isnull("min_demand"), "unknown_product").when(F.isnull("predictions"), "empty_history")
+    return forecasts.withColumns(
+        {
+            "status": status.otherwise("ok"),
+            "forecast_days": F.array_size("predictions").cast("long"),
+            "avg_predicted_demand": array_mean("predictions"),
+        }
+    )

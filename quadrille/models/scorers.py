@@ -81,15 +81,8 @@ class CreditModel:
         return sigmoid(self.trees.leaf_sum(vectors))
 
     def score(self, loans: DataFrame) -> DataFrame:
-        risk = F.col("risk_score")
-        return loans.withColumn("risk_score", self.risk_score(CREDIT_FEATURES.vector())).withColumns(
-            {
-                "status": _status(CREDIT_FEATURES),
-                "recommendation": rules.recommendation(risk),
-                "confidence": F.greatest(risk, 1 - risk),
-                "default_probability": risk,
-            }
-        )
+        scored = loans.withColumn("risk_score", self.risk_score(CREDIT_FEATURES.vector()))
+        return scored.withColumns({"status": CREDIT_FEATURES.status(), **rules.credit_verdict(F.col("risk_score"))})
 
 
 @dataclass(frozen=True)
@@ -105,7 +98,7 @@ class PriceModel:
 
     def score(self, homes: DataFrame) -> DataFrame:
         estimated = homes.withColumn("predicted_price", self.trees.leaf_sum(PRICE_FEATURES.vector()))
-        return estimated.withColumns({"status": _status(PRICE_FEATURES), **rules.price_band(F.col("predicted_price"))})
+        return estimated.withColumns({"status": PRICE_FEATURES.status(), **rules.price_band(F.col("predicted_price"))})
 
 
 @dataclass(frozen=True)
@@ -161,9 +154,7 @@ class FraudModel:
         verdicts = {}
         if self.autoencoder:
             error = F.col("reconstruction_error")
-            probability = rules.fraud_probability(error, self.anomaly_threshold)
-            verdicts["fraud_probability"] = probability
-            verdicts["risk_level"] = rules.risk_level(probability)
+            verdicts |= rules.fraud_verdict(error, self.anomaly_threshold)
             verdicts["anomaly_threshold"] = F.when(F.isnotnull(error), self.anomaly_threshold)
             verdicts["is_anomaly_autoencoder"] = error > self.anomaly_threshold
         if self.forest:
@@ -173,7 +164,7 @@ class FraudModel:
     def score(self, payments: DataFrame, key: str = TRANSACTIONS.key) -> DataFrame:
         vector = F.when(FRAUD_FEATURES.is_usable(), self.scaler.vector(FRAUD_FEATURES.model_inputs()))
         scored = encode_merchants(payments, self.encoder, key).withColumns(self.detector_scores(vector))
-        return scored.withColumns({"status": _status(FRAUD_FEATURES), **self.verdicts()})
+        return scored.withColumns({"status": FRAUD_FEATURES.status(), **self.verdicts()})
 
 
 def compare_detectors(judged: DataFrame) -> DataFrame:
@@ -186,7 +177,3 @@ def compare_detectors(judged: DataFrame) -> DataFrame:
     # An unlabelled row counts nowhere, but gives its detector a line even without any payments.
     blanks = judged.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(DETECTORS))).alias("detector"))
     return classification_report(pairs.unionByName(blanks, allowMissingColumns=True), ["detector"], F.col("is_flagged"))
-
-
-def _status(features: FeatureSet) -> Column:
-    return F.when(features.is_usable(), "ok").otherwise("invalid")

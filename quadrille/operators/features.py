@@ -67,6 +67,9 @@ class FeatureSet:
         ]
         return F.expr(f"({' AND '.join(checks)} AND {self.also_requires}) IS TRUE")
 
+    def status(self) -> Column:
+        return F.when(self.is_usable(), "ok").otherwise("invalid")
+
     def model_inputs(self) -> dict[str, Column]:
         """The inputs of a usable record, in model order. They are doubles, so nothing can overflow."""
         numbers = {name: F.expr(f"double({name})") for name, kind in self.dataset.inputs.items() if kind != "string"}
@@ -126,6 +129,7 @@ PRICE_FEATURES = FeatureSet(
     _housing_features,
     (*HOMES.inputs, "property_age", "total_rooms", "sqft_per_room", "lot_to_house_ratio", "has_garage", "is_luxury"),
 )
+FEATURE_SETS = {features.dataset.problem: features for features in (CREDIT_FEATURES, FRAUD_FEATURES, PRICE_FEATURES)}
 
 
 def fit_merchant_encoder(payments: DataFrame) -> LabelEncoder:

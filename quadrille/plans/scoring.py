@@ -19,12 +19,13 @@ from quadrille.models.scorers import (
     PriceModel,
     compare_detectors,
 )
-from quadrille.operators.features import MERCHANT
+from quadrille.operators.features import FEATURE_SETS, MERCHANT
 from quadrille.operators.metrics import classification_report, regression_errors
 from quadrille.operators.records import drop_copies
-from quadrille.sources.schemas import HOMES, LOANS, TRANSACTIONS
+from quadrille.sources.schemas import DATASETS, HOMES, LOANS, TRANSACTIONS
 from quadrille.sources.storage import materialize, output_folder
 from quadrille.sources.tables import read_table, write_table
+from quadrille.stages.packages import save_package, score_lines
 
 
 def score_loans(
@@ -51,6 +52,17 @@ def score_homes(
     return write_table(scores, output_folder(spark, output_dir), "home_prices")
 
 
+def package_then_score_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Save the credit, fraud and price models as packages, and score the incoming CSV files with those alone."""
+    folder, lines = output_folder(spark, output_dir), read_table(spark, data_dir, "raw_csv_lines")
+    for problem in FEATURE_SETS:
+        save_package(Checkpoint.current(spark, model_dir or data_dir, problem), f"{folder}/packages")
+    by_problem = {problem: lines.where(F.col("dataset") == DATASETS[problem].name) for problem in FEATURE_SETS}
+    return score_lines(by_problem, f"{folder}/packages", folder)
+
+
 def evaluate_credit_checkpoint(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """One row of classification metrics for the saved credit model over all usable, labelled loans."""
     labelled = _scored_loans(spark, data_dir, model_dir).where("status = 'ok' AND is_default IN (0, 1)")

@@ -1,13 +1,12 @@
 """The results of :mod:`quadrille.plans.scoring` in DuckDB SQL. Trees are walked node by node."""
 
-from quadrille.operators.features import CREDIT_FEATURES, FRAUD_FEATURES, PRICE_FEATURES
+from quadrille.operators.features import FEATURE_SETS
+from quadrille.plans.csv_exchange_sql import TYPED_HOME_LINES_SQL, TYPED_LOAN_LINES_SQL, TYPED_TRANSACTION_LINES_SQL
 from quadrille.plans.evaluation_sql import AUC, CONFUSION_METRICS, REGRESSION_ERRORS, with_mid_ranks
 from quadrille.plans.features_sql import PAYMENTS, credit_vectors, fraud_vectors, price_vectors
 from quadrille.plans.formulas_sql import RECOMMENDATION
 
-_INPUT_NAMES = {
-    features.dataset.problem: list(features.names) for features in (CREDIT_FEATURES, FRAUD_FEATURES, PRICE_FEATURES)
-}
+_INPUT_NAMES = {problem: list(features.names) for problem, features in FEATURE_SETS.items()}
 _EXPECTED_PATH = "if({0} > 2, 2 * (ln(greatest({0} - 1, 1)) + 0.5772156649) - 2 * ({0} - 1) / {0}, {0} - 1)"
 
 
@@ -91,6 +90,21 @@ LOAN_SCORES_SQL = credit_scores("loans", "loan_id")
 TRANSACTION_SCORES_SQL = fraud_scores(PAYMENTS, "txn_id")
 HOME_PRICES_SQL = price_estimates("homes", "home_id")
 
+_KEYED = "SELECT * RENAME (status AS line_status), [file_id, line_no] AS line FROM"
+_LINE = "file_id, line_no, '{}' AS problem, if(line_status = 'ok', status, line_status) AS status"
+FILE_ANSWERS_SQL = f"""
+WITH loan_lines AS MATERIALIZED ({_KEYED} ({TYPED_LOAN_LINES_SQL})),
+payment_lines AS MATERIALIZED ({_KEYED} ({TYPED_TRANSACTION_LINES_SQL})),
+home_lines AS MATERIALIZED ({_KEYED} ({TYPED_HOME_LINES_SQL}))
+SELECT {_LINE.format("fraud_detection")}, fraud_probability AS answer, risk_level AS decision, isolation_forest_score
+FROM payment_lines JOIN ({fraud_scores("payment_lines", "line")}) USING (line)
+UNION ALL
+SELECT {_LINE.format("credit_risk")}, risk_score, recommendation, NULL
+FROM loan_lines JOIN ({credit_scores("loan_lines", "line")}) USING (line)
+UNION ALL
+SELECT {_LINE.format("price_prediction")}, predicted_price, NULL, NULL
+FROM home_lines JOIN ({price_estimates("home_lines", "line")}) USING (line)"""
+
 _LOAN_PAIRS = f"""(
 SELECT status, is_default AS y_true, risk_score AS y_score, risk_score >= 0.5 AS flagged
 FROM ({LOAN_SCORES_SQL}) JOIN loans USING (loan_id) WHERE status = 'ok' AND is_default IN (0, 1))"""
