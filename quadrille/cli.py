@@ -4,13 +4,15 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import asdict, replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quadrille.config import DEFAULTS, Config, load_config
-from quadrille.models.endpoints import ENDPOINTS
-from quadrille.operators.ingestion import ingest_lines
+from quadrille.models.checkpoints import Checkpoint
+from quadrille.models.endpoints import ENDPOINTS, Endpoint
+from quadrille.operators.ingestion import ingest_file, ingest_lines
 from quadrille.operators.requests import conform
 from quadrille.operators.uploads import dashboard, parse_metadata
 from quadrille.plans import (
@@ -22,6 +24,7 @@ from quadrille.plans import (
     forecasts,
     formulas,
     generation,
+    history,
     profiles,
     requests,
     runs,
@@ -35,10 +38,14 @@ from quadrille.session import build_session
 from quadrille.sources.csv_files import read_lines
 from quadrille.sources.results import read_metadata_files, results_folder, summarize_results
 from quadrille.sources.schemas import DATASETS, DEMAND, PROBLEMS, TABLES
+from quadrille.sources.storage import scratch_run
 from quadrille.sources.tables import write_table
+from quadrille.stages.packages import save_package, score_lines
 from quadrille.streaming import serving, tracking
 from quadrille.streaming.history import read_forecast_history
+from quadrille.streaming.rollout import Rollout
 from quadrille.streaming.sinks import Pace
+from quadrille.streaming.upkeep import compact_table, expire_folder
 from quadrille.training import suite
 
 _JOB_MODULES = (
@@ -48,6 +55,7 @@ _JOB_MODULES = (
     features,
     splits,
     series,
+    history,
     training,
     fitting,
     scoring,
@@ -74,16 +82,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("quadrille").setLevel(logging.INFO)
-    result = options.command(build_session(options.master), options)
-    if result is not None:
-        result.show(_SHOWN_ROWS, truncate=False)
+    spark = build_session(options.master)
+    # Without an output folder, a job's result is among its scratch tables.
+    with scratch_run(spark, keep=not options.output):
+        result = options.command(spark, options)
+        if result is not None:
+            result.show(_SHOWN_ROWS, truncate=False)
 
 
 def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write synthetic datasets to OUTPUT/data/raw."""
     for problem in options.problems:
         size = suite.DEFAULT_SIZES[problem] if options.size is None else options.size
-        suite.generate(spark, options.output, problem, size, _config(options).seed)
+        suite.generate(spark, options.output, problem, size, _config(options).seed, _config(options).resume)
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -112,7 +123,7 @@ def _models(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _predict(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Answer one JSON request with a model in OUTPUT. Forecasts read the demand that it was trained on."""
-    [endpoint] = [endpoint for endpoint in ENDPOINTS if endpoint.route.problem == options.problem]
+    endpoint = _endpoint(options)
 
     def read_history(window: int) -> DataFrame:
         if options.tables:
@@ -130,6 +141,50 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return lines.groupBy("status").count()
 
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load a well-formed CSV file of any size, whose quoted fields may hold line breaks."""
+    return ingest_file(spark, options.files, DATASETS[options.problem], options.output)
+
+
+def _package(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Save the models in MODELS to OUTPUT as pipelines that take raw records."""
+    for problem in options.problems:
+        save_package(Checkpoint.current(spark, options.models, problem), options.output)
+
+
+def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Score CSV files of loans, payments or homes with a package, and set the bad lines aside."""
+    answers = score_lines({options.problem: read_lines(spark, options.files)}, options.packages, options.output)
+    return answers.groupBy("status", "decision").count()
+
+
+def _serve(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Answer a stream of requests with one version of a model in MODELS, until told to switch."""
+    service = Rollout(spark, _endpoint(options), options.models, options.output)
+    return service.serve(options.tables, Pace(interval=options.interval), options.history)
+
+
+def _switch(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Have the service that answers into OUTPUT use another version, by default the newest."""
+    print(Rollout(spark, _endpoint(options), options.models, options.output).switch(options.version))
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the small files of an append-only table in OUTPUT, and count files and rows before and after."""
+    for name, count in asdict(compact_table(spark, options.output, options.table, options.order)).items():
+        print(name, count)
+
+
+def _expire(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Give up old versions in OUTPUT, and print the paths that can then be removed, finished runs' scratch included."""
+    for path in expire_folder(spark, options.output, timedelta(hours=options.hours), options.keep).left:
+        print(path)
+
+
+def _endpoint(options: argparse.Namespace) -> Endpoint:
+    return next(endpoint for endpoint in ENDPOINTS if endpoint.route.problem == options.problem)
+
+
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = JOBS[options.job]
     accepted = inspect.signature(job).parameters
@@ -149,6 +204,7 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _config(options: argparse.Namespace) -> Config:
     config = load_config(options.config) if options.config else DEFAULTS
+    config = replace(config, resume=True) if options.resume else config
     return config if options.seed is None else replace(config, seed=options.seed)
 
 
@@ -165,16 +221,30 @@ _OPTIONS = {
     "models": {"help": "output folder of a training run; default: the models stored with the tables"},
     "history": {"help": "folder with the daily_demand table that forecasts read; default: that of the tables"},
     "interval": {"help": 'keep a stream running, with a batch every so often, such as "30 seconds"'},
+    "resume": {"action": "store_true", "help": "skip the datasets and models that an earlier attempt has finished"},
+    "packages": {"help": "output folder of the package command"},
+    "version": {"type": int, "help": "the number of a published model"},
+    "table": {"help": "such as metric_log or served_answers"},
+    "order": {"nargs": "+", "default": (), "help": "columns to sort the merged files by"},
+    "hours": {"type": float, "help": "how long ago something must have been replaced or finished"},
+    "keep": {"type": int, "help": "versions of each model that stay; default: all"},
 }
 # Each command with its required and its optional options.
 _COMMANDS = {
     "generate": (_generate, ["output"], ["problems", "size", "seed"]),
-    "train": (_train, ["output"], ["problems", "tables", "config", "seed"]),
+    "train": (_train, ["output"], ["problems", "tables", "config", "seed", "resume"]),
     "summarize": (_summarize, ["output"], []),
-    "run-all": (_run_all, ["output"], ["problems", "size", "config", "seed"]),
+    "run-all": (_run_all, ["output"], ["problems", "size", "config", "seed", "resume"]),
     "models": (_models, ["output"], []),
     "predict": (_predict, ["output", "problem"], ["body", "tables"]),
     "ingest": (_ingest, ["files", "problem", "output"], []),
+    "load": (_load, ["files", "problem", "output"], []),
+    "package": (_package, ["models", "output"], ["problems"]),
+    "score": (_score, ["files", "problem", "packages", "output"], []),
+    "serve": (_serve, ["tables", "problem", "models", "output"], ["history", "interval"]),
+    "switch": (_switch, ["problem", "models", "output"], ["version"]),
+    "compact": (_compact, ["output", "table"], ["order"]),
+    "expire": (_expire, ["output", "hours"], ["keep"]),
 }
 # The option that sets a job's parameter, for jobs that have it.
 _JOB_OPTIONS = {"config": "config", "seed": "seed", "model_dir": "models", "history_dir": "history", "pace": "interval"}

@@ -4,7 +4,8 @@ import pytest
 
 from quadrille import cli
 from quadrille.config import DEFAULTS, override
-from tests.support import stored
+from quadrille.sources.schemas import HOMES
+from tests.support import add_file, moment, stored
 
 
 def test_generate_train_show_and_ask_one_model(spark, tmp_path, capsys):
@@ -22,6 +23,26 @@ def test_generate_train_show_and_ask_one_model(spark, tmp_path, capsys):
     assert "|ok " in capsys.readouterr().out
 
 
+def test_a_model_is_packaged_and_scores_a_file(spark, data_dir, tmp_path):
+    path, packages = tmp_path / "homes.csv", str(tmp_path / "packages")
+    path.write_text(",".join(HOMES.columns) + "\n1800,3,2,2000,8000,2,0,3,10.0,\n")
+    cli.main(["package", "--models", data_dir, "--problems", HOMES.problem, "--output", packages])
+    on_file = ["--files", str(path), "--problem", HOMES.problem, "--output", str(tmp_path)]
+    cli.main(["score", *on_file, "--packages", packages])
+    assert stored(tmp_path, "file_answers")["answer"][0].as_py() > 0
+    cli.main(["load", *on_file])
+    assert stored(tmp_path, "housing_records")["line_no"].to_pylist() == [2]
+
+
+def test_a_log_is_compacted_and_its_replaced_files_are_listed(spark, tmp_path, capsys):
+    for seq in range(3):
+        add_file(tmp_path, "metric_log", [(1, seq, "credit_risk", "loss", 0.5, None, moment(0))])
+    cli.main(["compact", "--output", str(tmp_path), "--table", "metric_log", "--order", "run_id", "seq"])
+    assert capsys.readouterr().out == "files_before 3\nfiles_after 1\nrows_before 3\nrows_after 3\n"
+    cli.main(["expire", "--output", str(tmp_path), "--hours", "0"])
+    assert capsys.readouterr().out.split() == sorted(map(str, tmp_path.glob("metric_log.parquet/*")))
+
+
 def test_any_job_can_be_run_by_name(spark, data_dir, tmp_path):
     cli.main(["job", "credit_scorecard", "--tables", data_dir, "--output", str(tmp_path)])
     assert stored(tmp_path, "credit_scorecard").num_rows == stored(data_dir, "loans").num_rows
