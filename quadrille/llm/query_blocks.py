@@ -71,9 +71,9 @@ def search_in_blocks(
             block.destroy()
 
     order = Window.partitionBy("query_id").orderBy(F.desc("overflow"), F.desc("score"), "id")
-    best = spark.read.schema(schema).parquet(folder).withColumn("rank", F.row_number().over(order)).where(f"rank <= {k}")
+    ranked = spark.read.schema(schema).parquet(folder).withColumn("rank", F.row_number().over(order))
     error = F.raise_error(F.format_string("the score of %d for query %d does not fit 64 bits", "id", "query_id"))
-    return best.select("query_id", "rank", "id", F.coalesce("score", error).alias("score"))
+    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "id", F.coalesce("score", error).alias("score"))
 
 
 def _search_shards(

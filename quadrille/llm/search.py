@@ -7,27 +7,29 @@ everything unvisited prove that only a few vectors can still be among the best,
 """
 
 import math
-from collections.abc import Iterator
+import sys
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quadrille.functions.numeric import clip, is_finite
+from quadrille.llm.query_blocks import BLOCK_BYTES, Leaders, search_in_blocks
 from quadrille.session import parallelism
 from quadrille.sources.storage import materialize
 
 LEVELS = 32
 _SEGMENTS_PER_PROOF = 256
 _VECTORS_PER_RESCORED = 16
-# Two vectors with squared lengths below this have an inner product that fits 64 bits.
-_MAX_SQUARED_LENGTH = 2.0**62
-# Accumulators are doubles. Widening the bounds by this factor covers their rounding many times over.
-_ROUNDING_MARGIN = 1.000001
+# Doubles hold every integer below this, and from here on nothing else.
+_EXACT_BELOW = 2.0**52
+# Accumulators are doubles. Widening the bounds by this share of the largest score covers their rounding many times.
+_ROUNDING_MARGIN = 1e-9
 _INDEX = (
-    "ids array<long>, vectors array<int>, step long, dimensions array<int>, levels array<int>, "
+    "ids array<long>, vectors array<double>, step double, dimensions array<int>, levels array<int>, "
     "ends array<int>, postings array<int>"
 )
 
@@ -38,33 +40,39 @@ class Shard:
 
     ids: np.ndarray
     vectors: np.ndarray
-    step: int
+    step: float
     dimensions: np.ndarray
     values: np.ndarray
     postings: list[np.ndarray]
 
     @classmethod
     def from_row(cls, row: pa.StructScalar) -> Self:
-        ids, vectors, dimensions, levels, ends, postings = (
-            row[name].values.to_numpy().astype(np.int64)
-            for name in ("ids", "vectors", "dimensions", "levels", "ends", "postings")
+        ids, dimensions, levels, ends, postings = (
+            row[name].values.to_numpy().astype(np.int64) for name in ("ids", "dimensions", "levels", "ends", "postings")
         )
-        step = row["step"].as_py()
-        return cls(ids, vectors.reshape(len(ids), -1), step, dimensions, levels * step, np.split(postings, ends)[:-1])
-
-    def top(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best ``k`` vectors, ties to the smaller id."""
-        possible = self.possible_members(query, k)
-        scores = self.vectors[possible] @ query
-        best = np.lexsort((self.ids[possible], -scores))[:k]
-        return self.ids[possible[best]], scores[best]
-
-    def possible_members(self, query: np.ndarray, k: int) -> np.ndarray:
-        """The rows that cannot be proved to lie outside the best ``k``."""
-        weights = query.astype(float)
-        impacts = weights[self.dimensions] * self.values
+        step, vectors = row["step"].as_py(), row["vectors"].values.to_numpy().reshape(len(ids), -1)
+        return cls(ids, vectors, step, dimensions, levels * step, np.split(postings, ends)[:-1])
+
+    def search(self, query: np.ndarray, leaders: Leaders, skipped_id: int | None = None) -> None:
+        """Offer every vector that could be among the leaders, with its exact score."""
+        possible = self.possible_members(query, leaders.k + (skipped_id is not None), leaders.threshold)
+        possible = possible[self.ids[possible] != skipped_id]
+        leaders.offer(self.ids[possible], self.scores(possible, query))
+
+    def scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """Exact inner products: in doubles where nothing can round, and otherwise in Python's integers."""
+        if self._score_limit(query) < _EXACT_BELOW:
+            return (self.vectors[rows] @ query).astype(np.int64)
+        whole = np.frompyfunc(int, 1, 1)
+        return whole(self.vectors[rows]) @ whole(query)
+
+    def possible_members(self, query: np.ndarray, k: int, threshold: float = -math.inf) -> np.ndarray:
+        """The rows that cannot be proved to lie outside the best ``k``, or below a score reached elsewhere."""
+        accumulators, possible, limit = np.zeros(len(self.ids)), np.arange(len(self.ids)), self._score_limit(query)
+        if not math.isfinite(4 * limit):
+            return possible
+        impacts = query[self.dimensions] * self.values
         order = np.argsort(-abs(impacts))[: np.count_nonzero(impacts)]
-        accumulators, possible = np.zeros(len(self.ids)), np.arange(len(self.ids))
         while len(order) and len(possible) > max(k, len(self.ids) // _VECTORS_PER_RESCORED):
             visited, order = np.split(order, [max(_SEGMENTS_PER_PROOF, len(order) // 2)])
             segments = [self.postings[segment] for segment in visited.tolist()]
@@ -73,103 +81,82 @@ class Shard:
             # In each dimension, a vector is off by its rounding and by at most one unvisited segment.
             unvisited = np.zeros(len(query))
             np.maximum.at(unvisited, self.dimensions[order], impacts[order])
-            slack = (unvisited.sum() + abs(weights).sum() * (self.step // 2)) * _ROUNDING_MARGIN
-            leaders = np.argpartition(accumulators, -k)[-k:]
-            possible = np.flatnonzero(accumulators + slack >= (self.vectors[leaders] @ query).min())
+            slack = unvisited.sum() + abs(query).sum() * (self.step // 2) + limit * _ROUNDING_MARGIN
+            reached = max(threshold, int(self.scores(np.argpartition(accumulators, -k)[-k:], query).min()))
+            possible = np.flatnonzero(accumulators + slack >= float(min(reached, limit)))
         return possible
 
+    def _score_limit(self, query: np.ndarray) -> float:
+        return sum(map(abs, query.tolist())) * (self.step * (LEVELS + 1))
+
 
 def quantise(rows: DataFrame, *, scale: float = 256, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """``id`` and ``vector``, in which each component ``x`` has become the integer ``floor(scale * x)``.
 
-    Rows take no part if their key or vector is null, if a component is null or not finite, or if the scaled
-    vector is 2 ** 31 long or more, which exact 64-bit scores cannot hold. Of rows that repeat a key, the
-    smallest vector counts. Other columns are ignored.
+    The integers are held exactly as doubles, up to the largest double. Rows take no part if their key or vector is
+    null, or if a component is null or not finite. Of rows that repeat a key, the smallest vector counts. Vectors
+    may be empty or very long. Other columns are ignored.
     """
-    scaled = rows.select(
-        F.col(key).cast("long").alias("id"), F.transform(vector, lambda x: x.cast("double") * scale).alias("vector")
-    )
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    usable = scaled.where(F.isnotnull("id") & (squared_length < _MAX_SQUARED_LENGTH))
-    return usable.groupBy("id").agg(F.min(F.transform("vector", lambda x: F.floor(x).cast("int"))).alias("vector"))
+
+    def whole(component: Column) -> Column:
+        scaled = clip(component.cast("double") * scale, -sys.float_info.max, sys.float_info.max)
+        return F.when(F.abs(scaled) < _EXACT_BELOW, F.floor(scaled).cast("double")).otherwise(scaled)
+
+    usable = rows.where(F.isnotnull(key) & F.forall(vector, lambda component: is_finite(component)))
+    return usable.groupBy(F.col(key).cast("long").alias("id")).agg(F.min(F.transform(vector, whole)).alias("vector"))
 
 
 def build_index(vectors: DataFrame, *, shard_values: int = 500_000) -> DataFrame:
-    """Index every row of :func:`quantise`, in shards of about ``shard_values`` components; a row per shard.
+    """Index every row of :func:`quantise`, in a row per shard of about ``shard_values`` components.
 
-    The result is an ordinary table that can be written and read again.
+    The result is an ordinary table that can be written and read again. Without vectors, it is empty.
     """
 
-    def build(shard_no: tuple, rows: pa.Table) -> pa.Table:
+    def build(rows: pa.Table) -> pa.Table:
         fields = _index_shard(rows["id"].to_numpy(), rows["vector"].combine_chunks())
-        return pa.table({name: [value] for name, value in {"shard_no": shard_no[0].as_py(), **fields}.items()})
+        return pa.table({name: [value] for name, value in fields.items()})
 
     [[values]] = vectors.agg(F.zeroifnull(F.sum(F.size("vector") + 1))).collect()
-    shards = vectors.withColumn("shard_no", _deal("id", values / shard_values)).groupBy("shard_no")
-    return materialize(shards.applyInArrow(build, f"shard_no long, {_INDEX}"))
+    count = max(1, math.ceil(values / shard_values))
+    dealt = vectors.withColumn("shard_no", F.pmod(F.xxhash64("id"), F.lit(count)).cast("int"))
+    shards = dealt.repartitionById(min(count, parallelism(vectors.sparkSession)), "shard_no").groupBy("shard_no")
+    return materialize(shards.applyInArrow(build, _INDEX))
 
 
 def search(
-    index: DataFrame, queries: DataFrame, k: int, *, skip_own: bool = True, block_queries: int = 256
+    index: DataFrame, queries: DataFrame, k: int, *, skip_own: bool = True, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """The ``k`` highest inner products of each query, or all if there are fewer; ties go to the smaller id.
 
     ``queries`` are rows of :func:`quantise`. With ``skip_own``, a query does not find the vector with its own
-    id. Vectors of unequal lengths count as padded with zeros. Returns ``query_id``, ``rank`` from 1,
-    ``vec_id`` and ``score``. A task holds one shard at a time and streams a block of queries past it.
+    id. Vectors of unequal lengths count as padded with zeros. Returns ``query_id``, ``rank`` from 1, ``vec_id``
+    and ``score``, and no rows for an empty index or table of queries. It is an error if a score that would be
+    returned does not fit 64 bits. The index stays where it is stored (see ``query_blocks``).
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_struct_array()):
-            shard, asked = Shard.from_row(row), row["queries"].values
-            matrix, found = _as_matrix(asked.field("vector"), shard.vectors.shape[1]), []
-            for query_id, query in zip(asked.field("id").to_pylist(), matrix, strict=True):
-                ids, scores = shard.top(query, k + skip_own)
-                found.append([np.full(len(ids), query_id), ids, scores])
-            yield pa.record_batch(list(np.hstack(found)), ["query_id", "vec_id", "score"])
-
-    [[last_shard]] = index.agg(F.zeroifnull(F.max("shard_no"))).collect()
-    block_count = max(1, math.ceil(queries.count() / block_queries))
-    blocks = queries.groupBy(_deal("id", block_count).alias("block_no"))
-    blocks = blocks.agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
-
-    def for_each(rows: DataFrame, name: str, last: int) -> DataFrame:
-        copies = rows.withColumn(name, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last))))
-        return copies.repartition(parallelism(index.sparkSession), "shard_no", "block_no")
-
-    tiles = for_each(index, "block_no", block_count - 1).hint("merge")
-    tiles = tiles.join(for_each(blocks, "shard_no", last_shard), ["shard_no", "block_no"])
-    hits = tiles.mapInArrow(answer, "query_id long, vec_id long, score long")
-    if skip_own:
-        hits = hits.where("query_id != vec_id")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
-def _deal(key: str, parts: float) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(max(1, math.ceil(parts))))
-
-
-def _as_matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
-    """The vectors as rows, cut or padded with zeros to ``width``."""
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), max(width, lengths.max())), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix[:, :width]
+
+    def search_shard(row: pa.StructScalar, block: pa.Table, leaders: list[Leaders]) -> None:
+        shard = Shard.from_row(row)
+        for query_id, vector, best in zip(block["id"].to_pylist(), block["vector"], leaders, strict=True):
+            query, given = np.zeros(shard.vectors.shape[1]), vector.values.to_numpy()[: shard.vectors.shape[1]]
+            query[: len(given)] = given
+            shard.search(query, best, query_id if skip_own else None)
+
+    hits = search_in_blocks(index, queries, search_shard, k, query_bytes=8 * F.size("vector"), block_bytes=block_bytes)
+    return hits.withColumnRenamed("id", "vec_id")
 
 
 def _index_shard(ids: np.ndarray, vectors: pa.ListArray) -> dict:
-    matrix = _as_matrix(vectors, max(1, vectors.value_lengths().to_numpy().max()))
-    step = max(1, math.ceil(abs(matrix).max() / LEVELS))
-    levels = (matrix + step // 2) // step
+    lengths = vectors.value_lengths().to_numpy()
+    matrix = np.zeros((len(vectors), max(1, lengths.max())))
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
+    step = max(1.0, float(np.ceil(abs(matrix).max() / LEVELS)))
+    levels = np.rint(matrix / step).astype(np.int64)
     rows, dimensions = np.nonzero(levels)
     segment_of = dimensions * (2 * LEVELS + 1) + levels[rows, dimensions] + LEVELS
     segments, sizes = np.unique(segment_of, return_counts=True)
     return {
         "ids": ids,
-        "vectors": matrix.ravel().astype(np.int32),
+        "vectors": matrix.ravel(),
         "step": step,
         "dimensions": (segments // (2 * LEVELS + 1)).astype(np.int32),
         "levels": (segments % (2 * LEVELS + 1) - LEVELS).astype(np.int32),

@@ -41,7 +41,7 @@ def test_the_counts_equal_those_of_filtering_in_every_order(spark, names):
         (["en", "", None][n % 3], [[True, False, None][pick] for pick in rng.integers(3, size=len(names))], n % 5 < 2)
         for n in range(200)
     ] * 2
-    table = frame(spark, [(*row, "clash") for row in rows], "lang string, flags array<boolean>, kept boolean, part string")
+    table = frame(spark, [(*row, 0) for row in rows], "lang string, flags array<boolean>, kept boolean, part int")
     failures = {name: F.col("flags")[place] for place, name in enumerate(names)}
     audit = audit_filters(table, failures, part=F.col("lang"), losses={"good": F.col("kept")}, separator=">")
     plain = [(lang or "", {name for name, flag in zip(names, flags) if flag}, good) for lang, flags, good in rows]
@@ -61,8 +61,8 @@ def test_statistics_of_odd_texts(spark):
 
 def test_only_a_smaller_key_makes_a_copy_and_no_task_gets_a_whole_group(spark):
     rows = [(2, "a"), (1, "a"), (1, "a"), (None, "a"), (3, "b"), (4, None), (5, None)]
-    marked = mark_later_copies(frame(spark, [(*row, 0) for row in rows], "doc_id bigint, sum string, is_copy int"), "sum")
-    assert_same_rows(marked, [(*row, row[0] == 2) for row in rows])
+    table = frame(spark, [(*row, 0) for row in rows], "doc_id bigint, sum string, is_copy int")
+    assert_same_rows(mark_later_copies(table, "sum"), [(*row, row[0] == 2) for row in rows])
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = physical_plan(mark_later_copies(spark.range(99).selectExpr("id AS doc_id", "id % 2 AS sum"), "sum"))
     assert "Window" not in plan and len(re.findall(r"hashpartitioning\(doc_id#\w+, sum#", plan)) == 2

@@ -83,8 +83,8 @@ def test_a_shard_never_has_more_rows_than_its_numbers_can_hold():
 
 
 def test_odd_rows(spark):
-    docs = [(1, None), (2, ""), (3, "?! _"), (4, "Straße É-é\x00X9"), (5, "x9 tea"), (5, "x9 tea"), (6, "tea"), (7, "pot")]
-    docs.append((8, "long tea " * 200_000 + "end"))
+    docs = [(1, None), (2, ""), (3, "?! _"), (4, "Straße É-é\x00X9"), (5, "x9 tea"), (5, "x9 tea")]
+    docs += [(6, "tea"), (7, "pot"), (8, "long tea " * 200_000 + "end")]
     queries = [(1, None), (2, ""), (3, "unknown"), (4, "X9 x9,É STRAßE"), (5, "end teapot"), (6, "tea " * 100_000)]
     table = frame(spark, [(*row, "clash") for row in [*docs, (None, "tea")]], f"{DOCS}, id string")
     extra = [(None, "tea"), queries[3], (5, "zebra tea")]

@@ -1,10 +1,12 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import PySparkException
 
 from quadrille.llm import jobs, jobs_sql
+from quadrille.llm.query_blocks import Leaders
 from quadrille.llm.search import Shard, _index_shard, build_index, quantise, search
-from tests.llm.support import run_corpus_sql
+from tests.llm.support import assert_no_shuffle, run_corpus_sql
 from tests.support import INF, NAN, assert_same_rows, frame, tuples
 
 SCHEMA = "vec_id bigint, embedding array<double>"
@@ -26,13 +28,16 @@ def test_a_shard_finds_what_scoring_everything_finds(spread, density):
     matrix = (rng.normal(0, spread, (600, 24)) * (rng.random((600, 24)) < density)).astype(np.int64)
     shard = shard_of(matrix)
     for query in [*matrix[:25], -matrix[0], 0 * matrix[0]]:
-        assert list(zip(*shard.top(query, 7), strict=True)) == plain_top(matrix, query, 7)
+        leaders = Leaders(7)
+        shard.search(query, leaders)
+        assert list(zip(leaders.ids, leaders.scores, strict=True)) == plain_top(matrix, query, 7)
 
 
 def test_the_proof_leaves_few_vectors_to_rescore():
     matrix = np.random.default_rng(0).normal(0, 32, (4_000, 64)).astype(np.int64)
     shard = shard_of(matrix)
     assert max(len(shard.possible_members(query, 5)) for query in matrix[:20]) <= 250
+    assert not len(shard.possible_members(matrix[0], 5, threshold=10**400))
 
 
 def test_many_shards_and_blocks_with_tied_copies(spark, tmp_path):
@@ -40,14 +45,14 @@ def test_many_shards_and_blocks_with_tied_copies(spark, tmp_path):
     matrix[::3] = matrix[0]
     vectors = quantise(frame(spark, enumerate(matrix.astype(float).tolist()), SCHEMA), scale=1)
     build_index(vectors, shard_values=300).write.parquet(str(tmp_path / "index"))
-    found = search(spark.read.parquet(str(tmp_path / "index")), vectors.where("id < 40"), 4, block_queries=8)
+    found = search(spark.read.parquet(str(tmp_path / "index")), vectors.where("id < 40"), 4, block_bytes=1_500)
     expected = [(n, rank, *hit) for n in range(40) for rank, hit in enumerate(plain_top(matrix, matrix[n], 4, n), 1)]
     assert_same_rows(found, expected)
 
 
 def test_odd_vectors(spark):
     usable = [(0, [1.0, -0.001]), (1, [0.5]), (1, [0.5]), (2, []), (3, [0.0, 1.0, 7.0])]
-    unusable = [(4, None), (5, [None, 1.0]), (6, [NAN]), (7, [-INF]), (8, [1e300]), (None, [1.0])]
+    unusable = [(4, None), (5, [None, 1.0]), (6, [NAN]), (7, [-INF]), (None, [1.0])]
     vectors = quantise(frame(spark, [(*row, "clash") for row in usable + unusable], f"{SCHEMA}, id string"))
     index = build_index(vectors)
     assert tuples(search(index, vectors.where("id = 0"), 5)) == [(0, 1, 1, 256 * 128), (0, 2, 2, 0), (0, 3, 3, -256)]
@@ -55,6 +60,44 @@ def test_odd_vectors(spark):
     assert search(index, vectors.limit(0), 5).isEmpty() and search(build_index(vectors.limit(0)), vectors, 5).isEmpty()
 
 
+def test_large_vectors_take_part_and_only_a_returned_score_may_not_overflow(spark):
+    rows = enumerate([[1.0, 0.0], [1e7, 0.0], [9e6, 1.0], [0.5, 1e30], [-1.7e308, 0.0], [3e6, -0.004]])
+    vectors = quantise(frame(spark, rows, SCHEMA))
+    index = build_index(vectors)
+    assert [row[2:] for row in tuples(search(index, vectors.where("id = 0"), 4))] == [
+        (1, 65_536 * 10**7),
+        (2, 65_536 * 9 * 10**6),
+        (5, 65_536 * 3 * 10**6),
+        (3, 32_768),
+    ]
+    assert tuples(search(index, vectors.where("id IN (1, 5)"), 2)) == [
+        (1, 1, 2, 65_536 * 9 * 10**13),
+        (1, 2, 5, 65_536 * 3 * 10**13),
+        (5, 1, 1, 65_536 * 3 * 10**13),
+        (5, 2, 2, 65_536 * 27 * 10**12 - 512),
+    ]
+    with pytest.raises(PySparkException, match="score of 3 for query 2 does not fit 64 bits"):
+        search(index, vectors.where("id = 2"), 1).collect()
+
+
+def test_very_long_vectors(spark):
+    matrix = np.random.default_rng(2).integers(-3, 4, (4, 200_000))
+    vectors = quantise(frame(spark, enumerate(matrix.astype(float).tolist()), SCHEMA), scale=1)
+    found = search(build_index(vectors), vectors.where("id = 0"), 2)
+    assert [row[2:] for row in tuples(found)] == plain_top(matrix, matrix[0], 2, skip=0)
+
+
+def test_searching_never_shuffles_the_index(spark, monkeypatch):
+    def record(rows, *arguments, map_in_arrow=type(spark.range(0)).mapInArrow):
+        searched.append(assert_no_shuffle(rows))
+        return map_in_arrow(rows, *arguments)
+
+    vectors, searched = quantise(spark.range(99).selectExpr("id AS vec_id", "array(id, 1) AS embedding")), []
+    index = build_index(vectors, shard_values=50)
+    monkeypatch.setattr(type(index), "mapInArrow", record)
+    assert search(index, vectors, 1, block_bytes=2_000).count() == 99 and len(searched) == 2
+
+
 def test_the_job_matches_its_sql(spark, data_dir):
     expected = run_corpus_sql(data_dir, jobs_sql.NEAREST_EMBEDDINGS_SQL)
     assert_same_rows(jobs.nearest_embeddings(spark, data_dir), expected)

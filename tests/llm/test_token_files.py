@@ -16,7 +16,7 @@ from tests.support import frame, physical_plan, stored, tuples
 
 SCHEMA = "doc_id bigint, text string"
 SMALL = {"row_group_bytes": 20_000, "page_bytes": 2_000, "page_documents": 8}
-FRAGMENTS = [*"abZ19 .'\n\t\x00\x1c\x85  　é中—🙂", "  ", "'s", "'ll", "re", " the", "<|endoftext|>"]
+FRAGMENTS = [*"abZ19 .'\n\t\x00\x1c\x85\u00a0\u2003\u3000é中—🙂", "  ", "'s", "'ll", "re", " the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -76,9 +76,11 @@ def test_other_vocabularies_are_not_cut_as_bytes():
 
 def test_any_parquet_reader_finds_the_ids_in_order_and_in_the_layout_asked_for(written, texts, plain_ids):
     files = [pq.ParquetFile(path) for path in sorted(written.glob("tokens.parquet/*.parquet"))]
-    assert [ids for file in files for ids in file.read()["ids"].to_pylist()] == [[*plain_ids(text), 0] for text in texts]
+    read = [ids for file in files for ids in file.read()["ids"].to_pylist()]
+    assert read == [[*plain_ids(text), 0] for text in texts]
     groups = [file.metadata.row_group(number) for file in files for number in range(file.num_row_groups)]
-    assert len(groups) > len(files) > 1 and max(group.total_byte_size for group in groups) < 2 * SMALL["row_group_bytes"]
+    assert len(groups) > len(files) > 1
+    assert max(group.total_byte_size for group in groups) < 2 * SMALL["row_group_bytes"]
     encoding = "RLE_DICTIONARY" if written.name.startswith("dictionary") else "DELTA_BINARY_PACKED"
     for keys, ids in ((group.column(0), group.column(3)) for group in groups):
         assert encoding in ids.encodings and "DELTA_BINARY_PACKED" in keys.encodings
@@ -104,7 +106,7 @@ def test_any_range_of_the_token_stream_can_be_read(spark, written, texts, plain_
 
 def test_odd_rows(spark, tmp_path, vocabulary, plain_ids):
     rows = [(None, "no key"), (-1, None), (2, ""), (3, "twice"), (3, "twice"), (3, "tied"), (9, "long, " * 200_000)]
-    docs = frame(spark, [(*row, "clash", "clash") for row in rows], "id bigint, body string, doc_id string, shard string")
+    docs = frame(spark, [(*row, 0, 0) for row in rows], "id bigint, body string, doc_id int, shard int")
 
     def write(table, name):
         return write_token_files(table, str(tmp_path / name), vocabulary, end_id=7, key="id", text="body").documents()
