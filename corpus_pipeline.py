@@ -8,9 +8,10 @@ says, and an empty table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrille.llm.frames import limit_arrow_batches
 from quadrille.llm.jaccard import drop_near_duplicates
 from quadrille.llm.jobs import END_ID, MIX, default_pii_model, default_vocabulary, read_corpus_table
-from quadrille.llm.language import fit_language_model, identify_language
+from quadrille.llm.language import fit_language_model, has_letter, identify_language
 from quadrille.llm.mixing import mix_sources, repeat_documents
 from quadrille.llm.packing import pack_documents
 from quadrille.llm.pii import redact_pii
@@ -24,15 +25,20 @@ MIN_LANGUAGE_SCORE = 0.65
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that have no text, no letters or no clear language, and set ``lang`` to the one found.
 
-    Languages are learned from all documents that have a ``lang``; if none has, nothing is kept.
+    Languages are learned from all documents that have a ``lang``. If none has, all texts with a letter stay.
     """
-    known = identify_language(docs, fit_language_model(docs)).where(F.col("score") >= MIN_LANGUAGE_SCORE)
+    limit_arrow_batches(spark)
+    model = fit_language_model(docs)
+    if not model.trees:
+        return docs.where(has_letter("text")).select(*COLUMNS)
+    known = identify_language(docs, model).where(F.col("score") >= MIN_LANGUAGE_SCORE)
     return known.withColumn("lang", F.col("lang_pred")).select(*COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that share 80% or more of their five-word shingles, keep the first. Wordless texts stay."""
-    return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
+    limit_arrow_batches(spark)
+    return drop_near_duplicates(docs.select(*COLUMNS), shingle_words=5, threshold=0.8)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,6 +54,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize and pack into sequences of 2,048 tokens; a row per piece. Each repeat is packed again."""
+    limit_arrow_batches(spark)
     return pack_documents(docs, default_vocabulary(), end_id=END_ID)
 
 

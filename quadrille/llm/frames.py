@@ -46,17 +46,23 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table
 
 
-def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few constant rows as a table that Spark reads without starting Python workers."""
+def literal_rows(rows: Iterable[Sequence], schema: str) -> Column:
+    """A few constant rows as an array of structs."""
     fields = StructType.fromDDL(schema)
     records = json.dumps([dict(zip(fields.names, row, strict=True)) for row in rows])
-    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(records), ArrayType(fields))))
+    return F.from_json(F.lit(records), ArrayType(fields))
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few constant rows as a table that Spark reads without starting Python workers."""
+    return spark.range(0, 1, 1, 1).select(F.inline(literal_rows(rows, schema)))
 
 
 def limit_arrow_batches(spark: SparkSession) -> None:
     """Have texts reach Python a few megabytes at a time, unless the session has a limit of its own.
 
     A batch is held several times over outside the heap. Plans are lazy, so the setting has to stay in place.
+    No operator calls this; whole jobs do, and so may anyone who calls operators on long texts.
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)

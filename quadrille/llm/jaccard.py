@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from quadrille.llm.components import connected_components
-from quadrille.llm.frames import broadcast_if_small, limit_arrow_batches, with_fields
+from quadrille.llm.frames import broadcast_if_small, with_fields
 from quadrille.llm.shingles import shingle_counters, shingle_set, slots
 from quadrille.llm.tiles import BLOCK_SETS, connect_in_tiles, link_in_tiles, signature
 from quadrille.operators.records import latest_by
@@ -52,7 +52,7 @@ def jaccard_join(
 
     A null or wordless text has no shingles and no links. Texts of any length are read whole. Rows without a
     key are ignored. Rows that repeat a key are one document; if their texts differ, a hash picks one.
-    Other columns are ignored.
+    An empty table gives no rows. Other columns are ignored.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold must lie in (0, 1], and a shingle needs at least one word")
@@ -60,7 +60,6 @@ def jaccard_join(
     texts = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
     texts = texts.dropna(subset="doc_id")
 
-    limit_arrow_batches(docs.sparkSession)
     counters = shingle_counters(texts.select("text"), shingle_words, counter_bits)
     profiles = materialize(latest_by(_profiles(texts, shingle_words, ratio, counters), ["doc_id"], ["digest"]))
     members = materialize(_with_representatives(profiles))

@@ -45,7 +45,9 @@ def default_pii_model(spark: SparkSession) -> PiiModel:
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents that share 85% or more of their four-word shingles, directly or through others."""
-    return jaccard_join(read_corpus_table(spark, folder, "documents"), shingle_words=4, threshold=0.85)
+    limit_arrow_batches(spark)
+    docs = read_corpus_table(spark, folder, "documents")
+    return jaccard_join(docs, shingle_words=4, threshold=0.85, count_links=False)
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,6 +68,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Learn languages from two thirds of the documents, and predict the language of all."""
+    limit_arrow_batches(spark)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     docs = read_corpus_table(spark, folder, "documents").withColumn("held_out", held_out)
     predicted = identify_language(docs, fit_language_model(docs.where("NOT held_out")))
@@ -80,6 +83,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """For every fiftieth embedding, find the five others with the highest inner product."""
+    limit_arrow_batches(spark)
     vectors = materialize(quantise(read_corpus_table(spark, folder, "embeddings")))
     return search(build_index(vectors), vectors.where("id % 50 = 0"), k=5)
 
@@ -97,6 +101,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str, vocabulary_file: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and list the pieces with a checksum of their ids."""
+    limit_arrow_batches(spark)
     docs = read_corpus_table(spark, folder, "documents")
     pieces = pack_documents(docs, vocabulary_file or default_vocabulary(), end_id=END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")

@@ -20,8 +20,7 @@ links AS (
 reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents
     UNION SELECT doc_id, links.other FROM reached JOIN links ON links.one = reached.other)
-SELECT doc_id, n AS n_shingles, min(other) AS component_id,
-    (SELECT count(*) FROM links WHERE one = sizes.doc_id) AS n_links
+SELECT doc_id, n AS n_shingles, min(other) AS component_id
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n
 """
 

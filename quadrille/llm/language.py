@@ -15,15 +15,15 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrille.llm.frames import limit_arrow_batches, text_slices, with_fields
+from quadrille.functions.draws import Draws
+from quadrille.llm.frames import text_slices, with_fields
 from quadrille.session import broadcast_model
 from quadrille.sources.storage import materialize
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 1_000
 # UTF-8 never uses this byte, so it can stand for what comes before a text.
 _START = 0xFF
 _EMPTY_RUN = 1
@@ -84,29 +84,36 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, *, order: int = 3, max_runs: int = 4_000_000, text: str = "text", label: str = "lang"
+    docs: DataFrame,
+    *,
+    order: int = 3,
+    max_labelled: int = 250_000,
+    max_runs: int = 16_000_000,
+    text: str = "text",
+    label: str = "lang",
 ) -> LanguageModel:
-    """Count contexts of up to ``order`` bytes over all labelled texts.
+    """Count contexts of up to ``order`` bytes over whole labelled texts, and keep every count.
 
-    ``max_runs`` bounds the model at any size of corpus. Each language and run length has an equal share of
-    it, and a run is pruned if it is too rare to be sure of a place; shorter contexts then code its byte.
-    Rows without a label or a text teach nothing, and repeated rows count each time.
+    A language with more than ``max_labelled`` rows learns from a hash sample of about that many. The model goes
+    to every executor, so it is an error, before anything is collected, if it would have over ``max_runs`` counts.
+    Rows without a label or a text teach nothing, and repeated rows count each time. An empty table gives a model
+    that knows no language.
     """
     if not 0 <= order <= 6:
         raise ValueError("the order must lie between 0 and 6")
-    limit_arrow_batches(docs.sparkSession)
-    counts = materialize(_count_runs(docs.select(F.col(label).cast("string"), text).toDF("lang", "text"), order))
-    totals = counts.where(F.shiftright("run", 8) == _EMPTY_RUN).groupBy("lang").agg(F.sum("n").alias("total"))
-    languages = sorted(row.lang for row in totals.limit(MAX_LANGUAGES + 1).collect())
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"{label} has over {MAX_LANGUAGES} values, too many for a column of languages")
-    share = max_runs / max(1, len(languages) * (order + 1))
-    kept = counts.join(F.broadcast(totals), "lang").where(F.col("n") * max(share, 256.0) >= F.col("total"))
-    table = kept.select("lang", "run", "n").toArrow().sort_by("run")
-    trees = {}
-    for language in languages:
-        own = table.filter(pc.field("lang") == language)
-        trees[language] = ContextTree.from_counts(own["run"].to_numpy(), own["n"].to_numpy())
+    labelled = docs.select(F.col(label).cast("string"), text).toDF("lang", "text")
+    crowded = labelled.groupBy("lang").count().dropna().where(F.col("count") > max_labelled).collect()
+    if crowded:
+        shares = F.create_map(*(F.lit(item) for name, count in crowded for item in (name, max_labelled / count)))
+        labelled = labelled.where(Draws(0, "text").unit("lesson") < F.ifnull(shares[F.col("lang")], F.lit(1.0)))
+    counts = materialize(_count_runs(labelled, order))
+    if (runs := counts.count()) > max_runs:
+        raise ValueError(f"the model would have {runs} counts; lower max_labelled or the order, or raise max_runs")
+    table = counts.toArrow().sort_by([("lang", "ascending"), ("run", "ascending")])
+    trees, start = {}, 0
+    for language, size in zip(*pc.value_counts(table["lang"]).flatten(), strict=True):
+        own, start = table.slice(start, size.as_py()), start + size.as_py()
+        trees[language.as_py()] = ContextTree.from_counts(own["run"].to_numpy(), own["n"].to_numpy())
     return LanguageModel(order, trees)
 
 
@@ -116,12 +123,12 @@ def identify_language(docs: DataFrame, model: LanguageModel, *, text: str = "tex
     The score is the language's posterior probability, with code lengths divided by the root of the text's
     length because neighbouring bytes are not independent evidence. Ties go to the first language by name.
     A null or letterless text, or any text under a model that learned nothing, is ``und`` with score 0 and
-    null bits. Every row is kept and read whole, without a shuffle. Columns with these names are replaced.
+    null bits. Every row is kept and read whole, without a shuffle, and an empty table stays empty. Columns with
+    these names are replaced.
     """
     unknown = F.expr(f"struct('{UNDETERMINED}' AS lang_pred, 0D AS score, double(NULL) AS bits_per_byte)")
     if not model.trees:
         return with_fields(docs, unknown)
-    limit_arrow_batches(docs.sparkSession)
     shared_model = broadcast_model(model)
 
     @F.arrow_udf("lang_pred string, score double, bits_per_byte double")
@@ -133,7 +140,11 @@ def identify_language(docs: DataFrame, model: LanguageModel, *, text: str = "tex
         columns = [best, 1 / odds.sum(axis=1), bits.min(axis=1) / length]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "bits_per_byte"])
 
-    return with_fields(docs, F.when(F.col(text).rlike(r"\p{L}"), predict(text)).otherwise(unknown))
+    return with_fields(docs, F.when(has_letter(text), predict(text)).otherwise(unknown))
+
+
+def has_letter(text: str) -> Column:
+    return F.col(text).rlike(r"\p{L}")
 
 
 def _count_runs(labelled: DataFrame, order: int) -> DataFrame:

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from quadrille.llm.frames import limit_arrow_batches
 from quadrille.llm.tokens import ID_TYPE, Encoder
 from quadrille.session import broadcast_model
 from quadrille.sources.storage import materialize
@@ -77,11 +76,11 @@ def pack_documents(
     ``doc_tokens``, ``sequence_id`` (unique, not consecutive), ``offset`` (in the sequence) and ``ids``
     (little-endian unsigned 32-bit). Every row is packed, whether its key is null or repeated. A null or empty
     text is the end id alone. Other columns are ignored. Which pieces share a sequence depends on the input's
-    partitioning, so the result is stored in the shared folder before anything reads it.
+    partitioning, so the result is stored in the shared folder before anything reads it. Of equally full windows,
+    the one that has waited longest is taken. An empty table gives no pieces.
     """
     if length < 1 or open_windows < 1:
         raise ValueError("packing needs a positive length and at least one open window")
-    limit_arrow_batches(docs.sparkSession)
     # A worker keeps a broadcast from task to task, and with it the words that the encoder has seen.
     encoder = broadcast_model(Encoder(Tokenizer.from_file(vocabulary_file)))
     ending, schema = np.array(end_id, ID_TYPE).tobytes(), from_arrow_schema(_PIECES)

@@ -77,7 +77,7 @@ def test_tiny_blocks_hot_anchors_and_shuffled_joins_change_nothing(spark, monkey
         assert_same_rows(joined, [row[: 3 + count_links] for row in all_pairs_join(texts, 2, Fraction(9, 10))])
 
 
-def test_a_crowd_of_near_copies_is_connected_with_a_few_tiles_per_set(spark, monkeypatch):
+def test_a_crowd_of_near_copies_is_connected_with_a_few_tiles_per_set(spark, tmp_path, monkeypatch):
     tiles_per_seat = []
 
     def record(seats, *arguments, compare=tiles._compare):
@@ -87,6 +87,9 @@ def test_a_crowd_of_near_copies_is_connected_with_a_few_tiles_per_set(spark, mon
     monkeypatch.setattr(tiles, "_compare", record)
     crowd = spark.range(6_000).selectExpr("id AS doc_id", "concat(string(sequence(1, 40)), ' ', id) AS text")
     assert [row.doc_id for row in drop_near_duplicates(crowd).collect()] == [0] and max(tiles_per_seat) <= 3
+    crowd.write.parquet(str(tmp_path / "documents.parquet"))
+    components = jobs.similar_documents(spark, str(tmp_path)).groupBy("component_id").count()
+    assert tuples(components) == [(0, 6_000)] and max(tiles_per_seat) <= 3
 
 
 def test_odd_rows_and_the_exact_threshold(spark):
