@@ -9,20 +9,22 @@ The trees are fitted with MLlib and then written as one SQL expression, so a doc
 row: no shuffle, and no Python on the executors.
 """
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
+from typing import Self
 
 import numpy as np
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrille.functions.draws import seeded_hash
 from quadrille.llm.frames import let, spare_name
 from quadrille.llm.logistic import fit_calibration, sigmoid
-from quadrille.llm.pii_candidates import GENERATORS, KINDS, candidates
+from quadrille.llm.pii_candidates import KINDS, candidates, running_totals
 from quadrille.llm.tree_rules import ensemble_sql
-from quadrille.sources.storage import materialize
+from quadrille.sources.storage import Location, materialize
 
 _CALIBRATION_EVERY = 3
 _BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
@@ -35,6 +37,14 @@ class PiiModel:
     log_odds: str
     thresholds: dict[str, float]
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The file holds SQL that will be run, so load only what you would trust as code."""
+        return cls(**json.loads(Location(spark, path).read_text()))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        Location(spark, path).write_text(json.dumps(asdict(self)))
+
 
 def fit_pii_model(
     labelled: DataFrame,
@@ -80,7 +90,8 @@ def find_pii(docs: DataFrame, model: PiiModel, *, text: str = "text") -> DataFra
 
     Offsets count code points from 0, the end exclusive. Spans are ordered by start, then as in ``KINDS``.
     They may overlap, but a span that is not certain is dropped if another contains it. A null or empty text
-    has no spans. Every row is kept and read whole; an existing column ``pii`` is replaced.
+    has no spans. Every row is kept and read whole, and an empty table stays empty. An existing column ``pii`` is
+    replaced.
     """
     name = spare_name()
     thresholds = ", ".join(f"'{kind}', {threshold}D" for kind, threshold in model.thresholds.items())
@@ -112,15 +123,13 @@ def _cheapest_threshold(chances: np.ndarray, labels: np.ndarray, miss_cost: floa
 
 
 def _without_contained(spans: Column) -> Column:
-    """With long spans first, a container is among the few spans before the one that it contains."""
+    """By start and with long spans first, a span is contained if any before it reaches its end."""
 
     def prune(ordered: Column) -> Column:
-        def stays(span: Column, place: Column) -> Column:
-            count = F.least(place, F.lit(len(GENERATORS)))
-            earlier = F.slice(ordered, place - count + 1, count)
-            return span.is_certain | ~F.exists(earlier, lambda other: other.end >= span.end)
+        def outside(reach: Column) -> Column:
+            return F.filter(ordered, lambda s, place: s.is_certain | (s.end > F.zeroifnull(F.get(reach, place - 1))))
 
-        return F.filter(ordered, stays)
+        return let(let(ordered["end"], lambda ends: running_totals(ends, F.greatest)), outside)
 
     keyed = F.transform(spans, lambda s: F.struct(s.start, -s.end, ~s.is_certain, -s.probability, s.alias("span")))
     return let(F.sort_array(keyed)["span"], prune)

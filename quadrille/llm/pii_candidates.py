@@ -4,10 +4,10 @@ Everything here is a native expression on one row. The patterns are written with
 look-behinds so that a very long word or number takes neither quadratic time nor a deep stack.
 """
 
+import operator
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import groupby
-from operator import attrgetter
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +38,8 @@ _TITLES = r"(?:Mr|Mrs|Ms|Dr|Prof|Sr|Sra)\.?|Miss|Herr|Frau|Mme|Mlle"
 _STREET_AFTER = "Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Boulevard|Blvd|Court|Place|Square|Terrace|Way"
 _STREET_JOINED = r"straße|strasse|str\.|weg|allee|gasse|platz"
 _STREET_BEFORE = "rue|avenue|boulevard|chemin|impasse|calle|avenida|paseo|plaza"
+# How the names of the months begin, in the same four languages.
+_MONTHS = "jan|ene|f[eé][bv]|m[aä]r|a[pvb]r|ma[yi]|jui?[nl]|aug|aoû|ago|sep|o[ck]t|nov|d[eéi][cz]"
 _CONTEXT_CHARS = 48
 _SUM_BLOCK = 128
 
@@ -100,6 +102,8 @@ _NEXT_NAME = rf"(?:-| (?:\p{{Lu}}\. |van |von |de )?){_PROPER}"
 _NAME_CUE = rf"\b(?i:{'|'.join(CUES['name'])})(?: is| ist| by|:)? "
 _NAMED_STREET = rf"(?i:{_STREET_BEFORE}) (?:(?:de|du|des|del|la) ){{0,2}}{_PROPER}(?:{_NEXT_NAME}){{0,3}}"
 _TOWN = rf"(?:, \d{{4,5}} {_PROPER}|,(?: {_PROPER}){{1,3}},? (?:[A-Z]{{2}} )?\d{{5}})?"
+_MONTH, _DAY = rf"(?iu:{_MONTHS})\p{{L}}{{0,7}}+\.?", r"\d\d?(?:st|nd|rd|th|er|\.)?"
+_SAID_SECRET = rf"\b(?i:{'|'.join(CUES['secret'])})"
 GENERATORS = (
     Generator("email", "@", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", certain=True),
     Generator("ip", _DIGIT, r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _has_byte_parts, certain=True),
@@ -113,6 +117,7 @@ GENERATORS = (
     Generator("national_id", _DIGIT, r"(?<!\d)\d{3}-\d\d-\d{4}(?!\d)"),
     Generator("national_id", _DIGIT, r"\b(?:[A-Z]{0,2}\d{7,11}[A-Z]?|\d{3} \d\d \d{4})\b"),
     Generator("birth_date", _DIGIT, r"(?<!\d)(?:\d\d?[./-]\d\d?[./-]\d{4}|\d{4}-\d\d-\d\d)(?!\d)"),
+    Generator("birth_date", _DIGIT, rf"\b(?:{_DAY} (?:of |de )?{_MONTH}|(?=[A-Z]){_MONTH} {_DAY}),? (?:de )?\d{{4}}\b"),
     Generator(
         "address",
         _DIGIT,
@@ -122,6 +127,8 @@ GENERATORS = (
     Generator("secret", _DIGIT, r"(?<![\w+/-])(?=[A-Za-z_+/-]*+\d)[\w+/-]{20,}+(?:\.[\w-]{10,}+)*+={0,2}"),
     Generator("secret", "AKIA|AIza|[_-]", r"\b(?:AKIA|AIza|gh[opsu]_|[sr]k[_-]|xox[abp]-|glpat-)[\w-]{16,}+"),
     Generator("secret", "[=:]", r"""(?<=[=:] ?["']?)[^\s"',;=:&]{6,}+"""),
+    Generator("secret", "://", r"(?<=:)(?<=://[^\s:/@]{0,64}:)[^\s:/@]++(?=@)"),
+    Generator("secret", _DIGIT, rf"(?<= )(?=[^\s\d]*+\d)(?<={_SAID_SECRET} (?:is|was|ist|es) )\S{{5,}}[^\s.,;:)]"),
     Generator(
         "email",
         r"[@\])}>]| dot | DOT ",
@@ -143,7 +150,7 @@ def candidates(text: Column) -> Column:
     """
     by_need = (
         F.when(text.rlike(needs), F.concat(*(_matches(text, generator) for generator in group))).otherwise(F.array())
-        for needs, group in groupby(GENERATORS, attrgetter("needs"))
+        for needs, group in groupby(GENERATORS, operator.attrgetter("needs"))
     )
     return F.transform(F.concat(*by_need), _describe)
 
@@ -163,7 +170,7 @@ def _matches(text: Column, generator: Generator) -> Column:
             )
 
         strides = F.transform(values, lambda value, place: F.length(gaps[place]) + F.length(value))
-        return F.transform(let(strides, _running_sums), match)
+        return F.transform(let(strides, running_totals), match)
 
     def locate_any(values: Column) -> Column:
         located = let(F.split(text, generator.pattern), lambda gaps: locate(values, gaps))
@@ -172,20 +179,23 @@ def _matches(text: Column, generator: Generator) -> Column:
     return let(F.regexp_extract_all(text, F.lit(generator.pattern), 0), locate_any)
 
 
-def _running_sums(numbers: Column) -> Column:
-    """Appending to an array copies it, so only the totals of whole blocks are accumulated that way."""
+def running_totals(numbers: Column, add: Callable[[Column, Column], Column] = operator.add) -> Column:
+    """For each of some counts, the sum or maximum of all up to it.
 
-    def total(block: Column, length: Column | int) -> Column:
-        return F.aggregate(F.slice(numbers, block * _SUM_BLOCK + 1, length), F.lit(0), lambda so_far, n: so_far + n)
+    Appending to an array copies it, so only the totals of whole blocks are accumulated that way.
+    """
+
+    def total(block: Column, length: Column | int, before: Column) -> Column:
+        return F.aggregate(F.slice(numbers, block * _SUM_BLOCK + 1, length), before, lambda so_far, n: add(so_far, n))
 
     def up_to(place: Column, carried: Column) -> Column:
         block = (place / _SUM_BLOCK).cast("int")
-        return carried[block] + total(block, place % _SUM_BLOCK + 1)
+        return total(block, place % _SUM_BLOCK + 1, carried[block])
 
     carried = F.aggregate(
         F.sequence(F.lit(0), (F.size(numbers) / _SUM_BLOCK).cast("int")),
         F.array(F.lit(0)),
-        lambda totals, block: F.array_append(totals, totals[block] + total(block, _SUM_BLOCK)),
+        lambda totals, block: F.array_append(totals, total(block, _SUM_BLOCK, totals[block])),
     )
     return let(carried, lambda totals: F.transform(numbers, lambda _, place: up_to(place, totals)))
 

@@ -26,7 +26,7 @@ _DISTINCTIVE = {
     "phone": ("(###) 555-####", "###-555-####", "###.555.####", "+1 (###) 555-####"),
     "iban": ("DE00 #### #### #### #### ##¤", "GB00^^^^##############¤", "FR00#######################¤"),
     "national_id": ("9##-##-####",),
-    "secret": ("AKIA" + "^" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 32, "sk_live_" + "%" * 24),
+    "secret": ("AKIA" + "^" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 32, "sk_live_" + "%" * 24, "~~~://~~~:*****@~~/~"),
     "name": ("Dr. &~~~~", "Mrs &~~~ &~~~~~~", "Herr &~~~~-&~~~", "my name is &~~ &~~~~", "Dear &~~~~ &. &~~~~~~~"),
     "address": ("### &~~~ Street", "## &~~ &~~~~ Rd, &~~~~~, && #####", "&~~~~weg #", "# rue &~~~~, ##### &~~~"),
 }
@@ -35,7 +35,7 @@ _AMBIGUOUS = {
     "card": ("################", "#### #### #### ####"),
     "phone": ("0## #######", "##########", "0# ## ## ## ##", "(0##) #### ####", "0###/######", "555-####"),
     "national_id": ("#########", "X########", "########Z", "### ## ####"),
-    "birth_date": ("1#.0#.19##", "0#/1#/19##", "19##-0#-1#", "20##-1#-2#"),
+    "birth_date": ("1#.0#.19##", "0#/1#/19##", "19##-0#-1#", "20##-1#-2#", "1# March 19##", "June 2#, 19##"),
     "secret": ("%" * 18, "%" * 32, "%" * 40, "%" * 64, "*" * 24, "*" * 43 + "=", "~~~~~~##", "~~#~~#~~~", "****!***#"),
 }
 # Look-alikes that are never personal data.
