@@ -1,5 +1,8 @@
 """Wordings by which licences are recognised, under their SPDX identifiers."""
 
+from importlib.resources import files
+from importlib.resources.abc import Traversable
+
 PROPRIETARY = "LicenseRef-Proprietary"
 
 # The names under which each licence is commonly cited.
@@ -9,11 +12,13 @@ _NAMES = {
     "Apache-2.0": ("the Apache License, Version 2.0", "the Apache 2.0 License"),
     "BSD-2-Clause": ("the BSD 2-Clause License",),
     "BSD-3-Clause": ("the BSD 3-Clause License",),
+    "MPL-1.1": ("the Mozilla Public License, Version 1.1",),
     "MPL-2.0": ("the Mozilla Public License, Version 2.0",),
     "EPL-2.0": ("the Eclipse Public License 2.0",),
     "BSL-1.0": ("the Boost Software License, Version 1.0",),
     "GPL-2.0": ("the GNU General Public License, version 2", "GPLv2"),
     "GPL-3.0": ("the GNU General Public License, version 3", "GPLv3"),
+    "LGPL-2.0": ("the GNU Library General Public License, version 2",),
     "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
     "LGPL-3.0": ("the GNU Lesser General Public License, version 3", "LGPLv3"),
     "AGPL-3.0": ("the GNU Affero General Public License, version 3", "AGPLv3"),
@@ -25,7 +30,7 @@ _NAMES = {
     "CC-BY-NC-SA-4.0": ("Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International",),
     "Unlicense": ("the Unlicense",),
 }
-_NOTICES = ("Licensed under {}", "Released under {}", "This work is licensed under {}", "License: {}")
+_PHRASES = ("Licensed under {}", "Released under {}", "This work is licensed under {}", "License: {}")
 
 # The standard headers and granting clauses, as their publishers word them.
 _GNU = (
@@ -68,6 +73,7 @@ _CLAUSES = {
     ),
     "GPL-2.0": _GNU.format("General", "2"),
     "GPL-3.0": _GNU.format("General", "3"),
+    "LGPL-2.0": _GNU.format("Library General", "2"),
     "LGPL-2.1": _GNU.format("Lesser General", "2.1"),
     "LGPL-3.0": _GNU.format("Lesser General", "3"),
     "AGPL-3.0": _GNU.format("Affero General", "3"),
@@ -75,8 +81,17 @@ _CLAUSES = {
     PROPRIETARY: "All rights reserved.",
 }
 
-TEMPLATES = (
+
+def read_license_texts(folder: Traversable) -> list[tuple[str, str]]:
+    """Templates from a local folder of whole licences, each in a file named ``IDENTIFIER.txt``."""
+    texts = (file for file in folder.iterdir() if file.name.endswith(".txt"))
+    return sorted((file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")) for file in texts)
+
+
+WHOLE_TEXTS = tuple(read_license_texts(files(__package__) / "license_texts"))
+NOTICES = (
     *_CLAUSES.items(),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
-    *((spdx, notice.format(name)) for spdx, names in _NAMES.items() for name in (spdx, *names) for notice in _NOTICES),
+    *((spdx, notice.format(name)) for spdx, names in _NAMES.items() for name in (spdx, *names) for notice in _PHRASES),
 )
+TEMPLATES = WHOLE_TEXTS + NOTICES

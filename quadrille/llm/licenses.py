@@ -1,30 +1,41 @@
 """Finds the licence of every file, with native Spark expressions alone.
 
-A *passage* starts at any sentence or line, anywhere in a file, that uses the vocabulary of licensing, and is
-tried in several lengths. Passages and templates are sparse TF-IDF vectors of words and word pairs, and a join
-on their terms gives the cosines. A file without a notice of its own inherits from the licence file in the
-nearest directory above it.
+Texts and templates are sparse TF-IDF vectors of words and word pairs, and a join on their terms gives the cosines.
+A licence file is scored as a whole. So is any other file that uses the vocabulary of licensing, and also each of
+its comment blocks, paragraphs and sentences that does; of these *passages*, the longest that names a licence
+counts. A file without a notice of its own inherits from the licence file in the nearest directory above it.
 
 A header that many files share is scored once. The sides that are joined back to files are stored first, so
 that both sides get a fresh shuffle in which adaptive execution can split a common header or a crowded directory.
 """
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quadrille.llm.frames import let, literal_table
+from quadrille.llm.frames import let, literal_rows, literal_table
 from quadrille.llm.license_templates import PROPRIETARY, TEMPLATES
 from quadrille.sources.storage import materialize
 
 UNRECOGNISED = "NOASSERTION"
 MAX_TEMPLATE_CHARS = 2_000_000
+# A template with more words than this is a whole licence rather than a notice.
+_NOTICE_WORDS = 100
 _CUES = ("licen", "rights reserved", "released under", "redistribut", "permission", "public domain", "creative commons")
+_COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|--|;|%).*+\R?)++|(?s:/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z))"
+_PARAGRAPH_BREAK = r"\n[ \t\r#*/;%-]*+\n"
 _SENTENCE_BREAK = r"\n\s*+|(?<=[a-z0-9)]{2}[.!?]|\.[0-9]\.| [0-9]\.) +(?=\p{Lu})"
-_PASSAGE_SENTENCES = [1, 2, 4, 8, 12, 16]
-_LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][\w.-]*|\.(txt|md|rst|lesser))?$"
+_DENIAL = r"(?i)(?:\b(?:not|never|no longer)|n't) (?:been )?(?:licen[sc]ed|released|available) under(?:[^.\n]|\.\S)*+"
+_SPDX_ID = r"\(*+[A-Za-z0-9](?:[\w+-]|\.\w)*+\)*+"
+_SPDX_TAG = rf"SPDX-License-Identifier:[ \t]*+({_SPDX_ID}(?: (?:AND|OR|WITH) {_SPDX_ID})*+)"
+# A name with a suffix must be in capitals, and only a text's extension may follow: license_utils.py is source code.
+_LICENSE_FILE = (
+    r"(^|/)((?i:(un|mit-)?licen[sc]e|copying)|(LICEN[SC]E|COPYING)([-_]|\.(?=[A-Z]))[\w+-]*(\.\d[\w+-]*)*)"
+    r"(?i:\.(txt|md|rst|lesser))?$"
+)
 
 
 def scan_licenses(
@@ -32,31 +43,41 @@ def scan_licenses(
     *,
     templates: Sequence[tuple[str, str]] = TEMPLATES,
     min_similarity: float = 0.6,
+    min_text_similarity: float = 0.8,
+    min_margin: float = 0.01,
     key: str = "doc_id",
     path: str = "path",
     text: str = "text",
 ) -> DataFrame:
     """The licence that applies to each file. Paths use ``/`` and begin with whatever tells repositories apart.
 
-    ``templates`` are pairs of a licence and one of its wordings. Returns a row per input row: ``key``, ``path``,
-    ``license``, its ``similarity`` (cosine), ``origin`` (``own``, ``inherited`` or ``none``) and
-    ``license_path``, the file that states it. A grant beats a bare "all rights reserved"; then the highest
-    cosine wins, then the first name. A licence file that matches no template is ``NOASSERTION``, and hides
-    the licences above it.
+    ``templates`` are pairs of a licence and its text or one of its notices. Returns a row per input row: ``key``,
+    ``path``, ``license``, its ``similarity`` (cosine), ``origin`` (``own``, ``inherited`` or ``none``) and
+    ``license_path``, the file that states it.
 
-    A null or empty text has no notice. A null path neither inherits nor passes anything on. Rows that are equal
-    in key and path, null included, share their best notice. Other columns are ignored.
+    A passage is a notice if its cosine to some template reaches ``min_similarity``. It names the nearest licence
+    if that leads all others by ``min_margin``, has its version number in the passage, and, for a template as long
+    as a whole licence, reaches ``min_text_similarity``. Any other notice, and a licence file that names nothing,
+    is ``NOASSERTION`` and hides the licences above it. An SPDX tag is taken as written and beats everything else,
+    a grant beats a bare "all rights reserved", and "not licensed under" grants nothing. Ties go to the first name.
+
+    A null or empty text has no notice, and a long one is read whole. A null path neither inherits nor passes
+    anything on. Rows that are equal in key and path, null included, share their best notice. An empty table gives
+    no rows. Other columns are ignored.
     """
     if not 0 < sum(len(wording) for _, wording in templates) <= MAX_TEMPLATE_CHARS:
         raise ValueError(f"the templates are broadcast, and must hold from 1 to {MAX_TEMPLATE_CHARS} characters")
     rows = files.select(F.struct(F.col(key).alias("id"), F.col(path).alias("path")), text).toDF("file", "text")
-    passages = materialize(_passages(rows))
-    nearest = _nearest_templates(passages.select("passage", "text").distinct(), templates)
-    matches = passages.join(materialize(nearest.where(F.col("similarity") >= min_similarity)), "passage")
-    notice = F.struct("license", "similarity", F.col("file.path").alias("license_path"))
-    notices = materialize(_best(matches.withColumn("own", notice), "file", "own"))
-
     is_license_file = F.col("file.path").rlike(_LICENSE_FILE)
+    passages = materialize(_passages(rows, is_license_file))
+    nearest = _nearest_templates(passages.where("tag IS NULL").select("passage", "text").distinct(), templates)
+    is_clear = F.expr(f"has_version AND margin >= {min_margin} AND (similarity >= {min_text_similarity} OR is_short)")
+    named = nearest.select("passage", F.when(is_clear, F.col("license")).otherwise(UNRECOGNISED), "similarity")
+    named = materialize(named.toDF("passage", "license", "similarity").where(F.col("similarity") >= min_similarity))
+    matches = passages.join(named, "passage", "left").where("coalesce(tag, license) IS NOT NULL")
+    notice = "struct(nvl(tag, license) AS license, nvl(similarity, 1D) AS similarity, file.path AS license_path)"
+    notices = materialize(_best(matches.withColumn("own", F.expr(notice)), "file", "own", -F.length("text")))
+
     unrecognised = F.expr(f"struct('{UNRECOGNISED}' AS license, 0D AS similarity, file.path AS license_path)")
     listing = materialize(
         rows.select("file")
@@ -75,18 +96,22 @@ def _has_cue(text: Column) -> Column:
     return let(F.lower(text), lambda lowered: F.exists(F.lit(list(_CUES)), lambda cue: lowered.contains(cue)))
 
 
-def _passages(rows: DataFrame) -> DataFrame:
-    """``file``, the ``text`` of each of its passages, and as ``passage`` a digest of that text."""
+def _passages(rows: DataFrame, is_license_file: Column) -> DataFrame:
+    """``file``, and either the ``text`` of a passage and its digest as ``passage``, or the file's SPDX ``tag``."""
 
-    def windows(sentences: Column) -> Column:
-        def starting_at(start: Column) -> Column:
-            return F.transform(F.lit(_PASSAGE_SENTENCES), lambda n: F.array_join(F.slice(sentences, start, n), " "))
+    def cut(text: Column) -> Column:
+        blocks = F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0)
+        parts = F.concat(F.array(text), blocks, F.split(text, _PARAGRAPH_BREAK), F.split(text, _SENTENCE_BREAK))
+        return F.when(is_license_file, F.array(text)).otherwise(F.array_distinct(F.filter(parts, _has_cue)))
 
-        starts = F.array_compact(F.transform(sentences, lambda sentence, place: F.when(_has_cue(sentence), place + 1)))
-        return F.array_distinct(F.flatten(F.transform(starts, starting_at)))
+    def all_of(tags: Column) -> Column:
+        bracketed = F.transform(tags, lambda tag: F.regexp_replace(tag, "^.* OR .*$", "($0)"))
+        return F.when(F.size(tags) > 1, F.array_join(bracketed, " AND ")).otherwise(F.get(tags, 0))
 
-    cut = F.explode(let(F.split("text", _SENTENCE_BREAK), windows))
-    return rows.where(_has_cue(F.col("text"))).withColumn("text", cut).withColumn("passage", F.unhex(F.md5("text")))
+    tag = let(F.array_distinct(F.regexp_extract_all("text", F.lit(_SPDX_TAG))), all_of)
+    tagged = rows.where(_has_cue(F.col("text"))).withColumn("tag", tag)
+    texts = F.explode_outer(F.when(F.isnull("tag"), let(F.regexp_replace("text", _DENIAL, ""), cut)))
+    return tagged.withColumn("text", texts).withColumn("passage", F.unhex(F.md5("text")))
 
 
 def _term_weights(text: Column) -> Column:
@@ -114,19 +139,27 @@ def _term_weights(text: Column) -> Column:
 
 def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]], licenses: int) -> DataFrame:
     """Each ``term`` with its ``idf`` and its ``postings``: its weight in the unit vector of each template."""
-    numbered = literal_table(spark, enumerate(wording for _, wording in templates), "template int, text string")
-    terms = numbered.select("template", F.inline(_term_weights(F.col("text"))))
-    users = F.count_distinct(F.lit([name for name, _ in templates])[F.col("template")])
-    idf = terms.groupBy("term").agg((1 + F.log(licenses / users)).alias("idf"))
+    listed = [(number, name, wording, _version(name, wording)) for number, (name, wording) in enumerate(templates)]
+    numbered = literal_table(spark, listed, "template int, license string, text string, version string")
+    terms = materialize(numbered.select("template", "license", "version", F.inline(_term_weights(F.col("text")))))
+    idf = terms.groupBy("term").agg((1 + F.log(licenses / F.count_distinct("license"))).alias("idf"))
     weight = F.col("tf") * F.col("idf")
     unit = weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template")))
-    postings = terms.join(idf, "term").withColumn("unit", unit)
-    return postings.groupBy("term", "idf").agg(F.collect_list(F.struct("template", "unit")).alias("postings"))
+    postings = terms.join(idf, "term").withColumns({"unit": unit, "is_version": F.expr("term <=> version")})
+    posting = F.struct("template", "unit", "is_version")
+    return postings.groupBy("term", "idf").agg(F.collect_list(posting).alias("postings"))
+
+
+def _version(name: str, wording: str) -> str | None:
+    """The licence's version number as the wording spells it, if it does."""
+    spellings = [form for number in re.findall(r"\d+\.\d+", name) for form in (number, number.removesuffix(".0"))]
+    return next((word for word in re.findall(r"\w+(?:\.\d+)?", wording) if word in spellings), None)
 
 
 def _nearest_templates(passages: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
     """For each ``passage``, the ``license`` of the template with the highest cosine, and that ``similarity``.
 
+    ``margin`` is its lead over every other licence, and ``has_version`` and ``is_short`` are about that template.
     A term weighs more the fewer licences use it. Terms that none uses only lengthen a passage's vector.
     """
     templates = sorted(templates)
@@ -135,20 +168,33 @@ def _nearest_templates(passages: DataFrame, templates: Sequence[tuple[str, str]]
     terms = passages.select("passage", F.inline(_term_weights(F.col("text")))).join(F.broadcast(index), "term", "left")
     weight = F.col("tf") * F.ifnull("idf", F.lit(1 + math.log(len(set(names)))))
     # Each term also gets a posting without a template, under which the passage's squared length is summed.
-    own = F.array(F.struct(F.lit(None).cast("int").alias("template"), weight.alias("unit")))
-    products = terms.select("passage", "tf", "idf", F.inline(F.concat(own, F.ifnull("postings", F.array()))))
-    dots = products.groupBy("passage", "template").agg(F.round(F.sum(weight * F.col("unit")), 9).alias("dot"))
-    by_passage = dots.groupBy("passage").agg(
+    own = F.struct(F.lit(None).cast("int").alias("template"), weight.alias("unit"), F.lit(False).alias("is_version"))
+    products = terms.select("passage", "tf", "idf", F.inline(F.concat(F.array(own), F.ifnull("postings", F.array()))))
+    sums = F.round(F.sum(weight * F.col("unit")), 9).alias("dot"), F.bool_or("is_version").alias("is_version")
+    entry = F.struct(-F.col("dot"), "template", "dot", "is_version")
+    by_passage = products.groupBy("passage", "template").agg(*sums).groupBy("passage").agg(
         F.max(F.when(F.isnull("template"), F.sqrt("dot"))).alias("length"),
-        F.min(F.when(F.isnotnull("template"), F.struct(-F.col("dot"), "template", "dot"))).alias("nearest"),
+        F.sort_array(F.collect_list(F.when(F.isnotnull("template"), entry))).alias("ranked"),
+    )
+
+    described = [(name, _version(name, text) is None, len(text.split()) <= _NOTICE_WORDS) for name, text in templates]
+    about = literal_rows(described, "license string, any_version boolean, is_short boolean")
+    nearest = F.get("ranked", 0)
+    others = F.filter("ranked", lambda other: about[other.template].license != about[nearest.template].license)
+    return by_passage.select(
+        "passage",
+        about[nearest.template].license.alias("license"),
+        about[nearest.template].is_short.alias("is_short"),
+        (about[nearest.template].any_version | nearest.is_version).alias("has_version"),
+        F.round(nearest.dot / F.col("length"), 6).alias("similarity"),
+        ((nearest.dot - F.zeroifnull(F.get(others, 0).dot)) / F.col("length")).alias("margin"),
     )
-    similarity = F.round(F.col("nearest.dot") / F.col("length"), 6).alias("similarity")
-    return by_passage.select("passage", F.lit(names)[F.col("nearest.template")].alias("license"), similarity)
 
 
-def _best(rows: DataFrame, group: str, notice: str) -> DataFrame:
+def _best(rows: DataFrame, group: str, notice: str, *preferences: Column) -> DataFrame:
     found = F.col(notice)
-    order = F.struct(found.license == UNRECOGNISED, found.license == PROPRIETARY, -found.similarity, found)
+    says_little = found.license == PROPRIETARY, found.license == UNRECOGNISED
+    order = F.struct(*says_little, *preferences, -found.similarity, found)
     return rows.groupBy(group).agg(F.min_by(found, order).alias(notice))
 
 

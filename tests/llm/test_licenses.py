@@ -1,8 +1,14 @@
+import math
+import random
+import re
 import textwrap
+from collections import Counter
+from itertools import pairwise
+from pathlib import Path, PurePosixPath
 
 import pytest
 
-from quadrille.llm.license_templates import PROPRIETARY, TEMPLATES
+from quadrille.llm.license_templates import NOTICES, PROPRIETARY, TEMPLATES, WHOLE_TEXTS
 from quadrille.llm.licenses import UNRECOGNISED, scan_licenses
 from tests.llm.support import assert_native
 from tests.support import assert_same_rows, frame
@@ -14,7 +20,7 @@ CODE = "def main():\n    return compute(arguments)\n" * 20
 
 def header(name):
     """A licence's longest wording as a wrapped comment, below a copyright line that is made up for the test."""
-    wording = max((text for spdx, text in TEMPLATES if spdx == name), key=len)
+    wording = max((text for spdx, text in NOTICES if spdx == name), key=len)
     return "# Copyright 2020 Someone. All rights reserved.\n#\n" + textwrap.indent(textwrap.fill(wording, 70), "# ")
 
 
@@ -30,6 +36,14 @@ def test_notices_are_told_apart_wherever_they_stand(spark):
         "(c) Someone. All rights reserved.": PROPRIETARY,
         "The angler lost a license under the bridge and asked for permission to look.": None,
         "License": None,
+        "# SPDX-License-Identifier: MIT OR Apache-2.0\ncode": "MIT OR Apache-2.0",
+        f"/* SPDX-License-Identifier: (GPL-2.0+ WITH Some-exception) */ {MIT}": "(GPL-2.0+ WITH Some-exception)",
+        "SPDX-License-Identifier: MIT OR ISC\nSPDX-License-Identifier: Zlib.": "(MIT OR ISC) AND Zlib",
+        "This file is not licensed under the MIT License": None,
+        f"It is no longer released under the MIT License. {APACHE}": "Apache-2.0",
+        header("GPL-3.0").replace("version 3", "version 1").replace("All rights reserved.", ""): UNRECOGNISED,
+        "Licensed under the Apache License, Version 1.1.": UNRECOGNISED,
+        textwrap.indent(dict(WHOLE_TEXTS)["BSD-3-Clause"], "// ", bool) + CODE * 9: "BSD-3-Clause",
         CODE: None,
         "": None,
         None: None,
@@ -49,6 +63,9 @@ def test_the_nearest_licence_file_applies_unless_a_file_has_its_own_notice(spark
         (6, "r/a/license.py", APACHE): ("Apache-2.0", "own", "r/a/license.py"),
         (7, "r/odd/LICENCE", "Ask us first."): (UNRECOGNISED, "own", "r/odd/LICENCE"),
         (8, "r/odd/f.py", CODE): (UNRECOGNISED, "inherited", "r/odd/LICENCE"),
+        (11, "r/a/license_utils.py", CODE): ("MIT", "inherited", "r/LICENSE"),
+        (12, "r/v/LICENSE-2.0.txt", APACHE): ("Apache-2.0", "own", "r/v/LICENSE-2.0.txt"),
+        (13, "r/v/license_plates.txt", CODE): ("Apache-2.0", "inherited", "r/v/LICENSE-2.0.txt"),
         (9, "other/g.py", CODE): (None, "none", None),
         (10, None, CODE): (None, "none", None),
         (None, "r/h.py", CODE): ("MIT", "inherited", "r/LICENSE"),
@@ -62,11 +79,49 @@ def test_the_nearest_licence_file_applies_unless_a_file_has_its_own_notice(spark
 def test_the_cosine_is_that_of_tf_idf_vectors_and_ties_go_to_the_first_name(spark):
     templates = [("b", "license x"), ("a", "license y")]
     files = frame(spark, [(1, "f", "license x x"), (2, "f", "license")], SCHEMA)
-    first, second = sorted(scan_licenses(files, templates=templates, min_similarity=0).collect())
+    first, second = sorted(scan_licenses(files, templates=templates, min_similarity=0, min_margin=0).collect())
     # "license" has idf 1; all other terms have idf 1 + ln 2, which is also the tf of a term that occurs twice.
     rare = 1.693147
     cosine = (1 + rare**3 + rare**2) / ((1 + rare**4 + 2 * rare**2) * (1 + 2 * rare**2)) ** 0.5
     assert (first.license, first.similarity, second.license) == ("b", pytest.approx(cosine, abs=1e-5), "a")
+    assert max(scan_licenses(files, templates=templates, min_similarity=0).collect()).license == UNRECOGNISED
+
+
+def test_real_licence_texts_give_their_own_name_or_none(spark):
+    names = {name: name for name in ("Apache-2.0", "CC0-1.0", "LGPL-2.1", "MPL-2.0")} | {"BSD": "BSD-3-Clause"}
+    names |= {"GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2": "LGPL-2.0", "LGPL-3": "LGPL-3.0"}
+    names |= dict.fromkeys(["Artistic", "GFDL-1.2", "GFDL-1.3", "GPL-1", "MPL-1.1"], UNRECOGNISED)
+    paths = [Path("/usr/share/common-licenses", name) for name in names]
+    if not all(map(Path.exists, paths)):
+        pytest.skip("this system has no folder of common licences")
+    files = frame(spark, [(n, f"r{n}/COPYING", path.read_text()) for n, path in enumerate(paths)], SCHEMA)
+    assert [row.license for row in sorted(scan_licenses(files).collect())] == list(names.values())
+
+
+def test_a_plain_tf_idf_and_a_walk_up_the_directories_agree(spark):
+    def terms(text):
+        words = re.findall(r"[^\W_]+(?:\.[0-9]+)?", text.lower().replace("licenc", "licens"))
+        return Counter([*words, *pairwise(words)])
+
+    def unit_vector(text):
+        idf = {term: 1 + math.log(len(dict(TEMPLATES)) / max(1, users[term])) for term in terms(text)}
+        weights = {term: (1 + math.log(count)) * idf[term] for term, count in terms(text).items()}
+        length = math.hypot(*weights.values())
+        return {term: weight / length for term, weight in weights.items()}
+
+    def nearest(text):
+        own = unit_vector(text)
+        return max((sum(own.get(term, 0) * x for term, x in vector.items()), name) for name, vector in vectors)
+
+    users = Counter(term for _, term in {(name, term) for name, text in TEMPLATES for term in terms(text)})
+    vectors, chance = [(name, unit_vector(text)) for name, text in TEMPLATES], random.Random(0)
+    folders = sorted({PurePosixPath("r", *chance.choices("ab", k=chance.randint(1, 4))) for _ in range(60)})
+    licensed = dict(zip(chance.sample(folders, 6), (f"(c) Made Up\n{text[:-40]}" for _, text in WHOLE_TEXTS[::2])))
+    rows = [(f"{folder}/LICENSE", text) for folder, text in licensed.items()] + [(f"{f}/x.c", CODE) for f in folders]
+    for row in scan_licenses(frame(spark, [(n, *row) for n, row in enumerate(rows)], SCHEMA)).collect():
+        above = [licensed[folder] for folder in PurePosixPath(row.path).parents if folder in licensed]
+        similarity, name = nearest(above[0]) if above else (None, None)
+        assert (row.license, row.similarity) == (name, pytest.approx(similarity, abs=1e-5))
 
 
 def test_an_empty_table_has_no_licences(spark):
