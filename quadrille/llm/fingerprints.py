@@ -10,7 +10,8 @@ keep inner products (Alon et al., 1999), so they tell how much two documents sha
 was edited.
 
 A paragraph is a non-empty line. A null text counts as empty, and its fingerprint is all zeros. All functions
-work row by row on texts of any length; a null fingerprint gives null.
+work row by row on texts of any length, so repeated rows agree, no other column matters, and an empty table
+stays empty. A null fingerprint gives null.
 """
 
 from collections.abc import Callable

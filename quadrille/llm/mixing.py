@@ -44,6 +44,7 @@ def mix_sources(
     a source misses its target by at most half of one. If every source is clamped, the mix stays under its
     budget. Null and wordless texts have size 0. Rows that repeat a key each count, and are sampled together
     as one document; a row without a key is sampled by its text. Partitioning never changes the result.
+    Long texts are counted whole, and an empty table stays empty.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(*values, budget, max_epochs) < 0:

@@ -67,7 +67,8 @@ def score_quality(
     and the combined ``score``, and ``keep`` (a score of a half or more). Texts are read whole, a null text
     as an empty one, and a null category is a category. Rows without a key are scored but teach nothing. A key
     with contradicting labels counts as unlabelled; rows that repeat a key teach once. Without any usable
-    label, every score is a half. Other columns are ignored.
+    label, every score is a half. Of equally confident documents, the smaller key becomes a pseudo-label first.
+    An empty table gives no rows. Other columns are ignored.
     """
     tags = F.array(*(F.pmod(F.xxhash64(F.lit(name), name), F.lit(_CATEGORY_SLOTS)) for name in categories))
     rows = docs.select(F.col(key).cast("long"), F.col(text).cast("binary"), tags.cast("array<int>"))

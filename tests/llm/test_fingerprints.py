@@ -1,7 +1,9 @@
 import hashlib
+import re
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from quadrille.llm.fingerprints import FINGERPRINT_DIGITS, delete_paragraphs, fingerprint, insert_paragraphs, likeness
@@ -27,6 +29,23 @@ def test_hash_lanes_are_sums_of_paragraph_hashes(spark):
     assert len(written) == FINGERPRINT_DIGITS and written.startswith(lanes.astype(">u4").tobytes().hex())
 
 
+def plain_sign_sums(text):
+    sums = np.zeros(128, np.int64)
+    for sentence in filter(None, re.split(r"[.!?] +|[\n。]", text)):
+        hashed = xxhash.xxh64_intdigest(sentence.encode(), 42).to_bytes(8, "little")
+        words = [xxhash.xxh64_intdigest(hashed, xxhash.xxh64_intdigest(n.to_bytes(4, "little"), 42)) for n in range(2)]
+        sums += [2 * (word >> (bit + half) & 1) - 1 for word in words for bit in range(32) for half in (0, 32)]
+    return sums
+
+
+def test_sign_lanes_and_likeness_equal_plain_sums_over_sentences(spark):
+    texts = f"One. Twö! three。{paragraphs(0, 30)}", f"{paragraphs(10, 45)}\nOne. One"
+    one, other = map(plain_sign_sums, texts)
+    [[written, near]] = evaluate(spark, [texts], fingerprint("one"), likeness(fingerprint("one"), fingerprint("other")))
+    assert written.endswith(one.astype(">i2").tobytes().hex())
+    assert near == pytest.approx(one @ other / (one @ one + other @ other - one @ other))
+
+
 def test_order_and_blank_lines_do_not_matter_but_counts_do(spark):
     equal = [("a\nb\nb", "b\n\na\nb\n"), (None, ""), (None, "\n")]
     different = [("a\nb\nb", "a\na\nb"), ("a\na", ""), ("a b", "a\nb"), ("a", "A")]

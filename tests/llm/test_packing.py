@@ -41,6 +41,27 @@ def sequence_lengths(pieces):
     return list(filled.values())
 
 
+def plain_best_fit(sizes, length, open_windows):
+    """The documents of each window, in the order of emission, for documents that need no cutting."""
+    emitted, waiting = [], []
+    for doc_id, size in enumerate(sizes):
+        by_fill = sorted(waiting, key=lambda window: -sum(sizes[member] for member in window))
+        chosen = next((window for window in by_fill if sum(sizes[member] for member in window) + size <= length), [])
+        if not chosen and len(waiting) == open_windows:
+            emitted.append(by_fill[0])
+        waiting = [window for window in waiting if window != chosen and window not in emitted]
+        (emitted if sum(sizes[member] for member in chosen) + size == length else waiting).append([*chosen, doc_id])
+    return emitted + sorted(waiting, key=lambda window: -sum(sizes[member] for member in window))
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(1, 11), max_size=60), st.integers(1, 4))
+def test_placement_equals_plain_best_fit_even_in_ties(sizes, open_windows):
+    documents = (packing._Piece(doc_id, 0, size, np.zeros(size)) for doc_id, size in enumerate(sizes))
+    windows = packing._best_fit(documents, 12, open_windows, max_room=12)
+    assert [[piece.doc_id for piece in window.pieces] for window in windows] == plain_best_fit(sizes, 12, open_windows)
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.text() | st.sampled_from([" ", "\n", "^", "'s", "́", "\x85", "\x1c", "Σ", "<|endoftext|>"])))
 def test_looking_words_up_gives_the_ids_of_the_whole_text(tokenizer, encoder, parts):

@@ -46,6 +46,24 @@ def test_the_views_teach_each_other_new_unlabelled_documents(spark, monkeypatch)
     assert len(scores) == 300 and all(row.keep == (row.doc_id % 2 == 0) for row in scores)
 
 
+def test_co_training_learns_a_source_that_no_label_covers(spark):
+    def metadata_score_of_new_spam(rounds):
+        scores = score_quality(docs, labels, CoTraining(rounds=rounds, pseudo_labels=200))
+        return scores.where("doc_id >= 40 AND doc_id % 2 = 1").toPandas().metadata_score.mean()
+
+    # Both kinds of text have the same layout, so at first only their words tell the two new sources apart.
+    prose = corpus(480)[::2]
+    rows = [(n, text.upper() if n % 2 else text, "en", f"s{n % 2}{n < 40}", 0) for n, (_, text, *_) in enumerate(prose)]
+    docs, labels = frame(spark, rows, DOCUMENTS), frame(spark, [(n, 1 - n % 2) for n in range(40)], LABELS)
+    assert metadata_score_of_new_spam(rounds=1) < 0.25 < metadata_score_of_new_spam(rounds=0)
+
+
+def test_the_job_scores_every_document_in_line_with_its_labels(spark, data_dir):
+    scores = jobs.document_quality(spark, data_dir).toPandas()
+    labelled = scores.merge(stored(data_dir, "labels").to_pandas().dropna())
+    assert len(scores) == stored(data_dir, "documents").num_rows and (labelled.keep == labelled.quality).mean() >= 0.9
+
+
 def test_odd_rows(spark):
     rows = corpus(60)
     rows += [rows[0], (None, *rows[0][1:]), (60, None, None, None, None), (61, "", "", "", 0)]
