@@ -132,15 +132,15 @@ class Location:
         """Whether the path, read as a glob pattern, names at least one file or folder."""
         return bool(self._files.globStatus(self._path))
 
-    def names(self) -> list[str]:
-        """What Spark's readers would see in the folder, in order; nothing if there is no such folder."""
+    def names(self, hidden: bool = False) -> list[str]:
+        """What is in the folder, in order, by default without what Spark's readers skip. Nothing if it is missing."""
         entries = self._files.listStatus(self._path) if self._files.isDirectory(self._path) else ()
         if not entries:
             return []
         # As one text, "{PATH,PATH}", the listing takes one call into the JVM however long it is.
         listing = self._java("commons.lang3.ArrayUtils").toString(self._java("hadoop.fs.FileUtil").stat2Paths(entries))
         _, *names = f",{listing[1:-1]}".split(f",{entries[0].getPath().getParent().toString().rstrip('/')}/")
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
 
     def size(self) -> int:
         """The bytes of the file, or of all files below the folder."""

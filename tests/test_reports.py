@@ -1,6 +1,8 @@
 import json
 from datetime import UTC, datetime, timedelta
 
+import pytest
+
 from quadrille.config import DEFAULTS, override
 from quadrille.plans import runs, workspaces
 from quadrille.sources.results import summarize_results
@@ -80,6 +82,15 @@ def test_every_name_of_a_problem_survives_the_export_and_the_summary(spark, tmp_
     assert_same_rows(summary, [(name, "m", float(n)) for n, name in enumerate(names)])
 
 
+def test_an_export_never_replaces_a_folder_with_other_files(spark, tmp_path):
+    folder = add_file(tmp_path, "metric_log", curve(1, [1]))
+    (tmp_path / "results").mkdir()
+    (tmp_path / "results" / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError, match="also holds notes.txt"):
+        runs.export_latest_results(spark, folder, folder)
+    assert (tmp_path / "results" / "notes.txt").read_text() == "mine"
+
+
 def test_run_documents_are_json_with_metrics_in_order(spark, tmp_path):
     end = moment(0) + timedelta(milliseconds=250)
     log = [(1, 1, "credit_risk", "z", 1.5, None, end), (1, 2, "other", 'a"b', NAN, None, moment(0))]
