@@ -1,36 +1,39 @@
 """Extracts the main text of web pages with shallow text features (Kohlschütter et al., 2010).
 
 A page is cut into flat text blocks. A decision tree sees the word count and link density of a block and of
-its two neighbours, and a few facts about where the block stands, and says whether it is main text. Only the
-HTML parsing runs in Python; the features, the tree and the joining are Spark expressions within the row.
+its neighbours, and a few facts about where the block stands, and says whether it is main text. It learns from
+pages whose tags and class names are telling, absent or misleading, so no name decides alone. Only the HTML
+parsing and counting run in Python; the tree and the joining are Spark expressions within the row.
 """
 
+from array import array
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
 from quadrille.llm.frames import spare_name
-from quadrille.llm.html_blocks import BLOCK, text_blocks
+from quadrille.llm.html_blocks import MEASURES, text_blocks
 from quadrille.llm.tree_rules import tree_sql
 from quadrille.sources.storage import materialize
 
-# Phrases that are typical of notices, adverts and footers.
-_NOTICE = "(?i)©|cookies|rights reserved|newsletter|subscribe|advertisement|sponsored|privacy policy|terms of"
-_OF_TEXT = ("words", "link_density")
-_OF_TAG = ("is_title", "is_heading", "is_prose", "is_typical")
-_OF_PLACE = ("in_furniture", "in_article", "in_body", "body_depth", "body_is_page")
-_OF_NEIGHBOURS = (*_OF_TEXT, "in_body")
+_OF_NEIGHBOURS = ("words", "link_density", "heading_rank", "is_paragraph", "opens", "closes", "sibling_share")
+# The tree sees these in a few steps only, so that it learns rules rather than single pages.
+_COARSE = {
+    "words": "floor(log2(1 + {}))",
+    **dict.fromkeys(["link_density", "sibling_link_density", "sibling_share"], "rint(4 * {})"),
+}
 # SQL over the array ``{blocks}``, one of its items ``block``, and that item's ``place``.
-FEATURES = (
-    *(f"block.{name}" for name in _OF_TEXT + _OF_TAG + _OF_PLACE),
-    *(f"coalesce(get({{blocks}}, place + {step}).{name}, 0)" for step in (-1, 1) for name in _OF_NEIGHBOURS),
-    f"int(block.text RLIKE '{_NOTICE}')",
+OWN_FEATURES = tuple(_COARSE.get(name, "{}").format(f"block.{name}") for name in MEASURES)
+FEATURES = OWN_FEATURES + tuple(
+    _COARSE.get(name, "{}").format(f"coalesce(get({{blocks}}, place + {step}).{name}, 0)")
+    for step in (-1, 1)
+    for name in _OF_NEIGHBOURS
 )
 
 
@@ -41,23 +44,26 @@ class BlockTree:
     rule: str
 
 
-def fit_block_tree(labelled: DataFrame, *, max_depth: int = 10, seed: int = 42) -> BlockTree:
+def fit_block_tree(
+    labelled: DataFrame, *, features: Sequence[str] = FEATURES, max_depth: int = 16, seed: int = 42
+) -> BlockTree:
     """Fit on a table like ``html_examples.labelled_pages``. A block is main text if it is a line of ``text``."""
-    features = ", ".join(f"double({feature.format(blocks='blocks')})" for feature in FEATURES)
-    example = f"struct(array({features}) AS features, int(array_contains(lines, block.text)) AS label)"
+    vector = ", ".join(feature.format(blocks="blocks") for feature in features)
+    example = f"struct(array({vector}) AS features, int(array_contains(lines, block.text)) AS label)"
     pages = labelled.select(_blocks("html").alias("blocks"), F.split(F.ifnull("text", F.lit("")), "\n").alias("lines"))
     blocks = materialize(pages.selectExpr(f"inline(transform(blocks, (block, place) -> {example}))"))
     if blocks.isEmpty():
         raise ValueError("the labelled pages hold no text to learn from")
-    learner = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=10, impurity="entropy", seed=seed)
-    return BlockTree(tree_sql(learner.fit(blocks.withColumn("features", array_to_vector(F.col("features")))), FEATURES))
+    learner = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=2, impurity="entropy", seed=seed)
+    return BlockTree(tree_sql(learner.fit(blocks.withColumn("features", array_to_vector(F.col("features")))), features))
 
 
 def extract_main_text(pages: DataFrame, tree: BlockTree, *, html: str = "html") -> DataFrame:
     """Add ``text``: the main blocks in page order, a line each, with references decoded and white space collapsed.
 
     A null or empty page, or one without main text, gives an empty text. Every row is kept and read whole,
-    without a shuffle. An existing column ``text`` is replaced.
+    without a shuffle, and an empty table stays empty. Each block is judged on its own, so parts of a page that
+    are alike share a verdict. An existing column ``text`` is replaced.
     """
     name = spare_name()
     main = F.expr(f"filter({name}, (block, place) -> {tree.rule.format(blocks=name)} = 1)")
@@ -66,9 +72,15 @@ def extract_main_text(pages: DataFrame, tree: BlockTree, *, html: str = "html")
 
 
 def _blocks(html: str) -> Column:
-    schema = DataType.fromDDL(f"array<{BLOCK}>")
-
     def flatten(pages: pa.Array) -> pa.Array:
-        return pa.array((text_blocks(page.as_py()) for page in pages), to_arrow_type(schema), size=len(pages))
-
-    return F.arrow_udf(flatten, schema)(html)
+        texts, measures, offsets = [], array("d"), [0]
+        for page in pages:
+            for text, *numbers in text_blocks(page.as_py()):
+                texts.append(text)
+                measures.extend(numbers)
+            offsets.append(len(texts))
+        columns = [pa.array(texts, pa.string()), *np.array(measures).reshape(-1, len(MEASURES)).T]
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, ["text", *MEASURES]))
+
+    fields = ", ".join(f"{name}: double" for name in MEASURES)
+    return F.arrow_udf(flatten, f"array<struct<text: string, {fields}>>")(html)

@@ -1,91 +1,121 @@
 """Cuts HTML into a flat list of text blocks, each with what is known about its place in the page."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
+from functools import lru_cache
 from html.parser import HTMLParser
 from typing import Self
 
-BLOCK = (
-    "struct<text: string, words: int, link_density: double, is_title: int, is_heading: int, is_prose: int, "
-    "is_typical: int, in_furniture: int, in_article: int, in_body: int, body_depth: int, body_is_page: int>"
+# What is measured of each block; text_blocks says what the names mean.
+MEASURES = (
+    *("words", "link_density", "heading_rank", "is_paragraph", "is_item", "has_notice", "opens", "closes"),
+    *("sibling_link_density", "sibling_share", "is_typical"),
+    *("article", "title", "title_depth", "closed_after_title", "mark", "in_header"),
 )
 # Elements by what they mean for the text. All others are inline.
 _RAW_TEXT = ("script", "style", "title", "noscript", "iframe", "textarea")
 _UNSEEN = {*_RAW_TEXT, "template", "svg", "object", "select", "button"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-_PROSE = {"p", "li", "dd", "dt", "td", "th", "pre", "blockquote", "figcaption", "caption"}
+_PARAGRAPHS = {"p", "pre", "blockquote", "figcaption", "caption"}
+_ITEMS = {"li", "dd", "dt", "td", "th"}
 _FURNITURE = {"nav", "aside", "header", "footer", "form", "dialog", "menu"}
 _LISTS = {"ul", "ol", "dl", "table", "thead", "tbody", "tfoot", "tr", "figure"}
 _BOXES = {"div", "section", "article", "main", "center", "address", "details", "summary", "fieldset", "hgroup"}
-_BLOCK_LEVEL = _HEADINGS | _PROSE | _FURNITURE | _LISTS | _BOXES
+_BLOCK_LEVEL = _HEADINGS | _PARAGRAPHS | _ITEMS | _FURNITURE | _LISTS | _BOXES
+_NO_BOXES = _LISTS | {"li", "blockquote", "p"}
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 _ENDED_BY |= {"tr": {"tr"}, "p": _BLOCK_LEVEL}
-# Words in a class, id or role that mark page furniture.
-_FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|adsbygoogle|alert|banner|breadcrumbs?|byline|comments?|complementary|consent|"
-    r"contentinfo|cookies?|copyright|dialog|discussion|disqus|foot(er)?|gdpr|header|masthead|menu|modal|nav|navbar|"
-    r"navigation|newsletter|notice|pager|pagination|popup|promo|recommended|related|repl(y|ies)|respond|share|"
-    r"side(bar)?|signup|social|sponsor(ed)?|subscribe|teaser|toolbar|topbar|widget)(?![a-z])"
+# Words in a class, id or role that suggest page furniture, and words of layout that suggest nothing.
+_FURNITURE_WORD = re.compile(
+    r"ads?|advert\w*|adsbygoogle|alert|banner|breadcrumbs?|byline|comments?|complementary|consent|contentinfo|"
+    r"cookies?|copyright|dialog|discussion|disqus|foot(er)?|gdpr|header|masthead|menu|modal|nav|navbar|navigation|"
+    r"newsletter|notice|pager|pagination|popup|promo|recommended|related|repl(y|ies)|respond|share|side(bar)?|"
+    r"signup|social|sponsor(ed)?|subscribe|teaser|toolbar|topbar|widget"
 )
+_LAYOUT_WORD = re.compile(
+    r"(area|article|bar|block|body|bottom|box|button|container|entry|form|icon|inner|item|left|link|list|main|page|"
+    r"panel|post|reader|right|section|site|slot|stories|text|thread|top|unit|user|wrap|wrapper)s?"
+)
+# Phrases that are typical of notices, adverts and footers.
+_NOTICES = ("©", "cookies", "rights reserved", "privacy policy", "terms of")
+_NOTICES += ("newsletter", "subscribe", "advertisement", "sponsored")
+# The most words that a byline or motto adds to a title.
+_HEADER_WORDS = 15
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
-# In the search for the main text, words count extra in these elements, and beside the title or its lead.
-_LANDMARK_WEIGHTS = {"main": 2, "article": 5}
-_LEAD_WORDS, _LEAD_WEIGHT = 12, 4
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
 @dataclass(eq=False, slots=True)
 class _Element:
-    """Holds the blocks from ``first`` up to ``end``. ``words`` counts their unlinked words."""
+    """Holds the blocks from ``first`` up to ``end``. ``words`` counts their unlinked words outside ``h1``."""
 
     tag: str
     parent: Self | None
-    is_furniture: bool
+    mark: float
     first: int
     end: int = 0
     words: float = 0
     has_title: bool = False
-    in_furniture: bool = False
-    article: Self | None = None
+    in_article: bool = False
+    plain_marks: int = 0
+    inherited_mark: float = 0
+    header: Self | None = None
+    box: Self | None = None
     depth: int = 0
-    weight: int = 1
 
 
 def text_blocks(html: str | None) -> list[tuple]:
-    """The visible blocks in page order, as values of ``BLOCK``. Broken markup is read as far as it makes sense.
+    """The visible blocks in page order: their text, then their ``MEASURES``. Broken markup is read as far as it goes.
+
+    Nothing is decided here. A *box* is an element other than a list that holds several blocks, and blocks that lie
+    directly in the same box are *siblings*. ``opens`` and ``closes`` count the boxes that start and end just before
+    a block. ``sibling_share`` compares the siblings' unlinked words with those of the page's wordiest siblings, and
+    a *typical* block has the tag that holds most of them; all tags that tie are typical.
 
-    The *body* is the element that most likely holds the main text, and ``body_depth`` says how many boxes
-    deeper than that text a block lies. A *typical* block has the tag that holds most of the body's words.
-    *Furniture* is whatever a tag, class or role marks as not content.
+    ``article`` is 1 inside an article element, and -1 outside if the page has one. The *titles* are the ``h1``
+    blocks, or else the first of the wordiest siblings under the fewest marks. ``title`` is 1 from the last of them
+    on. ``title_depth`` says how many boxes deeper than the latest title a block lies, and ``closed_after_title``
+    whether a box around that title has ended with more than a byline in it.
+
+    ``mark`` says, from 0 to 1, how plainly a tag or name around the block suggests furniture. A marked element that
+    holds a title may be the story itself, so it does not count; if it holds little else, a block is ``in_header``.
     """
     page = _Flattener()
     page.feed(html or "")
     page.close()
-    _inherit_context(page.elements)
-    holder, body = _find_body(page)
-    words_by_tag = Counter()
-    for _, words, _, element in page.blocks[body.first : body.end]:
-        words_by_tag[element.tag] += 0 if element.in_furniture or element.tag in _HEADINGS else words
-    typical_tag = max(words_by_tag, key=words_by_tag.get, default=None)
-    return [
-        (
-            text,
-            words,
-            link_density,
-            int(element.tag == "h1"),
-            int(element.tag in _HEADINGS),
-            int(element.tag in _PROSE or element is holder),
-            int(element.tag == typical_tag),
-            int(element.in_furniture),
-            int(element.article is not None),
-            int(body.first <= place < body.end),
-            element.depth - holder.depth,
-            int(body.parent is None),
-        )
-        for place, (text, words, link_density, element) in enumerate(page.blocks)
-    ]
+    root, elements = page.elements[0], [element for *_, element in page.blocks]
+    _inherit_boxes(page.elements)
+    all_words, unlinked, by_tag = Counter(), Counter(), defaultdict(Counter)
+    for _, words, link_density, element in page.blocks:
+        all_words[element.box] += words
+        unlinked[element.box] += words * (1 - link_density)
+        by_tag[element.box][element.tag] += 0 if element.tag in _HEADINGS else words * (1 - link_density)
+    has_article = any(element.in_article for element in elements)
+    titles = [element for element in elements if element.tag == "h1"]
+    titles = titles or [min(elements, key=lambda element: (element.plain_marks, -unlinked[element.box]), default=root)]
+    _inherit_marks(page.elements, titles)
+    most_words = max([1, *(words * (1 - box.inherited_mark) for box, words in unlinked.items())])
+
+    blocks, open_box, title, since_title, closed_after_title = [], root, root, 0, 0
+    for place, (text, words, link_density, element) in enumerate(page.blocks):
+        box, tag, depth_before = element.box, element.tag, open_box.depth
+        while open_box.end <= place:
+            closed_after_title = since_title if open_box.has_title else closed_after_title
+            open_box = open_box.parent.box
+        steps, open_box = (box.depth - open_box.depth, depth_before - open_box.depth), box
+        if element is not title and (tag == "h1" or element is titles[0]):
+            title, since_title, closed_after_title = element, 0, 0
+        since_title += 0 if tag == "h1" else words * (1 - link_density)
+        kind = int(tag[1]) if tag in _HEADINGS else 0, tag in _PARAGRAPHS or element is box, tag in _ITEMS
+        own = words, link_density, *kind, any(map(text.lower().__contains__, _NOTICES)), *steps
+        is_typical = by_tag[box][tag] == max(by_tag[box].values())
+        siblings = 1 - unlinked[box] / all_words[box], min(1, unlinked[box] / most_words), is_typical
+        from_title = place >= titles[-1].first, box.depth - title.depth, closed_after_title > _HEADER_WORDS
+        marks = element.inherited_mark, element.header.mark > 0 and element.header.words <= _HEADER_WORDS
+        blocks.append((text, *own, *siblings, element.in_article or -has_article, *from_title, *marks))
+    return blocks
 
 
 class _Flattener(HTMLParser):
@@ -93,7 +123,7 @@ class _Flattener(HTMLParser):
 
     def __init__(self):
         super().__init__()
-        self.elements = [_Element("", None, False, 0)]
+        self.elements = [_Element("", None, 0, 0)]
         self.blocks: list[tuple[str, int, float, _Element]] = []
         self._box = self.elements[0]
         self._open: list[tuple[str, bool, bool]] = []
@@ -117,12 +147,13 @@ class _Flattener(HTMLParser):
         named = {name: value or "" for name, value in attrs}
         is_hidden = "hidden" in named or _HIDDEN_STYLE.search(named.get("style", "")) is not None
         is_unseen = tag in _UNSEEN or (is_hidden and tag != "body")
-        names = _CAMEL_HUMP.sub(" ", " ".join(named[name] for name in ("class", "id", "role") if name in named))
-        is_named = tag not in ("html", "body") and _FURNITURE_NAME.search(names.lower()) is not None
-        is_box = tag in _BLOCK_LEVEL or (is_named and not is_unseen and self._box.tag in _BOXES)
+        # Ids are often made from the words of a heading, so a partial match there counts for less.
+        names, by_id = f"{named.get('class', '')} {named.get('role', '')}", _furniture_share(named.get("id", "")) ** 2
+        mark = tag not in ("html", "body") and max(tag in _FURNITURE, by_id, *map(_furniture_share, names.split()))
+        is_box = tag in _BLOCK_LEVEL or (mark == 1 and not is_unseen and self._box.tag in _BOXES)
         if is_box:
             self._end_block()
-            self._box = _Element(tag, self._box, is_named or tag in _FURNITURE, len(self.blocks))
+            self._box = _Element(tag, self._box, mark, len(self.blocks))
             self.elements.append(self._box)
         self._open.append((tag, is_box, is_unseen))
         self._open_tags[tag] += 1
@@ -163,7 +194,6 @@ class _Flattener(HTMLParser):
             closed, self._box = self._box, self._box.parent
             closed.end = len(self.blocks)
             self._box.words += closed.words
-            self._box.has_title |= closed.has_title or tag in ("h1", "main")
 
     def _end_block(self) -> None:
         if words := "".join(self._parts).split():
@@ -172,48 +202,32 @@ class _Flattener(HTMLParser):
             # Scripts that use no spaces are counted by their length.
             count = max(len(words), len(text.encode(errors="replace")) // 12)
             self.blocks.append((text, count, link_density, self._box))
-            self._box.words += count * (1 - link_density)
+            self._box.words += 0 if self._box.tag == "h1" else count * (1 - link_density)
         self._parts, self._linked_chars = [], 0
 
 
-def _inherit_context(elements: list[_Element]) -> None:
-    """Pass marks down from parents. A wrapper around the title and most of the words is not furniture."""
-    root = elements[0]
+@lru_cache(maxsize=1 << 12)
+def _furniture_share(name: str) -> float:
+    """The share of a name's telling words that suggest furniture: all of ``comment-list``, half of ``market-share``."""
+    words = [word for word in map(str.lower, _NAME_WORD.findall(name)) if not _LAYOUT_WORD.fullmatch(word)]
+    return sum(_FURNITURE_WORD.fullmatch(word) is not None for word in words) / max(1, len(words))
+
+
+def _inherit_boxes(elements: list[_Element]) -> None:
+    elements[0].box = elements[0]
     for element in elements[1:]:
-        parent = element.parent
-        is_wrapper = element.has_title and element.words > root.words / 2
-        is_article_title = element.tag == "h1" and parent.article is not None and not parent.article.in_furniture
-        is_marked = parent.in_furniture or (element.is_furniture and not is_wrapper)
-        element.in_furniture = is_marked and not is_article_title
-        element.weight = max(parent.weight, _LANDMARK_WEIGHTS.get(element.tag, 1))
-        element.article = element if element.tag == "article" else parent.article
-        element.depth = parent.depth + (element.tag in _BOXES and element.end - element.first > 1)
-
-
-def _find_body(page: _Flattener) -> tuple[_Element, _Element]:
-    """The element whose own blocks have the most words, and the article or titled box around it."""
-    scores, leading, awaits_lead = Counter(), set(), False
-    for _, words, link_density, element in page.blocks:
-        if element.in_furniture:
-            continue
-        holder = element
-        while holder.parent and holder.tag not in ("article", "main") and _is_part(holder):
-            holder = holder.parent
-        unlinked = words * (1 - link_density)
-        scores[holder] += holder.weight * unlinked
-        if element.tag == "h1" or (awaits_lead and (element.tag == "p" or unlinked >= _LEAD_WORDS)):
-            leading.add(holder)
-            awaits_lead = element.tag == "h1"
-    for holder in leading:
-        scores[holder] *= _LEAD_WEIGHT
-    holder = max(scores, key=scores.get, default=page.elements[0])
-    if holder.article:
-        return holder, holder.article
-    body = holder
-    while body.parent and not body.has_title:
-        body = body.parent
-    return holder, body if body.parent and holder.depth - body.depth <= 1 else holder
-
-
-def _is_part(element: _Element) -> bool:
-    return element.end - element.first == 1 or element.tag in _LISTS or element.tag in ("li", "blockquote")
+        parent, is_box = element.parent, element.end - element.first > 1 and element.tag not in _NO_BOXES
+        element.box, element.depth = (element if is_box else parent.box), parent.depth + is_box
+        element.in_article = parent.in_article or element.tag == "article"
+        element.plain_marks = parent.plain_marks + (element.mark >= 0.5 and element.tag != "article")
+
+
+def _inherit_marks(elements: list[_Element], titles: list[_Element]) -> None:
+    """Give each element the plainest mark around it that holds no title, and the nearest that holds one."""
+    for element in titles:
+        while element and not element.has_title:
+            element.has_title, element = True, element.parent
+    elements[0].header = elements[0]
+    for element in elements[1:]:
+        element.inherited_mark = max(element.parent.inherited_mark, 0 if element.has_title else element.mark)
+        element.header = element if element.mark and element.has_title else element.parent.header

@@ -19,14 +19,17 @@ _PARTS = {
     "comments": ("section", "comments"),
     "story": ("article", "story"),
 }
+# The parts are told apart by tags, by classes or not at all; they have no boxes, or each other's classes.
+_STYLES = ("semantic", "classes", "anonymous") * 3 + ("flat", "swapped")
 _NOTICES = ("We use cookies", "All rights reserved", "Subscribe to our newsletter", "Advertisement", "Privacy policy")
+# Names that content gets from its subject, and that sound like furniture.
+_TOPICS = ("category-social", "market-share", "side-effects", "a-history-of-cookies", "tag-navigation")
 
 
-def labelled_pages(spark: SparkSession, count: int = 600, seed: int = 42) -> DataFrame:
+def labelled_pages(spark: SparkSession, count: int = 2_000, seed: int = 42) -> DataFrame:
     """``html`` and its main ``text``, a line per block."""
     chance = random.Random(seed)
-    styles = ("semantic", "classes", "anonymous") * 2 + ("flat",)
-    pages = (_Page(chance, styles[number % len(styles)]).write() for number in range(count))
+    pages = (_Page(chance, _STYLES[number % len(_STYLES)]).write() for number in range(count))
     return literal_table(spark, pages, "html string, text string")
 
 
@@ -34,73 +37,95 @@ class _Page:
     def __init__(self, chance: random.Random, style: str):
         self._chance, self._style, self._main = chance, style, []
         self._is_marked = style in ("semantic", "classes")
+        self._longest = chance.choice([40, 40, 120, 3 if self._is_marked else 120])
 
     def write(self) -> tuple[str, str]:
         name = self._chance.choice(["<div>{}</div>", "<h1>{}</h1>", "<a href=/>{}</a>"]).format(self._words(1, 6))
         motto = self._maybe(f"<p>{self._words(3, 12)}</p>")
         top = self._maybe(self._part("header", name + motto + self._part("menu", self._links())))
         notice = self._part("notice", f"<p>{self._notice()} <a href=/>{self._words(1, 2)}</a></p>")
-        sidebar = self._part("sidebar", f"<h3>{self._words(1, 3)}</h3><p>{self._words(5, 30)}</p>{self._links()}")
+        blurb = self._chance.choice(["{}", "<p>{}</p>"]).format(self._words(3, 100 if self._is_marked else 30))
+        sidebar = self._part("sidebar", self._maybe(self._label()) + blurb + self._maybe(self._links()))
         form = self._part("form", f"<p>{self._notice()}</p><label>{self._words(1, 3)}</label><input>")
         footer = self._maybe(self._part("footer", f"<p>© {self._words(3, 20)}</p>{self._maybe(self._links())}"))
+        if self._chance.random() < 0.08:
+            return self._story() if self._chance.random() < 0.7 else self._content("body", 9, 99), "\n".join(self._main)
         if self._style == "flat":
             return f"<body>{self._maybe(notice)}{top}{self._story()}{self._maybe(form)}{footer}", "\n".join(self._main)
         middle = self._maybe(self._advert()) + self._story() + self._maybe(self._comments()) + self._maybe(form)
         columns = [self._chance.choice(["{}", "<div>{}</div>"]).format(middle), self._maybe(sidebar)]
         self._chance.shuffle(columns)
-        return f"<body>{self._maybe(notice)}{top}{''.join(columns)}{footer}", "\n".join(self._main)
+        wrapper = self._chance.choice([""] * 6 + ["<form>", "<div class=content-sidebar-wrap>", "<div>"])
+        return f"<body>{wrapper}{self._maybe(notice)}{top}{''.join(columns)}{footer}", "\n".join(self._main)
 
     def _story(self) -> str:
         paragraph = self._chance.choice(["p", "p", "p", "div"])
-        title = self._content("h1", 1, 26) if self._chance.random() < 0.9 else ""
+        # Without telling names and without a title, not even a reader could tell the story from a long comment.
+        heading = "h1" if self._style in ("anonymous", "swapped") else self._chance.choice(["h1"] * 4 + ["h2", ""])
+        title = self._content(heading, 1, min(26, self._longest)) if heading else ""
         if self._is_marked and self._chance.random() < 0.2:
-            title = self._part("header", f"{title}<p>{self._words(2, 6)}</p>")
-        parts = [self._content(paragraph, 1 if self._is_marked else 40, 90)]
-        parts += (self._passage(paragraph) for _ in range(self._chance.randint(0 if self._is_marked else 3, 9)))
-        body = self._chance.choice(["{}", "{}", "<div>{}</div>"]).format("".join(parts))
+            title = self._part("header", title + self._chance.choice(["{}", "<p>{}</p>"]).format(self._words(2, 6)))
+        parts = [self._content(paragraph, 1 if self._is_marked else 25, self._longest)]
+        parts += (self._passage(paragraph) for _ in range(self._chance.randint(0 if self._is_marked else 2, 9)))
+        body = self._chance.choice(["{}", "{}", f"<div{self._topic()}>{{}}</div>"]).format("".join(parts))
         return self._part("story", title + body + self._maybe(self._comments(), 0.2 if self._is_marked else 0))
 
     def _passage(self, paragraph: str) -> str:
-        match self._chance.randrange(14):
+        heading = self._chance.choice(["h2", "h2", "h3"])
+        match self._chance.randrange(16):
             case 0:
-                return self._content("h2", 1, 16) + self._content(paragraph, 5, 60)
+                return self._content(heading, 1, 16) + self._content(paragraph, 5, self._longest)
             case 1:
                 return f"<ul>{self._content('li', 1, 12)}{self._content('li', 1, 40)}</ul>"
             case 2 if self._style != "flat":
-                opening = self._content("h2", 1, 6) + self._content(paragraph, 1, 60)
-                return f"<section>{opening}{self._passage(paragraph)}{self._passage(paragraph)}</section>"
+                opening = self._content(heading, 1, 6) + self._content(paragraph, 1, self._longest) + self._passage(paragraph)
+                return f"<section{self._topic()}>{opening}{self._passage(paragraph)}</section>"
             case 3 if self._is_marked or paragraph == "p":
                 return self._advert()
             case 4:
-                return self._part("related", self._maybe(f"<h3>{self._words(1, 3)}</h3>") + self._links(50))
+                return self._part("related", self._maybe(self._label()) + self._links(50))
             case 5 | 6:
                 return self._content(paragraph, 1, 8)
             case 7:
                 return self._content(self._chance.choice(["div", "blockquote"]), 28, 40)
+            case 8 if paragraph == "p":
+                return self._content("p", 9, self._longest) + self._content("p", 2, 30, is_link=True)
+            case 9 if self._is_marked:
+                return self._part("sidebar", self._words(2, 40))
             case _:
-                return self._content(paragraph, 9, 120)
+                return self._content(paragraph, 9, self._longest)
 
     def _comments(self) -> str:
+        author = self._chance.choice(["<div><a href=/>{}</a> {}</div>", "<b>{} {}</b>", *[""] * self._is_marked])
+        tag = self._chance.choice(["div", "article"]) if self._style == "semantic" else "div"
         remarks = "".join(
-            f"<div><div><a href=/>{self._words(1, 2)}</a> {self._words(1, 3)}</div><p>{self._words(3, 50)}</p></div>"
+            f"<{tag}>{author.format(self._words(1, 2), self._words(0, 3))}<p>{self._words(3, 100)}</p></{tag}>"
             for _ in range(self._chance.randint(1, 4))
         )
-        return self._part("comments", f"<h3>{self._words(1, 2)}</h3>{remarks}")
+        return self._part("comments", self._maybe(self._label(), 0.7) + remarks)
 
-    def _content(self, tag: str, fewest: int, most: int) -> str:
-        words = self._words(fewest, most).split()
-        if self._chance.random() < 0.1 and (len(words) > 40 or (tag == "p" and self._is_marked)):
+    def _content(self, tag: str, fewest: int, most: int, is_link: bool = False) -> str:
+        words = self._words(min(fewest, most), most).split()
+        if self._chance.random() < 0.1 and (len(words) > 40 or (tag in ("p", "h1") and self._is_marked)):
             words += self._chance.choice(_NOTICES).split()
         self._main.append(" ".join(words))
         linked = self._chance.randint(0, min(12, len(words) * 3 // 5)) if self._chance.random() < 0.3 else 0
-        return f"<{tag}><a href=/>{' '.join(words[:linked])}</a> {' '.join(words[linked:])}</{tag}>"
+        linked = len(words) if is_link else linked
+        return f"<{tag}{self._topic(0.05)}><a>{' '.join(words[:linked])}</a> {' '.join(words[linked:])}</{tag}>"
 
     def _part(self, name: str, inside: str) -> str:
         if self._style == "flat" and name == "story":
             return inside
-        tag, label = _PARTS[name]
-        tag, label = {"semantic": (tag, label), "classes": ("div", label)}.get(self._style, ("div", "x"))
-        return f'<{tag} class="{label}">{inside}</{tag}>'
+        tag, label = _PARTS[self._chance.choice(list(_PARTS)) if self._style == "swapped" else name]
+        tag = tag if self._style == "semantic" else "div"
+        label = "x" if self._style in ("anonymous", "flat") else label + self._maybe("-acme", 0.2)
+        return f'<{tag} class="{label}"{self._topic() if name == "story" else ""}>{inside}</{tag}>'
+
+    def _topic(self, share: float = 0.25) -> str:
+        return self._maybe(f' id="{self._chance.choice(_TOPICS)}"', share)
+
+    def _label(self) -> str:
+        return "<{0}>{1}</{0}>".format(self._chance.choice(["h2", "h3", "h3", "h4"]), self._words(1, 3))
 
     def _advert(self) -> str:
         return self._part("advert", self._words(2, 25))
@@ -116,4 +141,6 @@ class _Page:
         return html if self._chance.random() < share else ""
 
     def _words(self, fewest: int, most: int) -> str:
-        return " ".join(self._chance.randbytes(3).hex() for _ in range(self._chance.randint(fewest, most)))
+        """Only their number matters. The first is random, which tells the blocks of a page apart."""
+        count = self._chance.randint(fewest, most)
+        return self._chance.randbytes(3).hex() + " w" * (count - 1) if count else ""

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from quadrille.llm import jobs
-from quadrille.llm.extraction import extract_main_text, fit_block_tree
+from quadrille.llm.extraction import OWN_FEATURES, extract_main_text, fit_block_tree
 from quadrille.llm.html_blocks import text_blocks
 from quadrille.llm.html_examples import labelled_pages
 from tests.llm.support import assert_no_shuffle
@@ -32,6 +32,17 @@ LAYOUTS = {
     "table": f"""<table><tr><td>{MENU}<td><h1>Flood</h1><p>{FIRST}<h2>Help</h2><p>{SECOND}<p>It ended.
         <td>Weather: rain all week</table>""",
 }
+START, REST = f"<h1>Flood</h1><p>{FIRST}</p>", f"<p>{SECOND}</p><p>It ended.</p>"
+MISLEADING = {
+    "category": f'<article class="post category-social"><h2>Flood</h2><p>{FIRST}</p><h3>Help</h3>{REST}</article>',
+    "form": f"<form><nav>{MENU}</nav><article><h2>Flood</h2><p>{FIRST}</p><h2>Help</h2>{REST}</article></form>",
+    "section": f'<article>{START}<section id="social-impact"><h2>Help</h2>{REST}</section></article>',
+    "heading": f'<nav>{MENU}</nav><article>{START}<h2 id="market-share">Help</h2>{REST}</article>',
+    "link": f"<nav>{MENU}</nav><article>{START}<p><a href=/>Help</a></p>{REST}</article><footer>Made in town</footer>",
+    "unnamed link": f"<div>{MENU}</div><div>{START}<p><a href=/>Help</a></p>{REST}</div><div>© The Daily</div>",
+    "swapped": f"""<div class=content>{MENU}</div><div class=sidebar>{START}<h2>Help</h2>{REST}</div>
+        <div class=article><h3>Replies</h3><div><b>Ann</b><p>{REMARK}</p></div></div>""",
+}
 
 
 @pytest.fixture(scope="module")
@@ -71,9 +82,17 @@ def test_the_story_is_found_in_every_layout(spark, tree):
     assert found == dict.fromkeys(LAYOUTS, f"Flood\n{FIRST}\nHelp\n{SECOND}\nIt ended.")
 
 
-def test_held_out_pages_are_extracted_well(spark, tree):
-    rows = extract_main_text(labelled_pages(spark, 150, seed=7).withColumnRenamed("text", "truth"), tree).collect()
-    assert sum(row.text == row.truth for row in rows) > 0.9 * len(rows)
+def test_names_that_only_sound_like_furniture_lose_no_text(spark, tree):
+    found = dict(zip(MISLEADING, extracted(spark, tree, MISLEADING.values()), strict=True))
+    assert found == dict.fromkeys(MISLEADING, f"Flood\n{FIRST}\nHelp\n{SECOND}\nIt ended.")
+
+
+def test_held_out_pages_are_extracted_well_and_worse_without_the_neighbours(spark, tree):
+    def share_right(fitted):
+        return extract_main_text(pages, fitted).where("text = truth").count() / pages.count()
+
+    pages = labelled_pages(spark, 600, seed=7).withColumnRenamed("text", "truth")
+    assert share_right(tree) > max(0.9, share_right(fit_block_tree(labelled_pages(spark), features=OWN_FEATURES)))
 
 
 def test_odd_pages(spark, tree):
