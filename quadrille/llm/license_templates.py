@@ -45,6 +45,11 @@ _BSD = (
     "copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
     "materials provided with the distribution."
 )
+_APACHE_DISCLAIMER = (
+    "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed "
+    'on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License '
+    "for the specific language governing permissions and limitations under the License."
+)
 _CLAUSES = {
     "MIT": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -91,6 +96,7 @@ def read_license_texts(folder: Traversable) -> list[tuple[str, str]]:
 WHOLE_TEXTS = tuple(read_license_texts(files(__package__) / "license_texts"))
 NOTICES = (
     *_CLAUSES.items(),
+    ("Apache-2.0", f"{_CLAUSES['Apache-2.0']} {_APACHE_DISCLAIMER}"),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
     *((spdx, notice.format(name)) for spdx, names in _NAMES.items() for name in (spdx, *names) for notice in _PHRASES),
 )
