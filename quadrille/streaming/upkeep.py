@@ -29,6 +29,8 @@ def compact_table(spark: SparkSession, folder: str, name: str, order: Sequence[s
     see every row exactly once throughout. The replaced files stay until they expire.
     """
     table = AppendTable.open(spark, folder, name)
+    if any(segment.part is not None for segment in table.segments().values()):
+        raise ValueError(f"{name} is updated by partition, which keeps its files few; it is not append-only")
     before = table.read()
     table.compact(order)
     after = table.read()

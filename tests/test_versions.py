@@ -101,6 +101,8 @@ def test_of_two_writers_that_change_the_same_thing_one_is_told(spark, table, tmp
     keyed.upsert(spark.range(1), Load("test", 0))
     with pytest.raises(ConcurrentWriteError):
         keyed.commit(slow)
+    with pytest.raises(ValueError, match="not append-only"):
+        compact_table(spark, keyed.folder, keyed.name)
 
 
 def test_expiry_waits_for_readers_and_spares_what_kept_versions_share(spark, tmp_path):
