@@ -144,7 +144,9 @@ class _LocalEpoch:
         tensors = _unflatten(weights, self.shapes)
 
         def dropout(shape: tuple[int, ...]) -> np.ndarray:
-            return (rng.random(shape, dtype=np.float32) >= self.dropout) * np.float32(1 / (1 - self.dropout))
+            # Sixteen bits decide a unit, which is several times cheaper than drawing a float.
+            draws = rng.bit_generator.random_raw(-(-math.prod(shape) // 4)).view(np.uint16)[: math.prod(shape)]
+            return (draws.reshape(shape) >= round(self.dropout * 2**16)) * np.float32(1 / (1 - self.dropout))
 
         shuffled, mean_loss, steps = rng.permutation(rows.astype(np.float32)), 0.0, steps_before
         for first in range(0, len(rows), self.batch_size):

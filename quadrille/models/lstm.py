@@ -68,7 +68,8 @@ class Unrolled:
     """Runs the network on one batch after another, reusing the memory that holds the steps."""
 
     def __init__(self) -> None:
-        self._layers: dict[int, _RecurrentLayer] = {}
+        self._layers: dict[tuple[int, bool], _RecurrentLayer] = {}
+        self._most_rows = 0
 
     def forecast(self, tensors: Tensors, contexts: np.ndarray) -> np.ndarray:
         states = contexts.T[:, None, :]
@@ -92,10 +93,12 @@ class Unrolled:
         return loss, gradients
 
     def _layer(self, tensors: Tensors, number: int, inputs: np.ndarray, for_training: bool) -> "_RecurrentLayer":
-        layout = (inputs.shape, inputs.dtype, for_training)
-        if number not in self._layers or self._layers[number].layout != layout:
-            self._layers[number] = _RecurrentLayer(number, tensors[f"wh{number}"].shape[1], *layout)
-        return self._layers[number]
+        # The short last batch of a shard has memory of its own, so that it does not displace that of full ones.
+        self._most_rows = max(self._most_rows, inputs.shape[-1])
+        key, layout = (number, inputs.shape[-1] == self._most_rows), (inputs.shape, inputs.dtype, for_training)
+        if key not in self._layers or self._layers[key].layout != layout:
+            self._layers[key] = _RecurrentLayer(number, tensors[f"wh{number}"].shape[1], *layout)
+        return self._layers[key]
 
 
 class _RecurrentLayer:
