@@ -3,6 +3,7 @@
 import json
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +69,18 @@ def limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
+def releasing_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Have a task hand Arrow's unused memory back, first and last. Workers outlive tasks, and Arrow would keep it."""
+
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        pa.default_memory_pool().release_unused()
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def text_slices(texts: pa.Array, slice_bytes: int) -> Iterator[pa.Array]:
     """Consecutive runs of texts, each at most one text longer than ``slice_bytes``, to bound working memory."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy()

@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from quadrille.llm.components import connected_components
-from quadrille.llm.frames import broadcast_if_small, with_fields
+from quadrille.llm.frames import broadcast_if_small, releasing_memory, with_fields
 from quadrille.llm.shingles import shingle_counters, shingle_set, slots
 from quadrille.llm.tiles import BLOCK_SETS, connect_in_tiles, link_in_tiles, signature
 from quadrille.operators.records import latest_by
@@ -127,6 +127,7 @@ def _whole_sets(texts: DataFrame, families: DataFrame, width: int) -> DataFrame:
 def _of_shingles(describe: Callable[[np.ndarray], object], width: int, schema: StructType) -> Column:
     """A struct that ``describe`` fills from the shingles of the column ``text``."""
 
+    @releasing_memory
     def describe_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield pa.array([describe(shingle_set(text.as_py(), width)) for text in texts], to_arrow_type(schema))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrille.functions.draws import Draws
-from quadrille.llm.frames import text_slices, with_fields
+from quadrille.llm.frames import releasing_memory, text_slices, with_fields
 from quadrille.session import broadcast_model
 from quadrille.sources.storage import materialize
 
@@ -160,6 +160,7 @@ def _count_runs(labelled: DataFrame, order: int) -> DataFrame:
                 distinct, counts = pc.value_counts(runs).flatten()
                 yield pa.table({"lang": pa.repeat(language, len(distinct)), "run": distinct, "n": counts})
 
+    @releasing_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
         for counted in (counted for batch in batches for counted in tally(batch)):

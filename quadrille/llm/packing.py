@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
+from quadrille.llm.frames import releasing_memory
 from quadrille.llm.tokens import ID_TYPE, Encoder
 from quadrille.session import broadcast_model
 from quadrille.sources.storage import materialize
@@ -91,6 +92,7 @@ def pack_documents(
                 ids = np.frombuffer(encoded + ending, ID_TYPE)
                 yield _Piece(doc_id, 0, len(ids), ids)
 
+    @releasing_memory
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = _best_fit(tokenize(batches), length, open_windows, int(max_padding * length))
         return _as_batches(enumerate(windows, TaskContext.get().partitionId() << _TASK_SHIFT))

@@ -7,6 +7,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
+from quadrille.llm.frames import releasing_memory
+
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _COUNTER_BITS = range(10, 27)
 _COUNTER_SLICES = 1024
@@ -40,6 +42,7 @@ def shingle_counters(texts: DataFrame, width: int, bits: int) -> np.ndarray:
     if bits not in _COUNTER_BITS:
         raise ValueError(f"counter bits must lie between {_COUNTER_BITS[0]} and {_COUNTER_BITS[-1]}")
 
+    @releasing_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(1 << bits, np.uint32)
         for batch in batches:
@@ -48,6 +51,7 @@ def shingle_counters(texts: DataFrame, width: int, bits: int) -> np.ndarray:
         parts = [part.tobytes() for part in np.split(counters, _COUNTER_SLICES)]
         yield pa.record_batch({"slice": range(_COUNTER_SLICES), "counters": parts})
 
+    @releasing_memory
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
         for batch in batches:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrille.llm.components import connected_components
+from quadrille.llm.frames import releasing_memory
 from quadrille.llm.shingles import slots
 from quadrille.session import parallelism
 from quadrille.sources.storage import materialize
@@ -100,6 +101,7 @@ def _in_blocks(seats: DataFrame, block_sets: int) -> DataFrame:
 
 
 def _compare(seats: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    @releasing_memory
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         dealt = (seat for batch in batches for seat in batch.to_pylist())
         found = (row for _, tile in groupby(dealt, itemgetter("tile")) for row in _link_tile(list(tile), threshold))
