@@ -62,8 +62,8 @@ def extract_main_text(pages: DataFrame, tree: BlockTree, *, html: str = "html")
     """Add ``text``: the main blocks in page order, a line each, with references decoded and white space collapsed.
 
     A null or empty page, or one without main text, gives an empty text. Every row is kept and read whole,
-    without a shuffle, and an empty table stays empty. Each block is judged on its own, so parts of a page that
-    are alike share a verdict. An existing column ``text`` is replaced.
+    without a shuffle, and an empty table stays empty. If a page without ``h1`` has several equally wordy parts,
+    the first stands in for its title. An existing column ``text`` is replaced.
     """
     name = spare_name()
     main = F.expr(f"filter({name}, (block, place) -> {tree.rule.format(blocks=name)} = 1)")

@@ -78,7 +78,8 @@ class _Page:
             case 1:
                 return f"<ul>{self._content('li', 1, 12)}{self._content('li', 1, 40)}</ul>"
             case 2 if self._style != "flat":
-                opening = self._content(heading, 1, 6) + self._content(paragraph, 1, self._longest) + self._passage(paragraph)
+                opening = self._content(heading, 1, 6) + self._content(paragraph, 1, self._longest)
+                opening += self._passage(paragraph)
                 return f"<section{self._topic()}>{opening}{self._passage(paragraph)}</section>"
             case 3 if self._is_marked or paragraph == "p":
                 return self._advert()

@@ -93,6 +93,7 @@ def read_license_texts(folder: Traversable) -> list[tuple[str, str]]:
     return sorted((file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")) for file in texts)
 
 
+# Common licences in full, as their publishers word them.
 WHOLE_TEXTS = tuple(read_license_texts(files(__package__) / "license_texts"))
 NOTICES = (
     *_CLAUSES.items(),

@@ -42,7 +42,8 @@ _AMBIGUOUS = {
 _HARMLESS = (
     *("##", "####", "######", "19##-20##", "##.##", "#,###,###.##", "##:##:##", "1#:3#", "#.##.#", "$########"),
     *("3##.4##.#.##", "0.###########", "978-#-###-#####-#", "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", "AB##CDEF####GH"),
-    *("~" * 21, "~" * 30, "E" + "~" * 24, "HAUPTBAHNHOFSVORPLATZ", "~~~~~~~~/~~~~~/~~~~~~~~~", "~~~~~-~~~~~~~-~~~~~~~~"),
+    *("~" * 21, "~" * 30, "E" + "~" * 24, "HAUPTBAHNHOFSVORPLATZ", "~~~~~~~~/~~~~~/~~~~~~~~~"),
+    "~~~~~-~~~~~~~-~~~~~~~~",
     *("https://~~~~~.org/~~~~/####", "~~~~: ~~~~~~~~", "~~~~~=~~~~~~#", "~~~~ at ~~~~~.com", "~~~::~~~~"),
 )
 _LINKS = (" ", " is ", " no. ", " number ", " me on ", " number is ", "\n")

@@ -7,7 +7,7 @@ import pytest
 
 from quadrille.llm import jobs
 from quadrille.llm.extraction import OWN_FEATURES, extract_main_text, fit_block_tree
-from quadrille.llm.html_blocks import text_blocks
+from quadrille.llm.html_blocks import MEASURES, text_blocks
 from quadrille.llm.html_examples import labelled_pages
 from tests.llm.support import assert_no_shuffle
 from tests.support import frame, stored
@@ -77,6 +77,11 @@ def test_words_and_link_density():
     assert text_blocks("<p>four <a href=/>of a</a> kind of")[0][:3] == ("four of a kind of", 5, 3 / 13)
 
 
+def test_of_equally_wordy_parts_the_first_stands_in_for_the_title():
+    blocks = text_blocks("<p>lead</p>" + "<div><p>a b</p><p>c d</p></div>" * 2)
+    assert [block[1 + MEASURES.index("title")] for block in blocks] == [0, 1, 1, 1, 1]
+
+
 def test_the_story_is_found_in_every_layout(spark, tree):
     found = dict(zip(LAYOUTS, extracted(spark, tree, LAYOUTS.values()), strict=True))
     assert found == dict.fromkeys(LAYOUTS, f"Flood\n{FIRST}\nHelp\n{SECOND}\nIt ended.")
@@ -102,11 +107,12 @@ def test_odd_pages(spark, tree):
     assert extracted(spark, tree, []) == []
 
 
-def test_the_job_returns_the_articles_of_the_stored_pages(spark, data_dir):
+def test_the_job_returns_the_articles_of_the_stored_pages(spark, data_dir, tree, monkeypatch):
     def article(page):
         inside = "".join(re.findall("(?s)<article>(.*?)</article>", page or ""))
         return "\n".join(filter(None, (" ".join(html.unescape(part).split()) for part in re.split("<[^>]*>", inside))))
 
+    monkeypatch.setattr(jobs, "fit_block_tree", lambda labelled: tree)
     expected = {row["page_id"]: article(row["html"]) for row in stored(data_dir, "pages").to_pylist()}
     rows = jobs.page_texts(spark, data_dir).collect()
     assert {row.page_id: row.text for row in rows} == expected and all(row.n_chars == len(row.text) for row in rows)

@@ -64,6 +64,12 @@ def test_the_job_scores_every_document_in_line_with_its_labels(spark, data_dir):
     assert len(scores) == stored(data_dir, "documents").num_rows and (labelled.keep == labelled.quality).mean() >= 0.9
 
 
+def test_of_equally_confident_documents_the_smaller_key_is_taught_first(spark):
+    scored = spark.range(9, -1, -1).selectExpr("id", "if(id < 5, 9D, -9D) AS content")
+    picks = quality._most_confident(scored, "content", [(0, 1.0)], 0.5, CoTraining(pseudo_labels=4))
+    assert picks == [(1, 1), (2, 1), (5, 0), (6, 0)]
+
+
 def test_odd_rows(spark):
     rows = corpus(60)
     rows += [rows[0], (None, *rows[0][1:]), (60, None, None, None, None), (61, "", "", "", 0)]
