@@ -22,7 +22,6 @@ from quadrille.operators.features import (
     FRAUD_FEATURES,
     MERCHANT,
     PRICE_FEATURES,
-    FeatureSet,
     encode_merchants,
     fit_merchant_encoder,
 )

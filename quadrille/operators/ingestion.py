@@ -7,13 +7,14 @@ from quadrille.functions.text import csv_fields, parse_strictly
 from quadrille.operators.records import lookup
 from quadrille.sources.csv_files import read_numbered
 from quadrille.sources.schemas import CSV_NAMES, Dataset
-from quadrille.sources.storage import cached
+from quadrille.sources.storage import cached, scratch_run
 from quadrille.sources.tables import write_table
 
 
 def ingest_file(spark: SparkSession, path: str, dataset: Dataset, folder: str) -> DataFrame:
     """Load a well-formed CSV file of any size, whose quoted fields may hold line breaks, as ``NAME_records``."""
-    return write_table(read_numbered(spark, path, dataset), folder, f"{dataset.name}_records")
+    with scratch_run(spark, keep=False):
+        return write_table(read_numbered(spark, path, dataset), folder, f"{dataset.name}_records")
 
 
 def ingest_lines(lines: DataFrame, dataset: Dataset, folder: str) -> DataFrame:

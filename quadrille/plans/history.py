@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from quadrille.operators.series import DATE, PRODUCT, is_complete_report
 from quadrille.sources.schemas import DEMAND
-from quadrille.sources.storage import output_folder
+from quadrille.sources.storage import output_folder, scratch_run
 from quadrille.sources.tables import read_table, write_table
 from quadrille.sources.versions import Load
 from quadrille.streaming.history import REPORT_COLUMNS, history_table, incomplete_table
@@ -26,7 +26,8 @@ def demand_history_versions(spark: SparkSession, data_dir: str, output_dir: str
     incomplete = reports.where(~is_complete_report())
     incomplete_table(spark, folder).upsert(incomplete, Load("all months", incomplete.distinct().count()))
     history = history_table(spark, f"{folder}/history")
-    _load_by_month(history, reports.where(is_complete_report()))
+    with scratch_run(spark, keep=False):
+        _load_by_month(history, reports.where(is_complete_report()))
     changes = _changes_by_version(history).join(F.broadcast(_months_by_version(history)), "version_no", "left")
     counts = ["point_count", "last_date", "mean_demand", "added_count", "restated_count"]
     return changes.select("version_no", PRODUCT, "load_month", *counts)

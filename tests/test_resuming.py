@@ -65,6 +65,13 @@ def test_a_stop_while_saving_loses_only_that_epoch(spark, tmp_path, monkeypatch)
     assert shards.fit(progress) == LocalShards().fit() and shards.epochs == PARAMS.epochs + 1
 
 
+def test_a_damaged_file_loses_only_its_epoch(spark, tmp_path):
+    shards, progress = LocalShards(), Progress(spark, str(tmp_path), "input")
+    expected, last_epoch = shards.fit(progress), tmp_path / f"progress-{PARAMS.epochs % 2}.parquet"
+    last_epoch.write_bytes(last_epoch.read_bytes()[:1_000])
+    assert shards.fit(progress) == expected and shards.epochs == PARAMS.epochs + 1
+
+
 def test_progress_of_other_input_is_never_continued(spark, tmp_path):
     shards = LocalShards()
     shards.fit(Progress(spark, str(tmp_path), "other input"), replace(PARAMS, learning_rate=0.1))
