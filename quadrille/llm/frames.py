@@ -10,9 +10,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, NumericType, StructType
 
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 32 << 20
 BATCH_BYTES = 4 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -37,9 +37,18 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return held.withColumns({field: F.col(name)[field] for field in held.schema[name].dataType.names}).drop(name)
 
 
+def table_bytes(table: DataFrame) -> int:
+    """About the size of the rows in memory: eight bytes a row and a field, and the length of every longer value."""
+    plain = table.toDF(*(f"c{place}" for place in range(len(table.columns))))
+    longer = [field.name for field in plain.schema if not isinstance(field.dataType, NumericType | BooleanType)]
+    lengths = [F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in longer]
+    [[size]] = plain.agg(F.zeroifnull(F.sum(sum(lengths, F.lit(8 + 8 * len(plain.columns)).cast("long"))))).collect()
+    return size
+
+
 def is_small(table: DataFrame) -> bool:
-    """Whether a stored table of a few fixed-width columns is short enough to broadcast. This counts its rows."""
-    return table.count() <= MAX_BROADCAST_ROWS
+    """Whether a stored table takes few enough bytes to broadcast. This reads the table once."""
+    return table_bytes(table) <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ def test_tiny_blocks_hot_anchors_and_shuffled_joins_change_nothing(spark, monkey
     monkeypatch.setattr(tiles, "CHAIN_BLOCK_SETS", 2)
     monkeypatch.setattr(tiles, "BLOCK_SETS", 4)
     monkeypatch.setattr(jaccard, "BLOCK_SETS", 4)
-    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", -1)
     texts = edited_corpus(random.Random(2))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         docs = frame(spark, texts, SCHEMA)

@@ -47,7 +47,7 @@ def test_the_sample_follows_the_seed_and_not_the_plan(spark, monkeypatch):
     chance = random.Random(0)
     docs = frame(spark, [(n, f"s{n % 3}", "w " * chance.randint(1, 30)) for n in range(300)], SCHEMA)
     first, reseeded = (tuples(mix_sources(docs, (3, 1, 2), seed=seed)) for seed in (1, 2))
-    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
     assert tuples(mix_sources(docs.repartition(5), (3, 1, 2), seed=1)) == first != reseeded
 
 
