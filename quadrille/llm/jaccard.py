@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from quadrille.llm.components import connected_components
 from quadrille.llm.frames import broadcast_if_small, releasing_memory, with_fields
-from quadrille.llm.shingles import shingle_counters, shingle_set, slots
+from quadrille.llm.shingles import frequent_shingles, listed_counts, shingle_set
 from quadrille.llm.tiles import BLOCK_SETS, connect_in_tiles, link_in_tiles, signature
 from quadrille.operators.records import latest_by
 from quadrille.sources.storage import materialize
@@ -38,7 +38,7 @@ def jaccard_join(
     shingle_words: int = 5,
     threshold: float = 0.8,
     count_links: bool = True,
-    counter_bits: int = 22,
+    max_frequent: int = 500_000,
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -47,8 +47,8 @@ def jaccard_join(
     Returns a row per integer ``key``: ``n_shingles``, ``component_id`` (the smallest key that links lead
     to, its own included) and, with ``count_links``, ``n_links`` (the documents it is linked with directly).
     Counting has to compare every pair in a crowd of distinct near copies; components alone take time in
-    proportion to the crowd. Shingles are compared by 64-bit hashes. ``counter_bits`` sizes the table that tells
-    rare shingles from common ones; more bits save work on a larger corpus and never change the result.
+    proportion to the crowd. Shingles are compared by 64-bit hashes. ``max_frequent`` bounds the broadcast table of
+    common shingles, at 16 bytes each. It only puts them last in the order, and so never changes the result.
 
     A null or wordless text has no shingles and no links. Texts of any length are read whole. Rows without a
     key are ignored. Rows that repeat a key are one document; if their texts differ, a hash picks one.
@@ -60,8 +60,8 @@ def jaccard_join(
     texts = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
     texts = texts.dropna(subset="doc_id")
 
-    counters = shingle_counters(texts.select("text"), shingle_words, counter_bits)
-    profiles = materialize(latest_by(_profiles(texts, shingle_words, ratio, counters), ["doc_id"], ["digest"]))
+    frequent = frequent_shingles(texts.select("text"), shingle_words, max_frequent)
+    profiles = materialize(latest_by(_profiles(texts, shingle_words, ratio, frequent), ["doc_id"], ["digest"]))
     members = materialize(_with_representatives(profiles))
     copies = members.where("doc_id != set_id").select("doc_id")
     distinct = profiles.join(broadcast_if_small(copies), "doc_id", "left_anti")
@@ -92,21 +92,20 @@ def drop_near_duplicates(docs: DataFrame, *, key: str = "doc_id", **join_options
     return single.union(merged).select(*docs.columns)
 
 
-def _profiles(texts: DataFrame, width: int, threshold: Fraction, counters: np.ndarray) -> DataFrame:
-    """What is kept of each set. Its first ``calm_anchors`` anchors are known not to be hot keys."""
+def _profiles(texts: DataFrame, width: int, threshold: Fraction, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """What is kept of each set. Its first ``calm_anchors`` anchors were not found often enough to be hot keys."""
     schema = StructType.fromDDL("size long, digest binary, signature binary, anchors array<long>, calm_anchors long")
-    shared_counters = texts.sparkSession.sparkContext.broadcast(counters)
-    calm_limit = 2 * int(np.median(counters)) + BLOCK_SETS
+    shared_frequent = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def profile(shingles: np.ndarray) -> dict:
-        counts = shared_counters.value[slots(shingles, len(shared_counters.value))]
+        counts = listed_counts(shingles, *shared_frequent.value)
         rarest = counts.argsort(kind="stable")[: len(shingles) - math.ceil(threshold * len(shingles)) + 1]
         return {
             "size": len(shingles),
             "digest": xxhash.xxh3_128_digest(shingles),
             "signature": signature(shingles),
             "anchors": shingles[rarest].view(np.int64),
-            "calm_anchors": np.count_nonzero(counts[rarest] <= calm_limit),
+            "calm_anchors": np.count_nonzero(counts[rarest] <= BLOCK_SETS),
         }
 
     return with_fields(texts, _of_shingles(profile, width, schema)).drop("text")

@@ -1,17 +1,20 @@
-"""Texts as sorted arrays of hashed word shingles, and how common each shingle is."""
+"""Texts as sorted arrays of hashed word shingles, and which shingles are common."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quadrille.llm.frames import releasing_memory
+from quadrille.sources.storage import cached
 
+CHUNK_SHINGLES = 1 << 21
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-_COUNTER_BITS = range(10, 27)
-_COUNTER_SLICES = 1024
+# A set takes as much memory as this many shingles more than it has.
+_SET_OVERHEAD = 32
 
 
 def shingle_set(text: bytes | None, width: int) -> np.ndarray:
@@ -33,36 +36,52 @@ def slots(shingles: np.ndarray, slot_count: int) -> np.ndarray:
     return shingles.view(np.int64) & (slot_count - 1)
 
 
-def shingle_counters(texts: DataFrame, width: int, bits: int) -> np.ndarray:
-    """For each of two to the power ``bits`` slots, the number of all texts with a shingle in that slot.
+def frequent_shingles(texts: DataFrame, width: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """At most ``limit`` of the commonest shingles of all texts, sorted, and how often each was found repeated.
 
-    A counter is an upper bound on the frequency of its shingles. The table takes four bytes a slot at any
-    size of corpus; tasks add theirs up slice by slice.
+    Tasks read their texts in chunks, and report only the shingles that several distinct sets of a chunk share. The
+    great majority, which occur once, are never shuffled, and a count falls short by at most one per chunk. A
+    histogram of the counts then gives the lowest count at which the table still fits.
     """
-    if bits not in _COUNTER_BITS:
-        raise ValueError(f"counter bits must lie between {_COUNTER_BITS[0]} and {_COUNTER_BITS[-1]}")
 
     @releasing_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = np.zeros(1 << bits, np.uint32)
-        for batch in batches:
-            for text in batch["text"]:
-                counters[slots(shingle_set(text.as_py(), width), len(counters))] += 1
-        parts = [part.tobytes() for part in np.split(counters, _COUNTER_SLICES)]
-        yield pa.record_batch({"slice": range(_COUNTER_SLICES), "counters": parts})
+        sets = (shingle_set(text.as_py(), width) for batch in batches for text in batch["text"])
+        for chunk in _chunks(sets, CHUNK_SHINGLES):
+            chunk.sort()
+            shared, repeats = np.unique(chunk[1:][chunk[1:] == chunk[:-1]], return_counts=True)
+            yield pa.record_batch({"shingle": shared.view(np.int64), "sets": repeats + 1})
 
-    @releasing_memory
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {}
-        for batch in batches:
-            for number, part in zip(batch["slice"].to_pylist(), batch["counters"], strict=True):
-                totals[number] = totals.get(number, 0) + np.frombuffer(part.as_py(), np.uint32).astype(np.int64)
-        if totals:
-            parts = [total.clip(max=2**32 - 1).astype(np.uint32).tobytes() for total in totals.values()]
-            yield pa.record_batch({"slice": list(totals), "counters": parts})
-
-    schema = "slice long, counters binary"
-    table = np.zeros(1 << bits, np.uint32).reshape(_COUNTER_SLICES, -1)
-    for number, part in texts.mapInArrow(count, schema).repartition("slice").mapInArrow(add, schema).collect():
-        table[number] = np.frombuffer(part, np.uint32)
-    return table.ravel()
+    totals = texts.mapInArrow(count, "shingle long, sets long").groupBy("shingle").agg(F.sum("sets").alias("sets"))
+    with cached(totals):
+        bands = totals.groupBy(F.floor(8 * F.log2("sets"))).agg(F.max("sets"), F.count("*")).collect()
+        too_rare, room = 0, limit
+        for _, highest, entries in sorted(bands, reverse=True):
+            if (room := room - entries) < 0:
+                too_rare = highest
+                break
+        table = totals.where(F.col("sets") > too_rare).toArrow()
+    shingles = table["shingle"].to_numpy().view(np.uint64)
+    order = shingles.argsort()
+    return shingles[order], table["sets"].to_numpy()[order]
+
+
+def listed_counts(shingles: np.ndarray, listed: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Each shingle's count in the table of :func:`frequent_shingles`, or 0 if it is not listed."""
+    if not len(listed):
+        return np.zeros(len(shingles), np.int64)
+    places = listed.searchsorted(shingles)
+    return counts.take(places, mode="clip") * (listed.take(places, mode="clip") == shingles)
+
+
+def _chunks(sets: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """The shingles of consecutive sets, about ``size`` at a time. Equal sets of one chunk count once."""
+    held, room = {}, size
+    for shingles in sets:
+        if held.setdefault(xxhash.xxh3_128_digest(shingles), shingles) is shingles:
+            room -= len(shingles) + _SET_OVERHEAD
+        if room <= 0:
+            yield np.concatenate(list(held.values()))
+            held, room = {}, size
+    if held:
+        yield np.concatenate(list(held.values()))

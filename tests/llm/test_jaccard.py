@@ -1,15 +1,16 @@
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from quadrille.llm import frames, jaccard, jobs, jobs_sql, tiles
+from quadrille.llm import frames, jaccard, jobs, jobs_sql, shingles, tiles
 from quadrille.llm.components import connected_components
 from quadrille.llm.jaccard import drop_near_duplicates, jaccard_join
-from quadrille.llm.shingles import shingle_set
+from quadrille.llm.shingles import frequent_shingles, listed_counts, shingle_set
 from tests.llm.support import run_corpus_sql
 from tests.support import assert_same_rows, frame, settings, tuples
 
@@ -59,9 +60,29 @@ def test_signatures_never_overstate_a_difference_even_when_folded():
         assert np.bitwise_count(bitmaps[0] ^ bitmaps[1]).sum() <= len(np.setxor1d(one, other))
 
 
-def test_the_join_equals_comparing_all_pairs(spark):
+def test_the_table_lists_the_commonest_shingles_of_distinct_sets(spark):
+    texts = [text.encode() for _, text in edited_corpus(random.Random(3))]
+    plain = Counter(shingle for found in {tuple(shingle_set(text, 3).tolist()) for text in texts} for shingle in found)
+    rows = frame(spark, [(text,) for text in [*texts, None]], "text binary").coalesce(1)
+    counts = listed_counts(np.array(list(plain), np.uint64), *frequent_shingles(rows, 3, len(plain)))
+    assert counts.tolist() == [count if count > 1 else 0 for count in plain.values()]
+
+    listed, counts = frequent_shingles(rows, 3, 300)
+    assert 0 < len(listed) <= 300 < sum(count > 1 for count in plain.values())
+    assert set(listed.tolist()) == {shingle for shingle, count in plain.items() if count >= counts.min()}
+
+
+def test_a_shared_passage_is_found_across_chunks_and_unique_shingles_are_left_out(spark, monkeypatch):
+    monkeypatch.setattr(shingles, "CHUNK_SHINGLES", 1_000)
+    texts = spark.range(0, 3_000, 1, 7).selectExpr("binary(concat(id, if(id % 3 = 0, ' a b', ' c'))) AS text")
+    listed, [count] = frequent_shingles(texts, 2, 100)
+    assert listed.tolist() == shingle_set(b"a b", 2).tolist() and 1_000 - 7 <= count <= 1_000
+
+
+@pytest.mark.parametrize("options", [{}, {"max_frequent": 0}])
+def test_the_join_equals_comparing_all_pairs(spark, options):
     texts = edited_corpus(random.Random(1))
-    assert_same_rows(jaccard_join(frame(spark, texts, SCHEMA)), all_pairs_join(texts, 5, Fraction(4, 5)))
+    assert_same_rows(jaccard_join(frame(spark, texts, SCHEMA), **options), all_pairs_join(texts, 5, Fraction(4, 5)))
 
 
 @pytest.mark.parametrize("count_links", [True, False])
@@ -73,7 +94,7 @@ def test_tiny_blocks_hot_anchors_and_shuffled_joins_change_nothing(spark, monkey
     texts = edited_corpus(random.Random(2))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         docs = frame(spark, texts, SCHEMA)
-        joined = jaccard_join(docs, shingle_words=2, threshold=0.9, count_links=count_links, counter_bits=10)
+        joined = jaccard_join(docs, shingle_words=2, threshold=0.9, count_links=count_links, max_frequent=200)
         assert_same_rows(joined, [row[: 3 + count_links] for row in all_pairs_join(texts, 2, Fraction(9, 10))])
 
 
