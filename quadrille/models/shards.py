@@ -14,6 +14,8 @@ from quadrille.config import DescentParams
 from quadrille.session import leave_reserved_slots
 
 FAN_IN = 32
+# Networks are fitted in single precision, so doubles would only take twice the room in the cache.
+FITTING_TYPE = "array<float>"
 _SCHEMA = "slot long, payload binary"
 
 

@@ -218,3 +218,12 @@ def test_the_forest_samples_exactly_and_isolates_an_outlier(spark, size):
     assert trees.depths().max() <= np.ceil(np.log2(sample_size)) and 2 not in trees.feature
     scores = np.array([score for [score] in rows.select(forest.anomaly_score("features")).collect()])
     assert 0 < scores.min() and np.quantile(scores, 0.97) <= scores[0] <= 1
+
+
+def test_the_autoencoder_caches_its_rows_in_single_precision(spark, monkeypatch):
+    def cached_bytes(sharded, *arguments):
+        return {}, sharded.total(lambda shard_no, matrix: np.array(matrix.nbytes))
+
+    monkeypatch.setattr(autoencoder, "descend", cached_bytes)
+    rows, params = vectors(spark, np.ones((10, 3))), DEFAULTS.autoencoder
+    assert autoencoder.fit_autoencoder(rows, 10, key="id", width=3, params=params, seed=1)[1] == 10 * 3 * 4
