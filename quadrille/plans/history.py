@@ -34,9 +34,10 @@ def demand_history_versions(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def _load_by_month(history: UpsertTable, reports: DataFrame) -> None:
-    """The reports are sorted into months once, so that each load reads only its own."""
+    """The reports are sorted into months once, so that each load reads only its own, from several files."""
     month = F.expr("trunc(date_from_unix_date(int(floor(unix_seconds(reported_at) / 86400))), 'month')")
-    dealt = reports.distinct().withColumn("month", month).hint("rebalance", "month")
+    share = F.pmod(F.hash("report_id"), F.lit(history.spark.sparkContext.defaultParallelism))
+    dealt = reports.withColumns({"month": month, "share": share}).repartition("month", "share").distinct().drop("share")
     monthly = write_table(dealt, output_folder(history.spark, None), "reports", partition_by="month")
     loads = monthly.groupBy("month").agg(F.count("*"), F.collect_set(history.partition))
     for first_day, count, parts in sorted(loads.collect()):

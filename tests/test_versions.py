@@ -189,3 +189,13 @@ def test_monthly_loads_go_on_after_a_stop_and_a_replay_changes_nothing(spark, tm
     assert_same_rows(stored.read(3), run_sql(folder, tracking_sql.DEMAND_HISTORY_SQL))
     assert tuples(stored.read(1).select("report_id")) == [(2,), (3,)]
     assert tuples(incomplete_table(spark, output).read().select("report_id")) == [(7,)]
+
+
+def test_a_load_into_one_period_is_written_by_several_tasks(spark, tmp_path):
+    reports = [(n, day(0), f"tea {n % 50}", n, 0, moment(n // 50 * 31 * 24)) for n in range(100)]
+    folder, output = add_file(tmp_path, "daily_demand", reports), str(tmp_path / "out")
+    # Otherwise Spark gives so few rows to one task anyway.
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        changes = history.demand_history_versions(spark, folder, output)
+    assert len(history_table(spark, f"{output}/history").read(2).inputFiles()) > 1
+    assert_same_rows(changes, run_sql(folder, history_sql.HISTORY_VERSIONS_SQL))
