@@ -10,6 +10,7 @@ from pyspark.errors import PythonException
 from pyspark.ml import Estimator
 
 from quadrille.config import DEFAULTS
+from quadrille.models import histograms
 from quadrille.models.boosting import fit_boosted_trees
 from quadrille.models.trees import LeafMasks
 from quadrille.sources.storage import Generations
@@ -61,3 +62,32 @@ def test_generations_keep_one_checkpoint_and_survive_the_loss_of_the_cache(spark
             numbers.advance(lambda number: number + 1)
         assert [path.exists() for path in written] == [False, True]
     assert not any(path.exists() for path in written)
+
+
+def test_generations_are_cached_without_being_serialized_twice(spark):
+    with Generations(spark, spark.sparkContext.parallelize([0, 100], 2)) as numbers:
+        for _ in range(2):
+            assert numbers.current.count() == 2 and numbers.current.getStorageLevel().deserialized
+            numbers.advance(abs)
+
+
+@pytest.mark.parametrize(("depth", "bin_count"), [(0, 64), (0, 128), (2, 64), (7, 256)])
+def test_a_level_sums_the_drawn_rows_exactly_and_does_not_draw_them_again(monkeypatch, depth, bin_count):
+    rng, count, unit = np.random.default_rng(0), 1_001, 2.0**-35
+    bins, margins = rng.integers(0, bin_count, (8, count), np.uint8), rng.normal(size=count)
+    is_one, drawn = rng.random((2, count)) < 0.7
+    splits = {node: ((node + 1).bit_length(), bin_count // 2) for node in range(2**depth - 1)}
+    nodes = list(range(2**depth - 1, 2 ** (depth + 1) - 1))
+    residuals = np.rint((is_one - (1 + np.tanh(margins / 2)) / 2) / unit).astype(np.int64)
+    expected = np.zeros((len(nodes), 2, 2, len(bins), bin_count), np.int64)
+    for row in np.flatnonzero(drawn):
+        node = 0
+        while node in splits:
+            node = 2 * node + 1 + int(bins[splits[node][0], row] > splits[node][1])
+        expected[nodes.index(node), :, int(is_one[row]), range(len(bins)), bins[:, row]] += [1, residuals[row]]
+
+    monkeypatch.setattr(np.random, "default_rng", stop)
+    monkeypatch.setattr("gc.freeze", lambda: None)
+    block = (0, bins, np.packbits([is_one, drawn], axis=1), margins)
+    [summed] = histograms._sum_blocks(True, 2, bin_count, unit, splits, nodes, [block, block])
+    np.testing.assert_array_equal(summed, 2 * expected)
