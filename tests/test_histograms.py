@@ -91,3 +91,17 @@ def test_a_level_sums_the_drawn_rows_exactly_and_does_not_draw_them_again(monkey
     block = (0, bins, np.packbits([is_one, drawn], axis=1), margins)
     [summed] = histograms._sum_blocks(True, 2, bin_count, unit, splits, nodes, [block, block])
     np.testing.assert_array_equal(summed, 2 * expected)
+
+
+@pytest.mark.parametrize(("block_rows", "tasks"), [(1_000, 2), (140, 3), (25, 8)])
+def test_few_blocks_share_few_tasks_and_many_use_all_slots(spark, monkeypatch, block_rows, tasks):
+    def generations(session, first):
+        assert first.getNumPartitions() == tasks
+        return Generations(session, first)
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    monkeypatch.setattr(histograms, "_BLOCK_ROWS", block_rows)
+    monkeypatch.setattr(histograms, "Generations", generations)
+    inputs = np.random.default_rng(0).random((2_000, 2))
+    trees = fit(vectors(spark, inputs, inputs[:, 1]), DEFAULTS.price, trees=1, max_depth=1, task_bytes=40_000)
+    assert trees.feature[0] == 1
