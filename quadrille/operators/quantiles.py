@@ -1,12 +1,31 @@
 """Exact percentiles of groups of any size. Spark's ``percentile`` holds a whole group in memory."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrille.operators.ordering import preceding, value_block
 
+# A range reaches five of a sketch's rank errors to either side, which must amount to several rows.
+_SKETCH_ACCURACY = 1_000
+_RANGE_SHARE, _FEWEST_SKETCHED = 5 / _SKETCH_ACCURACY, 2 * _SKETCH_ACCURACY
+
+
+def percentile_ranges(rows: DataFrame, percents: Mapping[str, float]) -> dict[str, tuple[float, float]]:
+    """Per column, bounds on the two values around its percentile, from one scan. The columns must not hold NaN.
+
+    Clipping a column to its range leaves the exact percentile as it is, and about a hundredth of the values to rank.
+    """
+    sketches = []
+    for column, percent in percents.items():
+        shares = [max(percent / 100 - _RANGE_SHARE, 0.0), min(percent / 100 + _RANGE_SHARE, 1.0)]
+        bounds = F.percentile_approx(column, shares, _SKETCH_ACCURACY)
+        sketches.append(F.when(F.count(column) >= _FEWEST_SKETCHED, bounds))
+    [found] = rows.agg(*sketches).collect()
+    return {column: tuple(bounds or (-math.inf, math.inf)) for column, bounds in zip(percents, found, strict=True)}
+
 
 def exact_percentile(
     rows: DataFrame, keys: Sequence[str], column: str, percent: Column | float, block: Column | None = None

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrille.config import Config
+from quadrille.functions.numeric import clip
 from quadrille.models.autoencoder import fit_autoencoder
 from quadrille.models.descent import EpochListener, LossHistory
 from quadrille.models.isolation import fit_isolation_forest
@@ -15,7 +16,8 @@ from quadrille.models.scorers import DETECTOR_RESULTS, FraudModel, compare_detec
 from quadrille.operators.encoding import LabelEncoder
 from quadrille.operators.features import FRAUD_FEATURES, encode_merchants, fit_merchant_encoder
 from quadrille.operators.metrics import CLASSIFICATION_METRICS
-from quadrille.operators.quantiles import exact_percentile
+from quadrille.operators.ordering import value_block
+from quadrille.operators.quantiles import exact_percentile, percentile_ranges
 from quadrille.operators.records import drop_copies
 from quadrille.operators.scaling import StandardScaler
 from quadrille.operators.splits import TEST, TRAIN, Split, split_stratified
@@ -80,13 +82,19 @@ def with_limits(model: FraudModel, scored: DataFrame, config: Config) -> FraudMo
         "reconstruction_error": ("anomaly_threshold", config.autoencoder.threshold_percentile),
         "isolation_forest_score": ("forest_cutoff", config.forest.cutoff_percentile),
     }
+    percents = {score: float(percent) for score, (_, percent) in limits.items() if score in scored.columns}
     entries = [
-        F.struct(F.lit(limit).alias("limit"), F.lit(float(percent)).alias("percent"), F.col(score).alias("score"))
-        for score, (limit, percent) in limits.items()
-        if score in scored.columns
+        F.struct(
+            F.lit(limits[score][0]).alias("limit"),
+            F.lit(percents[score]).alias("percent"),
+            clip(F.col(score), low, high).alias("score"),
+            F.col(score).between(low, high).alias("is_near"),
+        )
+        for score, (low, high) in percentile_ranges(scored, percents).items()
     ]
     scores = scored.select(F.inline(F.array(*entries)))
-    found = exact_percentile(scores, ["limit", "percent"], "score", F.col("percent"))
+    block = value_block(scores.where("is_near"), "score")
+    found = exact_percentile(scores, ["limit", "percent"], "score", F.col("percent"), block)
     return replace(model, **dict(found.select("limit", "percentile").collect()))
 
 
