@@ -227,3 +227,13 @@ def test_the_autoencoder_caches_its_rows_in_single_precision(spark, monkeypatch)
     monkeypatch.setattr(autoencoder, "descend", cached_bytes)
     rows, params = vectors(spark, np.ones((10, 3))), DEFAULTS.autoencoder
     assert autoencoder.fit_autoencoder(rows, 10, key="id", width=3, params=params, seed=1)[1] == 10 * 3 * 4
+
+
+def test_the_demand_network_caches_its_windows_in_single_precision(spark, monkeypatch):
+    def cached_bytes(sharded, *arguments):
+        return {}, sharded.total(lambda shard_no, matrix: np.array(matrix.nbytes))
+
+    monkeypatch.setattr(lstm, "descend", cached_bytes)
+    runs = ["array_repeat(id / 7, 30) AS input_values", "array_repeat(id / 9, 7) AS target_values"]
+    windows, shape = spark.range(10).selectExpr("id", *runs), DEFAULTS.windows
+    assert lstm.fit_lstm(windows, 10, keys=["id"], shape=shape, params=DEFAULTS.lstm, seed=1)[1] == 10 * 37 * 4
