@@ -1,5 +1,6 @@
 """Boosting on packed blocks."""
 
+import tracemalloc
 from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
@@ -105,3 +106,24 @@ def test_few_blocks_share_few_tasks_and_many_use_all_slots(spark, monkeypatch, b
     inputs = np.random.default_rng(0).random((2_000, 2))
     trees = fit(vectors(spark, inputs, inputs[:, 1]), DEFAULTS.price, trees=1, max_depth=1, task_bytes=40_000)
     assert trees.feature[0] == 1
+
+
+@pytest.mark.parametrize("inner_nodes", [0, 1, 100, 255])
+def test_a_tree_is_added_to_a_block_without_an_array_per_node(inner_nodes):
+    rng, count = np.random.default_rng(0), 20_000
+    bins, margins = rng.integers(0, 64, (8, count), np.uint8), rng.normal(size=count)
+    splits = {node: ((node + 1).bit_length() - 1, int(rng.integers(24, 40))) for node in range(inner_nodes)}
+    leaves = {node: float(node) for node in range(inner_nodes, 2 * inner_nodes + 1)}
+    walked = np.zeros(count, int)
+    for node, (column, last) in splits.items():
+        walked = np.where(walked == node, 2 * node + 1 + (bins[column] > last), walked)
+
+    flags = np.packbits(np.ones((2, count), bool), axis=1)
+    tracemalloc.start()
+    try:
+        *_, updated = histograms._add_tree(splits, leaves, lambda *block: flags[1], (0, bins, flags, margins))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_array_equal(updated, margins + walked)
+    assert peak < 32 * count
