@@ -3,6 +3,7 @@
 import tracemalloc
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import numpy as np
@@ -127,3 +128,22 @@ def test_a_tree_is_added_to_a_block_without_an_array_per_node(inner_nodes):
         tracemalloc.stop()
     np.testing.assert_array_equal(updated, margins + walked)
     assert peak < 32 * count
+
+
+@pytest.mark.parametrize(("width", "bin_count", "passes"), [(12, 64, 6), (5, 10, 3), (1, 16, 1)])
+def test_a_full_node_is_summed_two_inputs_at_a_time(monkeypatch, width, bin_count, passes):
+    rng, count = np.random.default_rng(0), 30_000
+    bins, residuals = rng.integers(0, bin_count, (width, count), np.uint8), rng.integers(-(2**36), 2**36, count)
+    is_one, drawn = rng.random((2, count)) < 0.8
+    expected = np.zeros((2, 2, width, bin_count), np.int64)
+    for column in range(width):
+        for histogram, values in zip(expected, (drawn * 1, drawn * residuals), strict=True):
+            np.add.at(histogram, (is_one * 1, column, bins[column]), values)
+
+    add, block = Mock(wraps=np.add), (0, bins, np.packbits([is_one, drawn], axis=1), -1.0 * residuals)
+    with monkeypatch.context() as patch:
+        patch.setattr(np, "add", add)
+        patch.setattr("gc.freeze", lambda: None)
+        [[summed]] = histograms._sum_blocks(False, 2, bin_count, 1.0, {}, [0], [block])
+    np.testing.assert_array_equal(summed, expected)
+    assert add.at.call_count == passes
