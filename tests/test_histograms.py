@@ -147,3 +147,20 @@ def test_a_full_node_is_summed_two_inputs_at_a_time(monkeypatch, width, bin_coun
         [[summed]] = histograms._sum_blocks(False, 2, bin_count, 1.0, {}, [0], [block])
     np.testing.assert_array_equal(summed, expected)
     assert add.at.call_count == passes
+
+
+@pytest.mark.parametrize(("share", "blocks", "passes"), [(0.1, 20, 6), (1, 9, 18)])
+def test_blocks_share_their_histograms_as_long_as_the_sums_stay_exact(monkeypatch, share, blocks, passes):
+    rng, count = np.random.default_rng(0), 30_001
+    drawn, residual = rng.random(count) < share, 2**36 - 1
+    block = (0, np.zeros((12, count), np.uint8), np.packbits([drawn, drawn], axis=1), np.full(count, -1.0 * residual))
+    expected = np.zeros((2, 1, 12, 64), np.int64)
+    expected[0, ..., 0], expected[1, ..., 0] = blocks * drawn.sum(), blocks * drawn.sum() * residual
+
+    add = Mock(wraps=np.add)
+    with monkeypatch.context() as patch:
+        patch.setattr(np, "add", add)
+        patch.setattr("gc.freeze", lambda: None)
+        [[summed]] = histograms._sum_blocks(False, 1, 64, 1.0, {}, [0], [block] * blocks)
+    np.testing.assert_array_equal(summed, expected)
+    assert add.at.call_count == passes
